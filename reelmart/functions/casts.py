@@ -1,37 +1,45 @@
-"""Strict conversion of CSV text to the declared types: a value either fits exactly or is bad."""
+"""Strict conversion of CSV text to the declared types, as SQL text: a value either fits exactly or is bad."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, FloatType, IntegralType, StringType
+from pyspark.sql.types import DataType, DateType, DoubleType, FloatType, IntegralType, StringType, StructField
+
+from reelmart.functions.sql_text import identifier, literal, literals
 
 # What stands for null in a column that is not text.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
 
-_WHOLE_NUMBER = r"\A[+-]?\d++(\.0*+)?\z"
-_DECIMAL_NUMBER = r"\A[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\z"
-_DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+_WHOLE_NUMBER = literal(r"\A[+-]?\d++(\.0*+)?\z")
+_DECIMAL_NUMBER = literal(r"\A[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\z")
+_DAY = literal(r"\A(?!0000)\d{4}-\d\d-\d\d\z")
+
+
+def strict_cast(text: str, field: StructField) -> str:
+    """The text expression as the field, under its name. A bad value fails the query. Text is kept as written."""
+    if isinstance(field.dataType, StringType):
+        return f"validate_utf8({text}) AS {identifier(field.name)}"
+    complaint = literal(f"{field.name} must be {field.dataType.simpleString()} but is: ")
+    null_or_fail = f"if({text} NOT IN ({literals(NULL_TOKENS)}), raise_error({complaint} || {text}), NULL)"
+    return f"coalesce({_parse(text, field.dataType)}, {null_or_fail}) AS {identifier(field.name)}"
+
+
+def is_bad_value(text: str, data_type: DataType) -> str:
+    """Whether the text expression cannot be stored in the type without loss. Text is bad only if it is not UTF-8."""
+    if isinstance(data_type, StringType):
+        return f"NOT is_valid_utf8({text})"
+    return f"({text} NOT IN ({literals(NULL_TOKENS)}) AND {_parse(text, data_type)} IS NULL)"
 
 
-def parse_value(text: Column, data_type: DataType) -> Column:
-    """The typed value of a field: null for a null token or a bad value. Text is kept as it was written.
+def _parse(text: str, data_type: DataType) -> str:
+    """The typed value of the text expression: null for a null token or a bad value.
 
     Spark's own casts are at once too strict (`90.0` is no integer) and too lenient (` 7 `, `1f` and `2020-1` pass),
     so the shape is checked first and the cast only settles the range.
     """
-    if isinstance(data_type, StringType):
-        return text
+    target = data_type.simpleString()
     if isinstance(data_type, IntegralType):
-        return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(data_type))
+        return f"if({text} RLIKE {_WHOLE_NUMBER}, try_cast(substring_index({text}, '.', 1) AS {target}), NULL)"
+    value = f"try_cast({text} AS {target})"
     if isinstance(data_type, (FloatType, DoubleType)):
-        number = text.try_cast(data_type)
-        return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
+        return f"if({text} RLIKE {_DECIMAL_NUMBER} AND abs({value}) < double('inf'), {value}, NULL)"
     if isinstance(data_type, DateType):
-        return F.when(text.rlike(_DAY), text.try_cast(data_type))
-    raise TypeError(f"no CSV conversion for {data_type.simpleString()}")
-
-
-def is_bad_value(text: Column, data_type: DataType) -> Column:
-    """Whether a field cannot be stored in its type without loss. Text is bad only if it is not UTF-8."""
-    if isinstance(data_type, StringType):
-        return ~F.is_valid_utf8(text)
-    return ~text.isin(*NULL_TOKENS) & parse_value(text, data_type).isNull()
+        return f"if({text} RLIKE {_DAY}, {value}, NULL)"
+    raise TypeError(f"no CSV conversion for {target}")

@@ -8,11 +8,11 @@ and after the silence, in which case it is a comeback.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.functions.text import fold_text, is_present
 from reelmart.operators.joins import lookup_join
 from reelmart.operators.keys import first_per_key, key_counts
 from reelmart.operators.pairs import recurring_pairs
 from reelmart.operators.rows import drop_missing, union_all
-from reelmart.quality.repairs import spelling_counts, usual_spellings
 from reelmart.runtime.scratch import materialize
 
 MAX_SILENCE = 20
@@ -29,38 +29,42 @@ def resolve_people(
     goes to the name's bearer with the most films. The id is a digest of the folded name and the debut, so it stays the
     same from run to run as long as those do.
     """
-    spellings = materialize(spelling_counts(credits.select("name")), "spellings")
-    named = lookup_join(credits.distinct(), spellings.select("name", "folded"), ["name"])
+    named = key_counts(credits, credits.columns).withColumn("folded", fold_text("name")).where(is_present("folded"))
     dated = materialize(lookup_join(named, films.select("id", "date"), ["id"], "left"), "credits")
+    names = materialize(_summarize_names(dated), "names")
 
-    mentions = dated.select("folded", "id", "date").distinct()
-    years = materialize(key_counts(mentions, ["folded", "date"], "n_films"), "years")
-    comebacks = _comebacks(drop_missing(mentions, ["date"]), drop_missing(years, ["date"]), max_silence, max_career)
-    people = _debuts(years, comebacks, max_silence).join(usual_spellings(spellings), "folded")
-    identities = people.select(
-        "folded",
-        "date",
-        F.md5(F.to_json(F.struct("folded", "debut"))).alias("person_id"),
-        F.col("usual_name").alias("person_name"),
-        "debut",
+    # Only a name that outlasts one silence can have one, or bridge another name's. Few do.
+    lasting = lookup_join(dated, names.where(F.col("span") > max_silence), ["folded"])
+    mentions = materialize(lasting.select("folded", "span", "id", "date").distinct(), "mentions")
+    years = key_counts(mentions, ["folded", "date"], "n_films")
+    comebacks = _comebacks(drop_missing(mentions, ["date"]), years, max_silence, max_career)
+    debuts = materialize(_debuts(years, comebacks, max_silence), "debuts")
+
+    resolved = lookup_join(lookup_join(dated, names, ["folded"]), debuts, ["folded", "date"], "left", nulls_match=True)
+    debut = F.coalesce("debut", "first_year").alias("debut")
+    person_id = F.md5(F.concat_ws(":", F.coalesce(debut.cast("string"), F.lit("")), "folded")).alias("person_id")
+    return resolved.select(*credits.columns, person_id, "person_name", debut)
+
+
+def _summarize_names(dated: DataFrame) -> DataFrame:
+    """Per folded name: its most frequent spelling, its `first_year`, and the `span` of years to its last."""
+    spellings = dated.groupBy("folded", "name").agg(
+        F.sum("n_rows").alias("n_rows"), F.min("date").alias("first"), F.max("date").alias("last")
+    )
+    return spellings.groupBy("folded").agg(
+        F.min_by("name", F.struct(-F.col("n_rows"), "name")).alias("person_name"),
+        F.min("first").alias("first_year"),
+        (F.max("last") - F.min("first")).alias("span"),
     )
-    resolved = lookup_join(dated, identities, ["folded", "date"], nulls_match=True)
-    return resolved.select(*credits.columns, "person_id", "person_name", "debut")
 
 
 def _comebacks(mentions: DataFrame, years: DataFrame, max_silence: int, max_career: int) -> DataFrame:
     """Spans from `date` to `reach` over which one colleague worked with a name that has a long silence."""
     year = F.col("date")
-    names = (
-        years.withColumn("pause", year - F.lag(year).over(Window.partitionBy("folded").orderBy(year)))
-        .groupBy("folded")
-        .agg((F.max(year) - F.min(year)).alias("span"), F.max("pause").alias("silence"))
-    )
-    doubtful = lookup_join(mentions, names.where(F.col("silence") > max_silence), ["folded"], "left_semi")
-    witnesses = names.where((F.col("span") > max_silence) & (F.col("span") <= max_career))
-    colleagues = lookup_join(mentions, witnesses, ["folded"], "left_semi")
-    span = F.min(year).alias("date"), F.max(year).alias("reach")
-    pairs = recurring_pairs(materialize(doubtful), materialize(colleagues), "id", "folded", 2, *span)
+    pauses = years.withColumn("pause", year - F.lag(year).over(Window.partitionBy("folded").orderBy(year)))
+    doubtful = materialize(lookup_join(mentions, pauses.where(F.col("pause") > max_silence), ["folded"], "left_semi"))
+    colleagues = mentions.where(F.col("span") <= max_career)
+    pairs = recurring_pairs(doubtful, colleagues, "id", "folded", 2, F.min(year).alias("date"), F.max(year).alias("reach"))
     return pairs.select(F.col("member_a").alias("folded"), "date", "reach")
 
 

@@ -3,33 +3,32 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.network.graph import name_groups
+from reelmart.network.graph import CastGraph, name_groups
 from reelmart.operators.joins import lookup_join
 from reelmart.runtime.scratch import materialize, materialize_measured
 
 
-def cast_components(credits: DataFrame) -> DataFrame:
-    """Each credited `name` with the smallest name of its `component` and the `component_size`."""
-    credits = materialize(credits, "credits")
+def cast_components(graph: CastGraph) -> DataFrame:
+    """Each actor's `name` with the smallest name of its `component` and the `component_size`."""
     # Linking a cast to one of its members connects it just as linking all its pairs would.
-    anchors = credits.groupBy("id").agg(F.min("name").alias("b"))
-    links = lookup_join(credits, anchors, ["id"]).select(F.col("name").alias("a"), "b")
-    labels = connected_components(links).withColumnRenamed("node", "name")
-    names = credits.select("name").distinct().join(labels, "name", "left")
-    return name_groups(materialize(names.select("name", F.coalesce("label", "name").alias("component"))), "component")
+    anchors = graph.edges.groupBy("film").agg(_first("actor").alias("b"))
+    links = lookup_join(graph.edges, anchors, ["film"]).select(F.col("actor").alias("a"), "b")
+    labelled = graph.actors.join(connected_components(links).toDF("actor", "label"), "actor", "left")
+    members = materialize(labelled.select("name", F.coalesce("label", "actor").alias("component")), "members")
+    return name_groups(members, "component")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each `node` that undirected (a, b) links join to another a `label`: some node of its component.
 
-    Randomised contraction (Boegeholz et al., ICDE 2020): every node takes the label of the neighbour, or itself, that
-    comes first in a random order, and nodes with one label become one. The graph shrinks by a constant share in each
-    pass, so even a long chain needs only a logarithmic number of them, and each is cheaper than the last.
+    The graph is contracted (after Boegeholz et al., ICDE 2020). Every node points to the first of its neighbourhood in
+    a random order and takes as its label the node that that one points to; nodes with one label then become one. Each
+    pass leaves a fraction of the graph, so even a chain of a million nodes needs only about fourteen.
     """
     links = links.where(F.col("a") != F.col("b"))
     contractions = []
     while True:
-        labels = materialize(_first_neighbours(links, seed=len(contractions)), "labels")
+        labels = materialize(_labels(links), "labels")
         contractions.append(labels)
         links, measured = materialize_measured(_contract(links, labels), "links")
         if not measured["n_rows"]:
@@ -38,17 +37,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     final = contractions.pop()
     for earlier in reversed(contractions):
         followed = lookup_join(earlier, final.toDF("label", "final"), ["label"], "left")
-        final = materialize(followed.select("node", F.coalesce("final", "label").alias("label")), "labels")
+        final = followed.select("node", F.coalesce("final", "label").alias("label"))
     return final
 
 
-def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+def _first(node: str) -> Column:
+    return F.min_by(node, F.xxhash64(node))
 
-    first = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("label"))
+
+def _labels(links: DataFrame) -> DataFrame:
+    earlier_end = F.when(F.xxhash64("a") <= F.xxhash64("b"), F.col("a")).otherwise(F.col("b"))
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), earlier_end.alias("offer"))
+    pointers = offers.groupBy("node").agg(_first("offer").alias("via"))
+    return lookup_join(pointers, pointers.toDF("via", "label"), ["via"]).select("node", "label")
 
 
 def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def degrees_of_separation(graph: CastGraph) -> DataFrame:
     def level(distance: int) -> DataFrame:
         return spark.read.schema("actor bigint").parquet(f"{folder}/distance={distance}")
 
-    centre = graph.actors.orderBy(F.desc("n_films"), "actor").limit(1)
+    centre = graph.actors.orderBy(F.desc("n_films"), "name").limit(1)
     found, distance = centre.select("actor", F.lit(None).cast("bigint").alias("via_id")), 0
     with laid_out(graph.edges, "actor") as by_actor, laid_out(graph.edges, "film") as by_film:
         while write_parquet(found, f"{folder}/distance={distance}"):

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup_join
 from reelmart.operators.keys import key_counts
-from reelmart.operators.windows import with_ordered_id
 from reelmart.runtime.scratch import materialize
 
 
@@ -15,7 +14,7 @@ from reelmart.runtime.scratch import materialize
 class CastGraph:
     """Stored `actors` (actor, name, n_films) and `edges` (film, actor).
 
-    An `actor` is an integer that sorts as the name does, so the passes shuffle numbers instead of text.
+    An `actor` is an integer that stands for the name, so the passes shuffle numbers instead of text.
     """
 
     actors: DataFrame
@@ -25,7 +24,8 @@ class CastGraph:
     def from_credits(cls, credits: DataFrame) -> "CastGraph":
         """Build the graph from distinct (id, name) rows."""
         credits = materialize(credits.select(F.col("id").alias("film"), "name"), "credits")
-        actors = with_ordered_id(key_counts(credits, ["name"], "n_films"), ["name"], "actor")
+        numbered = key_counts(credits, ["name"], "n_films").withColumn("actor", F.monotonically_increasing_id())
+        actors = materialize(numbered, "actors")
         return cls(actors, materialize(lookup_join(credits, actors, ["name"]).select("film", "actor"), "edges"))
 
 

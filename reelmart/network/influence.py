@@ -1,66 +1,68 @@
 """How central each actor is: PageRank on the walk from an actor to a film and on to one of its cast."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.network.graph import CastGraph
 from reelmart.operators.joins import laid_out
-from reelmart.runtime.scratch import materialize_measured
+from reelmart.operators.rows import union_all
+from reelmart.runtime.scratch import materialize, materialize_measured
 
 DAMPING = 0.85
 TOLERANCE = 0.01
 
 
 def actor_influence(graph: CastGraph, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
-    """Each actor's `name`, `n_films` and `score`, where score = (1 - damping) + damping * what their films give back.
+    """Each actor's `name`, `n_films` and `score`, where score = (1 - damping) + damping * what their films pay out.
 
-    Actors share their score equally among their films, and films theirs among their cast. Scores average 1, and each
-    is proven to be within `tolerance` of the exact one, relatively.
+    Actors share their score equally among their films, and films pay what they get out equally to their cast. Scores
+    average 1, and each is within `tolerance` of the exact one, relatively.
 
-    The walk's eigenvalues lie between 0 and 1, so Chebyshev iteration applies (Saad, "Iterative Methods for Sparse
-    Linear Systems", 12.3). At the default damping a pass shrinks the error to 0.44 of itself, against 0.85 for plain
-    iteration, and needs no more data.
+    The loop carries the films' payouts. A pass averages them and damps the result, so no error after it exceeds
+    `damping / (1 - damping)` times the greatest change, and the loop ends when that is small beside the least payout.
     """
-    if not 0 < damping < 1 or tolerance <= 0:
-        raise ValueError("damping must lie between 0 and 1, and the tolerance must be positive")
-    centre, radius = 1 - damping / 2, damping / 2
-    score, n_films = F.col("score"), F.col("n_films")
-    state = graph.actors.select("actor", "n_films", F.lit(1.0).alias("score"), F.lit(0.0).alias("step"))
-    ratio, momentum, gain, per_film = radius / centre, 0.0, 1 / centre, 0.0
+    if not 0 < damping < 1 or not 0 < tolerance < 1:
+        raise ValueError("damping and tolerance must lie between 0 and 1")
+    payout, change = F.col("payout"), F.col("next") - F.col("payout")
 
     with laid_out(graph.edges, "actor") as by_actor, laid_out(graph.edges, "film") as by_film:
-        while True:
-            shares = by_actor(state.select("actor", (score / n_films).alias("share")))
-            payouts = by_film(shares.groupBy("film").agg(F.avg("share").alias("payout")))
-            returns = payouts.groupBy("actor").agg(F.sum("payout").alias("back"))
-            residual = 1 - damping + damping * F.col("back") - score
-            state, measured = materialize_measured(
-                state.join(returns, "actor").select(*state.columns, residual.alias("residual")),
-                "influence",
-                excess=F.max(F.abs("residual") / (1 + per_film * n_films)) / (1 - damping),
-                per_film=F.min(score / n_films),
+
+        def shares(scores: DataFrame) -> DataFrame:
+            return by_actor(scores.select("actor", (F.col("score") / F.col("n_films")).alias("share")))
+
+        def scores(films: DataFrame) -> DataFrame:
+            score = (1 - damping + damping * F.sum(payout)).alias("score")
+            return by_film(films.select("film", payout)).groupBy("actor").agg(F.count("*").alias("n_films"), score)
+
+        opening = shares(graph.actors.withColumn("score", F.lit(1.0))).groupBy("film")
+        films = opening.agg(F.avg("share").alias("payout"), F.lit(0.0).alias("step"))
+        for momentum, gain in _chebyshev_weights(damping):
+            passed = union_all([shares(scores(films)), films]).groupBy("film")
+            films, measured = materialize_measured(
+                passed.agg(F.avg("share").alias("next"), F.max(payout).alias("payout"), F.max("step").alias("step")),
+                "payouts",
+                error=F.max(F.abs(change)) * damping / (1 - damping),
+                least=F.min("next"),
             )
-            if not measured["n_rows"] or _error_bound(measured["excess"], per_film, measured["per_film"]) <= tolerance:
+            if not measured["n_rows"] or measured["error"] <= tolerance * (measured["least"] - measured["error"]):
                 break
-            step = momentum * F.col("step") + gain * F.col("residual")
-            state = state.select("actor", "n_films", (score + step).alias("score"), step.alias("step"))
-            next_ratio = 1 / (2 * centre / radius - ratio)
-            ratio, momentum, gain = next_ratio, next_ratio * ratio, 2 * next_ratio / radius
-            per_film = max(measured["per_film"], 0.0)
-
-    # Adding the residual is one more plain pass for free, which never widens the relative error.
-    final = state.select("actor", (score + F.col("residual")).alias("score"))
-    return graph.actors.join(final, "actor").select("name", "n_films", "score")
+            step = momentum * F.col("step") + gain * change
+            films = films.select("film", (payout + step).alias("payout"), step.alias("step"))
+        final = materialize(scores(films.select("film", F.col("next").alias("payout"))), "scores")
+    return graph.actors.select("actor", "name").join(final, "actor").drop("actor")
 
 
-def _error_bound(excess: float, assumed_per_film: float, least_per_film: float) -> float:
-    """The greatest relative error of scores whose residuals are at most `excess * (1 - damping) * (1 + c * n_films)`.
+def _chebyshev_weights(damping: float) -> Iterator[tuple[float, float]]:
+    """For each pass, the weights of the previous step and of the present change in the next step.
 
-    Solving the system is monotone, takes the constant `1 - damping` to the exact scores, and takes
-    `(1 - damping) * n_films` to `n_films`. So no error exceeds `excess * (exact + c * n_films)`, and `n_films` is at
-    most the score divided by the least score per film.
+    The walk's eigenvalues lie between 0 and 1, so Chebyshev acceleration applies (Saad, "Iterative Methods for Sparse
+    Linear Systems", 12.3). At the default damping a pass leaves 0.44 of the error, where a plain one leaves 0.85.
     """
-    if least_per_film <= 0:
-        return float("inf")
-    weight = assumed_per_film / least_per_film
-    return excess * (1 + weight) / (1 - excess * weight) if excess * weight < 1 else float("inf")
+    centre, radius = 1 - damping / 2, damping / 2
+    ratio = radius / centre
+    yield 0.0, 1 / centre
+    while True:
+        earlier, ratio = ratio, 1 / (2 * centre / radius - ratio)
+        yield ratio * earlier, 2 * ratio / radius

@@ -11,7 +11,7 @@ from reelmart.runtime.scratch import materialize
 
 def cast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the islands of the cast network: the sets of actors that chains of shared films connect."""
-    return components.cast_components(Catalogue(spark, data_dir).credits())
+    return components.cast_components(CastGraph.from_credits(Catalogue(spark, data_dir).credits()))
 
 
 def actor_influence(spark: SparkSession, data_dir: str, tolerance: float = influence.TOLERANCE) -> DataFrame:

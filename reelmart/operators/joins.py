@@ -92,11 +92,17 @@ def laid_out(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataF
     side. `facts` should be stored, so that what a lost executor had cached is cheap to rebuild.
     """
     found = hot_keys(facts, [key])
-    hot = literal_rows(facts.sparkSession, found.collect(), found.schema)
-    keys = [key, "_salt"]
-    rows = deal_rows(facts, hot, [key]).repartition(*keys).sortWithinPartitions(*keys).persist()
+    hot_rows = [] if has_small_input(facts) else found.collect()
+    hot = literal_rows(facts.sparkSession, hot_rows, found.schema)
+    keys = [key, "_salt"] if hot_rows else [key]
+    rows = deal_rows(facts, hot, [key]) if hot_rows else facts
+    rows = rows.repartition(*keys).sortWithinPartitions(*keys).persist()
+
+    def join(lookup: DataFrame) -> DataFrame:
+        return rows.hint("merge").join(copy_rows(lookup, hot, [key]) if hot_rows else lookup, keys).drop("_salt")
+
     try:
-        yield lambda lookup: rows.join(copy_rows(lookup, hot, [key]), keys).drop("_salt")
+        yield join
     finally:
         rows.unpersist()
 

@@ -92,14 +92,11 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return df.withColumn(out, place).where(F.col(out) <= k)
 
 
-def with_ordered_id(df: DataFrame, order: Sequence[Column | str], out: str) -> DataFrame:
-    """Add a unique integer that grows along `order`, with gaps. The result is stored, which fixes the numbers."""
-    return materialize(df.orderBy(*order).withColumn(out, F.monotonically_increasing_id()), out)
-
-
 def with_row_number(df: DataFrame, order: Sequence[Column | str], out: str) -> DataFrame:
     """Number all rows from 1 along `order`, without gaps and without sorting them in a single task."""
-    rows = with_ordered_id(df, order, out).withColumn("_range", F.shiftright(out, _POSITION_BITS))
+    # Stored, because Spark may cut the sorted rows into other ranges each time it computes them.
+    stored = materialize(df.orderBy(*order).withColumn(out, F.monotonically_increasing_id()), "sorted")
+    rows = stored.withColumn("_range", F.shiftright(out, _POSITION_BITS))
     # One row per shuffle partition, which bounds both the window and the broadcast.
     sizes = rows.groupBy("_range").agg(F.count("*").alias("_size"))
     offsets = sizes.select("_range", (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_offset"))

@@ -74,7 +74,7 @@ def build_models(
         results += _check(fresh, checks)
         built |= fresh
 
-    not_run = [(*check.labels.values(), None, SKIPPED) for check in checks if check.table in skipped]
+    not_run = [(*check.labels, None, SKIPPED) for check in checks if check.table in skipped]
     report = literal_rows(spark, [*results, *not_run], REPORT_SCHEMA).coalesce(1)
     return BuildReport(
         models=[model for step in steps for model in step],

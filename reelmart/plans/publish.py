@@ -2,12 +2,11 @@
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, Row
 
-from reelmart.operators.rows import literal_rows, union_labelled
+from reelmart.operators.rows import literal_rows
 from reelmart.quality.checks import ERROR, NOT_NULL, WARN, Check, run_checks
+from reelmart.quality.profiles import row_counts
 from reelmart.quality.suite import RAW_CHECKS
 from reelmart.runtime.files import SharedPath
 from reelmart.runtime.parallel import run_together
@@ -39,20 +38,14 @@ def register_lake(warehouse: Warehouse, prefix: str, only: Collection[str] | Non
 
 def list_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: its `position` from 1, its `data_type` and the table's `n_rows`."""
-
-    def columns(schema: StructType) -> Column:
-        described = [
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.lit(position).alias("position"),
-                F.lit(field.dataType.simpleString()).alias("data_type"),
-            )
-            for position, field in enumerate(schema, start=1)
-        ]
-        return F.inline(F.array(*described))
-
-    counted = {name: df.agg(F.count("*").alias("n_rows")) for name, df in tables.items()}
-    return union_labelled({name: df.select(columns(tables[name].schema), "n_rows") for name, df in counted.items()})
+    columns = [
+        (name, field.name, position, field.dataType.simpleString())
+        for name, df in tables.items()
+        for position, field in enumerate(df.schema, start=1)
+    ]
+    counts = row_counts(tables)
+    schema = "table_name string, column_name string, position int, data_type string"
+    return literal_rows(counts.sparkSession, columns, schema).join(counts, "table_name")
 
 
 def publish(warehouse: Warehouse, manifest: Sequence[TableSpec] = MANIFEST) -> Tables:

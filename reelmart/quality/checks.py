@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.sql_text import identifier, literals
 from reelmart.operators.keys import key_counts
 from reelmart.operators.rows import drop_missing, union_all
 
@@ -36,14 +37,9 @@ class Check:
             raise ValueError(f"{self.kind} cannot be checked on the columns {self.columns}")
 
     @property
-    def labels(self) -> dict[str, str]:
-        """The columns that name this check in a report."""
-        return {
-            "table_name": self.table,
-            "check_name": self.kind,
-            "column_names": ",".join(self.columns),
-            "severity": self.severity,
-        }
+    def labels(self) -> tuple[str, str, str, str]:
+        """The values of the columns that name this check in a report."""
+        return self.table, self.kind, ",".join(self.columns), self.severity
 
 
 def not_null(df: DataFrame, column: str) -> DataFrame:
@@ -63,7 +59,8 @@ def unique_combination(df: DataFrame, columns: Sequence[str], *details: Column)
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Iterable[Check]) -> DataFrame:
     """One row per check, with its number of `failures` and its `status`: `pass`, or else its severity."""
-    return union_all(_evaluate(tables[table], key, group) for (table, key), group in _shared_passes(checks).items())
+    counted = union_all(_evaluate(tables[table], key, group) for (table, key), group in _shared_passes(checks).items())
+    return counted.withColumn("status", F.when(F.col("failures") == 0, PASS).otherwise(F.col("severity")))
 
 
 def _shared_passes(checks: Iterable[Check]) -> dict[tuple[str, tuple[str, ...]], list[Check]]:
@@ -81,19 +78,16 @@ def _evaluate(df: DataFrame, key: Sequence[str], checks: Sequence[Check]) -> Dat
         counts = not_null(df, key[0]).withColumn("n_records", F.lit(1))
     else:
         counts = key_counts(df, key, "n_records")
-    results = [
-        F.struct(
-            *[F.lit(value).alias(name) for name, value in check.labels.items()],
-            _failures(check).alias("failures"),
-            F.when(_failures(check) == 0, PASS).otherwise(check.severity).alias("status"),
-        )
-        for check in checks
-    ]
-    return counts.agg(F.array(*results).alias("results")).select(F.inline("results"))
-
-
-def _failures(check: Check) -> Column:
-    column, repeated = F.col(check.columns[0]), F.col("n_records") > 1
-    if check.kind == NOT_NULL:
-        return F.coalesce(F.sum(F.when(column.isNull(), F.col("n_records"))), F.lit(0))
-    return F.count_if(repeated & column.isNotNull() if check.kind == UNIQUE else repeated)
+    rows = ", ".join(f"struct({literals(check.labels)}, {_failures(check)})" for check in checks)
+    results = counts.selectExpr(f"array({rows}) AS results").selectExpr("inline(results)")
+    return results.toDF("table_name", "check_name", "column_names", "severity", "failures")
+
+
+def _failures(check: Check) -> str:
+    """The SQL aggregate that counts a check's failures from the `n_records` of each key."""
+    column = identifier(check.columns[0])
+    return {
+        NOT_NULL: f"coalesce(sum(n_records) FILTER (WHERE {column} IS NULL), 0)",
+        UNIQUE: f"count_if(n_records > 1 AND {column} IS NOT NULL)",
+        UNIQUE_COMBINATION: "count_if(n_records > 1)",
+    }[check.kind]

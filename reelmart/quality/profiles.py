@@ -1,11 +1,12 @@
 """Descriptions of whole tables after a load: their sizes, gaps, variety and skew."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StringType, StructField
 
+from reelmart.functions.sql_text import identifier, literal
 from reelmart.operators.keys import key_counts
 from reelmart.operators.rows import drop_missing, literal_rows, union_all, union_labelled
 
@@ -22,7 +23,21 @@ def sum_where(condition: Column, value: str) -> Column:
 
 def row_counts(tables: Tables, out: str = "n_rows") -> DataFrame:
     """The number of rows per `table_name`."""
-    return union_labelled({name: df.agg(F.count("*").alias(out)) for name, df in tables.items()})
+    count = f"count(*) AS {identifier(out)}"
+    return union_all(df.selectExpr(f"{literal(name)} AS table_name", count) for name, df in tables.items())
+
+
+def per_column(tables: Tables, figures: Callable[[StructField], str]) -> DataFrame:
+    """Turn columns into rows: `table_name`, `column_name`, and the SQL expressions that `figures` gives a column.
+
+    With aggregates there is one row per column, and otherwise one per cell.
+    """
+
+    def unpivot(name: str, df: DataFrame) -> DataFrame:
+        rows = ", ".join(f"struct({literal(field.name)} AS column_name, {figures(field)})" for field in df.schema)
+        return df.selectExpr(f"array({rows}) AS rows").selectExpr(f"{literal(name)} AS table_name", "inline(rows)")
+
+    return union_all(unpivot(name, df) for name, df in tables.items())
 
 
 def describe_tables(tables: Tables) -> DataFrame:
@@ -31,20 +46,12 @@ def describe_tables(tables: Tables) -> DataFrame:
     These are control totals: they take one scan and no shuffle of rows, and change if a load loses or alters text.
     """
 
-    def totals(field: StructField) -> Column:
-        is_text = isinstance(field.dataType, StringType)
-        n_chars = F.coalesce(F.sum(F.length(field.name)), F.lit(0)) if is_text else F.lit(None).cast("bigint")
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            (F.count("*") - F.count(field.name)).alias("n_nulls"),
-            n_chars.alias("n_chars"),
-        )
-
-    def describe(df: DataFrame) -> DataFrame:
-        return df.agg(F.array(*map(totals, df.schema)).alias("columns")).select(F.inline("columns"))
+    def totals(field: StructField) -> str:
+        column = identifier(field.name)
+        n_chars = f"coalesce(sum(length({column})), 0)" if isinstance(field.dataType, StringType) else "bigint(NULL)"
+        return f"count(*) AS n_rows, count(*) - count({column}) AS n_nulls, {n_chars} AS n_chars"
 
-    return union_labelled({name: describe(df) for name, df in tables.items()})
+    return per_column(tables, totals)
 
 
 def column_profile(tables: Tables) -> DataFrame:
@@ -53,12 +60,12 @@ def column_profile(tables: Tables) -> DataFrame:
     All cells go through one count per value, which a frequent value enters already summed up by each map task.
     """
 
-    def cell(field: StructField) -> Column:
+    def as_text(field: StructField) -> str:
         # Adding zero turns -0.0 into 0.0, which would otherwise differ as text.
-        value = F.col(field.name) + 0 if isinstance(field.dataType, FractionalType) else F.col(field.name)
-        return F.struct(F.lit(field.name).alias("column_name"), value.cast("string").alias("value"))
+        zero = " + 0" if isinstance(field.dataType, FractionalType) else ""
+        return f"string({identifier(field.name)}{zero}) AS value"
 
-    cells = union_labelled({name: df.select(F.inline(F.array(*map(cell, df.schema)))) for name, df in tables.items()})
+    cells = per_column(tables, as_text)
     column = ["table_name", "column_name"]
     every_column = literal_rows(
         cells.sparkSession,

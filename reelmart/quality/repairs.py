@@ -9,6 +9,7 @@ from reelmart.operators.joins import lookup_join
 from reelmart.operators.keys import drop_reused_keys, first_per_key, key_counts
 from reelmart.operators.quantiles import exact_quantiles
 from reelmart.operators.rows import drop_missing
+from reelmart.runtime.scratch import materialize
 
 # Tukey's outer fences: how many interquartile ranges beyond a quartile a length becomes an outlier.
 OUTER_FENCE = 3.0
@@ -56,21 +57,15 @@ def duplicate_film_candidates(films: DataFrame) -> DataFrame:
     return doubles.select("id", "name", "date", "keep_id", "set_size")
 
 
-def spelling_counts(names: DataFrame) -> DataFrame:
-    """Each exact `name` with its `n_rows` and `folded` form. Counting first means that a spelling is folded once."""
-    return key_counts(names, ["name"]).withColumn("folded", fold_text("name")).where(is_present("folded"))
-
-
-def usual_spellings(spellings: DataFrame) -> DataFrame:
-    """For each `folded` form of `spelling_counts`, the `usual_name`: the most frequent spelling, then the smallest."""
-    usual = first_per_key(spellings, ["folded"], [-F.col("n_rows"), "name"])
-    return usual.withColumnsRenamed({"name": "usual_name", "n_rows": "n_usual_rows"})
-
-
 def spelling_variants(names: DataFrame) -> DataFrame:
-    """The spellings of a `name` column that are not the usual one, beside it and with the row counts of both."""
-    spellings = spelling_counts(names)
-    variants = lookup_join(spellings, usual_spellings(spellings), ["folded"])
+    """The spellings of a `name` column that are not the usual one, beside it and with the row counts of both.
+
+    The usual spelling is the most frequent, then the smallest. Names are counted first, so each is folded once.
+    """
+    counted = key_counts(names, ["name"]).withColumn("folded", fold_text("name")).where(is_present("folded"))
+    spellings = materialize(counted, "spellings")
+    usual = first_per_key(spellings, ["folded"], [-F.col("n_rows"), "name"]).toDF("usual_name", "n_usual_rows", "folded")
+    variants = lookup_join(spellings, usual, ["folded"])
     return variants.where(F.col("name") != F.col("usual_name")).select("name", "usual_name", "n_rows", "n_usual_rows")
 
 

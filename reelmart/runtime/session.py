@@ -12,6 +12,10 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Loops and nine-table loads repeat the same few stages, whose generated code outgrows the default cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python line of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -1,6 +1,7 @@
 """Extraction of named members from zip archives, for which Spark has no source."""
 
 import hashlib
+import io
 import lzma
 import zipfile
 import zlib
@@ -19,8 +20,6 @@ ARCHIVE_NAME = "archive.zip"
 EXTRACTED, MISSING, UNREADABLE = "extracted", "missing", "unreadable"
 
 _CHUNK_BYTES = 1 << 20
-# What `zipfile` raises for damaged, encrypted or exotic archives. Storage errors are left to fail the task.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
 _OUTCOME = pa.schema(
     {
         "delivery": pa.string(),
@@ -57,6 +56,16 @@ def extract_members(archives: DataFrame, members: Sequence[str], destination: st
     return materialize(outcomes.withColumns({"status": status, **described}), "extracted")
 
 
+class _ArchiveReader(io.BufferedReader):
+    """`zipfile` probes for optional records by seeking before the file's start, and expects an `OSError` for it."""
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        try:
+            return super().seek(offset, whence)
+        except pa.ArrowInvalid as error:
+            raise io.UnsupportedOperation(error) from error
+
+
 def _extract_all(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         outcomes = [
@@ -68,9 +77,7 @@ def _extract_all(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 def _extract(archive_path: str, member: str, target: str) -> dict:
     nothing = {"path": None, "n_bytes": None, "md5": None}
-    with open_in_task(archive_path) as stream:
-        if stream.size() < zipfile.sizeEndCentDir:
-            return {"status": UNREADABLE, **nothing}
+    with _ArchiveReader(open_in_task(archive_path)) as stream:
         try:
             with zipfile.ZipFile(stream) as archive:
                 if member not in archive.namelist():
@@ -81,6 +88,15 @@ def _extract(archive_path: str, member: str, target: str) -> dict:
                         sink.write(chunk)
                         digest.update(chunk)
                     n_bytes = sink.tell()
-        except _DAMAGE:
+        except Exception as error:
+            if not _is_damage(error):
+                raise
             return {"status": UNREADABLE, **nothing}
     return {"status": EXTRACTED, "path": target, "n_bytes": n_bytes, "md5": digest.hexdigest()}
+
+
+def _is_damage(error: Exception) -> bool:
+    """Whether an error means a damaged, encrypted or exotic archive. A storage error must fail the task instead."""
+    is_bad_bzip2 = isinstance(error, OSError) and str(error) == "Invalid data stream"
+    kinds = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
+    return is_bad_bzip2 or isinstance(error, kinds)

@@ -8,30 +8,23 @@ Analytics", SIGMOD 2019, call this the conservative approach). Tasks only split
 them is left to Spark.
 """
 
-import codecs
-import csv
 import hashlib
 import io
-import re
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from reelmart.runtime.files import open_in_task
+from reelmart.sources.csv_text import block_lines, block_records, ends_in_quotes
 
-DEFAULT_BLOCK_BYTES = 16 << 20
+DEFAULT_BLOCK_BYTES = 8 << 20
 
-_MAX_FIELD_CHARS = 2**31 - 1
-_RECORDS_PER_BATCH = 8192
 _DIGEST_LANES = ("lane_0", "lane_1", "lane_2", "lane_3")
-# Text with no quoted field left open. A quote opens a field only at the field's start; elsewhere it is plain.
-_ALL_CLOSED = re.compile(rb'(?:[^"]++|(?<=[^,\r\n])"|"[^"]*+(?:""[^"]*+)*+")*+')
 
 
 def cut_into_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
@@ -57,13 +50,13 @@ def with_quote_state(blocks: DataFrame) -> DataFrame:
 def scan_blocks(blocks: DataFrame, carry: Sequence[str]) -> DataFrame:
     """The records that start in the blocks: the `carry` columns, `block_start`, `position` in the block and `fields`.
 
-    A record whose quoted field is never closed has no fields.
+    `n_fields` on a block is the number of fields that its records should have.
     """
     kept = [*carry, "block_start"]
-    added = [StructField("position", LongType()), StructField("fields", ArrayType(BinaryType()))]
+    added = [StructField("position", LongType()), StructField("fields", ArrayType(StringType()))]
     schema = StructType([*blocks.select(*kept).schema, *added])
-    needed = blocks.select(*dict.fromkeys([*kept, "path", "block_end", "starts_in_quotes"]))
-    return needed.mapInArrow(partial(_scan, kept), schema).withColumn("fields", F.col("fields").cast("array<string>"))
+    needed = blocks.select(*dict.fromkeys([*kept, "path", "block_end", "starts_in_quotes", "n_fields"]))
+    return needed.mapInArrow(partial(_scan, kept), schema)
 
 
 def digest_blocks(blocks: DataFrame) -> DataFrame:
@@ -74,42 +67,6 @@ def digest_blocks(blocks: DataFrame) -> DataFrame:
     return hashed.groupBy("file_key").agg(digest.alias("digest"))
 
 
-def block_lines(stream: io.BufferedIOBase, start: int, end: int) -> bytes:
-    """The whole lines that start at an offset in `[start, end)`. The stream is left just after them."""
-    stream.seek(max(start - 1, 0))
-    if start:
-        stream.readline()
-    data = stream.read(max(end - stream.tell(), 0))
-    if data and not data.endswith(b"\n"):
-        data += stream.readline()
-    return data if start else data.removeprefix(codecs.BOM_UTF8)
-
-
-def ends_in_quotes(lines: bytes, starts_in_quotes: bool) -> bool:
-    """Whether a quoted field is open after the lines."""
-    text = b'"' + lines if starts_in_quotes else lines
-    return _ALL_CLOSED.match(text).end() < len(text)
-
-
-def block_records(stream: io.BufferedIOBase, start: int, end: int, starts_in_quotes: bool) -> Iterator[list[str]]:
-    """The fields of the records that start in a block. The last one is followed past the block's end."""
-    data = block_lines(stream, start, end)
-    if starts_in_quotes and b'"' not in data:
-        return
-    parts = [b'"' if starts_in_quotes else b"", data]
-    is_open = ends_in_quotes(data, starts_in_quotes)
-    while is_open and (line := stream.readline()):
-        parts.append(line)
-        is_open = ends_in_quotes(line, True)
-
-    csv.field_size_limit(_MAX_FIELD_CHARS)
-    records = csv.reader(io.TextIOWrapper(io.BytesIO(b"".join(parts)), "utf-8", "surrogateescape", newline=""))
-    if is_open:
-        records = [*list(records)[:-1], []]
-    # The record that was open at the start belongs to an earlier block.
-    yield from islice(records, int(starts_in_quotes), None)
-
-
 def _open(path: str) -> io.BufferedReader:
     return io.BufferedReader(open_in_task(path))
 
@@ -129,22 +86,13 @@ def _scan(kept: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for batch in batches:
         for index, block in enumerate(batch.to_pylist()):
             with _open(block["path"]) as stream:
-                records = block_records(stream, block["block_start"], block["block_end"], block["starts_in_quotes"])
-                position = 0
-                while chunk := list(islice(records, _RECORDS_PER_BATCH)):
-                    carried = batch.select(kept).take(np.full(len(chunk), index))
-                    numbered = carried.append_column("position", pa.array(np.arange(len(chunk)) + position))
-                    yield numbered.append_column("fields", _as_bytes(chunk))
-                    position += len(chunk)
-
-
-def _as_bytes(records: list[list[str]]) -> pa.Array:
-    """The fields as they were in the file, so that Spark sees text that is not UTF-8 and can refuse it."""
-    try:
-        return pa.array(records, pa.list_(pa.binary()))
-    except UnicodeEncodeError:
-        restored = [[field.encode(errors="surrogateescape") for field in record] for record in records]
-        return pa.array(restored, pa.list_(pa.binary()))
+                fields = block_records(
+                    stream, block["block_start"], block["block_end"], block["starts_in_quotes"], block["n_fields"]
+                )
+            carried = batch.select(kept).take(np.full(len(fields), index))
+            numbered = carried.append_column("position", pa.array(np.arange(len(fields))))
+            # A view does not validate, so bytes that are not UTF-8 reach Spark, which reports them.
+            yield numbered.append_column("fields", fields.view(pa.list_(pa.string())))
 
 
 def _hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

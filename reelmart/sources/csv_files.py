@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmart.functions.casts import is_bad_value, parse_value
+from reelmart.functions.casts import is_bad_value, strict_cast
+from reelmart.functions.sql_text import identifier, literal, literals
 from reelmart.operators.joins import lookup_join
 from reelmart.operators.rows import union_all
 from reelmart.runtime.scratch import materialize, materialize_measured
@@ -22,6 +23,8 @@ from reelmart.sources.listing import list_files, reading_cost, spread
 OK, BAD_HEADER, BAD_RECORDS = "ok", "bad_header", "bad_records"
 FIELD_COUNT, BAD_VALUE = "field_count", "bad_value"
 
+_IS_HEADER = "(block_start = 0 AND position = 0)"
+
 
 class CsvFiles:
     """A set of CSV files, each of one of a manifest's tables.
@@ -42,7 +45,8 @@ class CsvFiles:
         self.files, measured = materialize_measured(keyed, "csv-files", largest=F.max("n_bytes"), **costs)
         self._costs = {spec.name: measured[f"cost_{spec.name}"] or 0 for spec in manifest}
 
-        blocks = csv_blocks.cut_into_blocks(self.files, block_bytes)
+        n_fields = F.expr(self._by_table(lambda spec: str(len(spec.columns))))
+        blocks = csv_blocks.cut_into_blocks(self.files.withColumn("n_fields", n_fields), block_bytes)
         if (measured["largest"] or 0) > block_bytes:
             self._blocks = materialize(csv_blocks.with_quote_state(self._spread(blocks)), "csv-blocks")
         else:
@@ -61,7 +65,7 @@ class CsvFiles:
             .agg(
                 F.bool_or("is_good_header").alias("has_header"),
                 (F.count("*") - 1).alias("n_records"),
-                F.count("fault").alias("n_bad_records"),
+                F.count_if("is_bad").alias("n_bad_records"),
             )
         )
         n_bad = F.col("n_bad_records")
@@ -76,7 +80,7 @@ class CsvFiles:
         `raw_value`. `fields` keeps the whole record for repair.
         """
         # One pass gives both the bad records and the size of every block, from which they are numbered.
-        finding = F.when(F.col("fault").isNotNull(), F.struct("position", "fault", "fields"))
+        finding = F.when(F.col("is_bad"), F.struct("position", F.expr(self._by_table(_fault)).alias("fault"), "fields"))
         grouped = self._judged_records().groupBy("file_key", "block_start", finding.alias("finding"))
         findings = materialize(grouped.agg(F.count("*").alias("n"), F.bool_or("is_good_header").alias("good")), "findings")
 
@@ -98,20 +102,18 @@ class CsvFiles:
         return union_all([records, headers.withColumns({"record_no": F.lit(0), "reason": F.lit(BAD_HEADER)})])
 
     def rows(self, spec: TableSpec, skip: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:
-        """A table's good records, typed, after the files' `carry` columns.
+        """All of a table's records, typed, after the files' `carry` columns.
 
-        `skip` lists by `file_key` the files to leave out, and must include those with a bad header.
+        `skip` lists files to leave out, by `file_key`. A wrong header, field count or value in any other fails the scan.
         """
-        records = self._records(spec, skip, carry).where(~_is_header() & _fault(spec).isNull())
-        typed = [parse_value(_field(i), field.dataType).alias(field.name) for i, field in enumerate(spec.schema)]
-        return records.select(*carry, *typed)
+        is_shapely = f"if({_IS_HEADER}, {_is_declared_header(spec)}, size(fields) = {len(spec.columns)})"
+        expected = literal(f"{spec.csv_name} needs the fields {spec.columns} but has ")
+        records = _fail_on(self._records(spec, skip, carry), f"if({is_shapely}, NULL, {expected} || to_json(fields))")
+        return _typed(records, spec, carry)
 
-    def strict_rows(self, spec: TableSpec) -> DataFrame:
-        """All of a table's records, typed. Reading them fails on a wrong header, field count or value."""
-        misshapen = F.when(_is_header(), ~_is_declared_header(spec)).otherwise(_has_wrong_width(spec))
-        complaint = F.concat(F.lit(f"{spec.csv_name} needs the fields {spec.columns} but has "), F.to_json("fields"))
-        records = self._records(spec, None, ()).where(F.when(misshapen, F.raise_error(complaint)).otherwise(~_is_header()))
-        return cast_to_schema(records.select(*[_field(i).alias(name) for i, name in enumerate(spec.columns)]), spec.schema)
+    def good_rows(self, spec: TableSpec, skip: DataFrame) -> DataFrame:
+        """Like `rows`, but bad records are passed over. `skip` must include the files with a bad header."""
+        return _typed(self._records(spec, skip, ()).where(f"NOT {_is_bad(spec)}"), spec, ())
 
     def digests(self) -> DataFrame:
         """A `digest` of the bytes per `file_key`. Digests taken with different block sizes do not compare."""
@@ -128,15 +130,15 @@ class CsvFiles:
 
     def _judged_records(self) -> DataFrame:
         records = csv_blocks.scan_blocks(self._spread(self._blocks), ["file_key", "table_name"])
-        return records.withColumns(
-            {
-                "is_good_header": _is_header() & self._by_table(_is_declared_header),
-                "fault": F.when(~_is_header(), self._by_table(_fault)),
-            }
+        return records.selectExpr(
+            "*",
+            f"{_IS_HEADER} AND {self._by_table(_is_declared_header)} AS is_good_header",
+            f"NOT {_IS_HEADER} AND {self._by_table(_is_bad)} AS is_bad",
         )
 
-    def _by_table(self, expression: Callable[[TableSpec], Column]) -> Column:
-        return F.coalesce(*[F.when(F.col("table_name") == spec.name, expression(spec)) for spec in self._manifest])
+    def _by_table(self, expression: Callable[[TableSpec], str]) -> str:
+        cases = " ".join(f"WHEN {literal(spec.name)} THEN {expression(spec)}" for spec in self._manifest)
+        return f"CASE table_name {cases} END"
 
 
 def read_csv(
@@ -144,54 +146,54 @@ def read_csv(
 ) -> DataFrame:
     """Scan a CSV file, or a folder of them, into a table's declared schema. The scan fails on anything invalid."""
     files = list_files(spark, path).withColumn("table_name", F.lit(spec.name))
-    complaint = F.when(F.col("n_bytes") == 0, F.concat("path", F.lit(" is empty and has no header")))
-    return CsvFiles(_fail_on(files, complaint), [spec], block_bytes).strict_rows(spec)
+    complaint = "if(n_bytes = 0, path || ' is empty and has no header', NULL)"
+    return CsvFiles(_fail_on(files, complaint), [spec], block_bytes).rows(spec)
 
 
 def cast_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Convert text columns to the declared types, failing on other column names and on any lossy value."""
     if df.columns != schema.names:
         raise ValueError(f"expected the columns {schema.names} but got {df.columns}")
-    texts = [F.col(name) for name in df.columns]
-    checked = _fail_on(df, F.to_json(_first_bad_value(texts, schema)))
-    return checked.select(*[parse_value(text, field.dataType).alias(field.name) for text, field in zip(texts, schema)])
+    return df.selectExpr(*[strict_cast(identifier(field.name), field) for field in schema])
 
 
-def _fail_on(df: DataFrame, complaint: Column) -> DataFrame:
+def _fail_on(df: DataFrame, complaint: str) -> DataFrame:
     """Raise the complaint where it is not null. As a filter, the check holds whichever columns are read."""
-    return df.where(F.when(complaint.isNull(), True).otherwise(F.raise_error(complaint)))
+    return df.where(f"if({complaint} IS NULL, true, raise_error({complaint}))")
 
 
-def _field(index: int) -> Column:
-    return F.get("fields", index)
+def _fields(spec: TableSpec) -> list[str]:
+    return [f"get(fields, {index})" for index in range(len(spec.columns))]
 
 
-def _is_header() -> Column:
-    return (F.col("block_start") == 0) & (F.col("position") == 0)
+def _typed(records: DataFrame, spec: TableSpec, carry: Sequence[str]) -> DataFrame:
+    values = map(strict_cast, _fields(spec), spec.schema)
+    return records.where(f"NOT {_IS_HEADER}").selectExpr(*map(identifier, carry), *values)
 
 
-def _is_declared_header(spec: TableSpec) -> Column:
-    return F.col("fields") == F.lit(spec.columns)
+def _is_declared_header(spec: TableSpec) -> str:
+    return f"fields = array({literals(spec.columns)})"
 
 
-def _has_wrong_width(spec: TableSpec) -> Column:
-    return F.size("fields") != len(spec.columns)
+def _is_bad(spec: TableSpec) -> str:
+    bad_values = [is_bad_value(text, field.dataType) for text, field in zip(_fields(spec), spec.schema)]
+    return f"(size(fields) != {len(spec.columns)} OR {' OR '.join(bad_values)})"
 
 
-def _fault(spec: TableSpec) -> Column:
-    """What is wrong with a record, or null."""
-    nothing = F.lit(None).cast("string")
-    bad_value = _first_bad_value([_field(i) for i in range(len(spec.columns))], spec.schema)
-    return F.when(_has_wrong_width(spec), _describe(FIELD_COUNT, nothing, nothing)).otherwise(bad_value)
+def _fault(spec: TableSpec) -> str:
+    """What is wrong with a bad record."""
+    wrong_count = _describe(FIELD_COUNT, "string(NULL)", "string(NULL)")
+    return f"if(size(fields) = {len(spec.columns)}, {_first_bad_value(_fields(spec), spec.schema)}, {wrong_count})"
 
 
-def _first_bad_value(texts: Sequence[Column], schema: StructType) -> Column:
-    faults = [
-        F.when(is_bad_value(text, field.dataType), _describe(BAD_VALUE, F.lit(field.name), F.make_valid_utf8(text)))
+def _first_bad_value(texts: Sequence[str], schema: StructType) -> str:
+    cases = " ".join(
+        f"WHEN {is_bad_value(text, field.dataType)} "
+        f"THEN {_describe(BAD_VALUE, literal(field.name), f'make_valid_utf8({text})')}"
         for text, field in zip(texts, schema)
-    ]
-    return F.coalesce(*faults)
+    )
+    return f"CASE {cases} END"
 
 
-def _describe(reason: str, column_name: Column, raw_value: Column) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), column_name.alias("column_name"), raw_value.alias("raw_value"))
+def _describe(reason: str, column_name: str, raw_value: str) -> str:
+    return f"struct({literal(reason)} AS reason, {column_name} AS column_name, {raw_value} AS raw_value)"

@@ -58,7 +58,7 @@ def quarantine_csv_records(spark: SparkSession, data_dir: str, output_dir: str |
     warehouse = Warehouse(spark, output_dir)
     quarantined = warehouse.materialize_table(files.bad_records(), "csv_records", QUARANTINE)
     headless = quarantined.where(F.col("reason") == BAD_HEADER)
-    write_lake({spec.name: files.rows(spec, skip=headless) for spec in MANIFEST}, f"{warehouse.root}/accepted")
+    write_lake({spec.name: files.good_rows(spec, skip=headless) for spec in MANIFEST}, f"{warehouse.root}/accepted")
     return quarantined.select("file_id", "record_no", "reason", "column_name", "raw_value")
 
 
