@@ -46,9 +46,10 @@ def theme_association_rules(
         itemsets.where(F.size("items") > 1)
         .withColumn("consequent", F.explode("items"))
         .withColumn("antecedent", F.array_remove("items", F.col("consequent")))
+        .join(itemsets.toDF("antecedent", "n_antecedent"), "antecedent")
     )
-    singles = itemsets.where(F.size("items") == 1).select(F.col("items")[0], "n_films").toDF("consequent", "n_consequent")
-    counted = lookup_join(rules.join(itemsets.toDF("antecedent", "n_antecedent"), "antecedent"), singles, ["consequent"])
+    singles = itemsets.where(F.size("items") == 1).select(F.col("items")[0], "n_films")
+    counted = lookup_join(rules, singles.toDF("consequent", "n_consequent"), ["consequent"])
     confidence = F.col("n_films") / F.col("n_antecedent")
     lift = confidence * n_baskets / F.col("n_consequent")
     return counted.where(confidence >= min_confidence).select(

@@ -63,16 +63,17 @@ def weighted_year_theme(films: DataFrame, groups: DataFrame, max_year: int = DEF
 def yearly_trend(films: DataFrame) -> DataFrame:
     """Per year: the film count, its change from the year before, the running total and a five-year mean length."""
     years = films.groupBy("date").agg(*length_measures())
+    # One row per year, so the window needs no partitioning.
     calendar = Window.orderBy(_year())
     five_years = calendar.rangeBetween(-4, 0)
     year_before = F.coalesce(F.sum("cnt_movies").over(calendar.rangeBetween(-1, -1)), F.lit(0))
-    mean_length = F.try_divide(F.sum("total_length_min").over(five_years), F.sum("cnt_movies_w_length").over(five_years))
+    minutes, n_known = (F.sum(name).over(five_years) for name in ("total_length_min", "cnt_movies_w_length"))
     return years.select(
         "date",
         "cnt_movies",
         (F.col("cnt_movies") - year_before).alias("yearly_change"),
         F.sum("cnt_movies").over(calendar).alias("cumulative_movies"),
-        mean_length.alias("avg_length_5y"),
+        F.try_divide(minutes, n_known).alias("avg_length_5y"),
     )
 
 

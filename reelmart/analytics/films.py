@@ -10,7 +10,7 @@ from reelmart.functions.values import decade_of, known_rating
 from reelmart.models.staging import directors, film_labels, stg_movies, usable_labels
 from reelmart.operators.joins import lookup_join
 from reelmart.operators.quantiles import exact_quantiles
-from reelmart.operators.rows import drop_missing, union_labelled
+from reelmart.operators.rows import drop_missing, union_all, union_labelled
 from reelmart.operators.windows import top_per_key
 
 # `percentile_approx` is off by at most one in this many ranks.
@@ -21,30 +21,33 @@ RUNTIME_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 def film_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One wide row per clean film, from all nine tables.
 
-    The child tables are stacked and reduced together, which takes three shuffles in all and never multiplies one
-    table's rows by another's. Ids of no clean film, such as the fallback id, go before any list is collected.
+    The child tables are stacked and reduced together, which never multiplies one table's rows by another's. Ids of no
+    clean film, such as the fallback id, go before any list is collected.
     """
     films = stg_movies(tables["movies"].select("id", "name", "date"))
-    primary = tables["languages"].where(F.col("type") == "Primary")
-    sources = {
+    lists = {
         "genres": usable_labels(tables["genres"], "genre"),
         "countries": usable_labels(tables["countries"], "country"),
         "studios": usable_labels(tables["studios"], "studio"),
         "directors": usable_labels(directors(tables["crew"]), "name"),
-        "primary_language": usable_labels(primary, "language"),
-        "n_actors": usable_labels(tables["actors"], "name"),
-        "n_themes": usable_labels(tables["themes"], "theme"),
     }
-    stacked = {name: df.toDF("id", "value") for name, df in sources.items()}
-    stacked["first_release"] = drop_missing(tables["releases"], ["id"]).select("id", F.col("date").alias("day"))
-    facts = lookup_join(union_labelled(stacked, "kind"), films.select("id"), ["id"], "left_semi")
+    counts = {"n_actors": usable_labels(tables["actors"], "name"), "n_themes": usable_labels(tables["themes"], "theme")}
+    primary = usable_labels(tables["languages"].where(F.col("type") == "Primary"), "language")
+
+    def stack(sources: Mapping[str, DataFrame]) -> DataFrame:
+        return union_labelled({name: df.toDF("id", "value") for name, df in sources.items()}, "kind")
 
     def values(kind: str) -> Column:
         return F.when(F.col("kind") == kind, F.col("value"))
 
-    lists, counts = ("genres", "countries", "studios", "directors"), ("n_actors", "n_themes")
+    facts = [
+        lookup_join(stack(lists), films.select("id"), ["id"]),
+        stack({**counts, "primary_language": primary}),
+        tables["releases"].select("id", F.col("date").alias("day")),
+    ]
     summary = (
-        facts.groupBy("id", "kind", "value")
+        union_all(facts)
+        .groupBy("id", "kind", "value")
         .agg(F.min("day").alias("day"))
         .groupBy("id")
         .agg(
@@ -54,8 +57,8 @@ def film_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.min("day").alias("first_release"),
         )
     )
-    empty = {name: F.coalesce(name, F.array()) for name in lists} | {name: F.coalesce(name, F.lit(0)) for name in counts}
-    return films.join(summary, "id", "left").withColumns(empty)
+    never_null = {name: F.coalesce(name, F.array()) for name in lists}
+    return films.join(summary, "id", "left").withColumns(never_null).fillna(0, list(counts))
 
 
 def completeness_by_year(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -47,7 +47,9 @@ def costar_pairs(credits: DataFrame, min_films: int = MIN_SHARED_FILMS) -> DataF
     return pairs.withColumnsRenamed({"member_a": "name_a", "member_b": "name_b", "n_shared": "n_films"})
 
 
-def director_actor_partnerships(directed: DataFrame, credits: DataFrame, min_films: int = MIN_SHARED_FILMS) -> DataFrame:
+def director_actor_partnerships(
+    directed: DataFrame, credits: DataFrame, min_films: int = MIN_SHARED_FILMS
+) -> DataFrame:
     """Each director's regular actors, the share of the director's films they are in, and those films' mean rating.
 
     `directed` holds the distinct (id, name) of the clean films' directors, with the film's `rating`.

@@ -62,7 +62,7 @@ def release_calendar(releases: DataFrame) -> DataFrame:
         .groupBy(F.trunc("date", "month").alias("month"))
         .agg(*[F.count_if(condition).alias(name) for name, condition in counts.items()])
     )
-    # Each month with releases is followed by the empty months up to the next one.
+    # Each month with releases is followed by the empty months up to the next one. The window holds a row per month.
     span = F.coalesce(F.months_between(F.lead("month").over(Window.orderBy("month")), "month").cast("int"), F.lit(1))
     filled = months.withColumn("span", span).withColumn("step", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
     return filled.select(
@@ -117,7 +117,8 @@ def release_competition(releases: DataFrame, days: int = RIVAL_DAYS) -> DataFram
     def nearby(*keys: str) -> WindowSpec:
         return Window.partitionBy(*keys).orderBy(F.unix_date("date")).rangeBetween(-days, days)
 
-    market = key_counts(openings, ["country", "date"], "n_day").withColumn("n_near", F.sum("n_day").over(nearby("country")))
+    daily = key_counts(openings, ["country", "date"], "n_day")
+    market = daily.withColumn("n_near", F.sum("n_day").over(nearby("country")))
     return lookup_join(openings, market, ["country", "date"]).select(
         *openings.columns,
         (F.col("n_near") - F.count("*").over(nearby("id", "country"))).alias("n_rivals"),

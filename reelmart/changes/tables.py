@@ -32,7 +32,8 @@ class FilmTable:
 
     def apply(self, edits: DataFrame) -> None:
         """Merge a batch: a film's newest edit replaces all its rows, inserts it or deletes it."""
-        applied = self.table.read().where(F.col("update_id").isNotNull()).select("id", F.struct(*EDIT_ORDER).alias("last"))
+        edited = self.table.read().where(F.col("update_id").isNotNull())
+        applied = edited.select("id", F.struct(*EDIT_ORDER).alias("last"))
         is_newer = F.col("last").isNull() | (F.struct(*EDIT_ORDER) > F.col("last"))
         offered = latest_edits(edits.select(*self.table.schema.names))
         self.table.merge(offered.join(applied, "id", "left").where(is_newer))

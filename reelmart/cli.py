@@ -101,7 +101,9 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Ingest, publish and build in one go."""
     warehouse, lookup = Warehouse(spark, arguments.warehouse), load_seed(spark, arguments.lookup)
-    _, built = archives_to_marts(arguments.landing, arguments.lake, warehouse, lookup, arguments.max_year, arguments.seed)
+    _, built = archives_to_marts(
+        arguments.landing, arguments.lake, warehouse, lookup, arguments.max_year, arguments.seed
+    )
     return _outcome(built)
 
 

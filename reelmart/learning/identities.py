@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.text import fold_text, is_present
 from reelmart.operators.joins import lookup_join
-from reelmart.operators.keys import first_per_key, key_counts
+from reelmart.operators.keys import key_counts
 from reelmart.operators.pairs import recurring_pairs
 from reelmart.operators.rows import drop_missing, union_all
 from reelmart.runtime.scratch import materialize
@@ -29,21 +29,23 @@ def resolve_people(
     goes to the name's bearer with the most films. The id is a digest of the folded name and the debut, so it stays the
     same from run to run as long as those do.
     """
-    named = key_counts(credits, credits.columns).withColumn("folded", fold_text("name")).where(is_present("folded"))
-    dated = materialize(lookup_join(named, films.select("id", "date"), ["id"], "left"), "credits")
+    counted = key_counts(lookup_join(credits, films.select("id", "date"), ["id"], "left"), [*credits.columns, "date"])
+    dated = materialize(counted.withColumn("folded", fold_text("name")).where(is_present("folded")), "credits")
     names = materialize(_summarize_names(dated), "names")
 
     # Only a name that outlasts one silence can have one, or bridge another name's. Few do.
-    lasting = lookup_join(dated, names.where(F.col("span") > max_silence), ["folded"])
+    lasting = lookup_join(drop_missing(dated, ["date"]), names.where(F.col("span") > max_silence), ["folded"])
     mentions = materialize(lasting.select("folded", "span", "id", "date").distinct(), "mentions")
     years = key_counts(mentions, ["folded", "date"], "n_films")
-    comebacks = _comebacks(drop_missing(mentions, ["date"]), years, max_silence, max_career)
-    debuts = materialize(_debuts(years, comebacks, max_silence), "debuts")
-
-    resolved = lookup_join(lookup_join(dated, names, ["folded"]), debuts, ["folded", "date"], "left", nulls_match=True)
-    debut = F.coalesce("debut", "first_year").alias("debut")
-    person_id = F.md5(F.concat_ws(":", F.coalesce(debut.cast("string"), F.lit("")), "folded")).alias("person_id")
-    return resolved.select(*credits.columns, person_id, "person_name", debut)
+    bearers = _bearers(years, _comebacks(mentions, years, max_silence, max_career), max_silence)
+
+    latest_debut = F.array_max(F.filter("debuts", lambda debut: debut <= F.col("date")))
+    person_id = F.md5(F.concat_ws(":", F.coalesce(F.col("debut").cast("string"), F.lit("")), "folded"))
+    return (
+        lookup_join(dated, names.join(materialize(bearers, "bearers"), "folded", "left"), ["folded"])
+        .withColumn("debut", F.coalesce(latest_debut, "main_debut", "first_year"))
+        .select(*credits.columns, person_id.alias("person_id"), "person_name", "debut")
+    )
 
 
 def _summarize_names(dated: DataFrame) -> DataFrame:
@@ -64,12 +66,13 @@ def _comebacks(mentions: DataFrame, years: DataFrame, max_silence: int, max_care
     pauses = years.withColumn("pause", year - F.lag(year).over(Window.partitionBy("folded").orderBy(year)))
     doubtful = materialize(lookup_join(mentions, pauses.where(F.col("pause") > max_silence), ["folded"], "left_semi"))
     colleagues = mentions.where(F.col("span") <= max_career)
-    pairs = recurring_pairs(doubtful, colleagues, "id", "folded", 2, F.min(year).alias("date"), F.max(year).alias("reach"))
+    span = F.min(year).alias("date"), F.max(year).alias("reach")
+    pairs = recurring_pairs(doubtful, colleagues, "id", "folded", 2, *span)
     return pairs.select(F.col("member_a").alias("folded"), "date", "reach")
 
 
-def _debuts(years: DataFrame, comebacks: DataFrame, max_silence: int) -> DataFrame:
-    """For each name and year, the first year of the person who bore the name then. A window holds a row per year."""
+def _bearers(years: DataFrame, comebacks: DataFrame, max_silence: int) -> DataFrame:
+    """Per name, the `debuts` of its bearers and the `main_debut` of the busiest. A name has a row per year at most."""
     year, timeline = F.col("date"), Window.partitionBy("folded").orderBy("date")
     spans = (
         union_all([years.withColumn("reach", year + max_silence), comebacks])
@@ -77,9 +80,14 @@ def _debuts(years: DataFrame, comebacks: DataFrame, max_silence: int) -> DataFra
         .agg(F.sum("n_films").alias("n_films"), F.max("reach").alias("reach"))
     )
     reached = F.max("reach").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    careers = spans.withColumn("start", F.when(year <= reached, None).otherwise(year))
-    careers = careers.withColumn("debut", F.max("start").over(timeline))
-
-    sizes = drop_missing(careers, ["debut"]).groupBy("folded", "debut").agg(F.sum("n_films").alias("n_films"))
-    busiest = first_per_key(sizes, ["folded"], [-F.col("n_films"), "debut"]).select("folded", F.col("debut").alias("main"))
-    return careers.join(busiest, "folded", "left").select("folded", "date", F.coalesce("debut", "main").alias("debut"))
+    return (
+        spans.withColumn("start", F.when(year <= reached, None).otherwise(year))
+        .withColumn("debut", F.max("start").over(timeline))
+        .groupBy("folded", "debut")
+        .agg(F.sum("n_films").alias("n_films"))
+        .groupBy("folded")
+        .agg(
+            F.collect_list("debut").alias("debuts"),
+            F.min_by("debut", F.struct(-F.col("n_films"), "debut")).alias("main_debut"),
+        )
+    )

@@ -30,7 +30,7 @@ _WEIGHT_UNITS = 1_000_000
 def film_traits(catalogue: Catalogue) -> DataFrame:
     """What films can share: people, studios, genres and themes, the mix of the last two, and genres in a decade."""
     genres, themes = usable_labels(catalogue["genres"], "genre"), usable_labels(catalogue["themes"], "theme")
-    period = combination(genres).join(catalogue.films("date"), "id").select("id", F.concat_ws(" ", "value", decade_of()))
+    dated_mix = combination(genres).join(catalogue.films("date"), "id")
     return as_traits(
         cast=usable_labels(catalogue["actors"], "name"),
         crew=usable_labels(catalogue["crew"], "name"),
@@ -38,7 +38,7 @@ def film_traits(catalogue: Catalogue) -> DataFrame:
         genre=genres,
         theme=themes,
         style=combination(as_traits(genre=genres, theme=themes)),
-        period=period,
+        period=dated_mix.select("id", F.concat_ws(" ", "value", decade_of())),
     )
 
 
@@ -56,8 +56,9 @@ def related_films(films: DataFrame, traits: DataFrame, k: int = N_RELATED, rare_
     is_rare = F.col("n_rows") <= rare_films
     # One more than `k`, because a film is among its own trait's best.
     leading = top_per_key(shared, trait, _by_merit("id"), max(k + 1, rare_films), "place")
-    offers = leading.where(is_rare | (F.col("place") <= k + 1)).select(*trait, F.col("id").alias("related_id"), "rating")
-    pairs = lookup_join(shared.drop("rating"), offers, trait).where(F.col("id") != F.col("related_id"))
+    offers = leading.where(is_rare | (F.col("place") <= k + 1))
+    partners = offers.select(*trait, F.col("id").alias("related_id"), "rating")
+    pairs = lookup_join(shared.drop("rating"), partners, trait).where(F.col("id") != F.col("related_id"))
 
     weight = F.floor(F.log1p(measured["n_rows"] / F.col("n_rows")) * _WEIGHT_UNITS)
     scored = pairs.groupBy("id", "related_id", "rating").agg(

@@ -35,7 +35,8 @@ def segment_films(traits: DataFrame, k: int = N_SEGMENTS, seed: int = DEFAULT_SE
 
     vocabulary = [str(number) for number in range(measured["last"] + 1)]
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    combinations = key_counts(films, ["dimensions"], "weight").withColumn("terms", F.col("dimensions").cast("array<string>"))
+    terms = F.col("dimensions").cast("array<string>")
+    combinations = key_counts(films, ["dimensions"], "weight").withColumn("terms", terms)
     points = materialize(encoder.transform(combinations).sortWithinPartitions("dimensions"), "points")
     model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol="weight", predictionCol="segment").fit(points)
     segments = model.transform(points).select("dimensions", "segment")

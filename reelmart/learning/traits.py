@@ -8,7 +8,7 @@ from reelmart.operators.rows import union_labelled
 
 def as_traits(**labels: DataFrame) -> DataFrame:
     """Stack (id, value) tables into traits, each under the kind that it is passed as."""
-    typed = {kind: df.toDF("id", "value").withColumn("value", F.col("value").cast("string")) for kind, df in labels.items()}
+    typed = {kind: df.toDF("id", "value").select("id", F.col("value").cast("string")) for kind, df in labels.items()}
     return union_labelled(typed, "kind").distinct()
 
 

@@ -43,8 +43,9 @@ def modular_communities(links: DataFrame, min_gain: float = MIN_GAIN) -> DataFra
     if not n_arcs:
         return arcs.toDF("node", "community")
 
-    with laid_out(arcs, "neighbour") as by_neighbour:
-        state = materialize(_seed_communities(key_counts(arcs, ["node"], "degree"), by_neighbour, n_arcs), "seeds")
+    nodes = materialize(key_counts(arcs, ["node"], "degree"), "nodes")
+    with laid_out(materialize(lookup_join(arcs, nodes, ["node"]), "arcs"), "neighbour") as by_neighbour:
+        state = materialize(_seed_communities(nodes, by_neighbour, n_arcs), "seeds")
         best, best_modularity = state, -1.0
         for sweep in itertools.count():
             choices, measured = materialize_measured(
@@ -74,17 +75,20 @@ def _seed_communities(nodes: DataFrame, by_neighbour: Callable[[DataFrame], Data
 
 def _best_moves(state: DataFrame, by_neighbour: Callable[[DataFrame], DataFrame], n_arcs: int) -> DataFrame:
     """Each node's present `community`, its best `choice`, and its part of the present `modularity`."""
-    around = by_neighbour(state.select(F.col("node").alias("neighbour"), "community"))
-    ties = union_all([around, state]).groupBy("node", "community").agg(F.count("neighbour").alias("n_ties"))
     volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-    weighed = lookup_join(ties, volumes, ["community"])
-    options = lookup_join(weighed, state.withColumnRenamed("community", "present"), ["node"])
-
-    is_present, degree = F.col("community") == F.col("present"), F.col("degree")
+    placed = lookup_join(state, volumes, ["community"]).withColumnRenamed("community", "option")
+    around = by_neighbour(placed.select(F.col("node").alias("neighbour"), "option", "volume"))
+    options = (
+        union_all([around, placed])
+        .groupBy("node", "degree", "option", "volume")
+        .agg(F.count("neighbour").alias("n_ties"), F.bool_or(F.isnull("neighbour")).alias("is_present"))
+    )
+    is_present, degree = F.col("is_present"), F.col("degree")
     others = F.col("volume") - F.when(is_present, degree).otherwise(0)
     loss = degree * (others / n_arcs) - F.col("n_ties")
     part = (F.col("n_ties") - degree * (F.col("volume") / n_arcs)) / n_arcs
-    return options.groupBy("node", "degree", F.col("present").alias("community")).agg(
-        F.min(F.struct(loss, ~is_present, options["community"]))["community"].alias("choice"),
+    return options.groupBy("node", "degree").agg(
+        F.max(F.when(is_present, F.col("option"))).alias("community"),
+        F.min_by("option", F.struct(loss, ~is_present, "option")).alias("choice"),
         F.sum(F.when(is_present, part)).alias("modularity"),
     )

@@ -8,7 +8,7 @@ dealt over several tasks, and its lookup row is copied to each.
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.rows import literal_rows
@@ -16,6 +16,8 @@ from reelmart.runtime.session import rows_per_task
 
 # Bounds the broadcast of hot keys. A key beyond it holds under a 10,000th of the rows and is joined unsalted.
 MAX_HOT_KEYS = 10_000
+# Bounds the copies of a lookup row.
+MAX_SALTS = 8192
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
@@ -68,16 +70,20 @@ def deal_rows(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     The salt follows the input partition. That spreads identical rows, which a hash of the row would not, and gives
     a retried task the same salts whatever order its rows arrive in, which a counter or `rand()` would not.
     """
-    salt = F.spark_partition_id() % F.col("_n_salts")
+    salt = F.spark_partition_id() % _salts_used()
     return with_salt_count(df, hot, keys).select(*df.columns, salt.alias("_salt"))
 
 
 def copy_rows(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Repeat each row once for every salt of its key, in `_salt`."""
-    salts = F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1))
+    salts = F.explode(F.sequence(F.lit(0), _salts_used() - 1))
     return with_salt_count(df, hot, keys).select(*df.columns, salts.alias("_salt"))
 
 
+def _salts_used() -> Column:
+    return F.least("_n_salts", F.lit(MAX_SALTS))
+
+
 def with_salt_count(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `_n_salts` from the result of `hot_keys`; it is 1 for a key that is not hot."""
     marked = join_on(df, F.broadcast(hot), keys, "left", nulls_match=True)

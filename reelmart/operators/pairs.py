@@ -111,9 +111,9 @@ def join_in_tiles(left: DataFrame, right: DataFrame, key: str, crowded: DataFram
     crowded = _crowded_groups([left, right], key) if crowded is None else crowded
 
     def place(side: DataFrame, own: str, other: str) -> DataFrame:
-        n_tiles = F.col("_n_salts")
-        tiles = [F.pmod(F.hash(*side.columns), n_tiles).alias(own), F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias(other)]
-        return with_salt_count(side, crowded, [key]).select(*side.columns, *tiles)
+        one_band = F.pmod(F.hash(*side.columns), F.col("_n_salts")).alias(own)
+        every_band = F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1)).alias(other)
+        return with_salt_count(side, crowded, [key]).select(*side.columns, one_band, every_band)
 
     # A fixed number of partitions: adaptive execution would size them by the join's small input, not by its output.
     tile = [key, "_row", "_column"]

@@ -34,8 +34,8 @@ def with_random_rank(
     """
     drawn = with_salt_count(df, hot_keys(df, keys), keys).withColumn("_draw", _draw(df, keys, seed))
     slice_by = F.when(F.col("_n_salts") > 1, F.substring("_draw._key", 1, _SLICE_DIGITS))
-    ranked = over_slices(drawn, keys, F.col("_draw"), slice_by, **{size: group_sum(F.lit(1)), out: running_sum(F.lit(1))})
-    return ranked.select(*df.columns, size, out)
+    functions = {size: group_sum(F.lit(1)), out: running_sum(F.lit(1))}
+    return over_slices(drawn, keys, F.col("_draw"), slice_by, **functions).select(*df.columns, size, out)
 
 
 def sample_per_key(df: DataFrame, keys: Sequence[str], n: int, seed: int | None = DEFAULT_SEED) -> DataFrame:

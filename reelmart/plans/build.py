@@ -12,6 +12,7 @@ from reelmart.operators.rows import literal_rows
 from reelmart.plans.ingest import IngestReport, ingest_archives
 from reelmart.plans.publish import publish, register_lake
 from reelmart.quality.checks import ERROR, PASS, REPORT_SCHEMA, Check, run_checks
+from reelmart.quality.profiles import row_counts
 from reelmart.quality.suite import ALL_CHECKS
 from reelmart.runtime.parallel import run_together
 from reelmart.schemas import MANIFEST
@@ -49,6 +50,12 @@ class BuildReport:
     checks: DataFrame
     n_errors: int
 
+    def summary(self) -> DataFrame:
+        """One row per `model` with its `layer`, `kind`, `status` and, if it was built, `n_rows`."""
+        rows = [(m.name, m.layer, m.kind, BUILT if m.name in self.built else SKIPPED) for m in self.models]
+        models = literal_rows(self.checks.sparkSession, rows, "model string, layer string, kind string, status string")
+        return models.join(row_counts(self.built).withColumnRenamed("table_name", "model"), "model", "left")
+
 
 def build_models(
     warehouse: Warehouse,

@@ -47,7 +47,8 @@ def ingest_archives(
 
     faults = union_all([members.where(F.col("status") != EXTRACTED), files.verdicts().where(F.col("status") != OK)])
     fault = F.when(F.col("status") == UNREADABLE, UNREADABLE).otherwise(F.concat_ws(": ", "member", "status"))
-    reasons = faults.groupBy("delivery", "file_id").agg(F.array_join(F.sort_array(F.collect_set(fault)), "; ").alias("reason"))
+    one_per_member = F.sort_array(F.collect_set(fault))
+    reasons = faults.groupBy("delivery", "file_id").agg(F.array_join(one_per_member, "; ").alias("reason"))
     if n_rejected := write_parquet(reasons, report_path(lake, "rejected_archives")):
         log.warning("rejected %d archives; see %s", n_rejected, report_path(lake, "rejected_archives"))
     rejected = spark.read.schema(reasons.schema).parquet(report_path(lake, "rejected_archives"))

@@ -63,10 +63,7 @@ def build_warehouse(
     warehouse = Warehouse(spark, output_dir)
     for spec in MANIFEST:
         warehouse.register_table(spec.name, RAW, table_path(data_dir, spec.name), spec.schema)
-    report = build.build_models(warehouse, load(spark, data_dir, "theme_groups"), max_year, seed)
-    models = [(m.name, m.layer, m.kind, build.BUILT if m.name in report.built else build.SKIPPED) for m in report.models]
-    sizes = row_counts(report.built).withColumnRenamed("table_name", "model")
-    return literal_rows(spark, models, "model string, layer string, kind string, status string").join(sizes, "model", "left")
+    return build.build_models(warehouse, load(spark, data_dir, "theme_groups"), max_year, seed).summary()
 
 
 def archive_to_marts(

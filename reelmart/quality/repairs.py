@@ -64,8 +64,8 @@ def spelling_variants(names: DataFrame) -> DataFrame:
     """
     counted = key_counts(names, ["name"]).withColumn("folded", fold_text("name")).where(is_present("folded"))
     spellings = materialize(counted, "spellings")
-    usual = first_per_key(spellings, ["folded"], [-F.col("n_rows"), "name"]).toDF("usual_name", "n_usual_rows", "folded")
-    variants = lookup_join(spellings, usual, ["folded"])
+    usual = first_per_key(spellings, ["folded"], [-F.col("n_rows"), "name"])
+    variants = lookup_join(spellings, usual.toDF("usual_name", "n_usual_rows", "folded"), ["folded"])
     return variants.where(F.col("name") != F.col("usual_name")).select("name", "usual_name", "n_rows", "n_usual_rows")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.reelmart.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 500_000
+DEFAULT_ROWS_PER_TASK = 100_000
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",

@@ -43,8 +43,9 @@ def with_quote_state(blocks: DataFrame) -> DataFrame:
     odd_flips = F.count_if(F.col("if_outside") & ~F.col("if_inside")).over(so_far) % 2 == 1
     fixed = F.when(F.col("if_outside") == F.col("if_inside"), F.col("if_outside") != F.col("odd_flips"))
     state = F.coalesce(F.last(fixed, ignorenulls=True).over(so_far), F.lit(False)) != F.col("odd_flips")
-    states = probed.withColumn("odd_flips", odd_flips).select("file_key", "block_start", state.alias("starts_in_quotes"))
-    return blocks.join(states, ["file_key", "block_start"], "left").fillna({"starts_in_quotes": False})
+    block = ["file_key", "block_start"]
+    states = probed.withColumn("odd_flips", odd_flips).select(*block, state.alias("starts_in_quotes"))
+    return blocks.join(states, block, "left").fillna({"starts_in_quotes": False})
 
 
 def scan_blocks(blocks: DataFrame, carry: Sequence[str]) -> DataFrame:
@@ -62,7 +63,8 @@ def scan_blocks(blocks: DataFrame, carry: Sequence[str]) -> DataFrame:
 def digest_blocks(blocks: DataFrame) -> DataFrame:
     """A 256-bit `digest` per `file_key`: the XOR of its blocks' SHA-256, each taken over the offset and the bytes."""
     lanes = ", ".join(f"{lane} bigint" for lane in _DIGEST_LANES)
-    hashed = blocks.select("file_key", "path", "block_start", "block_end").mapInArrow(_hash, f"file_key bigint, {lanes}")
+    ranges = blocks.select("file_key", "path", "block_start", "block_end")
+    hashed = ranges.mapInArrow(_hash, f"file_key bigint, {lanes}")
     digest = F.concat(*[F.lpad(F.hex(F.bit_xor(lane)), 16, "0") for lane in _DIGEST_LANES])
     return hashed.groupBy("file_key").agg(digest.alias("digest"))
 

@@ -7,7 +7,7 @@ value fits its type (see `reelmart.functions.casts`).
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -82,7 +82,7 @@ class CsvFiles:
         # One pass gives both the bad records and the size of every block, from which they are numbered.
         finding = F.when(F.col("is_bad"), F.struct("position", F.expr(self._by_table(_fault)).alias("fault"), "fields"))
         grouped = self._judged_records().groupBy("file_key", "block_start", finding.alias("finding"))
-        findings = materialize(grouped.agg(F.count("*").alias("n"), F.bool_or("is_good_header").alias("good")), "findings")
+        findings = materialize(grouped.agg(F.count("*").alias("n"), F.bool_or("is_good_header").alias("good")))
 
         headed = findings.where("good").select("file_key")
         earlier = F.sum("n").over(Window.partitionBy("file_key").orderBy("block_start")) - F.col("n")
@@ -104,7 +104,7 @@ class CsvFiles:
     def rows(self, spec: TableSpec, skip: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:
         """All of a table's records, typed, after the files' `carry` columns.
 
-        `skip` lists files to leave out, by `file_key`. A wrong header, field count or value in any other fails the scan.
+        `skip` lists files to leave out, by `file_key`. Anything invalid in the others fails the scan.
         """
         is_shapely = f"if({_IS_HEADER}, {_is_declared_header(spec)}, size(fields) = {len(spec.columns)})"
         expected = literal(f"{spec.csv_name} needs the fields {spec.columns} but has ")
@@ -150,11 +150,14 @@ def read_csv(
     return CsvFiles(_fail_on(files, complaint), [spec], block_bytes).rows(spec)
 
 
-def cast_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
-    """Convert text columns to the declared types, failing on other column names and on any lossy value."""
-    if df.columns != schema.names:
-        raise ValueError(f"expected the columns {schema.names} but got {df.columns}")
-    return df.selectExpr(*[strict_cast(identifier(field.name), field) for field in schema])
+def cast_to_schema(df: DataFrame, schema: StructType, carry: Sequence[str] = ()) -> DataFrame:
+    """Convert text columns to the declared types, failing on other column names and on any lossy value.
+
+    The `carry` columns come first and are passed on as they are.
+    """
+    if df.columns != [*carry, *schema.names]:
+        raise ValueError(f"expected the columns {[*carry, *schema.names]} but got {df.columns}")
+    return df.selectExpr(*map(identifier, carry), *[strict_cast(identifier(field.name), field) for field in schema])
 
 
 def _fail_on(df: DataFrame, complaint: str) -> DataFrame:
@@ -167,8 +170,8 @@ def _fields(spec: TableSpec) -> list[str]:
 
 
 def _typed(records: DataFrame, spec: TableSpec, carry: Sequence[str]) -> DataFrame:
-    values = map(strict_cast, _fields(spec), spec.schema)
-    return records.where(f"NOT {_IS_HEADER}").selectExpr(*map(identifier, carry), *values)
+    texts = records.where(f"NOT {_IS_HEADER}").selectExpr(*map(identifier, carry), *_fields(spec))
+    return cast_to_schema(texts.toDF(*carry, *spec.columns), spec.schema, carry)
 
 
 def _is_declared_header(spec: TableSpec) -> str:

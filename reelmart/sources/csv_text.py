@@ -86,7 +86,7 @@ def _split_even(text: bytes, n_fields: int) -> pa.Array | None:
 
 
 def _split_ragged(text: bytes) -> list[list[bytes]]:
-    """Split whatever the records' lengths. Latin-1 carries any bytes through, so that Spark can judge the encoding."""
+    """Split whatever the records' lengths. Latin-1 carries any bytes through, so that Spark can check the encoding."""
     csv.field_size_limit(_MAX_FIELD_CHARS)
     records = csv.reader(io.TextIOWrapper(io.BytesIO(text), "latin-1", newline=""))
     return [[field.encode("latin-1") for field in record] for record in records]

@@ -42,11 +42,11 @@ def delivery_glob(file_name: str) -> str:
     return f"{{{file_name},*[0-9]-{file_name}}}"
 
 
-def restore_landing(source_files: DataFrame, file_names: Sequence[str]) -> str:
-    """Lay the named deliveries of a `source_files` table out as a landing folder in scratch space, and return it."""
+def restore_landing(source_files: DataFrame, file_names: Sequence[str], folder: str | None = None) -> str:
+    """Lay the named deliveries of a `source_files` table out as a landing folder, by default in scratch space."""
     if unsafe := [name for name in file_names if not re.fullmatch(r"\w[\w.-]*", name)]:
         raise ValueError(f"not plain file names: {unsafe}")
-    landing = SharedPath(source_files.sparkSession, scratch_folder(source_files.sparkSession, "landing"))
+    landing = SharedPath(source_files.sparkSession, folder or scratch_folder(source_files.sparkSession, "landing"))
     landing.make_folder()
     wanted = source_files.where(F.col("file_name").isin(*file_names)).select("file_id", "file_name", "content")
     written = wanted.mapInArrow(partial(_write_files, str(landing)), "file_id bigint")

@@ -1,7 +1 @@
-"""Structured Streaming jobs that keep tables current as files, rows and edits arrive.
-
-Each job is a class bound to a folder, which holds its tables and its checkpoint. `writers` takes the input streams
-and returns unstarted writers: pass them to `drain` to process what is there and stop, or give them a trigger of your
-own and start them. `read` returns the stored result at any time. A job that is stopped and started again on the same
-folder neither loses nor doubles a row. None sets a watermark, because no row is too late to count.
-"""
+"""Structured Streaming jobs that keep tables current as files, rows and edits arrive; see `feeds.StreamingJob`."""

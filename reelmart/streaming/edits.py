@@ -25,12 +25,12 @@ class LatestFilmState:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = StructType([MOVIE_UPDATES.schema[c] for c in ("id", *FILM_ATTRIBUTES, "update_id", "changed_at")])
-        self._folder = folder
+        self.folder = folder
         self._films = KeyedTable(spark, f"{folder}/films", schema, ["id"])
 
     def writers(self, edits: DataFrame) -> list[DataStreamWriter]:
         changes = latest_edits(edits.drop("received_at")).withColumnRenamed("is_deleted", DELETED)
-        return [each_batch(changes, f"{self._folder}/checkpoint", unless_merged(self._films, self._films.merge))]
+        return [each_batch(changes, f"{self.folder}/checkpoint", unless_merged(self._films, self._films.merge))]
 
     def read(self) -> DataFrame:
         return self._films.read()
@@ -45,7 +45,7 @@ class UpdateActivity:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "edit_day date, n_edits bigint, n_films bigint, n_deletes bigint, n_late bigint"
-        self._folder = folder
+        self.folder = folder
         self._days = KeyedTable(spark, f"{folder}/days", schema, ["edit_day"])
 
     def writers(self, edits: DataFrame) -> list[DataStreamWriter]:
@@ -53,13 +53,14 @@ class UpdateActivity:
         yes, no = F.lit(True), F.lit(False)
         facts = F.stack(F.lit(2), "update_id", yes, "is_deleted", is_late, "id", no, no, no)
         stated = edits.select(utc_day("changed_at").alias("edit_day"), facts.alias("subject", "edit", "delete", "late"))
-        return [each_batch(first_seen(stated), f"{self._folder}/checkpoint", unless_merged(self._days, self._count))]
+        return [each_batch(first_seen(stated), f"{self.folder}/checkpoint", unless_merged(self._days, self._count))]
 
     def read(self) -> DataFrame:
         return self._days.read()
 
     def _count(self, facts: DataFrame, batch_id: int) -> None:
-        flags = {"n_edits": F.col("edit"), "n_films": ~F.col("edit"), "n_deletes": F.col("delete"), "n_late": F.col("late")}
+        is_edit = F.col("edit")
+        flags = {"n_edits": is_edit, "n_films": ~is_edit, "n_deletes": F.col("delete"), "n_late": F.col("late")}
         amounts = facts.select("edit_day", *[flag.cast("bigint").alias(name) for name, flag in flags.items()])
         add_to_totals(self._days, amounts, batch_id)
 
@@ -73,12 +74,12 @@ class EditSessions:
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = SESSION_GAP_MINUTES):
         schema = "id bigint, started_at timestamp, ended_at timestamp, n_edits bigint, n_deletes bigint"
-        self._folder, self._gap = folder, gap_minutes * MICROS_PER_MINUTE
+        self.folder, self._gap = folder, gap_minutes * MICROS_PER_MINUTE
         self._sessions = KeyedTable(spark, f"{folder}/sessions", schema, ["id", "started_at"])
 
     def writers(self, edits: DataFrame) -> list[DataStreamWriter]:
         new_edits = first_seen(edits.select("update_id", "id", "changed_at", "is_deleted"))
-        return [each_batch(new_edits, f"{self._folder}/checkpoint", unless_merged(self._sessions, self._merge))]
+        return [each_batch(new_edits, f"{self.folder}/checkpoint", unless_merged(self._sessions, self._merge))]
 
     def read(self) -> DataFrame:
         return self._sessions.read()

@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Callable, Iterable
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
-from reelmart.runtime.scratch import scratch_folder
+from reelmart.runtime.files import SharedPath
 from reelmart.sinks.incremental import KeyedTable
 from reelmart.sources.landing import delivery_glob
 
@@ -19,6 +20,22 @@ BatchHandler = Callable[[DataFrame, int], None]
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+class StreamingJob(Protocol):
+    """A job bound to a folder of its own, which holds its tables and its checkpoint.
+
+    Stopped and started again on the same folder, it neither loses nor doubles a row. No job sets a watermark, because
+    no row is too late to count; give large ones Spark's RocksDB state store.
+    """
+
+    folder: str
+
+    def writers(self, *streams: DataFrame) -> list[DataStreamWriter]:
+        """Unstarted writers. Pass them to `drain`, or give them a trigger of your own and start them."""
+
+    def read(self) -> DataFrame:
+        """The stored result so far."""
+
+
 def _watcher(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark ignores a file that is a week older than the newest it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
@@ -30,17 +47,23 @@ def watch_rows(spark: SparkSession, folder: str, schema: StructType, files_per_b
     return _watcher(spark, files_per_batch).schema(schema).parquet(folder)
 
 
-def watch_deliveries(spark: SparkSession, landing: str, file_name: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_deliveries(
+    spark: SparkSession, landing: str, file_name: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The `path` and `n_bytes` of the deliveries of one name that appear in a landing folder. None is opened."""
     reader = _watcher(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     files = reader.options(recursiveFileLookup=True, pathGlobFilter=delivery_glob(file_name)).load(landing)
     return files.select("path", F.col("length").alias("n_bytes"))
 
 
-def replay(table: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """A stored table's rows, unchanged, as a stream of about `batches` batches: the way to backfill a job."""
-    spark, folder = table.sparkSession, scratch_folder(table.sparkSession, "replay")
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
+def replay(table: DataFrame, folder: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """A stored table's rows, unchanged, as a stream of about `batches` batches: the way to backfill a job.
+
+    The rows are cut into files in `folder`. Those of an earlier call are kept, so a restarted job sees the same feed.
+    """
+    spark = table.sparkSession
+    if not SharedPath(spark, f"{folder}/_SUCCESS").exists():
+        table.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
     n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return watch_rows(spark, folder, table.schema, math.ceil(n_files / batches))
 

@@ -28,14 +28,14 @@ class CsvIngest:
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec = RELEASES):
-        self._folder, self._spec = folder, spec
+        self.folder, self._spec = folder, spec
         self._rows = AppendTable(spark, f"{folder}/{spec.name}", spec.schema)
         self._loaded = AppendTable(spark, f"{folder}/loaded_files", "digest string, path string")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", "path string, status string, n_bad_records bigint")
 
     def writers(self, deliveries: DataFrame) -> list[DataStreamWriter]:
         """`deliveries` is a stream of files, as from `watch_deliveries`."""
-        return [each_batch(deliveries, f"{self._folder}/checkpoint", self._load)]
+        return [each_batch(deliveries, f"{self.folder}/checkpoint", self._load)]
 
     def read(self) -> DataFrame:
         return self._rows.read()
@@ -54,14 +54,14 @@ class DistinctCredits:
     """The staged cast: each distinct credit once, however late its repeat comes. Rows without an id are quarantined."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._folder = folder
+        self.folder = folder
         self._credits = AppendTable(spark, f"{folder}/credits", ACTORS.schema)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", ACTORS.schema)
 
     def writers(self, actors: DataFrame) -> list[DataStreamWriter]:
         return [
-            each_batch(first_seen(drop_missing(actors, ["id"])), f"{self._folder}/checkpoint", self._credits.append),
-            each_batch(not_null(actors, "id"), f"{self._folder}/quarantine_checkpoint", self.quarantine.append),
+            each_batch(first_seen(drop_missing(actors, ["id"])), f"{self.folder}/checkpoint", self._credits.append),
+            each_batch(not_null(actors, "id"), f"{self.folder}/quarantine_checkpoint", self.quarantine.append),
         ]
 
     def read(self) -> DataFrame:
@@ -72,7 +72,7 @@ class ReleaseChecks:
     """Releases checked against the film table: `accepted`, `quarantine`, and running counts by country and verdict."""
 
     def __init__(self, spark: SparkSession, folder: str, movies: DataFrame):
-        self._folder = folder
+        self.folder = folder
         # Reduced once, not per batch, to each id's year: null if staging drops the id.
         year = F.when(F.count("*") == 1, F.max("date")).alias("film_year")
         self._films = materialize(drop_missing(movies, ["id"]).groupBy("id").agg(year, F.lit(True).alias("known")))
@@ -80,10 +80,11 @@ class ReleaseChecks:
             spark, f"{folder}/counts", "country string, verdict string, n_rows bigint", ["country", "verdict"]
         )
         self.accepted = AppendTable(spark, f"{folder}/accepted", RELEASES.schema)
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", StructType([*RELEASES.schema]).add("verdict", "string"))
+        with_verdict = StructType([*RELEASES.schema]).add("verdict", "string")
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine", with_verdict)
 
     def writers(self, releases: DataFrame) -> list[DataStreamWriter]:
-        return [each_batch(releases, f"{self._folder}/checkpoint", self._check)]
+        return [each_batch(releases, f"{self.folder}/checkpoint", self._check)]
 
     def read(self) -> DataFrame:
         return self._counts.read()

@@ -1,4 +1,7 @@
-"""Backfills: each streaming job run over the stored tables in `data_dir`, in a few batches, until it has caught up."""
+"""Backfills: each streaming job run over the stored tables in `data_dir`, in a few batches, until it has caught up.
+
+A backfill that was stopped carries on when it is run again with the same `output_dir`.
+"""
 
 import math
 
@@ -10,57 +13,52 @@ from reelmart.schemas import RELEASES
 from reelmart.sources.landing import restore_landing
 from reelmart.sources.tables import load
 from reelmart.streaming.edits import EditSessions, LatestFilmState, UpdateActivity
-from reelmart.streaming.feeds import DEFAULT_BATCHES, drain, replay, watch_deliveries
+from reelmart.streaming.feeds import DEFAULT_BATCHES, StreamingJob, drain, replay, watch_deliveries
 from reelmart.streaming.intake import CsvIngest, DistinctCredits, ReleaseChecks
 from reelmart.streaming.marts import YearThemeMart
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def _backfill(spark: SparkSession, data_dir: str, job: StreamingJob, *tables: str) -> DataFrame:
+    drain(job.writers(*[replay(load(spark, data_dir, name), f"{job.folder}/feeds/{name}") for name in tables]))
+    return job.read()
+
+
+def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest release CSV files as they land, loading each delivery exactly once."""
+    job = CsvIngest(spark, output_folder(spark, output_dir), RELEASES)
     files = load(spark, data_dir, "source_files").where(F.col("file_name") == RELEASES.csv_name)
-    landing = restore_landing(files, [RELEASES.csv_name])
-    job = CsvIngest(spark, output_folder(spark), RELEASES)
-    drain(job.writers(watch_deliveries(spark, landing, RELEASES.csv_name, math.ceil(files.count() / batches))))
+    landing = restore_landing(files, [RELEASES.csv_name], f"{job.folder}/feeds/landing")
+    drain(job.writers(watch_deliveries(spark, landing, RELEASES.csv_name, math.ceil(files.count() / DEFAULT_BATCHES))))
     return job.read()
 
 
-def stream_distinct_credits(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_distinct_credits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage cast credits from a stream, appending each distinct one once."""
-    job = DistinctCredits(spark, output_folder(spark))
-    drain(job.writers(replay(load(spark, data_dir, "actors"), batches)))
-    return job.read()
+    return _backfill(spark, data_dir, DistinctCredits(spark, output_folder(spark, output_dir)), "actors")
 
 
-def stream_release_checks(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_release_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check streamed releases against the film table, and count the verdicts by country."""
-    job = ReleaseChecks(spark, output_folder(spark), load(spark, data_dir, "movies"))
-    drain(job.writers(replay(load(spark, data_dir, "releases"), batches)))
-    return job.read()
+    job = ReleaseChecks(spark, output_folder(spark, output_dir), load(spark, data_dir, "movies"))
+    return _backfill(spark, data_dir, job, "releases")
 
 
-def stream_year_theme_mart(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_year_theme_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the year-and-theme mart current while films and themes arrive, retracting films whose id is reused."""
-    job = YearThemeMart(spark, output_folder(spark), load(spark, data_dir, "theme_groups"))
-    drain(job.writers(*[replay(load(spark, data_dir, name), batches) for name in ("movies", "themes")]))
-    return job.read()
+    job = YearThemeMart(spark, output_folder(spark, output_dir), load(spark, data_dir, "theme_groups"))
+    return _backfill(spark, data_dir, job, "movies", "themes")
 
 
-def stream_latest_film_state(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_latest_film_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the current record of every edited film from an out-of-order edit stream."""
-    job = LatestFilmState(spark, output_folder(spark))
-    drain(job.writers(replay(load(spark, data_dir, "movie_updates"), batches)))
-    return job.read()
+    return _backfill(spark, data_dir, LatestFilmState(spark, output_folder(spark, output_dir)), "movie_updates")
 
 
-def stream_update_activity(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_update_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monitor the edit stream by day of editing: volume, deletions and late arrivals."""
-    job = UpdateActivity(spark, output_folder(spark))
-    drain(job.writers(replay(load(spark, data_dir, "movie_updates"), batches)))
-    return job.read()
+    return _backfill(spark, data_dir, UpdateActivity(spark, output_folder(spark, output_dir)), "movie_updates")
 
 
-def stream_edit_sessions(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_edit_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group each film's streamed edits into bursts, to spot records that are being reworked or fought over."""
-    job = EditSessions(spark, output_folder(spark))
-    drain(job.writers(replay(load(spark, data_dir, "movie_updates"), batches)))
-    return job.read()
+    return _backfill(spark, data_dir, EditSessions(spark, output_folder(spark, output_dir)), "movie_updates")

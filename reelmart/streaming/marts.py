@@ -29,7 +29,7 @@ class YearThemeMart:
         max_year: int = DEFAULT_MAX_YEAR,
         seed: int = DEFAULT_SEED,
     ):
-        self._folder, self._theme_groups, self._seed = folder, theme_groups, seed
+        self.folder, self._theme_groups, self._seed = folder, theme_groups, seed
         self._films = KeyedTable(spark, f"{folder}/films", "id bigint, date int, minute bigint, theme string", ["id"])
         self._mart = FollowingMart(spark, f"{folder}/mart", self._films, ["date", "theme"], F.col("date") <= max_year)
 
@@ -53,7 +53,7 @@ class YearThemeMart:
             .where(F.col("n_rows") > 0)
             .withColumn(DELETED, F.col("n_rows") > 1)
         )
-        return [each_batch(films, f"{self._folder}/checkpoint", self._merge)]
+        return [each_batch(films, f"{self.folder}/checkpoint", self._merge)]
 
     def read(self) -> DataFrame:
         return self._mart.read()

@@ -27,8 +27,12 @@ def test_actor_estimates_are_close_for_every_period_and_any_span(spark, medium_d
     estimates = {(level, start): n for level, start, n in rows_of(jobs.approx_actors_by_year(spark, medium_data))}
     assert estimates == pytest.approx(exact, rel=0.03, abs=1)
 
-    [(in_span,)] = rows_of(run_sql(medium_data, f"SELECT count(DISTINCT name) FROM ({CREDITS}) WHERE date BETWEEN 1995 AND 2012"))
-    assert actors_in_span(spark.table("main.actor_sketches"), 1995, 2012).first().n_actors == pytest.approx(in_span, rel=0.03)
+    [(in_span,)] = rows_of(
+        run_sql(medium_data, f"SELECT count(DISTINCT name) FROM ({CREDITS}) WHERE date BETWEEN 1995 AND 2012")
+    )
+    assert actors_in_span(
+        spark.table("main.actor_sketches"), 1995, 2012
+    ).first().n_actors == pytest.approx(in_span, rel=0.03)
 
 
 def test_runtime_quantiles_are_within_a_percent_of_their_rank(spark, medium_data):
@@ -78,7 +82,13 @@ def test_rivals_are_other_films_within_seven_days(spark, catalogue):
 
 
 def test_a_digital_release_before_the_opening_is_no_wait(spark, catalogue):
-    releases = [release(1, 10), release(1, 5, "Digital"), release(1, 40, "Digital"), release(2, 3), release(2, 3, "Digital")]
+    releases = [
+        release(1, 10),
+        release(1, 5, "Digital"),
+        release(1, 40, "Digital"),
+        release(2, 3),
+        release(2, 3, "Digital"),
+    ]
     data = catalogue(movies=[film(1), film(2), film(3)], releases=[*releases, release(3, 9), release(3, 8, "Digital")])
     assert_same_rows(jobs.theatrical_to_digital_window(spark, data), [("Estra", 2020, 3, 2, 15.0)])
 

@@ -68,7 +68,9 @@ def test_extraction_equals_plain_python(spark, medium_data):
         members = unzip(content)
         for name in (spec.csv_name for spec in MANIFEST):
             if members and name in members:
-                expected.append((file_id, name, "extracted", len(members[name]), hashlib.md5(members[name]).hexdigest()))
+                expected.append(
+                    (file_id, name, "extracted", len(members[name]), hashlib.md5(members[name]).hexdigest())
+                )
             else:
                 expected.append((file_id, name, "missing" if members else "unreadable", None, None))
     assert_same_rows(jobs.extract_archive_members(spark, medium_data), expected)

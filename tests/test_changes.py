@@ -15,7 +15,9 @@ def test_batches_follow_the_utc_month_of_arrival(spark):
     arrivals = ["2023-12-31 23:59:59", "2024-01-01 00:00", "2024-01-31 23:59:59", "2024-02-01 00:00"]
     log = edits(spark, *[edit(n, 1, "2023-01-01", received) for n, received in enumerate(arrivals)])
     with settings(spark, {"spark.sql.session.timeZone": "America/Lima"}):
-        assert [sorted(row.update_id for row in batch.collect()) for batch in monthly_batches(log)] == [[0], [1, 2], [3]]
+        assert [
+            sorted(row.update_id for row in batch.collect()) for batch in monthly_batches(log)
+        ] == [[0], [1, 2], [3]]
 
 
 def test_batches_may_come_in_any_order_and_twice(spark, odd_data, tmp_path):
@@ -42,7 +44,9 @@ def test_the_mart_writes_only_changed_years_and_mends_a_stop_between_commits(spa
     movies = [film(1, 2000, 90), film(2, 2001, 80), film(3, 2002, 70), film(4, 2003), film(4, 2003)]
     yearly.start_from(literal_rows(spark, movies, MOVIES.schema))
 
-    moved, renamed = edit(1, 1, "2024-03-01", year=2001, minute=90), edit(2, 3, "2024-03-01", year=2002, minute=70, name="New")
+    moved, renamed = edit(1, 1, "2024-03-01", year=2001, minute=90), edit(
+        2, 3, "2024-03-01", year=2002, minute=70, name="New"
+    )
     yearly.apply(edits(spark, moved, renamed))
     assert {row.date for row in yearly.mart.totals.last_change().collect()} == {2000, 2001}
 

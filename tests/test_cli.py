@@ -13,7 +13,11 @@ def test_the_workflows_one_by_one_and_then_again_in_one_go(spark, tmp_path):
     def run(command, *paths):
         return main([command, *[f"--{name}={tmp_path}/{name}" for name in paths]])
 
-    assert [run("ingest", "landing", "lake"), run("publish", "lake", "warehouse"), run("build", "warehouse", "lookup")] == [0] * 3
+    assert [
+        run("ingest", "landing", "lake"),
+        run("publish", "lake", "warehouse"),
+        run("build", "warehouse", "lookup"),
+    ] == [0] * 3
     assert_same_rows(spark.table("main.movies_by_year_theme"), YEAR_THEME_MART)
 
     land(tmp_path, {"landing/archive.zip": archive_bytes(movies=MOVIES[:4], themes=THEMES, actors=[(None, "Ann")])})
@@ -24,7 +28,9 @@ def test_the_workflows_one_by_one_and_then_again_in_one_go(spark, tmp_path):
 
 def test_a_job_runs_with_parameters_and_saves_its_result(spark, catalogue, tmp_path):
     data = catalogue(movies=MOVIES, themes=THEMES, theme_groups=THEME_GROUPS)
-    assert main(["job", "movies_by_year_theme", f"--data-dir={data}", "--set=max_year=2020", f"--save={tmp_path}/mart"]) == 0
+    assert main(
+        ["job", "movies_by_year_theme", f"--data-dir={data}", "--set=max_year=2020", f"--save={tmp_path}/mart"]
+    ) == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/mart"), YEAR_THEME_MART[:3])
 
 

@@ -20,7 +20,20 @@ from reelmart.sources.tables import load
 from tests.deliveries import csv_bytes, delivered, land, parse_csv, source_files
 from tests.helpers import assert_same_rows
 
-AWKWARD_TEXTS = ['a "q", b', "two\nlines", "cr\r\nlf", "\n\n", "", "NA", "0042", "back\\slash\\", " x ", "#", "\U0001f3ac", '"']
+AWKWARD_TEXTS = [
+    'a "q", b',
+    "two\nlines",
+    "cr\r\nlf",
+    "\n\n",
+    "",
+    "NA",
+    "0042",
+    "back\\slash\\",
+    " x ",
+    "#",
+    "\U0001f3ac",
+    '"',
+]
 
 
 @hypothesis_settings(max_examples=2000, deadline=None, database=None)
@@ -82,7 +95,12 @@ def test_bad_records_are_numbered_and_explained(spark, tmp_path, block_bytes):
         b",,,,",
         b'5,Estra,NA,Disc,"never closed\n6,Estra,NA,Disc,',
     ]
-    contents = {"1-releases.csv": b"\n".join(lines), "2-actors.csv": b"ID,name\nx\n", "3-actors.csv": b"", "4-actors.csv": b"id,name"}
+    contents = {
+        "1-releases.csv": b"\n".join(lines),
+        "2-actors.csv": b"ID,name\nx\n",
+        "3-actors.csv": b"",
+        "4-actors.csv": b"id,name",
+    }
     listed = list_deliveries(spark, land(tmp_path, contents), ["releases.csv", "actors.csv"])
     files = CsvFiles(listed, [RELEASES, ACTORS], block_bytes)
 
@@ -110,7 +128,9 @@ def test_bad_records_are_numbered_and_explained(spark, tmp_path, block_bytes):
 
 def test_only_files_with_the_same_name_and_bytes_are_copies(spark, catalogue):
     ann, bob = csv_bytes(ACTORS, [(1, "Ann")]), csv_bytes(ACTORS, [(1, "Bob")])
-    files = source_files(("actors.csv", ann), ("actors.csv", bob), ("crew.csv", ann), ("actors.csv", ann), ("x.csv", ann))
+    files = source_files(
+        ("actors.csv", ann), ("actors.csv", bob), ("crew.csv", ann), ("actors.csv", ann), ("x.csv", ann)
+    )
     verdicts = jobs.validate_csv_files(spark, catalogue(source_files=files)).select("file_id", "copy_of")
     assert_same_rows(verdicts, [(1, None), (2, None), (3, None), (4, 1)])
 

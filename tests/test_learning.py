@@ -18,13 +18,18 @@ LISTED_GROUPS = "SELECT DISTINCT id, theme_group FROM themes JOIN theme_groups U
 
 @pytest.mark.parametrize(
     ("job", "column", "low", "high", "model"),
-    [(jobs.predict_film_rating, "rating", 0.5, 5, "film_rating"), (jobs.impute_runtime, "minute", 1, 300, "film_runtime")],
+    [
+        (jobs.predict_film_rating, "rating", 0.5, 5, "film_rating"),
+        (jobs.impute_runtime, "minute", 1, 300, "film_runtime"),
+    ],
     ids=["rating", "runtime"],
 )
 def test_estimates_beat_the_mean_on_held_out_films(spark, medium_data, job, column, low, high, model):
     own = dict(rows_of(run_sql(medium_data, f"SELECT id, {column} FROM ({CLEAN_FILMS})")))
     found = rows_of(job(spark, medium_data))
-    assert_same_rows([row[:2] for row in found], [(key, value) for key, value in own.items() if key % 5 == 0 or value is None])
+    assert_same_rows(
+        [row[:2] for row in found], [(key, value) for key, value in own.items() if key % 5 == 0 or value is None]
+    )
     assert all(low <= estimate <= high for *_, estimate in found)
 
     usable = {key: value for key, value in own.items() if value is not None and low <= value <= high}
@@ -50,7 +55,11 @@ def test_suggested_groups_mostly_hit_on_held_out_films(spark, medium_data):
 
 @pytest.mark.parametrize(
     ("job", "table", "position", "value"),
-    [(jobs.predict_film_rating, "movies", 6, 0.5), (jobs.impute_runtime, "movies", 5, 300), (jobs.predict_theme_group, "themes", 1, "pranks")],
+    [
+        (jobs.predict_film_rating, "movies", 6, 0.5),
+        (jobs.impute_runtime, "movies", 5, 300),
+        (jobs.predict_theme_group, "themes", 1, "pranks"),
+    ],
     ids=["rating", "runtime", "theme"],
 )
 def test_held_out_answers_do_not_affect_any_prediction(spark, odd_data, tmp_path, job, table, position, value):
@@ -86,7 +95,9 @@ def test_segments_explain_much_of_the_variation(spark, medium_data):
         members[segment].append(traits[key])
 
     def shares(vectors):
-        return {trait: n / len(vectors) for trait, n in Counter(trait for vector in vectors for trait in vector).items()}
+        return {
+            trait: n / len(vectors) for trait, n in Counter(trait for vector in vectors for trait in vector).items()
+        }
 
     def squared_error(vectors):
         return sum(len(vectors) * share * (1 - share) for share in shares(vectors).values())
@@ -94,7 +105,9 @@ def test_segments_explain_much_of_the_variation(spark, medium_data):
     assert set(members) <= set(range(18))
     assert sum(map(squared_error, members.values())) < 0.65 * squared_error(list(traits.values()))
     stored = spark.table("models.segment_means").selectExpr("segment", "n_films", "kind || ' ' || value", "share")
-    assert_same_rows(stored, [(key, len(group), *item) for key, group in members.items() for item in shares(group).items()])
+    assert_same_rows(
+        stored, [(key, len(group), *item) for key, group in members.items() for item in shares(group).items()]
+    )
 
 
 def test_related_films_equal_brute_force(spark, large):
@@ -105,7 +118,9 @@ def test_related_films_equal_brute_force(spark, large):
 
     def score(a, b):
         weights = {trait: math.floor(math.log1p(len(ratings) / counts[trait]) * 1e6) for trait in owned[a] & owned[b]}
-        return (sum(w for trait, w in weights.items() if counts[trait] <= rare) or max(weights.values(), default=0)) / 1e6
+        return (
+            sum(w for trait, w in weights.items() if counts[trait] <= rare) or max(weights.values(), default=0)
+        ) / 1e6
 
     def merit(key):
         return ratings[key] if ratings[key] in (2.0, 4.0) else 0
@@ -136,7 +151,8 @@ def test_films_with_the_same_cast_are_recommended_for_each_other(spark, medium_d
 def test_related_films_share_a_studio_that_was_held_out_far_more_often_than_by_chance(spark, medium_data):
     stored = Catalogue(spark, medium_data)
     found = related_films(stored.films("rating"), film_traits(stored).where("kind != 'studio'"))
-    studios = {key: set(names) for key, names in rows_of(run_sql(medium_data, "SELECT id, list(studio) FROM studios GROUP BY id"))}
+    lists = run_sql(medium_data, "SELECT id, list(studio) FROM studios GROUP BY id")
+    studios = {key: set(names) for key, names in rows_of(lists)}
     films, related = zip(*[(a, b) for a, _, b, *_ in sorted(rows_of(found)) if a in studios and b in studios])
 
     def share(partners):
@@ -157,7 +173,9 @@ def test_spellings_are_joined_and_namesakes_are_split(spark, large, catalogue):
     }
     data = catalogue(
         movies=[film(*row) for row in years.items()],
-        actors=[(key, name) for name, keys in cast.items() for key in keys] + [(1, "Zoé Ash"), (1, " "), (None, "Nobody")],
+        actors=[
+            (key, name) for name, keys in cast.items() for key in keys
+        ] + [(1, "Zoé Ash"), (1, " "), (None, "Nobody")],
         crew=[(5, "Director", "zoé ash")],
     )
     people = defaultdict(list)

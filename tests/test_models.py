@@ -22,7 +22,12 @@ MOVIES = [
 THEMES = [(1, "grief"), (1, "grief"), (1, "feuds"), (2, "grief"), (4, "Grief"), (5, "pranks"), (6, "pranks")]
 THEMES += [(7, "grief"), (7, "pranks"), (8, "pranks"), (99, "grief")]
 THEME_GROUPS = [("grief", "Drama"), ("feuds", "Drama"), ("pranks", "Comedy")]
-YEAR_THEME_MART = [(2020, "Drama", 2, 100, 1), (2020, None, 1, 80, 1), (2020, "Other", 1, None, 0), (2024, "Drama", 1, 120, 1)]
+YEAR_THEME_MART = [
+    (2020, "Drama", 2, 100, 1),
+    (2020, None, 1, 80, 1),
+    (2020, "Other", 1, None, 0),
+    (2024, "Drama", 1, 120, 1),
+]
 
 
 @pytest.fixture
@@ -62,7 +67,9 @@ def test_views_and_dataframe_models_agree(spark, odd_data):
 def test_the_theme_mart_reads_no_text_and_joins_without_a_further_shuffle(spark, small_data):
     catalogue = Catalogue(spark, small_data)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 3000}):
-        plan = physical_plan(marts.movies_by_year_theme(staging.stg_movies(catalogue["movies"]), catalogue.theme_singles()))
+        plan = physical_plan(
+            marts.movies_by_year_theme(staging.stg_movies(catalogue["movies"]), catalogue.theme_singles())
+        )
     assert "struct<id:bigint,date:int,minute:bigint>" in plan
     assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin"), plan.count("Exchange hash")) == (1, 1, 3)
     assert "Window" not in plan and "Python" not in plan
@@ -72,7 +79,9 @@ def test_each_film_gets_one_of_its_genres_with_equal_chance(spark, medium_data):
     sql = "SELECT id, list_sort(list(DISTINCT genre)) FROM genres WHERE id IS NOT NULL AND genre <> '' GROUP BY id"
     choices = dict(rows_of(run_sql(medium_data, sql)))
     picks = rows_of(jobs.random_genre_per_film(spark, medium_data))
-    assert sorted((film_id, n) for film_id, _, n in picks) == sorted((key, len(value)) for key, value in choices.items())
+    assert sorted((film_id, n) for film_id, _, n in picks) == sorted(
+        (key, len(value)) for key, value in choices.items()
+    )
     assert all(genre in choices[film_id] for film_id, genre, _ in picks)
     smaller = [genre == choices[film_id][0] for film_id, genre, n in picks if n == 2]
     assert sum(smaller) / len(smaller) == pytest.approx(0.5, abs=2 / math.sqrt(len(smaller)))
@@ -80,7 +89,8 @@ def test_each_film_gets_one_of_its_genres_with_equal_chance(spark, medium_data):
 
 def test_each_cast_is_numbered_in_a_fair_random_order(spark, medium_data):
     shuffled = rows_of(jobs.shuffle_cast_per_film(spark, medium_data))
-    sql = "SELECT *, count(*) OVER (PARTITION BY id) FROM (SELECT DISTINCT * FROM actors WHERE id NOTNULL AND name <> '')"
+    cast = "SELECT DISTINCT * FROM actors WHERE id IS NOT NULL AND name <> ''"
+    sql = f"SELECT *, count(*) OVER (PARTITION BY id) FROM ({cast})"
     assert_same_rows([row[:3] for row in shuffled], run_sql(medium_data, sql))
     places = defaultdict(list)
     for film_id, _, _, place in sorted(shuffled):

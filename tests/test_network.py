@@ -32,7 +32,9 @@ FILMS = {name: {key for key, cast in CASTS.items() if name in cast} for name in
 @pytest.fixture(scope="module")
 def data(tmp_path_factory):
     credits = [(key, name) for key, cast in CASTS.items() for name in sorted(cast)]
-    no_links = [(key, name) for key in (None, 500, 501, 502) for name in ("Hub", "Loner")] + [(0, ""), (74, ""), (0, None)]
+    no_links = [
+        (key, name) for key in (None, 500, 501, 502) for name in ("Hub", "Loner")
+    ] + [(0, ""), (74, ""), (0, None)]
     movies = [*map(film, CASTS), film(None), film(500), film(500), film(501, year=None)]
     return write_catalogue(tmp_path_factory.mktemp("network"), movies=movies, actors=credits + credits[:50] + no_links)
 
@@ -66,7 +68,9 @@ def test_distances(spark, large, data):
     distance = distances_from("Hub")
 
     def via(name):
-        closer = [key for key in FILMS[name] if name in distance and any(distance[o] < distance[name] for o in CASTS[key])]
+        closer = [
+            key for key in FILMS[name] if name in distance and any(distance[o] < distance[name] for o in CASTS[key])
+        ]
         return min(closer, default=None)
 
     assert_same_rows(jobs.degrees_of_separation(spark, data), [(name, distance.get(name), via(name)) for name in FILMS])

@@ -57,7 +57,9 @@ def test_categories_match_exactly_or_get_the_default(spark):
 @pytest.mark.parametrize("nulls_match", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, large, skewed, how, nulls_match):
-    lookup = literal_rows(spark, [(1, "hot"), (1, "again"), (None, "null"), (2, "cold"), (99, "unused")], "k int, w string")
+    lookup = literal_rows(
+        spark, [(1, "hot"), (1, "again"), (None, "null"), (2, "cold"), (99, "unused")], "k int, w string"
+    )
     salted = lookup_join(skewed, lookup, ["k"], how, nulls_match)
     assert "_salt" in physical_plan(salted)
     assert_same_rows(salted, join_on(skewed, lookup, ["k"], how, nulls_match))
@@ -123,7 +125,9 @@ def test_a_pick_is_uniform_over_distinct_rows_and_ignores_partitioning(spark):
 def test_random_ranks_are_a_permutation_whether_or_not_a_group_is_sliced(spark, skewed):
     whole = rows_of(with_random_rank(skewed, ["k"]))
     counts = Counter(key for key, _ in SKEWED)
-    assert_same_rows([(k, size, rn) for k, _, size, rn in whole], [(k, n, i + 1) for k, n in counts.items() for i in range(n)])
+    assert_same_rows(
+        [(k, size, rn) for k, _, size, rn in whole], [(k, n, i + 1) for k, n in counts.items() for i in range(n)]
+    )
     with settings(spark, {"spark.reelmart.rowsPerTask": 16, **NO_COALESCING}):
         assert_same_rows(with_random_rank(skewed, ["k"]), whole)
         assert busiest_task_share(with_random_rank(skewed.where("k = 1"), ["k"]).where("rn > 0")) < 0.3

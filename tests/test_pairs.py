@@ -34,7 +34,9 @@ def test_recurring_pairs_equal_brute_force(spark, large, min_shared):
 
 def test_recurring_pairs_across_two_sides_equal_brute_force(spark, large):
     left, right = memberships(5), memberships(6)
-    shared = {(a, b): x & y for (a, x), (b, y) in product(sets_by(left, 1).items(), sets_by(right, 1).items()) if a != b}
+    shared = {
+        (a, b): x & y for (a, x), (b, y) in product(sets_by(left, 1).items(), sets_by(right, 1).items()) if a != b
+    }
     found = recurring_pairs(*[literal_rows(spark, rows, "g int, m int") for rows in (left, right)], "g", "m", 3)
     assert_same_rows(found, [(*pair, len(groups)) for pair, groups in shared.items() if len(groups) >= 3])
 
@@ -64,5 +66,7 @@ def test_elements_that_every_set_has_count_without_proposing_pairs(spark):
 
 
 def test_a_tiled_join_gives_the_rows_of_a_plain_one(spark, large):
-    left, right = literal_rows(spark, memberships(1), "g int, a int"), literal_rows(spark, memberships(2), "g int, b int")
+    left, right = literal_rows(
+        spark, memberships(1), "g int, a int"
+    ), literal_rows(spark, memberships(2), "g int, b int")
     assert_same_rows(join_in_tiles(left, right, "g"), left.join(right, "g"))

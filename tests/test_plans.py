@@ -63,7 +63,9 @@ def test_an_export_survives_conversion_and_a_faulty_one_leaves_the_lake_alone(sp
         return "NaN" if isinstance(value, float) and math.isnan(value) else value
 
     tables, lake = odd_tables(), str(tmp_path / "lake")
-    files = {s.csv_name: csv_bytes(s, [map(exported, row) for row in tables[s.name]]) for s in MANIFEST if s is not ACTORS}
+    files = {
+        s.csv_name: csv_bytes(s, [map(exported, row) for row in tables[s.name]]) for s in MANIFEST if s is not ACTORS
+    }
     with pytest.raises(InvalidExportError, match="no CSV file for actors"):
         ingest_csv_folder(spark, land(tmp_path / "csv", files), lake)
 
@@ -101,7 +103,9 @@ def test_a_held_candidate_never_replaces_the_published_table(spark, warehouse):
 
 
 def test_an_error_skips_only_the_models_that_derive_from_its_table(spark, catalogue):
-    data = catalogue(movies=MOVIES, themes=[*THEMES, (None, "grief")], actors=[(None, "Ann")], theme_groups=THEME_GROUPS)
+    data = catalogue(
+        movies=MOVIES, themes=[*THEMES, (None, "grief")], actors=[(None, "Ann")], theme_groups=THEME_GROUPS
+    )
     built = jobs.build_warehouse(spark, data).where("status = 'built'").select("model", "n_rows")
     assert_same_rows(built, [("theme_groups", 3), ("stg_movies", 6), ("movies_by_year", 3)])
     statuses = spark.table("audit.check_report").groupBy("status").count()
@@ -112,7 +116,9 @@ def test_a_model_that_fails_its_own_check_blocks_what_follows(spark, warehouse,
     data = catalogue(movies=MOVIES, themes=THEMES, theme_groups=[*THEME_GROUPS, ("grief", "Twice")])
     for spec in MANIFEST:
         warehouse.register_table(spec.name, RAW, table_path(data, spec.name), spec.schema)
-    report = build_models(warehouse, load(spark, data, "theme_groups"), checks=[Check("theme_groups", UNIQUE, ("theme",))])
+    report = build_models(
+        warehouse, load(spark, data, "theme_groups"), checks=[Check("theme_groups", UNIQUE, ("theme",))]
+    )
     assert (report.n_errors, set(report.built)) == (1, {"theme_groups", "stg_movies", "stg_themes", "movies_by_year"})
 
 

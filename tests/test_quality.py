@@ -5,7 +5,17 @@ from reelmart.models import marts
 from reelmart.models.catalogue import Catalogue
 from reelmart.operators.rows import literal_rows
 from reelmart.quality import jobs
-from reelmart.quality.checks import NOT_NULL, UNIQUE, UNIQUE_COMBINATION, WARN, Check, not_null, run_checks, unique, unique_combination
+from reelmart.quality.checks import (
+    NOT_NULL,
+    UNIQUE,
+    UNIQUE_COMBINATION,
+    WARN,
+    Check,
+    not_null,
+    run_checks,
+    unique,
+    unique_combination,
+)
 from reelmart.quality.integrity import ReconciliationError, reconcile_marts
 from tests.deliveries import source_files
 from tests.helpers import assert_same_rows, film, physical_plan
@@ -13,7 +23,9 @@ from tests.helpers import assert_same_rows, film, physical_plan
 
 @pytest.fixture
 def faulty(spark):
-    return literal_rows(spark, [(1, "a"), (1, "a"), (1, "b"), (2, "a"), (None, "c"), (None, "c")], "id int, kind string")
+    return literal_rows(
+        spark, [(1, "a"), (1, "a"), (1, "b"), (2, "a"), (None, "c"), (None, "c")], "id int, kind string"
+    )
 
 
 def test_each_kind_of_check_returns_its_failures(faulty):
@@ -47,7 +59,9 @@ def test_checks_on_one_key_share_a_scan(spark, small_data):
     assert physical_plan(run_checks({"movies": Catalogue(spark, small_data)["movies"]}, checks)).count("FileScan") == 1
 
 
-@pytest.mark.parametrize("arguments", [("sorted", ("id",)), (UNIQUE, ("a", "b")), (NOT_NULL, ()), (UNIQUE, ("a",), "fatal")])
+@pytest.mark.parametrize(
+    "arguments", [("sorted", ("id",)), (UNIQUE, ("a", "b")), (NOT_NULL, ()), (UNIQUE, ("a",), "fatal")]
+)
 def test_a_malformed_check_is_refused(arguments):
     with pytest.raises(ValueError):
         Check("t", *arguments)

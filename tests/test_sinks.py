@@ -14,7 +14,9 @@ from tests.helpers import assert_same_rows
 
 
 def failing_halfway(spark):
-    return spark.range(8, numPartitions=4).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    return spark.range(8, numPartitions=4).select(
+        F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("stop")).alias("id")
+    )
 
 
 def test_layer_names_are_trimmed_and_staged_is_the_default():

@@ -49,9 +49,10 @@ def sitting(spark, tmp_path):
 
 def test_a_replay_brings_every_row_once_in_several_batches(spark, tmp_path):
     batches = []
-    stream = replay(spark.range(10, numPartitions=1), batches=3)
-    drain([each_batch(stream, str(tmp_path), lambda batch, _: batches.append([row.id for row in batch.collect()]))])
-    assert len(batches) == 3 and sorted(sum(batches, [])) == list(range(10))
+    for _ in range(2):
+        stream = replay(spark.range(10, numPartitions=1), f"{tmp_path}/feed", batches=3)
+        drain([each_batch(stream, f"{tmp_path}/checkpoint", lambda batch, _: batches.append(batch.collect()))])
+    assert len(batches) == 3 and sorted(row.id for batch in batches for row in batch) == list(range(10))
 
 
 def test_credits_are_appended_once_and_rows_without_an_id_are_quarantined(sitting):
@@ -82,7 +83,9 @@ def test_a_late_edit_joins_two_sessions(sitting):
 
     first = [edit(1, 1, at("10:00")), edit(2, 1, at("10:50")), edit(3, 1, at("11:20")), edit(4, 2, at("10:00"))]
     assert sitting(EditSessions, (MOVIE_UPDATES, first)).read().count() == 4
-    job = sitting(EditSessions, (MOVIE_UPDATES, [first[0], edit(5, 1, at("10:25"), deleted=True), edit(6, 2, at("09:31"))]))
+    job = sitting(
+        EditSessions, (MOVIE_UPDATES, [first[0], edit(5, 1, at("10:25"), deleted=True), edit(6, 2, at("09:31"))])
+    )
     sessions = [(1, "10:00", "10:50", 3, 1), (1, "11:20", "11:20", 1, 0), (2, "09:31", "10:00", 2, 0)]
     assert_same_rows(job.read(), [(key, instant(at(start)), instant(at(end)), *n) for key, start, end, *n in sessions])
 
@@ -93,7 +96,9 @@ def test_the_mart_retracts_reused_ids_and_moves_films_to_late_themes(spark, sitt
 
     job = sitting(mart, (MOVIES, [film(1, 2020, 90), film(2, 2021, 80)]), (THEMES, [(3, "grief"), (None, "grief")]))
     assert_same_rows(job.read(), [(2020, None, 1, 90, 1), (2021, None, 1, 80, 1)])
-    job = sitting(mart, (MOVIES, [film(2, None), film(3, 2020), film(4, 2025), film(None, 2020)]), (THEMES, [(1, "grief")]))
+    job = sitting(
+        mart, (MOVIES, [film(2, None), film(3, 2020), film(4, 2025), film(None, 2020)]), (THEMES, [(1, "grief")])
+    )
     assert_same_rows(job.read(), [(2020, "Drama", 2, 90, 1), (2020, None, 1, None, 0)])
 
 
@@ -133,9 +138,15 @@ def test_a_file_loads_once_however_often_it_is_delivered(spark, tmp_path):
     deliver({"1-releases.csv": twice, "2-releases.csv": twice, "3-releases.csv": invalid, "4-movies.csv": once})
     job = deliver({"later/5-releases.csv": twice, "6-releases.csv": once})
     assert_same_rows(job.read(), [row] * 3)
-    assert [(Path(row.path).name, row.status) for row in job.quarantine.read().collect()] == [("3-releases.csv", "bad_records")]
+    assert [
+        (Path(row.path).name, row.status) for row in job.quarantine.read().collect()
+    ] == [("3-releases.csv", "bad_records")]
 
 
 def test_the_backfill_of_deliveries_equals_plain_python(spark, medium_data):
-    parsed = [parse_csv(content, RELEASES) for content in {content for _, content in delivered(medium_data, "releases.csv")}]
-    assert_same_rows(stream_csv_ingest(spark, medium_data), [row for rows, faults in parsed if not faults for row in rows])
+    parsed = [
+        parse_csv(content, RELEASES) for content in {content for _, content in delivered(medium_data, "releases.csv")}
+    ]
+    assert_same_rows(
+        stream_csv_ingest(spark, medium_data), [row for rows, faults in parsed if not faults for row in rows]
+    )
