@@ -58,18 +58,19 @@ def ingest_archives(
 
 
 def ingest_csv_folder(
-    spark: SparkSession, csv_dir: str, lake: str, manifest: Sequence[TableSpec] = MANIFEST
+    spark: SparkSession, csv_dir: str, lake: str, manifest: Sequence[TableSpec] = MANIFEST, check_first: bool = True
 ) -> dict[str, int]:
     """Replace the lake's tables with a full export, and return the records landed per table.
 
     Each `<table>.csv` in the folder is a file or a folder of part files. All are checked before anything is written,
-    so a faulty export raises `InvalidExportError` and leaves the lake as it was.
+    so a faulty export raises `InvalidExportError` and leaves the lake as it was. Where there is no earlier content to
+    protect, `check_first=False` reads the files only once: a fault then fails the write of its table.
     """
     entry = F.substring_index("delivery", "/", 1)
     wanted = list_files(spark, csv_dir).where(entry.isin([spec.csv_name for spec in manifest]))
     files = CsvFiles(wanted.withColumn("table_name", F.substring_index(entry, ".", 1)), manifest)
     if files.absent_tables:
         raise InvalidExportError(f"{csv_dir} has no CSV file for {', '.join(files.absent_tables)}")
-    if invalid := files.verdicts().where(F.col("status") != OK).orderBy("delivery").first():
+    if check_first and (invalid := files.verdicts().where(F.col("status") != OK).orderBy("delivery").first()):
         raise InvalidExportError(f"{invalid.path} is invalid: {invalid.status}")
     return write_lake({spec.name: files.rows(spec) for spec in manifest}, lake)

@@ -111,7 +111,7 @@ class KeyedTable:
             return self._rows(version).withColumn("sign", F.lit(1))
         earlier = replace(version, n_change_sets=version.n_change_sets - 1)
         changes = self._change_set(version, earlier.n_change_sets)
-        removed = lookup_join(self._rows(earlier), changes.select(*self.keys), self.keys, "left_semi", nulls_match=True)
+        removed = self._rows(earlier, wanted=changes.select(*self.keys))
         return union_all([removed.withColumn("sign", F.lit(-1)), _live(changes).withColumn("sign", F.lit(1))])
 
     def _open(self) -> tuple[Journal, _Version]:
@@ -125,19 +125,23 @@ class KeyedTable:
         journal.append(asdict(rebased))
         return rebased
 
-    def _rows(self, version: _Version) -> DataFrame:
+    def _rows(self, version: _Version, wanted: DataFrame | None = None) -> DataFrame:
+        """A version's rows, or those of the distinct `wanted` keys. Either way the base is joined only once."""
+        parts = []
+        sets = [self._change_set(version, n).withColumn("_set", F.lit(n)) for n in range(version.n_change_sets)]
+        if sets:
+            changes = union_all(sets) if wanted is None else self._match(union_all(sets), wanted, "left_semi")
+            parts.append(_live(last_per_key(changes, self.keys, ["_set"]) if len(sets) > 1 else changes).drop("_set"))
         if version.has_base:
             base = self._spark.read.schema(self.schema).parquet(f"{self._folder}/{version.slot}/base")
-        else:
-            base = literal_rows(self._spark, [], self.schema)
-        sets = [self._change_set(version, n).withColumn("_set", F.lit(n)) for n in range(version.n_change_sets)]
-        if not sets:
-            return base
-        latest = (last_per_key(union_all(sets), self.keys, ["_set"]) if len(sets) > 1 else sets[0]).drop("_set")
-        if not version.has_base:
-            return _live(latest)
-        untouched = lookup_join(base, union_all(sets).select(*self.keys), self.keys, "left_anti", nulls_match=True)
-        return union_all([untouched, _live(latest)])
+            unchanged = base if wanted is None else wanted
+            if sets:
+                unchanged = self._match(unchanged, union_all(sets), "left_anti")
+            parts.append(unchanged if wanted is None else self._match(base, unchanged, "left_semi"))
+        return union_all(parts) if parts else literal_rows(self._spark, [], self.schema)
+
+    def _match(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        return lookup_join(rows, others.select(*self.keys), self.keys, how, nulls_match=True)
 
     def _change_set(self, version: _Version, number: int) -> DataFrame:
         schema = StructType([*self.schema, StructField(DELETED, BooleanType())])

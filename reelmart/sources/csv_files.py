@@ -5,11 +5,12 @@ inside. A file is valid if its header is exactly the declared names, every recor
 value fits its type (see `reelmart.functions.casts`).
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from reelmart.functions.casts import is_bad_value, strict_cast
 from reelmart.functions.sql_text import identifier, literal, literals
@@ -80,7 +81,7 @@ class CsvFiles:
         `raw_value`. `fields` keeps the whole record for repair.
         """
         # One pass gives both the bad records and the size of every block, from which they are numbered.
-        finding = F.when(F.col("is_bad"), F.struct("position", F.expr(self._by_table(_fault)).alias("fault"), "fields"))
+        finding = F.when(F.col("is_bad"), F.struct("position", "fields"))
         grouped = self._judged_records().groupBy("file_key", "block_start", finding.alias("finding"))
         findings = materialize(grouped.agg(F.count("*").alias("n"), F.bool_or("is_good_header").alias("good")))
 
@@ -92,11 +93,16 @@ class CsvFiles:
             .select("file_key", "block_start", earlier.alias("n_earlier"))
             .join(self.files.join(headed, "file_key", "left_semi"), "file_key")
         )
-        records = lookup_join(findings.where(F.col("finding").isNotNull()), blocks, ["file_key", "block_start"]).select(
-            *self.files.columns,
-            (F.col("n_earlier") + F.col("finding.position")).alias("record_no"),
-            "finding.fault.*",
-            F.transform("finding.fields", F.make_valid_utf8).alias("fields"),
+        bad = findings.where(F.col("finding").isNotNull()).select("file_key", "block_start", "finding.*")
+        records = (
+            lookup_join(bad, blocks, ["file_key", "block_start"])
+            .withColumn("fault", F.expr(self._by_table(_fault)))
+            .select(
+                *self.files.columns,
+                (F.col("n_earlier") + F.col("position")).alias("record_no"),
+                "fault.*",
+                F.transform("fields", F.make_valid_utf8).alias("fields"),
+            )
         )
         headers = self.files.join(headed, "file_key", "left_anti")
         return union_all([records, headers.withColumns({"record_no": F.lit(0), "reason": F.lit(BAD_HEADER)})])
@@ -113,7 +119,7 @@ class CsvFiles:
 
     def good_rows(self, spec: TableSpec, skip: DataFrame) -> DataFrame:
         """Like `rows`, but bad records are passed over. `skip` must include the files with a bad header."""
-        return _typed(self._records(spec, skip, ()).where(f"NOT {_is_bad(spec)}"), spec, ())
+        return _typed(self._records(spec, skip, ["n_fields"]).where(f"NOT {_is_bad([spec])}"), spec, ())
 
     def digests(self) -> DataFrame:
         """A `digest` of the bytes per `file_key`. Digests taken with different block sizes do not compare."""
@@ -129,11 +135,11 @@ class CsvFiles:
         return csv_blocks.scan_blocks(spread(blocks, self._costs[spec.name]), carry)
 
     def _judged_records(self) -> DataFrame:
-        records = csv_blocks.scan_blocks(self._spread(self._blocks), ["file_key", "table_name"])
+        records = csv_blocks.scan_blocks(self._spread(self._blocks), ["file_key", "table_name", "n_fields"])
         return records.selectExpr(
             "*",
             f"{_IS_HEADER} AND {self._by_table(_is_declared_header)} AS is_good_header",
-            f"NOT {_IS_HEADER} AND {self._by_table(_is_bad)} AS is_bad",
+            f"NOT {_IS_HEADER} AND {_is_bad(self._manifest)} AS is_bad",
         )
 
     def _by_table(self, expression: Callable[[TableSpec], str]) -> str:
@@ -178,9 +184,23 @@ def _is_declared_header(spec: TableSpec) -> str:
     return f"fields = array({literals(spec.columns)})"
 
 
-def _is_bad(spec: TableSpec) -> str:
-    bad_values = [is_bad_value(text, field.dataType) for text, field in zip(_fields(spec), spec.schema)]
-    return f"(size(fields) != {len(spec.columns)} OR {' OR '.join(bad_values)})"
+def _is_bad(manifest: Sequence[TableSpec]) -> str:
+    """Whether a record of any of the tables is bad.
+
+    Tables with the same type at a position share one test. A test per column would make the generated method so large
+    that the JVM would not compile it.
+    """
+    tables_with = defaultdict(list)
+    for spec in manifest:
+        for text, field in zip(_fields(spec), spec.schema):
+            if not isinstance(field.dataType, StringType):
+                tables_with[is_bad_value(text, field.dataType)].append(spec.name)
+    tests = [
+        test if len(names) == len(manifest) else f"(table_name IN ({literals(names)}) AND {test})"
+        for test, names in tables_with.items()
+    ]
+    bad_text = is_bad_value("concat_ws(',', fields)", StringType())
+    return f"({' OR '.join(['size(fields) != n_fields', bad_text, *tests])})"
 
 
 def _fault(spec: TableSpec) -> str:

@@ -17,6 +17,7 @@ _MAX_FIELD_CHARS = 2**31 - 1
 _QUOTE_OR_QUOTED = rb'(?<=[^,\r\n])"|"[^"]*+(?:""[^"]*+)*+"'
 _ALL_CLOSED = re.compile(rb'(?:[^"]++|%b)*+' % _QUOTE_OR_QUOTED)
 _ONE_RECORD = re.compile(rb'(?:[^"\r\n]++|%b)*+(?:\r\n?|\n|\Z)' % _QUOTE_OR_QUOTED)
+_BLANK_LINE = re.compile(rb"\n[\r\n]|\r\r")
 
 
 def block_lines(stream: io.BufferedIOBase, start: int, end: int) -> bytes:
@@ -78,8 +79,8 @@ def _split_even(text: bytes, n_fields: int) -> pa.Array | None:
         return None
     by_column = pa.concat_arrays([column.combine_chunks() for column in table.columns])
     # Arrow drops a leading byte order mark, and pads a blank line to a record of empty fields.
-    lengths = pc.binary_length(by_column).to_numpy().reshape(n_fields, -1)
-    if text.startswith(codecs.BOM_UTF8) or not lengths.any(axis=0).all():
+    has_empty_record = not pc.binary_length(by_column).to_numpy().reshape(n_fields, -1).any(axis=0).all()
+    if text.startswith(codecs.BOM_UTF8) or (has_empty_record and _BLANK_LINE.search(b"\n" + text)):
         return None
     by_record = by_column.take(np.arange(len(by_column)).reshape(n_fields, -1).T.ravel())
     return pa.FixedSizeListArray.from_arrays(by_record, n_fields).cast(_RECORDS)

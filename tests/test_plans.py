@@ -75,6 +75,8 @@ def test_an_export_survives_conversion_and_a_faulty_one_leaves_the_lake_alone(sp
 
     with pytest.raises(InvalidExportError, match="themes.csv is invalid: bad_records"):
         ingest_csv_folder(spark, land(tmp_path / "csv", {"themes.csv": b"id,theme\nx,y\n"}), lake)
+    with pytest.raises(PySparkException, match="id must be bigint but is: x"):
+        ingest_csv_folder(spark, str(tmp_path / "csv"), str(tmp_path / "new lake"), check_first=False)
     for spec in MANIFEST:
         original = literal_rows(spark, tables[spec.name], spec.schema).fillna("").replace(math.nan, None)
         assert_same_rows(load(spark, f"{lake}/raw", spec.name), original)
