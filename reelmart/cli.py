@@ -1,4 +1,4 @@
-"""The command line: the three workflows, all of them in one go, and any single job."""
+"""The command line: the three workflows, all of them in one go, any single job, and SQL on a warehouse."""
 
 import argparse
 import inspect
@@ -109,9 +109,18 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run one of the jobs that `jobs` lists, and show or save its result."""
-    result = all_jobs()[arguments.name](spark, arguments.data_dir, **arguments.parameters)
-    if arguments.save:
-        result.write.parquet(arguments.save)
+    return _deliver(all_jobs()[arguments.name](spark, arguments.data_dir, **arguments.parameters), arguments.save)
+
+
+def _sql(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Query a warehouse's tables and views, and show or save the result."""
+    Warehouse(spark, arguments.warehouse).attach_all()
+    return _deliver(spark.sql(arguments.query), arguments.save)
+
+
+def _deliver(result: DataFrame, path: str | None) -> int:
+    if path:
+        result.write.parquet(path)
     else:
         result.show()
     return 0
@@ -159,6 +168,9 @@ def _parser() -> argparse.ArgumentParser:
     job = add("job", _job, "data_dir")
     job.add_argument("name", choices=list(all_jobs()), metavar="NAME")
     job.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE", help="set a job's parameter")
-    job.add_argument("--save", metavar="PATH", help="write the result as Parquet to a new folder")
+    sql = add("sql", _sql, "warehouse")
+    sql.add_argument("query", metavar="QUERY")
+    for command in (job, sql):
+        command.add_argument("--save", metavar="PATH", help="write the result as Parquet to a new folder")
     commands.add_parser("jobs", help="List the jobs.")
     return parser

@@ -42,7 +42,7 @@ def train(warehouse: Warehouse, features: DataFrame, labels: DataFrame, theme_gr
     # Inside the candidate's folder, where table scans ignore it, so that both are replaced in the same step.
     path = f"{candidate.path}/_classifier" if len(groups) > 1 else None
     if path:
-        NaiveBayes(smoothing=SMOOTHING).fit(examples.join(classes, "theme_group")).save(path)
+        NaiveBayes(smoothing=SMOOTHING).fit(examples.join(F.broadcast(classes), "theme_group")).save(path)
     warehouse.publish(candidate, groups=groups, classifier=path)
 
 

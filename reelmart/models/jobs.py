@@ -14,7 +14,7 @@ from reelmart.sources.tables import load, table_path
 
 def _in_catalog(warehouse: Warehouse, data_dir: str, name: str) -> str:
     """Register a stored table in place, since a view can read only what the catalog knows, and return its name."""
-    warehouse.register_table(f"{name}_parquet", LAKE, table_path(data_dir, name), TABLES[name].schema)
+    warehouse.link_table(f"{name}_parquet", LAKE, table_path(data_dir, name), TABLES[name].schema)
     return table_name(f"{name}_parquet", LAKE)
 
 

@@ -37,14 +37,14 @@ def modular_communities(links: DataFrame, min_gain: float = MIN_GAIN) -> DataFra
     the neighbouring community that adds most modularity. Unlike plain label propagation that charges for a community's
     size, so a few actors who work with everyone do not pull the network into one. Labels only travel along links.
     """
-    both_ways = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
-    arcs, measured = materialize_measured(both_ways, "arcs")
-    n_arcs = measured["n_rows"]
+    links, measured = materialize_measured(links, "links")
+    arcs = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
+    n_arcs = 2 * measured["n_rows"]
     if not n_arcs:
         return arcs.toDF("node", "community")
 
     nodes = materialize(key_counts(arcs, ["node"], "degree"), "nodes")
-    with laid_out(materialize(lookup_join(arcs, nodes, ["node"]), "arcs"), "neighbour") as by_neighbour:
+    with laid_out(lookup_join(arcs, nodes, ["node"]), "neighbour") as by_neighbour:
         state = materialize(_seed_communities(nodes, by_neighbour, n_arcs), "seeds")
         best, best_modularity = state, -1.0
         for sweep in itertools.count():

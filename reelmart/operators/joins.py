@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.rows import literal_rows
-from reelmart.runtime.session import rows_per_task
+from reelmart.runtime.sizing import has_small_input, partitions_for, rows_per_task
 
 # Bounds the broadcast of hot keys. A key beyond it holds under a 10,000th of the rows and is joined unsalted.
 MAX_HOT_KEYS = 10_000
@@ -45,13 +45,6 @@ def lookup_join(
     return salted.drop("_salt")
 
 
-def has_small_input(df: DataFrame) -> bool:
-    """Whether everything that `df` reads is, together, under the session's broadcast threshold."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(leaves.apply(i).computeStats().sizeInBytes() for i in range(leaves.size())) <= threshold
-
-
 def hot_keys(df: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
     """The keys with more rows than the `limit` for one task, each with the number of tasks it needs in `_n_salts`."""
     limit = limit or rows_per_task(df.sparkSession)
@@ -102,7 +95,7 @@ def laid_out(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataF
     hot = literal_rows(facts.sparkSession, hot_rows, found.schema)
     keys = [key, "_salt"] if hot_rows else [key]
     rows = deal_rows(facts, hot, [key]) if hot_rows else facts
-    rows = rows.repartition(*keys).sortWithinPartitions(*keys).persist()
+    rows = rows.repartition(partitions_for(facts), *keys).sortWithinPartitions(*keys).persist()
 
     def join(lookup: DataFrame) -> DataFrame:
         return rows.hint("merge").join(copy_rows(lookup, hot, [key]) if hot_rows else lookup, keys).drop("_salt")

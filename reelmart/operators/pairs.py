@@ -16,7 +16,9 @@ from reelmart.operators.keys import key_counts
 from reelmart.operators.rows import literal_rows, union_all
 from reelmart.operators.windows import top_per_key
 from reelmart.runtime.scratch import materialize
-from reelmart.runtime.session import rows_per_task
+from reelmart.runtime.sizing import partitions_for, rows_per_task
+
+_PAIR = ("member_a", "member_b")
 
 
 def recurring_pairs(
@@ -31,31 +33,21 @@ def recurring_pairs(
     Members with too few groups are dropped first. Each of the others then sets aside up to `min_shared - 1` of its
     crowded groups, the largest first.
     """
-    sides = [left] if right is None else [left, right.select(group, member)]
-    kept = [_with_enough_groups(side, member, min_shared) for side in sides]
-    crowded = _crowded_groups(kept, group)
-    sets_aside = min_shared > 1 and not crowded.isEmpty()
-    prefixes = [_set_aside(side, crowded, group, member, min_shared - 1) for side in kept] if sets_aside else kept
-
-    def named(side: DataFrame, suffix: str) -> DataFrame:
-        return side.withColumnsRenamed({member: f"member_{suffix}", "_aside": f"_aside_{suffix}"})
-
-    details = [name for name in left.columns if name not in (group, member)]
-    first, second = named(prefixes[0], "a"), named(prefixes[-1].drop(*details), "b")
-    pair = ["member_a", "member_b"]
-    distinct_pair = F.col("member_a") < F.col("member_b") if right is None else F.col("member_a") != F.col("member_b")
-    tiled = _crowded_groups(prefixes, group) if sets_aside else crowded
-    shared = join_in_tiles(first, second, group, tiled).where(distinct_pair)
-
-    if sets_aside:
-        unsettled = (
-            key_counts(shared.withColumn("_aside", F.array_union("_aside_a", "_aside_b")), [*pair, "_aside"], "_n")
-            .where(F.col("_n") + F.size("_aside") >= min_shared)
-            .select(*pair, F.explode("_aside").alias(group))
-        )
-        in_second = lookup_join(materialize(unsettled), named(kept[-1], "b"), [group, "member_b"], "left_semi")
-        shared = union_all([shared, lookup_join(in_second, named(kept[0], "a"), [group, "member_a"])])
-    return shared.groupBy(*pair).agg(F.count("*").alias("n_shared"), *measures).where(F.col("n_shared") >= min_shared)
+    first = _with_enough_groups(left, member, min_shared)
+    second = first if right is None else _with_enough_groups(right.select(group, member), member, min_shared)
+    is_pair = F.col("member_a") < F.col("member_b") if right is None else F.col("member_a") != F.col("member_b")
+
+    everyone = first if right is None else union_all([first, second])
+    counted = hot_keys(everyone, [group], _crowd_size(left))
+    first = first.withColumnRenamed(member, "member_a")
+    second = second.select(group, F.col(member).alias("member_b"))
+    if crowds := counted.collect():
+        crowded = literal_rows(left.sparkSession, crowds, counted.schema)
+        shared = _shared_despite_crowds(first, second, group, is_pair, crowded, min_shared)
+    else:
+        # No member meets more than a crowd's size of others in any group, so this join grows linearly.
+        shared = _expanding_join(first, second, [group]).where(is_pair)
+    return shared.groupBy(*_PAIR).agg(F.count("*").alias("n_shared"), *measures).where(F.col("n_shared") >= min_shared)
 
 
 def similar_sets(df: DataFrame, key: str, element: str, threshold: float, min_size: int = 1) -> DataFrame:
@@ -76,21 +68,21 @@ def similar_sets(df: DataFrame, key: str, element: str, threshold: float, min_si
     size = F.col("size")
     with_larger = _ceil(2 * size, bar / (1 + bar))
     with_smaller = F.greatest(_ceil(size, bar), _ceil(size + min_size, bar / (1 + bar)))
-    marked = lookup_join(repeated, _prefix_ends(rows, short=with_larger, long=with_smaller), ["key"])
+    marked = materialize(lookup_join(repeated, _prefixes(rows, small=with_larger, large=with_smaller), ["key"]))
 
-    def prefix(end: str, role: str) -> DataFrame:
-        inside = marked.where(F.col("frequency") <= F.col(end))
-        return inside.select(element, F.col("key").alias(role), size.alias(f"{role}_size"))
+    def prefix(role: str) -> DataFrame:
+        inside = marked.where(F.col("frequency") <= F.col(f"{role}.ends"))
+        return inside.select(element, "key", "size", f"{role}.hold").toDF(element, role, f"{role}_size", f"{role}_hold")
 
-    small, large = prefix("short", "small"), prefix("long", "large")
     pair, total = ["small", "small_size", "large", "large_size"], F.col("small_size") + F.col("large_size")
     needed = _ceil(total, bar / (1 + bar))
     proposals = (
-        join_in_tiles(small, large, element, _crowded_groups([repeated], element))
+        join_in_tiles(prefix("small"), prefix("large"), element)
         .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
         .where(F.col("small_size") >= needed)
+        .withColumn("_enough", F.least(needed, "small_hold", "large_hold"))
     )
-    candidates = key_counts(proposals, pair, "_n").where(F.col("_n") >= F.least(needed, F.lit(2))).drop("_n")
+    candidates = key_counts(proposals, [*pair, "_enough"], "_n").where(F.col("_n") >= F.col("_enough")).select(*pair)
 
     probes = lookup_join(repeated.select(F.col("key").alias("small"), element), materialize(candidates), ["small"])
     shared = lookup_join(probes, repeated.select(F.col("key").alias("large"), element), ["large", element], "left_semi")
@@ -106,27 +98,33 @@ def similar_sets(df: DataFrame, key: str, element: str, threshold: float, min_si
     )
 
 
-def join_in_tiles(left: DataFrame, right: DataFrame, key: str, crowded: DataFrame | None = None) -> DataFrame:
-    """A many-to-many inner join in which a crowded key's result is cut into square tiles, one task's work each."""
-    crowded = _crowded_groups([left, right], key) if crowded is None else crowded
+def join_in_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A many-to-many inner join in which a crowded key's result is cut into tiles, each a task's worth of rows.
+
+    Each side's rows of a key are dealt into as many bands as they fill, and copied to every band of the other side.
+    """
+    limit = _crowd_size(left)
+    left_bands, right_bands = hot_keys(left, [key], limit), hot_keys(right, [key], limit)
 
-    def place(side: DataFrame, own: str, other: str) -> DataFrame:
-        one_band = F.pmod(F.hash(*side.columns), F.col("_n_salts")).alias(own)
-        every_band = F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1)).alias(other)
-        return with_salt_count(side, crowded, [key]).select(*side.columns, one_band, every_band)
+    def place(side: DataFrame, own: DataFrame, other: DataFrame, names: tuple[str, str]) -> DataFrame:
+        band = F.pmod(F.hash(*side.columns), F.col("_n_salts"))
+        dealt = with_salt_count(side, own, [key]).select(*side.columns, band.alias(names[0]))
+        every_band = F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1))
+        return with_salt_count(dealt, other, [key]).select(*dealt.columns, every_band.alias(names[1]))
 
-    # A fixed number of partitions: adaptive execution would size them by the join's small input, not by its output.
-    tile = [key, "_row", "_column"]
-    n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = place(left, "_row", "_column").repartition(n_partitions, *tile)
-    return rows.join(place(right, "_column", "_row"), tile).drop("_row", "_column")
+    rows = place(left, left_bands, right_bands, ("_row", "_column"))
+    columns = place(right, right_bands, left_bands, ("_column", "_row"))
+    return _expanding_join(rows, columns, [key, "_row", "_column"]).drop("_row", "_column")
 
 
-def _crowded_groups(sides: list[DataFrame], group: str) -> DataFrame:
-    """The groups whose pairs would be more than one task's rows. `hot_keys` bounds their number."""
-    spark = sides[0].sparkSession
-    found = hot_keys(union_all(side.select(group) for side in sides), [group], math.isqrt(rows_per_task(spark)))
-    return literal_rows(spark, found.collect(), found.schema)
+def _expanding_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Join in a fixed number of partitions. Adaptive execution would size them by the input, not by the output."""
+    return left.repartition(partitions_for(left), *keys).join(right, keys)
+
+
+def _crowd_size(df: DataFrame) -> int:
+    """The size beyond which a group's pairs would be more than one task's rows."""
+    return math.isqrt(rows_per_task(df.sparkSession))
 
 
 def _with_enough_groups(side: DataFrame, member: str, min_shared: int) -> DataFrame:
@@ -136,27 +134,53 @@ def _with_enough_groups(side: DataFrame, member: str, min_shared: int) -> DataFr
     return materialize(lookup_join(side, regulars, [member], "left_semi"), "regulars")
 
 
+def _shared_despite_crowds(
+    first: DataFrame, second: DataFrame, group: str, is_pair: Column, crowded: DataFrame, min_shared: int
+) -> DataFrame:
+    """A row per pair and shared group: all of them for the pairs that share enough, and some for the others."""
+    if min_shared == 1:
+        return join_in_tiles(first, second, group).where(is_pair)
+    prefixes = [_set_aside(side, crowded, group, name, min_shared - 1) for side, name in zip([first, second], _PAIR)]
+    met = join_in_tiles(*prefixes, group).where(is_pair)
+
+    aside = F.array_union(*[f"{member}_aside" for member in _PAIR])
+    unsettled = (
+        key_counts(met.withColumn("_aside", aside).where(F.size("_aside") > 0), [*_PAIR, "_aside"], "_n_met")
+        .where(F.col("_n_met") + F.size("_aside") >= min_shared)
+        .select(*_PAIR, F.explode("_aside").alias(group))
+    )
+    in_second = lookup_join(materialize(unsettled), second, [group, "member_b"], "left_semi")
+    return union_all([met, lookup_join(in_second, first, [group, "member_a"])])
+
+
 def _set_aside(side: DataFrame, crowded: DataFrame, group: str, member: str, n: int) -> DataFrame:
-    """Remove each member's `n` largest crowded groups, and list them in `_aside` on its remaining rows."""
+    """Remove each member's `n` largest crowded groups, and list them in `<member>_aside` on its remaining rows."""
+    aside = f"{member}_aside"
     in_crowds = with_salt_count(side, crowded, [group]).where(F.col("_n_salts") > 1)
     largest = top_per_key(in_crowds, [member], [F.desc("_n_salts"), group], n, "_place")
-    lists = largest.groupBy(member).agg(F.sort_array(F.collect_list(group)).alias("_aside"))
-    listed = lookup_join(side, lists, [member], "left").withColumn("_aside", F.coalesce("_aside", F.array()))
-    return materialize(listed.where(~F.array_contains("_aside", F.col(group))), "prefixes")
+    lists = largest.groupBy(member).agg(F.sort_array(F.collect_list(group)).alias(aside))
+    listed = lookup_join(side, lists, [member], "left").withColumn(aside, F.coalesce(aside, F.array()))
+    return materialize(listed.where(~F.array_contains(aside, F.col(group))), "prefixes")
 
 
-def _prefix_ends(rows: DataFrame, **overlaps: Column) -> DataFrame:
-    """Per set and named overlap, the frequency up to which its elements hold two of any that many shared ones.
+def _prefixes(rows: DataFrame, **overlaps: Column) -> DataFrame:
+    """Per set and named overlap: the frequency at which its prefix `ends`, and the shared elements it must `hold`.
 
-    Only a set's distinct frequencies are sorted, and `n` rows allow at most `sqrt(2n)` of those.
+    A prefix that is one element longer must hold two, which rules out most chance meetings. It is only made longer if
+    that takes in no crowded element. Just a set's distinct frequencies are sorted: `sqrt(2n)` at most, for `n` rows.
     """
     reached = F.sum("_n").over(Window.partitionBy("key").orderBy("frequency"))
     histogram = key_counts(rows, ["key", "size", "frequency"], "_n").withColumn("_before", reached - F.col("_n"))
-    ends = [
-        F.max(F.when(F.col("_before") < F.col("size") - overlap + 2, F.col("frequency"))).alias(name)
-        for name, overlap in overlaps.items()
-    ]
-    return histogram.groupBy("key").agg(*ends)
+
+    def holding(n: int, overlap: Column) -> Column:
+        ends = F.max(F.when(F.col("_before") < F.col("size") - overlap + n, F.col("frequency")))
+        return F.struct(ends.alias("ends"), F.lit(n).alias("hold"))
+
+    def prefix(overlap: Column) -> Column:
+        longer = holding(2, overlap)
+        return F.when(longer["ends"] <= _crowd_size(rows), longer).otherwise(holding(1, overlap))
+
+    return histogram.groupBy("key").agg(*[prefix(overlap).alias(name) for name, overlap in overlaps.items()])
 
 
 def _ceil(count: Column, factor: Fraction) -> Column:

@@ -86,7 +86,7 @@ def over_slices(
 def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, out: str) -> DataFrame:
     """Each key's first `k` rows in `order`, numbered from 1 in `out`.
 
-    Spark applies the limit before the shuffle as well, so a key brings at most `k` rows from each map task.
+    Spark applies a limit of up to 1,000 before the shuffle as well, so a key brings only `k` rows from each map task.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn(out, place).where(F.col(out) <= k)

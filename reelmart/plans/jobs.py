@@ -62,7 +62,7 @@ def build_warehouse(
     """Take the stored tables as the raw layer, build and check all models, and report which were built."""
     warehouse = Warehouse(spark, output_dir)
     for spec in MANIFEST:
-        warehouse.register_table(spec.name, RAW, table_path(data_dir, spec.name), spec.schema)
+        warehouse.link_table(spec.name, RAW, table_path(data_dir, spec.name), spec.schema)
     return build.build_models(warehouse, load(spark, data_dir, "theme_groups"), max_year, seed).summary()
 
 

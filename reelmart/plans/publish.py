@@ -11,7 +11,7 @@ from reelmart.quality.suite import RAW_CHECKS
 from reelmart.runtime.files import SharedPath
 from reelmart.runtime.parallel import run_together
 from reelmart.schemas import MANIFEST, TableSpec
-from reelmart.sinks.warehouse import LAKE, QUARANTINE, RAW, Warehouse
+from reelmart.sinks.warehouse import LAKE, RAW, Warehouse
 from reelmart.sources.parquet_files import read_by_name
 
 HELD, PUBLISHED, PUBLISHED_WITH_WARNING = "held", "published", "published_with_warning"
@@ -29,9 +29,8 @@ def register_lake(warehouse: Warehouse, prefix: str, only: Collection[str] | Non
     found = [name.removesuffix(".parquet") for name in folder.child_names() if name.endswith(".parquet")]
 
     def register(table: str) -> tuple[str, DataFrame]:
-        path = f"{folder}/{table}.parquet"
-        warehouse.register_table(f"{table}_parquet", LAKE, path, spark.read.parquet(path).schema)
-        return f"{table}_parquet", warehouse.read_table(f"{table}_parquet", LAKE)
+        name, path = f"{table}_parquet", f"{folder}/{table}.parquet"
+        return name, warehouse.link_table(name, LAKE, path, spark.read.parquet(path).schema)
 
     return dict(run_together(spark, register, [table for table in found if only is None or table in only]))
 
@@ -70,23 +69,20 @@ def publish_checked(
     """Write, audit, then publish each raw table, and report its `n_rows`, `n_null_ids` and `status`.
 
     A candidate that fails an error-level check is held: `raw.<table>` keeps its rows, or is empty if it is new, and
-    the candidate can be inspected as `quarantine.<table>_held` until the table's next load. Tables do not affect
+    the candidate can be inspected as `quarantine.raw_<table>_held` until the table's next load. Tables do not affect
     each other.
     """
     spark = warehouse.spark
 
     def audit(name: str) -> tuple[str, int, int, str]:
-        warehouse.unregister_table(f"{name}_held", QUARANTINE)
         if warehouse.notes(name, RAW) is None:
             warehouse.materialize_table(sources[name].limit(0), name, RAW)
-        else:
-            warehouse.attach(name, RAW)
         candidate = warehouse.stage(sources[name], name, RAW)
         own_checks = [check for check in checks if check.table == name]
         results = run_checks({name: candidate.rows}, own_checks).collect() if own_checks else []
         status = _verdict(results)
         if status == HELD:
-            warehouse.register_table(f"{name}_held", QUARANTINE, candidate.path, candidate.rows.schema)
+            warehouse.hold(candidate)
         else:
             warehouse.publish(candidate)
         n_null_ids = sum(row.failures for row in results if (row.check_name, row.column_names) == (NOT_NULL, "id"))

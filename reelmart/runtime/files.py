@@ -34,6 +34,9 @@ class SharedPath:
     def child_names(self) -> list[str]:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def glob(self, pattern: str) -> list[str]:
+        return [status.getPath().toString() for status in self._fs.globStatus((self / pattern)._path)]
+
     def count_children(self) -> int:
         return len(self._fs.listStatus(self._path)) if self.exists() else 0
 

@@ -1,12 +1,9 @@
-"""Spark sessions and the one setting that the library adds to them."""
+"""A session with the settings that suit the jobs. They run in any other session too."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-ROWS_PER_TASK = "spark.reelmart.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 100_000
-
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -23,8 +20,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. The master and the sizing are normally left to `spark-submit`."""
     builder = SparkSession.builder.appName("reelmart").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def rows_per_task(spark: SparkSession) -> int:
-    """How many rows of a single key one task may get before the key is split over several."""
-    return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))

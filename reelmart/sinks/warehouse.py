@@ -2,6 +2,7 @@
 
 import json
 import re
+import time
 from dataclasses import dataclass
 from typing import Any
 
@@ -31,6 +32,10 @@ def table_name(name: str, layer: str | None = None) -> str:
     return f"{layer_name(layer)}.{_identifier(name)}"
 
 
+def _held_name(name: str, layer: str | None) -> str:
+    return f"{layer_name(layer)}_{name}_held"
+
+
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"\w+", name, re.ASCII):
         raise ValueError(f"{name!r} is not a valid layer or table name")
@@ -72,12 +77,21 @@ class Warehouse:
     def materialize_view(self, name: str, sql: str, layer: str | None = None) -> DataFrame:
         """Create or replace a view and return it."""
         self._register_view(name, layer, sql)
-        self._journal(name, layer).append({"sql": sql})
+        self._journal(name, layer).append({"sql": sql, "created": time.time()})
         return self.read_table(name, layer)
 
+    def link_table(self, name: str, layer: str | None, path: str, schema: StructType) -> DataFrame:
+        """Make Parquet files a table of the warehouse where they lie, without copying them, and return it."""
+        self._journal(name, layer).append({"path": str(SharedPath(self.spark, path)), "schema": schema.json()})
+        return self._register_table(name, layer, path, schema)
+
     def stage(self, df: DataFrame, name: str, layer: str | None = None) -> Candidate:
-        """Write the next content of a table where its readers do not see it."""
+        """Write the next content of a table where its readers do not see it. Any held candidate is replaced."""
         journal = self._journal(name, layer)
+        if journal.last:
+            # A run that stopped between its journal entry and the catalog left readers on the slot to be reused.
+            self._register(name, layer, journal.last)
+        self._unregister_table(_held_name(name, layer), QUARANTINE)
         slot = "green" if (journal.last or {}).get("slot") == "blue" else "blue"
         path = f"{self._folder(name, layer)}/{slot}"
         df.write.mode("overwrite").parquet(path)
@@ -87,45 +101,65 @@ class Warehouse:
         """Switch a table to a staged candidate. `notes` are recorded in the same step; see `notes`."""
         schema = candidate.rows.schema
         candidate.journal.append({"slot": candidate.slot, "schema": schema.json(), "notes": notes})
-        self.register_table(candidate.name, candidate.layer, candidate.path, schema)
-        return self.read_table(candidate.name, candidate.layer)
+        return self._register_table(candidate.name, candidate.layer, candidate.path, schema)
+
+    def hold(self, candidate: Candidate) -> DataFrame:
+        """Leave a table as it is, and show the candidate as `quarantine.<layer>_<name>_held` until the next one."""
+        held = _held_name(candidate.name, candidate.layer)
+        return self._register_table(held, QUARANTINE, candidate.path, candidate.rows.schema)
 
     def notes(self, name: str, layer: str | None = None) -> Entry | None:
         """What was noted when the table was last published, or None if it never was."""
         last = self._journal(name, layer).last
         return None if last is None else last.get("notes", {})
 
-    def register_table(self, name: str, layer: str | None, path: str, schema: StructType) -> None:
-        """Point a catalog table at Parquet files where they lie. The table is external and never owns the files."""
-        self._create_layer(layer)
-        table, path = table_name(name, layer), str(SharedPath(self.spark, path))
-        if self.spark.catalog.tableExists(table) and self._declared_schema(name, layer) == schema:
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {{path}}", path=path)
-            self.spark.catalog.refreshTable(table)
-        else:
-            self.unregister_table(name, layer)
-            self.spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
-
-    def unregister_table(self, name: str, layer: str | None = None) -> None:
-        """Take an external table out of the catalog. Its files stay."""
-        if self.spark.catalog.tableExists(table_name(name, layer)):
-            self.spark.sql(f"DROP TABLE {table_name(name, layer)}")
-
     def attach(self, name: str, layer: str | None = None) -> DataFrame:
         """Register a table or view that an earlier session stored here, for catalogs that do not outlive a session."""
         last = self._journal(name, layer).last
         if last is None:
             raise FileNotFoundError(f"{table_name(name, layer)} has not been stored in {self.root}")
-        if "sql" in last:
-            self._register_view(name, layer, last["sql"])
-        else:
-            schema = StructType.fromJson(json.loads(last["schema"]))
-            self.register_table(name, layer, f"{self._folder(name, layer)}/{last['slot']}", schema)
+        self._register(name, layer, last)
         return self.read_table(name, layer)
 
-    def _declared_schema(self, name: str, layer: str | None) -> StructType:
-        columns = self.spark.sql(f"DESCRIBE TABLE {table_name(name, layer)}").collect()
-        return StructType.fromDDL(", ".join(f"`{column.col_name}` {column.data_type}" for column in columns))
+    def attach_all(self) -> None:
+        """Register everything that is stored here: the tables, then the views in the order they were made."""
+        places = [path.split("/")[-3:-1] for path in SharedPath(self.spark, self.root).glob("*/*/catalog")]
+        entries = [(name, layer, last) for layer, name in places if (last := self._journal(name, layer).last)]
+        for name, layer, last in sorted(entries, key=lambda entry: entry[2].get("created", 0)):
+            self._register(name, layer, last)
+
+    def _register(self, name: str, layer: str | None, entry: Entry) -> None:
+        if "sql" in entry:
+            self._register_view(name, layer, entry["sql"])
+        else:
+            path = entry.get("path") or f"{self._folder(name, layer)}/{entry['slot']}"
+            self._register_table(name, layer, path, StructType.fromJson(json.loads(entry["schema"])))
+
+    def _register_table(self, name: str, layer: str | None, path: str, schema: StructType) -> DataFrame:
+        """Point a catalog table at Parquet files. The table is external and never owns them."""
+        self._create_layer(layer)
+        table, path = table_name(name, layer), str(SharedPath(self.spark, path))
+        if self.spark.catalog.tableExists(table) and self._can_relocate(table, schema):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {{path}}", path=path)
+            self.spark.catalog.refreshTable(table)
+            return self.spark.table(table)
+        self._unregister_table(name, layer)
+        return self.spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
+
+    def _unregister_table(self, name: str, layer: str | None) -> None:
+        """Take an external table out of the catalog. A managed one is refused, as its files would go with it."""
+        table = table_name(name, layer)
+        if self.spark.catalog.tableExists(table):
+            if not self._is_external(table):
+                raise FileExistsError(f"{table} is in the catalog already and is not an external table")
+            self.spark.sql(f"DROP TABLE {table}")
+
+    def _can_relocate(self, table: str, schema: StructType) -> bool:
+        columns = [(column.col_name, column.data_type) for column in self.spark.sql(f"DESCRIBE {table}").collect()]
+        return self._is_external(table) and columns == [(field.name, field.dataType.simpleString()) for field in schema]
+
+    def _is_external(self, table: str) -> bool:
+        return self.spark.catalog.getTable(table).tableType == "EXTERNAL"
 
     def _register_view(self, name: str, layer: str | None, sql: str) -> None:
         self._create_layer(layer)
@@ -140,4 +174,4 @@ class Warehouse:
         return f"{self.root}/{layer_name(layer)}/{_identifier(name)}"
 
     def _journal(self, name: str, layer: str | None) -> Journal:
-        return Journal(self.spark, f"{self._folder(name, layer)}/journal")
+        return Journal(self.spark, f"{self._folder(name, layer)}/catalog")

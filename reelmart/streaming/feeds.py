@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,21 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from reelmart.runtime.files import SharedPath
+from reelmart.runtime.sizing import SHUFFLE_PARTITIONS, partitions_for
 from reelmart.sinks.incremental import KeyedTable
 from reelmart.sources.landing import delivery_glob
 
 DEFAULT_BATCHES = 3
 
+# The stored bytes of input per partition up to which a backfill's state stays on the heap.
+MAX_HEAP_STATE_INPUT = 8 << 20
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -24,7 +35,7 @@ class StreamingJob(Protocol):
     """A job bound to a folder of its own, which holds its tables and its checkpoint.
 
     Stopped and started again on the same folder, it neither loses nor doubles a row. No job sets a watermark, because
-    no row is too late to count; give large ones Spark's RocksDB state store.
+    no row is too late to count; give large ones the settings in `ROCKSDB_STATE`.
     """
 
     folder: str
@@ -68,6 +79,22 @@ def replay(table: DataFrame, folder: str, batches: int = DEFAULT_BATCHES) -> Dat
     return watch_rows(spark, folder, table.schema, math.ceil(n_files / batches))
 
 
+def session_sized_for(table: DataFrame, heap_bytes: int = MAX_HEAP_STATE_INPUT) -> SparkSession:
+    """A copy of the session in which to replay a table, with a state store that suits the table's size.
+
+    A stream keeps the session's number of shuffle partitions for life and writes files for each in every batch, so a
+    small table gets fewer. A large one keeps its state in RocksDB instead of on the heap.
+    """
+    spark = table.sparkSession
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    n_partitions = partitions_for(table)
+    session.conf.set(SHUFFLE_PARTITIONS, n_partitions)
+    if input_bytes(table) > n_partitions * heap_bytes:
+        for key, value in ROCKSDB_STATE.items():
+            session.conf.set(key, value)
+    return session
+
+
 def first_seen(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch in which it first comes. Write it in update mode.
 
@@ -98,10 +125,10 @@ def unless_merged(table: KeyedTable, handle: BatchHandler) -> BatchHandler:
 
 def drain(writers: Iterable[DataStreamWriter]) -> None:
     """Run the writers side by side on all input that is there now, then stop."""
-    queries = [writer.trigger(availableNow=True).start() for writer in writers]
-    try:
+    with ExitStack() as running:
+        queries = []
+        for writer in writers:
+            queries.append(writer.trigger(availableNow=True).start())
+            running.callback(queries[-1].stop)
         for query in queries:
             query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()

@@ -8,18 +8,20 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.operators.rows import union_all
 from reelmart.runtime.scratch import output_folder
 from reelmart.schemas import RELEASES
 from reelmart.sources.landing import restore_landing
 from reelmart.sources.tables import load
 from reelmart.streaming.edits import EditSessions, LatestFilmState, UpdateActivity
-from reelmart.streaming.feeds import DEFAULT_BATCHES, StreamingJob, drain, replay, watch_deliveries
+from reelmart.streaming.feeds import DEFAULT_BATCHES, StreamingJob, drain, replay, session_sized_for, watch_deliveries
 from reelmart.streaming.intake import CsvIngest, DistinctCredits, ReleaseChecks
 from reelmart.streaming.marts import YearThemeMart
 
 
 def _backfill(spark: SparkSession, data_dir: str, job: StreamingJob, *tables: str) -> DataFrame:
-    drain(job.writers(*[replay(load(spark, data_dir, name), f"{job.folder}/feeds/{name}") for name in tables]))
+    session = session_sized_for(union_all(load(spark, data_dir, name) for name in tables))
+    drain(job.writers(*[replay(load(session, data_dir, name), f"{job.folder}/feeds/{name}") for name in tables]))
     return job.read()
 
 

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from reelmart.runtime.session import ROWS_PER_TASK
+from reelmart.runtime.sizing import ROWS_PER_TASK
 from reelmart.schemas import TABLES
 
 

@@ -23,7 +23,8 @@ def test_the_workflows_one_by_one_and_then_again_in_one_go(spark, tmp_path):
     land(tmp_path, {"landing/archive.zip": archive_bytes(movies=MOVIES[:4], themes=THEMES, actors=[(None, "Ann")])})
     assert run("run", "landing", "lake", "warehouse", "lookup") == 1
     assert_same_rows(spark.table("main.movies_by_year_theme"), YEAR_THEME_MART[:3])
-    assert spark.table("raw.themes").count() == len(THEMES)
+    assert main(["sql", f"--warehouse={tmp_path}/warehouse", f"--save={tmp_path}/themes", "TABLE raw.themes"]) == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/themes"), THEMES)
 
 
 def test_a_job_runs_with_parameters_and_saves_its_result(spark, catalogue, tmp_path):

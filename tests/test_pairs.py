@@ -58,11 +58,21 @@ def test_similar_sets_equal_brute_force(spark, large, threshold, min_size):
     assert_same_rows(found, [row for row in scored if row[3] >= threshold])
 
 
-def test_elements_that_every_set_has_count_without_proposing_pairs(spark):
-    """Two elements are in all 40,000 sets. Only the last set repeats another's own three."""
-    own = [F.least("id", F.lit(39_998)) * 3 + offset for offset in range(3)]
-    sets = spark.range(40_000).select("id", F.explode(F.array(F.lit(-1), F.lit(-2), *own)).alias("e"))
-    assert_same_rows(similar_sets(sets, "id", "e", 0.6, 5), [(39_998, 39_999, 5, 1.0)])
+@pytest.mark.parametrize("n_common", [2, 3])
+def test_elements_that_every_set_has_count_without_proposing_pairs(spark, n_common):
+    """Some of the five elements are in all 100,000 sets. Only the last set repeats another's own."""
+    common = [F.lit(-1 - n) for n in range(n_common)]
+    own = [F.least("id", F.lit(99_998)) * 3 + n for n in range(5 - n_common)]
+    sets = spark.range(100_000).select("id", F.explode(F.array(*common, *own)).alias("e"))
+    assert_same_rows(similar_sets(sets, "id", "e", 0.6, 5), [(99_998, 99_999, 5, 1.0)])
+
+
+def test_a_giant_side_is_not_copied_to_meet_a_tiny_one(spark, large):
+    """Copying the giant side once for each of its own bands would make ten billion rows."""
+    giant, tiny = (
+        spark.range(n).select((F.col("id") * 0).alias("g"), F.col("id").alias(f"of_{n}")) for n in (200_000, 2)
+    )
+    assert join_in_tiles(giant, tiny, "g").count() == 400_000
 
 
 def test_a_tiled_join_gives_the_rows_of_a_plain_one(spark, large):

@@ -98,10 +98,10 @@ def test_a_held_candidate_never_replaces_the_published_table(spark, warehouse):
     assert offer((1, "Ann")) == "published"
     assert offer((2, "Bob"), (None, "Cy")) == "held"
     assert_same_rows(spark.table("raw.actors"), [(1, "Ann")])
-    assert_same_rows(spark.table("quarantine.actors_held"), [(2, "Bob"), (None, "Cy")])
+    assert_same_rows(spark.table("quarantine.raw_actors_held"), [(2, "Bob"), (None, "Cy")])
     assert offer((3, "Di")) == "published"
     assert_same_rows(spark.table("raw.actors"), [(3, "Di")])
-    assert not spark.catalog.tableExists("quarantine.actors_held")
+    assert not spark.catalog.tableExists("quarantine.raw_actors_held")
 
 
 def test_an_error_skips_only_the_models_that_derive_from_its_table(spark, catalogue):
@@ -117,7 +117,7 @@ def test_an_error_skips_only_the_models_that_derive_from_its_table(spark, catalo
 def test_a_model_that_fails_its_own_check_blocks_what_follows(spark, warehouse, catalogue):
     data = catalogue(movies=MOVIES, themes=THEMES, theme_groups=[*THEME_GROUPS, ("grief", "Twice")])
     for spec in MANIFEST:
-        warehouse.register_table(spec.name, RAW, table_path(data, spec.name), spec.schema)
+        warehouse.link_table(spec.name, RAW, table_path(data, spec.name), spec.schema)
     report = build_models(
         warehouse, load(spark, data, "theme_groups"), checks=[Check("theme_groups", UNIQUE, ("theme",))]
     )

@@ -29,7 +29,7 @@ def test_a_table_is_replaced_and_takes_two_slots_at_most(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "it's 100% odd"))
     for n in range(1, 4):
         assert warehouse.materialize_table(spark.range(n), "numbers").count() == n
-    assert sorted(path.name for path in tmp_path.glob("*/staged/numbers/*")) == ["blue", "green", "journal"]
+    assert sorted(path.name for path in tmp_path.glob("*/staged/numbers/*")) == ["blue", "catalog", "green"]
     assert warehouse.materialize_table(spark.range(1).toDF("renamed"), "numbers").columns == ["renamed"]
 
 
@@ -40,15 +40,25 @@ def test_a_failed_write_leaves_the_old_table(spark, warehouse):
     assert_same_rows(spark.table("main.numbers"), [(0,), (1,)])
 
 
-def test_tables_and_views_can_be_attached_to_an_empty_catalog(spark, warehouse):
-    warehouse.materialize_table(spark.range(4), "numbers", "main")
-    warehouse.materialize_view("evens", "SELECT * FROM main.numbers WHERE id % 2 = 0")
-    spark.sql("DROP VIEW staged.evens")
-    warehouse.unregister_table("numbers", "main")
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
+    spark.range(2).write.saveAsTable("default.precious")
+    with pytest.raises(FileExistsError, match="not an external table"):
+        warehouse.materialize_table(spark.range(5), "precious", "default")
+    assert spark.table("default.precious").count() == 2
 
-    reopened = Warehouse(spark, warehouse.root)
-    reopened.attach("numbers", "main")
-    assert_same_rows(reopened.attach("evens"), [(0,), (2,)])
+
+def test_tables_and_views_can_be_attached_to_an_empty_catalog(spark, warehouse, tmp_path):
+    spark.range(10, 12).write.parquet(f"{tmp_path}/outside")
+    warehouse.link_table("more", "spare", f"{tmp_path}/outside", spark.range(0).schema)
+    warehouse.materialize_table(spark.range(4), "numbers", "spare")
+    warehouse.materialize_view("pooled", "SELECT * FROM spare.numbers UNION ALL SELECT * FROM spare.more", "spare")
+    warehouse.materialize_view("evens", "SELECT * FROM spare.pooled WHERE id % 2 = 0", "spare")
+    warehouse.stage(spark.range(1), "never_published", "spare")
+    for statement in ("VIEW spare.evens", "VIEW spare.pooled", "TABLE spare.numbers", "TABLE spare.more"):
+        spark.sql(f"DROP {statement}")
+
+    Warehouse(spark, warehouse.root).attach_all()
+    assert_same_rows(spark.table("spare.evens"), [(0,), (2,), (10,)])
 
 
 def test_only_one_of_two_racing_writers_extends_a_journal(spark, tmp_path):

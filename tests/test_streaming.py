@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from reelmart.operators.rows import literal_rows
 from reelmart.schemas import ACTORS, MOVIE_UPDATES, MOVIES, RELEASES, THEME_GROUPS, THEMES
 from reelmart.streaming.edits import EditSessions, LatestFilmState, UpdateActivity
-from reelmart.streaming.feeds import drain, each_batch, replay, watch_deliveries, watch_rows
+from reelmart.streaming.feeds import drain, each_batch, replay, session_sized_for, watch_deliveries, watch_rows
 from reelmart.streaming.intake import CsvIngest, DistinctCredits, ReleaseChecks
 from reelmart.streaming.jobs import stream_csv_ingest
 from reelmart.streaming.marts import YearThemeMart
@@ -55,6 +55,15 @@ def test_a_replay_brings_every_row_once_in_several_batches(spark, tmp_path):
     assert len(batches) == 3 and sorted(row.id for batch in batches for row in batch) == list(range(10))
 
 
+def test_a_large_backfill_keeps_its_state_in_rocksdb_and_leaves_the_session_alone(spark, tmp_path):
+    rows, before = [(1, "Ann"), (2, "Bob"), (1, "Ann")], spark.conf.getAll
+    session = session_sized_for(literal_rows(spark, rows, ACTORS.schema), heap_bytes=0)
+    job = DistinctCredits(spark, str(tmp_path))
+    drain(job.writers(replay(literal_rows(session, rows, ACTORS.schema), f"{tmp_path}/feed")))
+    assert_same_rows(job.read(), rows[:2])
+    assert list(tmp_path.rglob("*.changelog")) and spark.conf.getAll == before
+
+
 def test_credits_are_appended_once_and_rows_without_an_id_are_quarantined(sitting):
     sitting(DistinctCredits, (ACTORS, [(1, "Ann"), (1, "Ann"), (1, None), (None, "Bob")]))
     job = sitting(DistinctCredits, (ACTORS, [(1, "Ann"), (1, None), (1, ""), (None, "Bob")]))
