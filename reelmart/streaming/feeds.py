@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from reelmart.runtime.files import SharedPath
-from reelmart.runtime.sizing import SHUFFLE_PARTITIONS, partitions_for
+from reelmart.runtime.sizing import SHUFFLE_PARTITIONS, input_bytes, partitions_for
 from reelmart.sinks.incremental import KeyedTable
 from reelmart.sources.landing import delivery_glob
 
