@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.values import decade_of
 from reelmart.models.marts import DEFAULT_MAX_YEAR, films_under_labels, length_measures
 from reelmart.models.staging import usable_labels
-from reelmart.operators.joins import lookup_join
+from reelmart.operators.joins import join_in_tiles, lookup_join
 from reelmart.operators.keys import key_counts
-from reelmart.operators.pairs import join_in_tiles
 from reelmart.operators.rows import up_to
 
 

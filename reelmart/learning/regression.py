@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelmart.learning.holdout import is_held_out, report_score
 from reelmart.operators.joins import lookup_join
-from reelmart.runtime.scratch import materialize, materialize_measured
+from reelmart.runtime.scratch import materialize, materialize_if_large, materialize_measured
 from reelmart.sinks.warehouse import MODELS, Warehouse
 
 # A trait's effect is shrunk as if it also had this many films exactly at the mean.
@@ -43,7 +43,7 @@ class TraitRegression:
         films, measured = materialize_measured(folded, "training", mean=F.avg("target"))
         mean = measured["mean"] if measured["n_rows"] else sum(self.bounds) / 2
 
-        observed = lookup_join(traits, films.select("id", "fold", "target"), ["id"])
+        observed = materialize_if_large(lookup_join(traits, films.select("id", "fold", "target"), ["id"]))
         by_fold = observed.groupBy("kind", "value", "fold")
         sums = materialize(by_fold.agg(F.sum(F.col("target") - mean).alias("excess"), F.count("*").alias("n")), "sums")
         effects = sums.groupBy("kind", "value").agg(_effect(F.sum("excess"), F.sum("n")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.network.graph import CastGraph, name_groups
 from reelmart.operators.joins import lookup_join
-from reelmart.runtime.scratch import materialize, materialize_measured
+from reelmart.runtime.scratch import materialize, materialize_if_large, materialize_measured
 
 
 def cast_components(graph: CastGraph) -> DataFrame:
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     a random order and takes as its label the node that that one points to; nodes with one label then become one. Each
     pass leaves a fraction of the graph, so even a chain of a million nodes needs only about fourteen.
     """
-    links = links.where(F.col("a") != F.col("b"))
+    links = materialize_if_large(links.where(F.col("a") != F.col("b")), "links")
     contractions = []
     while True:
         labels = materialize(_labels(links), "labels")
@@ -37,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     final = contractions.pop()
     for earlier in reversed(contractions):
         followed = lookup_join(earlier, final.toDF("label", "final"), ["label"], "left")
-        final = followed.select("node", F.coalesce("final", "label").alias("label"))
+        final = materialize_if_large(followed.select("node", F.coalesce("final", "label").alias("label")), "labels")
     return final
 
 
@@ -53,6 +53,6 @@ def _labels(links: DataFrame) -> DataFrame:
 
 
 def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
-    half = lookup_join(links, labels.toDF("a", "label_a"), ["a"]).select("label_a", "b")
+    half = materialize_if_large(lookup_join(links, labels.toDF("a", "label_a"), ["a"]).select("label_a", "b"))
     both = lookup_join(half, labels.toDF("b", "label_b"), ["b"]).where(F.col("label_a") != F.col("label_b"))
     return both.select(F.least("label_a", "label_b").alias("a"), F.greatest("label_a", "label_b").alias("b")).distinct()

@@ -1,23 +1,24 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows.
+"""Joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is not so when the
-lookup side is an aggregate. These operators salt the hot keys themselves, and only those: the rows of a hot key are
-dealt over several tasks, and its lookup row is copied to each.
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is not so when one is
+an aggregate, and it never looks at the size of a join's output. So these operators find the hot keys themselves and
+treat only those apart.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.rows import literal_rows
 from reelmart.runtime.sizing import has_small_input, partitions_for, rows_per_task
 
-# Bounds the broadcast of hot keys. A key beyond it holds under a 10,000th of the rows and is joined unsalted.
+# Bounds what is broadcast for hot keys. A key beyond it holds under a 10,000th of the rows, and is joined as usual.
 MAX_HOT_KEYS = 10_000
-# Bounds the copies of a lookup row.
-MAX_SALTS = 8192
+# Salts are hashed to tasks, and with only one each some tasks would get several and others none.
+SALTS_PER_TASK = 8
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
@@ -31,74 +32,54 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nu
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
 ) -> DataFrame:
-    """Join `facts`, whose keys may be skewed, to `lookup`, which has one row or a few for each key.
+    """Join `facts`, whose keys may be skewed, to `lookup`, which has one row per key or a fixed few.
 
     If either side is computed from so little input that Spark may broadcast it, the join is left to Spark. Otherwise
-    the hot keys are counted first, which reads the key columns of `facts` a second time.
+    the rows of hot keys are not shuffled at all: they stay where they are, and their few lookup rows are broadcast.
+    That reads `facts` more than once, so store it first if it is costly to compute.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be a {how} join")
     if has_small_input(lookup) or has_small_input(facts):
         return join_on(facts, lookup, keys, how, nulls_match)
     hot = hot_keys(facts, keys)
-    salted = join_on(deal_rows(facts, hot, keys), copy_rows(lookup, hot, keys), [*keys, "_salt"], how, nulls_match)
-    return salted.drop("_salt")
 
+    def part(df: DataFrame, is_hot: bool) -> DataFrame:
+        marked = join_on(df, F.broadcast(hot), keys, "inner" if is_hot else "left", nulls_match=True)
+        return (marked if is_hot else marked.where(F.isnull("_n_tasks"))).drop("_n_tasks")
 
-def hot_keys(df: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
-    """The keys with more rows than the `limit` for one task, each with the number of tasks it needs in `_n_salts`."""
-    limit = limit or rows_per_task(df.sparkSession)
-    return (
-        df.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / limit).cast("int").alias("_n_salts"))
-        .where(F.col("_n_salts") > 1)
-        .orderBy(F.desc("_n_salts"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
-
-
-def deal_rows(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each row one of its key's salts in `_salt`.
-
-    The salt follows the input partition. That spreads identical rows, which a hash of the row would not, and gives
-    a retried task the same salts whatever order its rows arrive in, which a counter or `rand()` would not.
-    """
-    salt = F.spark_partition_id() % _salts_used()
-    return with_salt_count(df, hot, keys).select(*df.columns, salt.alias("_salt"))
-
-
-def copy_rows(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Repeat each row once for every salt of its key, in `_salt`."""
-    salts = F.explode(F.sequence(F.lit(0), _salts_used() - 1))
-    return with_salt_count(df, hot, keys).select(*df.columns, salts.alias("_salt"))
+    shuffled = join_on(part(facts, is_hot=False), lookup, keys, how, nulls_match)
+    in_place = join_on(part(facts, is_hot=True), F.broadcast(part(lookup, is_hot=True)), keys, how, nulls_match)
+    return shuffled.union(in_place)
 
 
-def _salts_used() -> Column:
-    return F.least("_n_salts", F.lit(MAX_SALTS))
+def map_category(df: DataFrame, lookup: DataFrame, on: str, value: str, default: str) -> DataFrame:
+    """Add the lookup's `value` for each row's exact `on`. Null and unlisted keys get `default`."""
+    mapped = lookup_join(df, lookup.select(on, value), [on], "left")
+    return mapped.withColumn(value, F.coalesce(value, F.lit(default)))
 
 
-def with_salt_count(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `_n_salts` from the result of `hot_keys`; it is 1 for a key that is not hot."""
-    marked = join_on(df, F.broadcast(hot), keys, "left", nulls_match=True)
-    return marked.withColumn("_n_salts", F.coalesce("_n_salts", F.lit(1)))
+def attach_category(facts: DataFrame, picks: DataFrame, on: str) -> DataFrame:
+    """Add each fact's one category, null if it has none. Both sides are unique in `on`, so no key can be hot."""
+    return facts.join(picks, on, "left")
 
 
 @contextmanager
 def laid_out(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Prepare `facts` for many inner lookup joins on one key, as in a loop, and yield the function that joins.
+    """Prepare distinct `facts` for many inner lookup joins on one key, as in a loop, and yield the joining function.
 
-    The rows are salted, partitioned and sorted once and kept in Spark's cache, so each join moves only its lookup
-    side. `facts` should be stored, so that what a lost executor had cached is cheap to rebuild.
+    The rows are partitioned and sorted once, with hot keys salted, and kept in Spark's cache, so each join moves only
+    its lookup side. `facts` should be stored, so that what a lost executor had cached is cheap to rebuild.
     """
-    found = hot_keys(facts, [key])
-    hot_rows = [] if has_small_input(facts) else found.collect()
-    hot = literal_rows(facts.sparkSession, hot_rows, found.schema)
-    keys = [key, "_salt"] if hot_rows else [key]
-    rows = deal_rows(facts, hot, [key]) if hot_rows else facts
-    rows = rows.repartition(partitions_for(facts), *keys).sortWithinPartitions(*keys).persist()
+    n_partitions, keys, rows = partitions_for(facts), [key], facts
+    hot = None if has_small_input(facts) else find_hot_keys(facts, [key])
+    if hot is not None:
+        hot = hot.withColumn("_n_tasks", F.least("_n_tasks", F.lit(n_partitions)) * SALTS_PER_TASK)
+        keys, rows = [key, "_salt"], _deal(facts, hot, key, "_salt")
+    rows = rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys).persist()
 
     def join(lookup: DataFrame) -> DataFrame:
-        return rows.hint("merge").join(copy_rows(lookup, hot, [key]) if hot_rows else lookup, keys).drop("_salt")
+        return rows.hint("merge").join(lookup if hot is None else _copy(lookup, hot, key, "_salt"), keys).drop("_salt")
 
     try:
         yield join
@@ -106,12 +87,59 @@ def laid_out(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataF
         rows.unpersist()
 
 
-def map_category(df: DataFrame, lookup: DataFrame, on: str, value: str, default: str) -> DataFrame:
-    """Add the lookup's `value` for each row's exact `on`. Null and unlisted keys get `default`."""
-    mapped = lookup_join(df, lookup.select(on, value), [on], "left")
-    return mapped.withColumn(value, F.coalesce(value, F.lit(default)))
+def expanding_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join whose output is many times its input, so that its partitions must not be coalesced."""
+    return left.repartition(partitions_for(left), *keys).join(right, list(keys))
 
 
-def attach_category(facts: DataFrame, picks: DataFrame, on: str) -> DataFrame:
-    """Add each fact's one category, null if it has none. Both sides are unique in `on`, so no key can be hot."""
-    return facts.join(picks, on, "left")
+def join_in_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A many-to-many inner join of distinct rows, in which a crowded key's result is cut into task-sized tiles.
+
+    Each side's rows of a key are dealt into as many bands as they fill, and copied to every band of the other side.
+    """
+    left_bands, right_bands = (hot_keys(side, [key], crowd_size(side)) for side in (left, right))
+    rows = _copy(_deal(left, left_bands, key, "_row"), right_bands, key, "_column")
+    columns = _copy(_deal(right, right_bands, key, "_column"), left_bands, key, "_row")
+    return expanding_join(rows, columns, [key, "_row", "_column"]).drop("_row", "_column")
+
+
+def crowd_size(df: DataFrame) -> int:
+    """The size beyond which the pairs of a key's rows would be more than one task should get."""
+    return math.isqrt(rows_per_task(df.sparkSession))
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
+    """The keys with more rows than the `limit` for one task, each with the number of tasks it fills in `_n_tasks`."""
+    limit = limit or rows_per_task(df.sparkSession)
+    return (
+        df.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / limit).cast("int").alias("_n_tasks"))
+        .where(F.col("_n_tasks") > 1)
+        .orderBy(F.desc("_n_tasks"), *keys)
+        .limit(MAX_HOT_KEYS)
+    )
+
+
+def find_hot_keys(df: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame | None:
+    """`hot_keys`, counted now and not with every use, or None if there are none."""
+    counted = hot_keys(df, keys, limit)
+    found = counted.collect()
+    return literal_rows(df.sparkSession, found, counted.schema) if found else None
+
+
+def with_task_count(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `_n_tasks` from the result of `hot_keys`; it is 1 for a key that is not hot."""
+    marked = join_on(df, F.broadcast(hot), keys, "left", nulls_match=True)
+    return marked.withColumn("_n_tasks", F.coalesce("_n_tasks", F.lit(1)))
+
+
+def _deal(df: DataFrame, hot: DataFrame, key: str, salt: str) -> DataFrame:
+    """Give each row one of its key's salts, by a hash of the row so that a retried task gives the same."""
+    one_salt = F.pmod(F.xxhash64(*df.columns), F.col("_n_tasks")).cast("int")
+    return with_task_count(df, hot, [key]).select(*df.columns, one_salt.alias(salt))
+
+
+def _copy(df: DataFrame, hot: DataFrame, key: str, salt: str) -> DataFrame:
+    """Repeat each row once for every salt of its key."""
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_n_tasks") - 1))
+    return with_task_count(df, hot, [key]).select(*df.columns, every_salt.alias(salt))

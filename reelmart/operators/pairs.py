@@ -5,18 +5,23 @@ Both searches rest on prefix filtering (Chaudhuri et al., ICDE 2006; Xiao et al.
 is in everything never proposes a pair. It is only looked up for the pairs that others proposed.
 """
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import hot_keys, lookup_join, with_salt_count
+from reelmart.operators.joins import (
+    crowd_size,
+    expanding_join,
+    find_hot_keys,
+    join_in_tiles,
+    lookup_join,
+    with_task_count,
+)
 from reelmart.operators.keys import key_counts
-from reelmart.operators.rows import literal_rows, union_all
+from reelmart.operators.rows import union_all
 from reelmart.operators.windows import top_per_key
-from reelmart.runtime.scratch import materialize
-from reelmart.runtime.sizing import partitions_for, rows_per_task
+from reelmart.runtime.scratch import materialize, materialize_if_large
 
 _PAIR = ("member_a", "member_b")
 
@@ -37,16 +42,14 @@ def recurring_pairs(
     second = first if right is None else _with_enough_groups(right.select(group, member), member, min_shared)
     is_pair = F.col("member_a") < F.col("member_b") if right is None else F.col("member_a") != F.col("member_b")
 
-    everyone = first if right is None else union_all([first, second])
-    counted = hot_keys(everyone, [group], _crowd_size(left))
+    crowded = find_hot_keys(first if right is None else union_all([first, second]), [group], crowd_size(left))
     first = first.withColumnRenamed(member, "member_a")
     second = second.select(group, F.col(member).alias("member_b"))
-    if crowds := counted.collect():
-        crowded = literal_rows(left.sparkSession, crowds, counted.schema)
+    if crowded is not None:
         shared = _shared_despite_crowds(first, second, group, is_pair, crowded, min_shared)
     else:
         # No member meets more than a crowd's size of others in any group, so this join grows linearly.
-        shared = _expanding_join(first, second, [group]).where(is_pair)
+        shared = expanding_join(first, second, [group]).where(is_pair)
     return shared.groupBy(*_PAIR).agg(F.count("*").alias("n_shared"), *measures).where(F.col("n_shared") >= min_shared)
 
 
@@ -60,7 +63,8 @@ def similar_sets(df: DataFrame, key: str, element: str, threshold: float, min_si
         raise ValueError("the threshold must be above 0 and at most 1")
     bar = Fraction(str(threshold))
     sizes = key_counts(df, [key], "size").where(F.col("size") >= min_size)
-    counted = lookup_join(lookup_join(df, sizes, [key]), key_counts(df, [element], "frequency"), [element])
+    sized = materialize_if_large(lookup_join(df, sizes, [key]), "sets")
+    counted = lookup_join(sized, key_counts(sized, [element], "frequency"), [element])
     rows = materialize(counted.select(F.col(key).alias("key"), element, "size", "frequency"), "elements")
     repeated = rows.where(F.col("frequency") > 1)
 
@@ -84,8 +88,9 @@ def similar_sets(df: DataFrame, key: str, element: str, threshold: float, min_si
     )
     candidates = key_counts(proposals, [*pair, "_enough"], "_n").where(F.col("_n") >= F.col("_enough")).select(*pair)
 
-    probes = lookup_join(repeated.select(F.col("key").alias("small"), element), materialize(candidates), ["small"])
-    shared = lookup_join(probes, repeated.select(F.col("key").alias("large"), element), ["large", element], "left_semi")
+    probes = join_in_tiles(repeated.select(F.col("key").alias("small"), element), materialize(candidates), "small")
+    holders = repeated.select(F.col("key").alias("large"), element)
+    shared = lookup_join(materialize_if_large(probes), holders, ["large", element], "left_semi")
     return (
         key_counts(shared, pair, "n_shared")
         .where(F.col("n_shared") >= needed)
@@ -98,35 +103,6 @@ def similar_sets(df: DataFrame, key: str, element: str, threshold: float, min_si
     )
 
 
-def join_in_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """A many-to-many inner join in which a crowded key's result is cut into tiles, each a task's worth of rows.
-
-    Each side's rows of a key are dealt into as many bands as they fill, and copied to every band of the other side.
-    """
-    limit = _crowd_size(left)
-    left_bands, right_bands = hot_keys(left, [key], limit), hot_keys(right, [key], limit)
-
-    def place(side: DataFrame, own: DataFrame, other: DataFrame, names: tuple[str, str]) -> DataFrame:
-        band = F.pmod(F.hash(*side.columns), F.col("_n_salts"))
-        dealt = with_salt_count(side, own, [key]).select(*side.columns, band.alias(names[0]))
-        every_band = F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1))
-        return with_salt_count(dealt, other, [key]).select(*dealt.columns, every_band.alias(names[1]))
-
-    rows = place(left, left_bands, right_bands, ("_row", "_column"))
-    columns = place(right, right_bands, left_bands, ("_column", "_row"))
-    return _expanding_join(rows, columns, [key, "_row", "_column"]).drop("_row", "_column")
-
-
-def _expanding_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Join in a fixed number of partitions. Adaptive execution would size them by the input, not by the output."""
-    return left.repartition(partitions_for(left), *keys).join(right, keys)
-
-
-def _crowd_size(df: DataFrame) -> int:
-    """The size beyond which a group's pairs would be more than one task's rows."""
-    return math.isqrt(rows_per_task(df.sparkSession))
-
-
 def _with_enough_groups(side: DataFrame, member: str, min_shared: int) -> DataFrame:
     if min_shared <= 1:
         return side
@@ -150,14 +126,14 @@ def _shared_despite_crowds(
         .select(*_PAIR, F.explode("_aside").alias(group))
     )
     in_second = lookup_join(materialize(unsettled), second, [group, "member_b"], "left_semi")
-    return union_all([met, lookup_join(in_second, first, [group, "member_a"])])
+    return union_all([met, lookup_join(materialize_if_large(in_second), first, [group, "member_a"])])
 
 
 def _set_aside(side: DataFrame, crowded: DataFrame, group: str, member: str, n: int) -> DataFrame:
     """Remove each member's `n` largest crowded groups, and list them in `<member>_aside` on its remaining rows."""
     aside = f"{member}_aside"
-    in_crowds = with_salt_count(side, crowded, [group]).where(F.col("_n_salts") > 1)
-    largest = top_per_key(in_crowds, [member], [F.desc("_n_salts"), group], n, "_place")
+    in_crowds = with_task_count(side, crowded, [group]).where(F.col("_n_tasks") > 1)
+    largest = top_per_key(in_crowds, [member], [F.desc("_n_tasks"), group], n, "_place")
     lists = largest.groupBy(member).agg(F.sort_array(F.collect_list(group)).alias(aside))
     listed = lookup_join(side, lists, [member], "left").withColumn(aside, F.coalesce(aside, F.array()))
     return materialize(listed.where(~F.array_contains(aside, F.col(group))), "prefixes")
@@ -178,7 +154,7 @@ def _prefixes(rows: DataFrame, **overlaps: Column) -> DataFrame:
 
     def prefix(overlap: Column) -> Column:
         longer = holding(2, overlap)
-        return F.when(longer["ends"] <= _crowd_size(rows), longer).otherwise(holding(1, overlap))
+        return F.when(longer["ends"] <= crowd_size(rows), longer).otherwise(holding(1, overlap))
 
     return histogram.groupBy("key").agg(*[prefix(overlap).alias(name) for name, overlap in overlaps.items()])
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.randomness import DEFAULT_SEED, random_key
-from reelmart.operators.joins import hot_keys, join_on, with_salt_count
+from reelmart.operators.joins import hot_keys, join_on, with_task_count
 from reelmart.operators.keys import first_per_key, key_counts
 from reelmart.operators.windows import group_sum, over_slices, running_sum, top_per_key
 
@@ -32,8 +32,8 @@ def with_random_rank(
 
     The rows must be distinct. Only hot keys are cut into slices; the others cost one summary row each.
     """
-    drawn = with_salt_count(df, hot_keys(df, keys), keys).withColumn("_draw", _draw(df, keys, seed))
-    slice_by = F.when(F.col("_n_salts") > 1, F.substring("_draw._key", 1, _SLICE_DIGITS))
+    drawn = with_task_count(df, hot_keys(df, keys), keys).withColumn("_draw", _draw(df, keys, seed))
+    slice_by = F.when(F.col("_n_tasks") > 1, F.substring("_draw._key", 1, _SLICE_DIGITS))
     functions = {size: group_sum(F.lit(1)), out: running_sum(F.lit(1))}
     return over_slices(drawn, keys, F.col("_draw"), slice_by, **functions).select(*df.columns, size, out)
 

@@ -31,13 +31,13 @@ class IngestReport:
     rejected: DataFrame
 
 
-def ingest_archives(
-    spark: SparkSession, landing: str, lake: str, manifest: Sequence[TableSpec] = MANIFEST
-) -> IngestReport:
-    """Replace the lake's tables with the records of all sound archives in a landing folder.
+def screen_archives(
+    spark: SparkSession, landing: str, manifest: Sequence[TableSpec] = MANIFEST
+) -> tuple[CsvFiles, DataFrame]:
+    """Extract a landing folder's archives, and return their CSV files and the faulty archives with their `reason`.
 
-    An archive is one consistent export, so it counts whole or not at all: one that is unreadable, lacks a member or
-    holds an invalid one adds nothing, and is listed in the lake's report `rejected_archives`.
+    An archive is one consistent export, so it counts whole or not at all. It is faulty if it is unreadable, lacks a
+    member or holds an invalid one.
     """
     archives = list_deliveries(spark, landing, [ARCHIVE_NAME])
     members = extract_members(archives, [spec.csv_name for spec in manifest], scratch_folder(spark, "extracted"))
@@ -48,7 +48,14 @@ def ingest_archives(
     faults = union_all([members.where(F.col("status") != EXTRACTED), files.verdicts().where(F.col("status") != OK)])
     fault = F.when(F.col("status") == UNREADABLE, UNREADABLE).otherwise(F.concat_ws(": ", "member", "status"))
     one_per_member = F.sort_array(F.collect_set(fault))
-    reasons = faults.groupBy("delivery", "file_id").agg(F.array_join(one_per_member, "; ").alias("reason"))
+    return files, faults.groupBy("delivery", "file_id").agg(F.array_join(one_per_member, "; ").alias("reason"))
+
+
+def ingest_archives(
+    spark: SparkSession, landing: str, lake: str, manifest: Sequence[TableSpec] = MANIFEST
+) -> IngestReport:
+    """Replace the lake's tables with the records of all sound archives, and list the others as `rejected_archives`."""
+    files, reasons = screen_archives(spark, landing, manifest)
     if n_rejected := write_parquet(reasons, report_path(lake, "rejected_archives")):
         log.warning("rejected %d archives; see %s", n_rejected, report_path(lake, "rejected_archives"))
     rejected = spark.read.schema(reasons.schema).parquet(report_path(lake, "rejected_archives"))

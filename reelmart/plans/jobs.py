@@ -19,13 +19,23 @@ from reelmart.sources.tables import load, load_all, table_path
 _TABLE_NAMES = [spec.name for spec in MANIFEST]
 
 
+def _landed_archives(spark: SparkSession, data_dir: str) -> str:
+    return restore_landing(load(spark, data_dir, "source_files"), [ARCHIVE_NAME])
+
+
 def ingest_archives_to_lake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the sound zip deliveries in a lake as typed Parquet, and describe the lake's columns."""
     lake = output_folder(spark, output_dir)
-    ingest.ingest_archives(spark, restore_landing(load(spark, data_dir, "source_files"), [ARCHIVE_NAME]), lake)
+    ingest.ingest_archives(spark, _landed_archives(spark, data_dir), lake)
     return describe_tables(load_all(spark, raw_prefix(lake)))
 
 
+def rejected_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the zip deliveries that an ingest would leave out, each with its reason, without loading anything."""
+    _, faulty = ingest.screen_archives(spark, _landed_archives(spark, data_dir))
+    return faulty.select("file_id", "reason")
+
+
 def catalog_lake_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Discover the catalogue's Parquet tables, register them in place, and list what the catalog then holds."""
     return publish.list_columns(publish.register_lake(Warehouse(spark, output_dir), data_dir, only=_TABLE_NAMES))
@@ -75,7 +85,7 @@ def archive_to_marts(
 ) -> DataFrame:
     """Run the whole job on the zip deliveries and return the year-and-theme mart: no rows if a check blocked it."""
     root = output_folder(spark, output_dir)
-    landing = restore_landing(load(spark, data_dir, "source_files"), [ARCHIVE_NAME])
+    landing = _landed_archives(spark, data_dir)
     warehouse, lookup = Warehouse(spark, f"{root}/warehouse"), load(spark, data_dir, "theme_groups")
     _, report = build.archives_to_marts(landing, f"{root}/lake", warehouse, lookup, max_year, seed)
     return report.built.get("movies_by_year_theme", literal_rows(spark, [], YEAR_THEME_SCHEMA))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.functions.sql_text import identifier
 from reelmart.models import marts, staging
 from reelmart.models.catalogue import Catalogue
 from reelmart.operators.keys import key_counts
@@ -12,7 +13,7 @@ from reelmart.quality.checks import not_null, run_checks
 from reelmart.quality.suite import ALL_CHECKS
 from reelmart.runtime.parallel import run_together
 from reelmart.runtime.scratch import materialize
-from reelmart.schemas import CHILD_TABLES
+from reelmart.schemas import CHILD_TABLES, LABEL_COLUMNS
 from reelmart.sinks.warehouse import AUDIT, MAIN, QUARANTINE, STAGED, Warehouse
 from reelmart.sources.seeds import latest_delivered_seed
 from reelmart.sources.tables import load, load_all
@@ -109,6 +110,13 @@ def unmapped_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.unmapped_themes(load(spark, data_dir, "themes"), load(spark, data_dir, "theme_groups"))
 
 
+def suggest_lookup_additions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a group for each theme that the lookup lacks, from the listed themes of the same films."""
+    catalogue = Catalogue(spark, data_dir)
+    film_themes = staging.film_labels(catalogue.films(), catalogue["themes"], "theme")
+    return repairs.lookup_additions(film_themes, catalogue["theme_groups"])
+
+
 def lookup_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many films each theme group would gain and lose under the newest delivered lookup."""
     catalogue = Catalogue(spark, data_dir)
@@ -123,7 +131,15 @@ def duplicate_film_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the stray spellings of names in cast and crew to their usual spelling."""
-    return repairs.spelling_variants(union_all(load(spark, data_dir, t).select("name") for t in ("actors", "crew")))
+    names = union_all(load(spark, data_dir, table).select("name") for table in ("actors", "crew"))
+    return repairs.spelling_variants(names, "name")
+
+
+def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the stray spellings of genres, countries and other labels, which split the marts' rows, to the usual one."""
+    labels = {table: load(spark, data_dir, table).select(*columns) for table, columns in LABEL_COLUMNS.items()}
+    cells = profiles.per_column(labels, lambda field: f"{identifier(field.name)} AS label")
+    return repairs.spelling_variants(cells, "label", within=["table_name", "column_name"])
 
 
 def runtime_outliers(spark: SparkSession, data_dir: str, fence: float = repairs.OUTER_FENCE) -> DataFrame:

@@ -1,5 +1,7 @@
 """Audits of values, each of which points at something to repair in the source or the lookup."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,20 @@ def unmapped_themes(themes: DataFrame, theme_groups: DataFrame) -> DataFrame:
     return unmapped.withColumn("folded", fold_text("theme")).join(suggestions, "folded", "left").drop("folded")
 
 
+def lookup_additions(film_themes: DataFrame, theme_groups: DataFrame) -> DataFrame:
+    """For each theme that the lookup lacks, the group that most of its films also have through a listed theme.
+
+    `film_themes` holds distinct (id, theme) rows. `n_supporting` of the theme's `n_films` have the suggested group.
+    """
+    mapped = materialize(lookup_join(film_themes, theme_groups, ["theme"], "left"), "themes")
+    unlisted = mapped.where(F.isnull("theme_group")).select("id", "theme")
+    groups = drop_missing(mapped, ["theme_group"]).select("id", "theme_group").distinct()
+    votes = key_counts(lookup_join(unlisted, groups, ["id"]), ["theme", "theme_group"], "n_supporting")
+    winners = first_per_key(votes, ["theme"], [-F.col("n_supporting"), "theme_group"])
+    suggestions = winners.withColumnRenamed("theme_group", "suggested_group")
+    return key_counts(unlisted, ["theme"], "n_films").join(suggestions, "theme", "left")
+
+
 def lookup_revision_impact(themes: DataFrame, current: DataFrame, revised: DataFrame) -> DataFrame:
     """Per theme group, its films under the current and the revised lookup, and how many it would gain and lose."""
     before = with_theme_group(drop_missing(themes, ["id"]), current).withColumnRenamed("theme_group", "old_group")
@@ -57,16 +73,20 @@ def duplicate_film_candidates(films: DataFrame) -> DataFrame:
     return doubles.select("id", "name", "date", "keep_id", "set_size")
 
 
-def spelling_variants(names: DataFrame) -> DataFrame:
-    """The spellings of a `name` column that are not the usual one, beside it and with the row counts of both.
+def spelling_variants(texts: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
+    """The spellings in a column that are not the usual one, beside `usual_<column>` and the row counts of both.
 
-    The usual spelling is the most frequent, then the smallest. Names are counted first, so each is folded once.
+    The usual spelling is the most frequent, then the smallest, among the rows that agree in the columns `within`.
+    Spellings are counted first, so each is folded once.
     """
-    counted = key_counts(names, ["name"]).withColumn("folded", fold_text("name")).where(is_present("folded"))
-    spellings = materialize(counted, "spellings")
-    usual = first_per_key(spellings, ["folded"], [-F.col("n_rows"), "name"])
-    variants = lookup_join(spellings, usual.toDF("usual_name", "n_usual_rows", "folded"), ["folded"])
-    return variants.where(F.col("name") != F.col("usual_name")).select("name", "usual_name", "n_rows", "n_usual_rows")
+    counted = key_counts(texts, [*within, column]).withColumn("folded", fold_text(column)).where(is_present("folded"))
+    spellings, same, usual_column = materialize(counted, "spellings"), [*within, "folded"], f"usual_{column}"
+    usual = first_per_key(spellings, same, [-F.col("n_rows"), column])
+    return (
+        lookup_join(spellings, usual.withColumnsRenamed({column: usual_column, "n_rows": "n_usual_rows"}), same)
+        .where(F.col(column) != F.col(usual_column))
+        .select(*within, column, usual_column, "n_rows", "n_usual_rows")
+    )
 
 
 def runtime_outliers(films: DataFrame, fence: float = OUTER_FENCE) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql.types import StringType
 
 from reelmart.models.sql import CLEAN_FILMS, DISTINCT_THEMES, MOVIES_BY_YEAR_THEME, THEME_SINGLES
-from reelmart.schemas import CHILD_TABLES, MANIFEST
+from reelmart.schemas import CHILD_TABLES, LABEL_COLUMNS, MANIFEST
 
 
 def union(selects: Iterable[str]) -> str:
@@ -137,6 +137,32 @@ WINDOW same AS (PARTITION BY {folded("name")} ORDER BY n_rows DESC, name)
 QUALIFY name <> usual_name
 """
 
+LABEL_SPELLING_VARIANTS = union(
+    f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, label, first(label) OVER same AS usual_label,
+           n_rows, first(n_rows) OVER same AS n_usual_rows
+    FROM (SELECT {column} AS label, count(*) AS n_rows FROM {table} GROUP BY label)
+    WHERE {folded("label")} <> ''
+    WINDOW same AS (PARTITION BY {folded("label")} ORDER BY n_rows DESC, label)
+    QUALIFY label <> usual_label
+    """
+    for table, columns in LABEL_COLUMNS.items()
+    for column in columns
+)
+
+LOOKUP_ADDITIONS = f"""
+WITH mapped AS (
+    SELECT DISTINCT id, theme, theme_group
+    FROM themes JOIN ({CLEAN_FILMS}) USING (id) LEFT JOIN theme_groups USING (theme) WHERE theme <> ''
+), winners AS (
+    SELECT u.theme, g.theme_group AS suggested_group, count(DISTINCT id) AS n_supporting
+    FROM mapped u JOIN mapped g USING (id) WHERE g.theme_group IS NOT NULL GROUP BY u.theme, g.theme_group
+    QUALIFY row_number() OVER (PARTITION BY u.theme ORDER BY n_supporting DESC, suggested_group) = 1
+)
+SELECT * FROM (SELECT theme, count(*) AS n_films FROM mapped WHERE theme_group IS NULL GROUP BY theme)
+LEFT JOIN winners USING (theme)
+"""
+
 RUNTIME_OUTLIERS = f"""
 SELECT *, if(minute < q1, 'short', 'long') AS side
 FROM (

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.runtime.files import SharedPath
+from reelmart.runtime.sizing import has_small_input
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -57,3 +58,8 @@ def materialize_measured(df: DataFrame, label: str = "step", **measures: Column)
     observation = Observation()
     named = [measure.alias(name) for name, measure in {"n_rows": F.count("*"), **measures}.items()]
     return materialize(df.observe(observation, *named), label), observation.get
+
+
+def materialize_if_large(df: DataFrame, label: str = "step") -> DataFrame:
+    """Store a step between two lookup joins, which read a large input several times but a small one only once."""
+    return df if has_small_input(df) else materialize(df, label)

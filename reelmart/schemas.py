@@ -70,6 +70,17 @@ THEMES = _table("themes", id=_BIGINT, theme=_TEXT)
 MANIFEST = (ACTORS, COUNTRIES, CREW, GENRES, LANGUAGES, MOVIES, RELEASES, STUDIOS, THEMES)
 CHILD_TABLES = tuple(spec for spec in MANIFEST if spec is not MOVIES)
 
+# The columns whose values are categories that reports group by.
+LABEL_COLUMNS = {
+    "countries": ("country",),
+    "crew": ("role",),
+    "genres": ("genre",),
+    "languages": ("type", "language"),
+    "releases": ("country", "type", "rating"),
+    "studios": ("studio",),
+    "themes": ("theme",),
+}
+
 # The hand-kept lookup from a theme to its group; themes are unique.
 THEME_GROUPS = _table("theme_groups", theme=_TEXT, theme_group=_TEXT)
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import deal_rows, hot_keys, join_on, laid_out, lookup_join, map_category
+from reelmart.operators.joins import join_on, laid_out, lookup_join, map_category
 from reelmart.operators.keys import drop_reused_keys, with_key_count
 from reelmart.operators.quantiles import exact_quantiles
 from reelmart.operators.rows import drop_missing, literal_rows, star_except, up_to
@@ -56,25 +56,23 @@ def test_categories_match_exactly_or_get_the_default(spark):
 
 @pytest.mark.parametrize("nulls_match", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, large, skewed, how, nulls_match):
+def test_a_split_join_gives_the_rows_of_a_plain_one(spark, large, skewed, how, nulls_match):
     lookup = literal_rows(
         spark, [(1, "hot"), (1, "again"), (None, "null"), (2, "cold"), (99, "unused")], "k int, w string"
     )
-    salted = lookup_join(skewed, lookup, ["k"], how, nulls_match)
-    assert "_salt" in physical_plan(salted)
-    assert_same_rows(salted, join_on(skewed, lookup, ["k"], how, nulls_match))
+    split = lookup_join(skewed, lookup, ["k"], how, nulls_match)
+    assert "Union" in physical_plan(split)
+    assert_same_rows(split, join_on(skewed, lookup, ["k"], how, nulls_match))
 
 
 def test_a_small_lookup_is_broadcast_without_counting_keys(spark, skewed):
     plan = physical_plan(lookup_join(skewed, literal_rows(spark, [(1, "a")], "k int, w string"), ["k"]))
-    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+    assert "BroadcastHashJoin" in plan and "Union" not in plan
 
 
-def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, large):
+def test_the_rows_of_a_hot_key_are_not_gathered_in_one_task(spark, large):
     copies = spark.range(800, numPartitions=8).select((F.col("id") * 0).alias("k"))
-    assert deal_rows(copies, hot_keys(copies, ["k"]), ["k"]).distinct().count() == 8
-    with settings(spark, NO_COALESCING):
-        assert busiest_task_share(lookup_join(copies, spark.range(5).toDF("k"), ["k"])) <= 0.5
+    assert busiest_task_share(lookup_join(copies, spark.range(5).toDF("k"), ["k"])) == 1 / 8
 
 
 def test_a_laid_out_table_joins_again_and_again_and_leaves_no_cache(spark, large, skewed):
@@ -82,6 +80,7 @@ def test_a_laid_out_table_joins_again_and_again_and_leaves_no_cache(spark, large
         for keys in ([1, 2], [3]):
             found = join(literal_rows(spark, [(key,) for key in keys], "k int"))
             assert_same_rows(found, [row for row in SKEWED if row[0] in keys])
+        assert busiest_task_share(join(literal_rows(spark, [(1,)], "k int"))) < 0.5
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 

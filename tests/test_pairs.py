@@ -5,7 +5,8 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.operators.pairs import join_in_tiles, recurring_pairs, similar_sets
+from reelmart.operators.joins import join_in_tiles
+from reelmart.operators.pairs import recurring_pairs, similar_sets
 from reelmart.operators.rows import literal_rows
 from tests.helpers import assert_same_rows
 

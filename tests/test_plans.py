@@ -44,6 +44,12 @@ def test_a_faulty_archive_is_rejected_whole_with_its_reason(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/lake/reports/row_counts.parquet"), report.row_counts.items())
 
 
+def test_a_dry_run_names_the_faulty_archives(spark, catalogue):
+    contents = [archive_bytes(), archive_bytes({"crew.csv": b""}), archive_bytes()[:-1]]
+    data = catalogue(source_files=source_files(*[("archive.zip", content) for content in contents]))
+    assert_same_rows(jobs.rejected_archives(spark, data), [(2, "crew.csv: bad_header"), (3, "unreadable")])
+
+
 def test_lake_and_mart_equal_those_of_the_archives_read_in_plain_python(spark, medium_data, catalogue):
     lookup = rows_of(run_sql(medium_data, "FROM theme_groups"))
     expected = catalogue(**tables_of_sound_archives(medium_data), theme_groups=lookup)

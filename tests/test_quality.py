@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from reelmart.models import marts
 from reelmart.models.catalogue import Catalogue
+from reelmart.models.staging import film_labels
 from reelmart.operators.rows import literal_rows
 from reelmart.quality import jobs
 from reelmart.quality.checks import (
@@ -17,6 +18,7 @@ from reelmart.quality.checks import (
     unique_combination,
 )
 from reelmart.quality.integrity import ReconciliationError, reconcile_marts
+from reelmart.quality.repairs import lookup_additions
 from tests.deliveries import source_files
 from tests.helpers import assert_same_rows, film, physical_plan
 
@@ -86,6 +88,15 @@ def test_a_revised_lookup_moves_films_between_groups(spark, catalogue):
     assert_same_rows(jobs.lookup_revision_impact(spark, data), expected)
 
 
+def test_themes_held_out_of_the_lookup_are_suggested_their_own_group(spark, medium_data):
+    stored = Catalogue(spark, medium_data)
+    held_out = dict(stored["theme_groups"].orderBy("theme").collect()[::5])
+    lookup = stored["theme_groups"].where(~F.col("theme").isin(*held_out))
+    found = lookup_additions(film_labels(stored.films(), stored["themes"], "theme"), lookup).collect()
+    n_right = sum(row.suggested_group == held_out[row.theme] for row in found if row.theme in held_out)
+    assert n_right > 0.8 * len(held_out)
+
+
 def test_failing_rows_and_distinct_rows_are_stored_whole(spark, catalogue):
     data = catalogue(crew=[(None, "Editor", "Ann"), (None, "Editor", "Ann"), (1, "Editor", None)])
     jobs.null_id_rows(spark, data)

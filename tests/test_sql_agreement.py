@@ -45,6 +45,8 @@ JOBS_AND_SQL = {
     quality.unmapped_themes: quality_sql.UNMAPPED_THEMES,
     quality.duplicate_film_candidates: quality_sql.DUPLICATE_FILM_CANDIDATES,
     quality.name_spelling_variants: quality_sql.NAME_SPELLING_VARIANTS,
+    quality.label_spelling_variants: quality_sql.LABEL_SPELLING_VARIANTS,
+    quality.suggest_lookup_additions: quality_sql.LOOKUP_ADDITIONS,
     quality.runtime_outliers: quality_sql.RUNTIME_OUTLIERS,
     quality.suggest_release_years: quality_sql.SUGGESTED_RELEASE_YEARS,
     analytics.theme_rollup: analytics_sql.THEME_ROLLUP,
