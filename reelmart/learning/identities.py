@@ -1,93 +1,102 @@
 """Telling people apart. The catalogue has only names, which are respelled and which namesakes share.
 
-Spellings that fold to the same text are one name. A name's films are one person's until it falls silent for more
-than `MAX_SILENCE` years. It is then a namesake who takes it up, unless a colleague worked with the name both before
-and after the silence, in which case it is a comeback.
+Spellings that fold to the same text are one name. Its credits then go to people on three kinds of evidence:
+
+- `colleagues`: two films of a name are one person's if a colleague worked on both. Each circle of films that are
+  connected in this way is a person, so namesakes are told apart even if they work at the same time.
+- `era`: a film outside all circles goes to the bearer of the name who worked nearest in time, within `MAX_SILENCE`
+  years. Failing that, such films are one person's until the name falls silent for longer than that.
+- `name`: a credit without a year goes to the bearer with the largest circle, or else to the earliest.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import fold_text, is_present
+from reelmart.network.components import connected_components
 from reelmart.operators.joins import lookup_join
 from reelmart.operators.keys import key_counts
-from reelmart.operators.pairs import recurring_pairs
+from reelmart.operators.pairs import shared_groups
 from reelmart.operators.rows import drop_missing, union_all
-from reelmart.runtime.scratch import materialize
+from reelmart.runtime.scratch import materialize, materialize_if_large
 
 MAX_SILENCE = 20
-# A name that is in use for longer than this is several people, and cannot vouch for anyone's comeback.
+# A name that is in use for longer than this is several people, and says nothing as a colleague.
 MAX_CAREER = 60
 
 
 def resolve_people(
     credits: DataFrame, films: DataFrame, max_silence: int = MAX_SILENCE, max_career: int = MAX_CAREER
 ) -> DataFrame:
-    """Each distinct credit with a `person_id`, the person's usual `person_name` and the year of their `debut`.
+    """Each distinct credit with a `person_id`, the usual spelling as `person_name`, and the `evidence` for it.
 
-    `credits` has `id`, `name` and any other columns; `films` gives the ids' years in `date`. A credit without a year
-    goes to the name's bearer with the most films. The id is a digest of the folded name and the debut, so it stays the
-    same from run to run as long as those do.
+    `credits` has `id`, `name` and any other columns; `films` gives the ids' years in `date`. The id is a digest of the
+    folded name and the person's first film or year, so it stays the same from run to run as long as those do.
     """
     counted = key_counts(lookup_join(credits, films.select("id", "date"), ["id"], "left"), [*credits.columns, "date"])
     dated = materialize(counted.withColumn("folded", fold_text("name")).where(is_present("folded")), "credits")
-    names = materialize(_summarize_names(dated), "names")
-
-    # Only a name that outlasts one silence can have one, or bridge another name's. Few do.
-    lasting = lookup_join(drop_missing(dated, ["date"]), names.where(F.col("span") > max_silence), ["folded"])
-    mentions = materialize(lasting.select("folded", "span", "id", "date").distinct(), "mentions")
-    years = key_counts(mentions, ["folded", "date"], "n_films")
-    bearers = _bearers(years, _comebacks(mentions, years, max_silence, max_career), max_silence)
-
-    latest_debut = F.array_max(F.filter("debuts", lambda debut: debut <= F.col("date")))
-    person_id = F.md5(F.concat_ws(":", F.coalesce(F.col("debut").cast("string"), F.lit("")), "folded"))
-    return (
-        lookup_join(dated, names.join(materialize(bearers, "bearers"), "folded", "left"), ["folded"])
-        .withColumn("debut", F.coalesce(latest_debut, "main_debut", "first_year"))
-        .select(*credits.columns, person_id.alias("person_id"), "person_name", "debut")
+    names = materialize(_summarize_names(dated).withColumn("name_key", F.monotonically_increasing_id()), "names")
+    named = materialize(lookup_join(dated, names, ["folded"]), "credits")
+
+    distinct = named.select("name_key", "span", "id", "date").distinct()
+    mentions = materialize(distinct.withColumn("mention", F.monotonically_increasing_id()), "mentions")
+    circled = materialize(_circles(drop_missing(mentions, ["date"]), max_career), "circles")
+    by_year = materialize(_bearer_by_year(mentions, circled, max_silence), "bearers")
+
+    resolved = lookup_join(named, by_year, ["name_key", "date"], nulls_match=True)
+    person = F.coalesce("circle.person", "bearer")
+    evidence = F.when(F.isnotnull("circle"), "colleagues").when(F.isnotnull("date"), "era").otherwise("name")
+    return resolved.join(circled.drop("date"), ["name_key", "id"], "left").select(
+        *credits.columns,
+        F.md5(F.concat_ws(":", person, "folded")).alias("person_id"),
+        "person_name",
+        evidence.alias("evidence"),
     )
 
 
 def _summarize_names(dated: DataFrame) -> DataFrame:
-    """Per folded name: its most frequent spelling, its `first_year`, and the `span` of years to its last."""
+    """Per folded name: its most frequent spelling, and the `span` of years in which it is used."""
     spellings = dated.groupBy("folded", "name").agg(
         F.sum("n_rows").alias("n_rows"), F.min("date").alias("first"), F.max("date").alias("last")
     )
     return spellings.groupBy("folded").agg(
         F.min_by("name", F.struct(-F.col("n_rows"), "name")).alias("person_name"),
-        F.min("first").alias("first_year"),
         (F.max("last") - F.min("first")).alias("span"),
     )
 
 
-def _comebacks(mentions: DataFrame, years: DataFrame, max_silence: int, max_career: int) -> DataFrame:
-    """Spans from `date` to `reach` over which one colleague worked with a name that has a long silence."""
-    year = F.col("date")
-    pauses = years.withColumn("pause", year - F.lag(year).over(Window.partitionBy("folded").orderBy(year)))
-    doubtful = materialize(lookup_join(mentions, pauses.where(F.col("pause") > max_silence), ["folded"], "left_semi"))
+def _circles(mentions: DataFrame, max_career: int) -> DataFrame:
+    """The (name_key, id, date) that belong to a `circle`, which names its `person` and sorts first if it is largest."""
     colleagues = mentions.where(F.col("span") <= max_career)
-    span = F.min(year).alias("date"), F.max(year).alias("reach")
-    pairs = recurring_pairs(doubtful, colleagues, "id", "folded", 2, *span)
-    return pairs.select(F.col("member_a").alias("folded"), "date", "reach")
-
-
-def _bearers(years: DataFrame, comebacks: DataFrame, max_silence: int) -> DataFrame:
-    """Per name, the `debuts` of its bearers and the `main_debut` of the busiest. A name has a row per year at most."""
-    year, timeline = F.col("date"), Window.partitionBy("folded").orderBy("date")
-    spans = (
-        union_all([years.withColumn("reach", year + max_silence), comebacks])
-        .groupBy("folded", "date")
-        .agg(F.sum("n_films").alias("n_films"), F.max("reach").alias("reach"))
-    )
-    reached = F.max("reach").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("start", F.when(year <= reached, None).otherwise(year))
-        .withColumn("debut", F.max("start").over(timeline))
-        .groupBy("folded", "debut")
-        .agg(F.sum("n_films").alias("n_films"))
-        .groupBy("folded")
-        .agg(
-            F.collect_list("debut").alias("debuts"),
-            F.min_by("debut", F.struct(-F.col("n_films"), "debut")).alias("main_debut"),
-        )
-    )
+    shared = shared_groups(mentions.select("id", "name_key", "mention"), colleagues, "id", "name_key", min_shared=2)
+    pair = ["member_a", "member_b"]
+    together = materialize_if_large(shared.select(*pair, F.col("mention").alias("a")), "together")
+    anchors = together.groupBy(*pair).agg(F.min("a").alias("b"), F.count("*").alias("n")).where(F.col("n") > 1)
+    links = materialize(lookup_join(together, anchors, pair).select("a", "b").distinct(), "links")
+
+    members = materialize(mentions.join(connected_components(links).toDF("mention", "label"), "mention"), "members")
+    circle = F.struct((-F.count("*")).alias("rank"), F.concat(F.lit("film "), F.min("id")).alias("person"))
+    circles = members.groupBy("label").agg(circle.alias("circle"))
+    return lookup_join(members, circles, ["label"]).select("name_key", "id", "date", "circle")
+
+
+def _bearer_by_year(mentions: DataFrame, circled: DataFrame, max_silence: int) -> DataFrame:
+    """For each name and year, null included, the `bearer` of its films outside circles. Windows hold a row per year."""
+    year, name = F.col("date"), Window.partitionBy("name_key")
+    forwards, backwards = name.orderBy(year), name.orderBy(year.desc())
+    years = union_all([mentions, circled]).groupBy("name_key", "date").agg(F.min("circle").alias("circle"))
+
+    def within_reach(active: Column) -> Column:
+        distance = F.abs(year - active["date"])
+        return F.when(distance <= max_silence, F.struct(distance.alias("distance"), active["circle"].alias("circle")))
+
+    last_active = F.last(F.when(F.isnotnull("circle"), F.struct("date", "circle")), ignorenulls=True)
+    nearest = F.least(within_reach(last_active.over(forwards)), within_reach(last_active.over(backwards)))
+    placed = years.withColumn("nearest", nearest["circle"]["person"])
+
+    unplaced = F.when(F.isnull("nearest"), year)
+    opens_era = F.when(unplaced - F.lag(unplaced).over(forwards) <= max_silence, None).otherwise(unplaced)
+    era = F.when(year.isNull(), F.min("opens_era").over(name)).otherwise(F.max("opens_era").over(forwards))
+    largest = F.when(year.isNull(), F.min("circle").over(name)["person"])
+    bearer = F.coalesce("nearest", largest, F.concat(F.lit("year "), era))
+    return placed.withColumn("opens_era", opens_era).select("name_key", "date", bearer.alias("bearer"))

@@ -31,9 +31,18 @@ def recurring_pairs(
 ) -> DataFrame:
     """The pairs of members that share at least `min_shared` groups: `member_a`, `member_b`, `n_shared`, `measures`.
 
+    The `measures` aggregate further columns of `left` over the shared groups. See `shared_groups` for the rest.
+    """
+    shared = shared_groups(left, right, group, member, min_shared)
+    return shared.groupBy(*_PAIR).agg(F.count("*").alias("n_shared"), *measures).where(F.col("n_shared") >= min_shared)
+
+
+def shared_groups(left: DataFrame, right: DataFrame | None, group: str, member: str, min_shared: int) -> DataFrame:
+    """A row per pair of members and group they share: all for pairs that share `min_shared`, and some for the others.
+
     Both sides hold distinct, non-null (group, member) rows and are read more than once. With `right=None` the members
     of `left` are paired with each other, the smaller first; nobody is ever paired with themselves. Further columns of
-    `left` describe the group or the left member, and `measures` aggregate them over the shared groups.
+    `left` are kept.
 
     Members with too few groups are dropped first. Each of the others then sets aside up to `min_shared - 1` of its
     crowded groups, the largest first.
@@ -46,11 +55,9 @@ def recurring_pairs(
     first = first.withColumnRenamed(member, "member_a")
     second = second.select(group, F.col(member).alias("member_b"))
     if crowded is not None:
-        shared = _shared_despite_crowds(first, second, group, is_pair, crowded, min_shared)
-    else:
-        # No member meets more than a crowd's size of others in any group, so this join grows linearly.
-        shared = expanding_join(first, second, [group]).where(is_pair)
-    return shared.groupBy(*_PAIR).agg(F.count("*").alias("n_shared"), *measures).where(F.col("n_shared") >= min_shared)
+        return _shared_despite_crowds(first, second, group, is_pair, crowded, min_shared)
+    # No member meets more than a crowd's size of others in any group, so this join grows linearly.
+    return expanding_join(first, second, [group]).where(is_pair)
 
 
 def similar_sets(df: DataFrame, key: str, element: str, threshold: float, min_size: int = 1) -> DataFrame:
@@ -113,20 +120,21 @@ def _with_enough_groups(side: DataFrame, member: str, min_shared: int) -> DataFr
 def _shared_despite_crowds(
     first: DataFrame, second: DataFrame, group: str, is_pair: Column, crowded: DataFrame, min_shared: int
 ) -> DataFrame:
-    """A row per pair and shared group: all of them for the pairs that share enough, and some for the others."""
+    """Pair members in the groups they keep, then look up the groups set aside for the pairs that may still qualify."""
     if min_shared == 1:
         return join_in_tiles(first, second, group).where(is_pair)
     prefixes = [_set_aside(side, crowded, group, name, min_shared - 1) for side, name in zip([first, second], _PAIR)]
     met = join_in_tiles(*prefixes, group).where(is_pair)
 
-    aside = F.array_union(*[f"{member}_aside" for member in _PAIR])
+    lists = [f"{member}_aside" for member in _PAIR]
+    doubtful = met.withColumn("_aside", F.array_union(*lists)).where(F.size("_aside") > 0)
     unsettled = (
-        key_counts(met.withColumn("_aside", aside).where(F.size("_aside") > 0), [*_PAIR, "_aside"], "_n_met")
+        key_counts(doubtful, [*_PAIR, "_aside"], "_n_met")
         .where(F.col("_n_met") + F.size("_aside") >= min_shared)
         .select(*_PAIR, F.explode("_aside").alias(group))
     )
     in_second = lookup_join(materialize(unsettled), second, [group, "member_b"], "left_semi")
-    return union_all([met, lookup_join(materialize_if_large(in_second), first, [group, "member_a"])])
+    return union_all([met.drop(*lists), lookup_join(materialize_if_large(in_second), first, [group, "member_a"])])
 
 
 def _set_aside(side: DataFrame, crowded: DataFrame, group: str, member: str, n: int) -> DataFrame:

@@ -31,6 +31,11 @@ def medium_data():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_data():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory):
     return write_catalogue(tmp_path_factory.mktemp("odd"), **odd_tables())

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from reelmart.learning import jobs
+from reelmart.learning.identities import resolve_people
 from reelmart.learning.related import film_traits, related_films
 from reelmart.models.catalogue import Catalogue
 from reelmart.models.sql import CLEAN_FILMS, CREDITS, FILM_GENRES
@@ -162,32 +163,58 @@ def test_related_films_share_a_studio_that_was_held_out_far_more_often_than_by_c
 
 
 def test_spellings_are_joined_and_namesakes_are_split(spark, large, catalogue):
-    years = {1: 1930, 2: 1935, 3: 1990, 4: 2001, 5: 2002, 6: 1960, 7: None}
+    years = {1: 1930, 2: 1935, 3: 1990, 4: 2001, 5: 2002, 6: 1960, 7: None, 11: 2001, 12: 2002, 13: 2009, 14: 2010}
     cast = {
         "Zoé Ash": [1, 2, 3],
-        "ZOÉ  ASH": [4, 7],
+        "ZOÉ  ASH": [4, 7],
         "Comeback": [6, 3],
         "Old Friend": [6, 3],
-        "Ever Present": [1, 3, 5],
+        "Ever Present": [1, 3],
+        "Two At Once": [4, 5, 7, 11, 12, 13, 14],
+        "North Troupe": [4, 5],
+        "South Troupe": [11, 12, 13],
         "Unplaced": [7, 8],
     }
+    credits = [(key, name) for name, keys in cast.items() for key in keys]
     data = catalogue(
         movies=[film(*row) for row in years.items()],
-        actors=[
-            (key, name) for name, keys in cast.items() for key in keys
-        ] + [(1, "Zoé Ash"), (1, " "), (None, "Nobody")],
-        crew=[(5, "Director", "zoé ash")],
+        actors=[*credits, (1, "Zoé Ash"), (1, " "), (None, "Nobody")],
+        crew=[(13, "Director", "zoé ash"), (14, None, "Ever Present")],
     )
     people = defaultdict(list)
     for row in jobs.resolve_people(spark, data).orderBy("id").collect():
-        people[row.person_id, row.person_name, row.debut].append(row.id)
-    assert len({person_id for person_id, *_ in people}) == len(people)
-    assert {(name, debut): keys for (_, name, debut), keys in people.items()} == {
-        ("Zoé Ash", 1930): [1, 2],
-        ("Zoé Ash", 1990): [3, 4, 5, 7],
-        ("Comeback", 1960): [3, 6],
-        ("Old Friend", 1960): [3, 6],
-        ("Ever Present", 1930): [1],
-        ("Ever Present", 1990): [3, 5],
-        ("Unplaced", None): [7, 8],
-    }
+        people[row.person_id, row.person_name].append(row.id)
+    assert len({person_id for person_id, _ in people}) == len(people)
+    assert sorted((name, keys) for (_, name), keys in people.items()) == [
+        ("Comeback", [3, 6]),
+        ("Ever Present", [1]),
+        ("Ever Present", [3, 14]),
+        ("North Troupe", [4, 5]),
+        ("Old Friend", [3, 6]),
+        ("South Troupe", [11, 12, 13]),
+        ("Two At Once", [4, 5]),
+        ("Two At Once", [7, 11, 12, 13, 14]),
+        ("Unplaced", [7, 8]),
+        ("Zoé Ash", [1, 2]),
+        # Films 4 and 13 share a colleague, and that circle also draws the undated film.
+        ("Zoé Ash", [3, 4, 7, 13]),
+    ]
+
+
+@pytest.mark.parametrize(("tables", "min_precision"), [("large_data", 0.85), ("medium_data", 0.7)])
+def test_actors_who_are_given_one_name_are_told_apart_again(spark, request, tables, min_precision):
+    """The smaller catalogue has few troupes, so two actors more often share colleagues and look like one."""
+    data = request.getfixturevalue(tables)
+    credits = rows_of(run_sql(data, f"SELECT id, name FROM ({CREDITS}) ORDER BY ALL"))
+    regulars = [name for name, n in Counter(name for _, name in credits).items() if 4 <= n <= 40]
+    aliases = {name: f"Namesake {n // 2}" for n, name in enumerate(random.Random(2).sample(regulars, 200))}
+    rows = [(key, aliases.get(name, name), name) for key, name in credits]
+    films = Catalogue(spark, data).films("date")
+    found = resolve_people(literal_rows(spark, rows, "id long, name string, truth string"), films)
+    renamed = found.where("name != truth").collect()
+
+    def n_pairs(*columns):
+        return sum(math.comb(n, 2) for n in Counter(tuple(row[c] for c in columns) for row in renamed).values())
+
+    precision, recall = (n_pairs("person_id", "truth") / n_pairs(column) for column in ("person_id", "truth"))
+    assert n_pairs("truth") / n_pairs("name") < 0.65 and precision > min_precision and recall > 0.8
