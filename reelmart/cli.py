@@ -3,22 +3,27 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.functions.randomness import DEFAULT_SEED
 from reelmart.models.marts import DEFAULT_MAX_YEAR
 from reelmart.plans.build import BuildReport, archives_to_marts, build_models
-from reelmart.plans.ingest import ingest_archives, ingest_csv_folder
+from reelmart.plans.ingest import InvalidExportError, ingest_archives, ingest_csv_folder
 from reelmart.plans.publish import load_by_name, publish, register_lake
+from reelmart.plans.resume import RunActiveError
 from reelmart.quality.suite import ALL_CHECKS
+from reelmart.runtime.scratch import materialize
 from reelmart.runtime.session import build_session
-from reelmart.schemas import MANIFEST
-from reelmart.sinks.lake import raw_prefix
+from reelmart.schemas import MANIFEST, THEME_GROUPS
+from reelmart.sinks.lake import raw_prefix, write_parquet
 from reelmart.sinks.warehouse import RAW, Warehouse
 from reelmart.sources.seeds import load_seed
+from reelmart.sources.tables import load, table_path
 
 JOB_PACKAGES = ("plans", "sources", "models", "quality", "analytics", "changes", "streaming", "network", "learning")
 
@@ -36,7 +41,7 @@ Command = Callable[[SparkSession, argparse.Namespace], int]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if an error-level check failed."""
+    """Run a command. The exit status is 1 if an error-level check failed, and 2 if the command could not run."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "jobs":
@@ -50,7 +55,11 @@ def main(argv: Sequence[str] | None = None) -> int:
             parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelmart").setLevel(logging.INFO)
-    return arguments.run(build_session(arguments.master), arguments)
+    try:
+        return arguments.run(build_session(arguments.master), arguments)
+    except (AnalysisException, FileNotFoundError, InvalidExportError, RunActiveError) as error:
+        print(f"reelmart: error: {error}", file=sys.stderr)
+        return 2
 
 
 def all_jobs() -> dict[str, Job]:
@@ -76,6 +85,13 @@ def _convert(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _seed(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Land the theme lookup in the lake, where the jobs that group themes look for it."""
+    checked = materialize(load_seed(spark, arguments.lookup), "lookup")
+    write_parquet(checked, table_path(raw_prefix(arguments.lake), THEME_GROUPS.name))
+    return 0
+
+
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Catalog the lake and refresh the warehouse's raw layer from it."""
     warehouse = Warehouse(spark, arguments.warehouse)
@@ -99,8 +115,10 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    """Ingest, publish and build in one go."""
-    warehouse, lookup = Warehouse(spark, arguments.warehouse), load_seed(spark, arguments.lookup)
+    """Seed, ingest, publish and build in one go."""
+    _seed(spark, arguments)
+    warehouse = Warehouse(spark, arguments.warehouse)
+    lookup = load(spark, raw_prefix(arguments.lake), THEME_GROUPS.name)
     _, built = archives_to_marts(
         arguments.landing, arguments.lake, warehouse, lookup, arguments.max_year, arguments.seed
     )
@@ -157,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("ingest", _ingest, "landing", "lake")
     add("convert", _convert, "csv_dir", "lake")
+    add("seed", _seed, "lookup", "lake")
     add("publish", _publish, "lake", "warehouse")
     add("load", _load, "landing", "warehouse")
     build = add("build", _build, "warehouse", "lookup")

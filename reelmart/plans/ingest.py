@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.rows import union_all
+from reelmart.runtime.files import SharedPath
 from reelmart.runtime.scratch import scratch_folder
 from reelmart.schemas import MANIFEST, TableSpec
-from reelmart.sinks.lake import report_path, write_lake, write_parquet
+from reelmart.sinks.lake import raw_prefix, report_path, write_lake, write_parquet
 from reelmart.sources.archives import ARCHIVE_NAME, EXTRACTED, UNREADABLE, extract_members
 from reelmart.sources.csv_files import OK, CsvFiles
 from reelmart.sources.landing import list_deliveries
@@ -20,7 +21,7 @@ log = logging.getLogger(__name__)
 
 
 class InvalidExportError(ValueError):
-    """A folder of CSV files lacks a table or holds an invalid file."""
+    """What was delivered cannot replace the lake's tables."""
 
 
 @dataclass(frozen=True)
@@ -54,12 +55,17 @@ def screen_archives(
 def ingest_archives(
     spark: SparkSession, landing: str, lake: str, manifest: Sequence[TableSpec] = MANIFEST
 ) -> IngestReport:
-    """Replace the lake's tables with the records of all sound archives, and list the others as `rejected_archives`."""
+    """Replace the lake's tables with the records of all sound archives, and list the others as `rejected_archives`.
+
+    Without any sound archive a new lake gets empty tables, but an existing one is kept and `InvalidExportError` raised.
+    """
     files, reasons = screen_archives(spark, landing, manifest)
     if n_rejected := write_parquet(reasons, report_path(lake, "rejected_archives")):
         log.warning("rejected %d archives; see %s", n_rejected, report_path(lake, "rejected_archives"))
     rejected = spark.read.schema(reasons.schema).parquet(report_path(lake, "rejected_archives"))
 
+    if SharedPath(spark, raw_prefix(lake)).exists() and files.files.join(rejected, "delivery", "left_anti").isEmpty():
+        raise InvalidExportError(f"{landing} holds no sound archive, so {lake} is left as it was")
     skip = files.files.join(rejected, "delivery", "left_semi")
     return IngestReport(write_lake({spec.name: files.rows(spec, skip) for spec in manifest}, lake), rejected)
 

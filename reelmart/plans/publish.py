@@ -1,5 +1,6 @@
 """The lake to the warehouse's raw layer. Every load is a full refresh: it replaces and never appends."""
 
+import re
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
@@ -26,10 +27,10 @@ def register_lake(warehouse: Warehouse, prefix: str, only: Collection[str] | Non
     Returns the tables by catalog name. Registering again updates the entries.
     """
     spark, folder = warehouse.spark, SharedPath(warehouse.spark, prefix)
-    found = [name.removesuffix(".parquet") for name in folder.child_names() if name.endswith(".parquet")]
+    found = [match[1] for name in folder.child_names() if (match := re.fullmatch(r"([^._].*)\.parquet", name))]
 
     def register(table: str) -> tuple[str, DataFrame]:
-        name, path = f"{table}_parquet", f"{folder}/{table}.parquet"
+        name, path = re.sub(r"\W", "_", f"{table}.parquet", flags=re.ASCII), f"{folder}/{table}.parquet"
         return name, warehouse.link_table(name, LAKE, path, spark.read.parquet(path).schema)
 
     return dict(run_together(spark, register, [table for table in found if only is None or table in only]))

@@ -16,7 +16,7 @@ from reelmart.quality.profiles import row_counts
 from reelmart.sinks.journal import ConcurrentWriteError, Journal
 from reelmart.sinks.warehouse import MAIN, RAW, STAGED, Warehouse, table_name
 
-DEFAULT_LEASE_SECONDS = 600.0
+DEFAULT_LEASE_SECONDS = 120.0
 
 _RUNNING, _STOPPED, _FINISHED = "running", "stopped", "finished"
 
@@ -40,8 +40,8 @@ class RunLease:
         self._heartbeat = threading.Thread(target=self._keep_alive, daemon=True)
 
         last = self._journal.last or {"run": 0, "state": _FINISHED}
-        if last["state"] == _RUNNING and last["expires"] > time.time():
-            raise RunActiveError(f"run {last['run']} holds {warehouse.root}")
+        if last["state"] == _RUNNING and (left := last["expires"] - time.time()) > 0:
+            raise RunActiveError(f"run {last['run']} holds {warehouse.root}; if it has died, retry in {left:.0f} s")
         self.run: int = last["run"] + 1
         # The run that began the build: this one, unless an earlier run left the build unfinished.
         self.first_run: int = self.run if last["state"] == _FINISHED else last["first_run"]

@@ -2,6 +2,7 @@
 
 import json
 import re
+import threading
 import time
 from dataclasses import dataclass
 from typing import Any
@@ -65,6 +66,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = output_folder(spark, root)
+        self._creating_layer = threading.Lock()
 
     def read_table(self, name: str, layer: str | None = None) -> DataFrame:
         """Scan a table or view by its catalog name."""
@@ -166,9 +168,10 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {table_name(name, layer)} AS {sql}")
 
     def _create_layer(self, layer: str | None) -> None:
-        database = layer_name(layer)
-        if not self.spark.catalog.databaseExists(database):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{at}}", at=f"{self.root}/{database}")
+        name = layer_name(layer)
+        with self._creating_layer:
+            if not self.spark.catalog.databaseExists(name):
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {{at}}", at=f"{self.root}/{name}")
 
     def _folder(self, name: str, layer: str | None) -> str:
         return f"{self.root}/{layer_name(layer)}/{_identifier(name)}"

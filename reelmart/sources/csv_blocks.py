@@ -91,6 +91,9 @@ def _scan(kept: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
                 fields = block_records(
                     stream, block["block_start"], block["block_end"], block["starts_in_quotes"], block["n_fields"]
                 )
+            if not block["block_start"] and not len(fields):
+                # An empty file has a header without names.
+                fields = pa.array([[]], fields.type)
             carried = batch.select(kept).take(np.full(len(fields), index))
             numbered = carried.append_column("position", pa.array(np.arange(len(fields))))
             # A view does not validate, so bytes that are not UTF-8 reach Spark, which reports them.

@@ -112,10 +112,11 @@ class CsvFiles:
 
         `skip` lists files to leave out, by `file_key`. Anything invalid in the others fails the scan.
         """
-        is_shapely = f"if({_IS_HEADER}, {_is_declared_header(spec)}, size(fields) = {len(spec.columns)})"
+        has_right_shape = f"if({_IS_HEADER}, {_is_declared_header(spec)}, size(fields) = {len(spec.columns)})"
         expected = literal(f"{spec.csv_name} needs the fields {spec.columns} but has ")
-        records = _fail_on(self._records(spec, skip, carry), f"if({is_shapely}, NULL, {expected} || to_json(fields))")
-        return _typed(records, spec, carry)
+        # As a filter, this holds whichever columns are read.
+        guard = f"if({has_right_shape}, true, raise_error({expected} || to_json(fields)))"
+        return _typed(self._records(spec, skip, carry).where(guard), spec, carry)
 
     def good_rows(self, spec: TableSpec, skip: DataFrame) -> DataFrame:
         """Like `rows`, but bad records are passed over. `skip` must include the files with a bad header."""
@@ -152,8 +153,7 @@ def read_csv(
 ) -> DataFrame:
     """Scan a CSV file, or a folder of them, into a table's declared schema. The scan fails on anything invalid."""
     files = list_files(spark, path).withColumn("table_name", F.lit(spec.name))
-    complaint = "if(n_bytes = 0, path || ' is empty and has no header', NULL)"
-    return CsvFiles(_fail_on(files, complaint), [spec], block_bytes).rows(spec)
+    return CsvFiles(files, [spec], block_bytes).rows(spec)
 
 
 def cast_to_schema(df: DataFrame, schema: StructType, carry: Sequence[str] = ()) -> DataFrame:
@@ -166,11 +166,6 @@ def cast_to_schema(df: DataFrame, schema: StructType, carry: Sequence[str] = ())
     return df.selectExpr(*map(identifier, carry), *[strict_cast(identifier(field.name), field) for field in schema])
 
 
-def _fail_on(df: DataFrame, complaint: str) -> DataFrame:
-    """Raise the complaint where it is not null. As a filter, the check holds whichever columns are read."""
-    return df.where(f"if({complaint} IS NULL, true, raise_error({complaint}))")
-
-
 def _fields(spec: TableSpec) -> list[str]:
     return [f"get(fields, {index})" for index in range(len(spec.columns))]
 

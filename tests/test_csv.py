@@ -67,7 +67,7 @@ def test_text_comes_back_exactly(spark, tmp_path, block_bytes):
         (b"id,name\n1\n", "needs the fields"),
         (b"id,name\n1.5,Ann\n", "id must be bigint but is: 1.5"),
         (b"id,name\n1,\xff\n", "INVALID_UTF8_STRING"),
-        (b"", "is empty"),
+        (b"", "needs the fields"),
     ],
 )
 def test_a_strict_read_fails_on_an_invalid_file(spark, tmp_path, content, complaint):

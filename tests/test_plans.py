@@ -39,6 +39,8 @@ def test_a_faulty_archive_is_rejected_whole_with_its_reason(spark, tmp_path):
         report.rejected.select("file_id", "reason"),
         [(2, "crew.csv: missing; genres.csv: bad_header"), (3, "movies.csv: bad_records"), (4, "unreadable")],
     )
+    with pytest.raises(InvalidExportError, match="no sound archive"):
+        ingest_archives(spark, land(tmp_path / "nothing", {}), str(tmp_path / "lake"))
     assert_same_rows(load(spark, f"{tmp_path}/lake/raw", "actors"), [(1, "Ann"), (1, "Ann"), (None, "")])
     assert report.row_counts == {spec.name: 3 if spec is ACTORS else 0 for spec in MANIFEST}
     assert_same_rows(spark.read.parquet(f"{tmp_path}/lake/reports/row_counts.parquet"), report.row_counts.items())
@@ -90,8 +92,9 @@ def test_an_export_survives_conversion_and_a_faulty_one_leaves_the_lake_alone(sp
 
 def test_discovery_follows_the_files(spark, warehouse, tmp_path):
     spark.range(2).write.parquet(f"{tmp_path}/raw/awards.parquet")
-    land(tmp_path / "raw", {"notes.txt": b"not a table"})
-    assert list(register_lake(warehouse, f"{tmp_path}/raw")) == ["awards_parquet"]
+    spark.range(1).write.parquet(f"{tmp_path}/raw/box-office.parquet")
+    land(tmp_path / "raw", {"notes.txt": b"not a table", "_draft.parquet": b"hidden"})
+    assert list(register_lake(warehouse, f"{tmp_path}/raw")) == ["awards_parquet", "box_office_parquet"]
     spark.range(3).withColumn("prize", F.lit("gold")).write.mode("overwrite").parquet(f"{tmp_path}/raw/awards.parquet")
     register_lake(warehouse, f"{tmp_path}/raw")
     assert_same_rows(spark.table("lake.awards_parquet"), [(n, "gold") for n in range(3)])
