@@ -37,9 +37,6 @@ class SharedPath:
     def glob(self, pattern: str) -> list[str]:
         return [status.getPath().toString() for status in self._fs.globStatus((self / pattern)._path)]
 
-    def count_children(self) -> int:
-        return len(self._fs.listStatus(self._path)) if self.exists() else 0
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -26,7 +27,7 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = SharedPath(spark, folder)
         self._entries = self._folder / "entries"
-        self.length = self._entries.count_children()
+        self.length = self._count()
         self.last: Entry | None = self._read(self.length - 1)["entry"] if self.length else None
 
     def append(self, entry: Entry) -> None:
@@ -40,6 +41,13 @@ class Journal:
         self.length += 1
         self.last = entry
 
+    def _count(self) -> int:
+        """Entries have no gaps, so a search finds their number without listing a long-lived stream's thousands."""
+        beyond = 1
+        while self._slot(beyond - 1).exists():
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, lo=beyond // 2, key=lambda number: not self._slot(number).exists())
+
     def _slot(self, number: int) -> SharedPath:
         return self._entries / f"{number:010d}"
 

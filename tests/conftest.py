@@ -2,23 +2,14 @@ import os
 
 import pytest
 
-from reelmart.runtime.session import build_session
 from reelmart.sinks.warehouse import Warehouse
-from tests.helpers import as_if_large, write_catalogue
+from tests.helpers import as_if_large, start_session, write_catalogue
 from tests.odd_rows import odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-    }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    return start_session(tmp_path_factory.mktemp("catalog"))
 
 
 @pytest.fixture(scope="session")

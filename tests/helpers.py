@@ -1,4 +1,4 @@
-"""Building small catalogues and comparing results."""
+"""Starting Spark, building small catalogues and comparing results."""
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -12,10 +12,23 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from reelmart.runtime.session import build_session
 from reelmart.runtime.sizing import ROWS_PER_TASK
 from reelmart.schemas import TABLES
 
 
+def start_session(catalog_dir: Path) -> SparkSession:
+    local = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(catalog_dir),
+    }
+    session = build_session("local[*]", local)
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
 def write_catalogue(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write every table to a folder, from tuples in the declared column order. Tables not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

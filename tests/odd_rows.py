@@ -9,6 +9,8 @@ from tests.helpers import instant
 FALLBACK_ID = 0
 # A clean film that nevertheless holds a third of every child table.
 CROWDED_ID = 1
+# A film with nearly the same cast.
+SEQUEL_ID = 1001
 
 _SPELLINGS = ["Zoé Ash", "Zoé Ash", "ZOÉ  ASH", " zoé ash ", "Zoe Ash", "\U0001f3ac", "Ａ", " ", "NA", 'a,"b"\n\\']
 
@@ -49,6 +51,7 @@ def odd_tables(seed: int = 7, n_films: int = 90) -> dict[str, list[tuple]]:
 
     movies = [(number, *attributes()) for number in [*range(2, n_films), 5, 6, *[FALLBACK_ID] * 40]]
     movies += [movies[10], (CROWDED_ID, "Epic", 2020, "", "Long", 90, 4.0), (None, "Nameless", 2020, "", "", 91, 4.0)]
+    movies.append((SEQUEL_ID, "Epic II", 2022, "", "Longer", 95, 3.0))
 
     edits, states = [], [attributes() for _ in range(4)]
     for number in range(240):
@@ -60,10 +63,11 @@ def odd_tables(seed: int = 7, n_films: int = 90) -> dict[str, list[tuple]]:
     edits += rng.choices(edits, k=30)
     rng.shuffle(edits)
 
+    actors = rows(1100, person)
     themes = ["grief", "feuds", "pranks", "Café, noir", "heists", "Grief", "café,  noir", "unlisted"]
     return {
         "movies": movies,
-        "actors": rows(1100, person),
+        "actors": actors + [(SEQUEL_ID, name) for key, name in actors[400:] if key == CROWDED_ID],
         "crew": rows(500, lambda: text("Director", "Director", "director", "Editor"), person),
         "countries": rows(200, country),
         "genres": rows(200, lambda: text("Drama", "drama", "Comedy", "Horror")),

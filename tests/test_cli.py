@@ -3,7 +3,7 @@ import pytest
 from reelmart.cli import all_jobs, main
 from tests.deliveries import archive_bytes, land
 from tests.helpers import assert_same_rows
-from tests.test_models import MOVIES, THEME_GROUPS, THEMES, YEAR_THEME_MART
+from tests.worked_example import MOVIES, THEME_GROUPS, THEMES, YEAR_THEME_MART
 
 
 def test_the_workflows_one_by_one_and_then_again_in_one_go(spark, tmp_path):

@@ -6,28 +6,8 @@ import pytest
 
 from reelmart.models import jobs, marts, staging
 from reelmart.models.catalogue import Catalogue
-from tests.helpers import assert_same_rows, film, physical_plan, rows_of, run_sql, settings
-
-MOVIES = [
-    film(1, 2020, 100),
-    film(2, 2020, None),
-    film(3, 2020, 80),
-    film(4, 2020, None),
-    film(5, 2021, 90),
-    film(5, None, 95),
-    film(6, None, 70),
-    film(7, 2024, 120),
-    film(8, 2025, 60),
-]
-THEMES = [(1, "grief"), (1, "grief"), (1, "feuds"), (2, "grief"), (4, "Grief"), (5, "pranks"), (6, "pranks")]
-THEMES += [(7, "grief"), (7, "pranks"), (8, "pranks"), (99, "grief")]
-THEME_GROUPS = [("grief", "Drama"), ("feuds", "Drama"), ("pranks", "Comedy")]
-YEAR_THEME_MART = [
-    (2020, "Drama", 2, 100, 1),
-    (2020, None, 1, 80, 1),
-    (2020, "Other", 1, None, 0),
-    (2024, "Drama", 1, 120, 1),
-]
+from tests.helpers import assert_same_rows, physical_plan, rows_of, run_sql, settings
+from tests.worked_example import MOVIES, THEME_GROUPS, THEMES, YEAR_THEME_MART
 
 
 @pytest.fixture

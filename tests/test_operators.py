@@ -12,6 +12,7 @@ from reelmart.operators.quantiles import exact_quantiles
 from reelmart.operators.rows import drop_missing, literal_rows, star_except, up_to
 from reelmart.operators.sampling import pick_one, sample_per_key, with_random_rank
 from reelmart.operators.windows import following, group_sum, over_slices, previous, running_sum, with_row_number
+from reelmart.runtime.sizing import ROWS_PER_TASK
 from tests.helpers import assert_same_rows, physical_plan, rows_of, settings
 
 SKEWED = [(key, number) for number, key in enumerate([1] * 120 + [None] * 60 + [*range(2, 62)] * 3)]
@@ -127,7 +128,7 @@ def test_random_ranks_are_a_permutation_whether_or_not_a_group_is_sliced(spark,
     assert_same_rows(
         [(k, size, rn) for k, _, size, rn in whole], [(k, n, i + 1) for k, n in counts.items() for i in range(n)]
     )
-    with settings(spark, {"spark.reelmart.rowsPerTask": 16, **NO_COALESCING}):
+    with settings(spark, {ROWS_PER_TASK: 16, **NO_COALESCING}):
         assert_same_rows(with_random_rank(skewed, ["k"]), whole)
         assert busiest_task_share(with_random_rank(skewed.where("k = 1"), ["k"]).where("rn > 0")) < 0.3
 

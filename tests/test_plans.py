@@ -24,7 +24,7 @@ from reelmart.sources.tables import load, table_path
 from tests.deliveries import archive_bytes, csv_bytes, land, source_files, tables_of_sound_archives
 from tests.helpers import assert_matches_sql, assert_same_rows, film, rows_of, run_sql
 from tests.odd_rows import odd_tables
-from tests.test_models import MOVIES, THEME_GROUPS, THEMES, YEAR_THEME_MART
+from tests.worked_example import MOVIES, THEME_GROUPS, THEMES, YEAR_THEME_MART
 
 
 def test_a_faulty_archive_is_rejected_whole_with_its_reason(spark, tmp_path):

@@ -61,6 +61,13 @@ def test_tables_and_views_can_be_attached_to_an_empty_catalog(spark, warehouse,
     assert_same_rows(spark.table("spare.evens"), [(0,), (2,), (10,)])
 
 
+def test_a_reopened_journal_finds_its_last_entry(spark, tmp_path):
+    for number in range(10):
+        journal = Journal(spark, str(tmp_path))
+        assert (journal.length, journal.last) == (number, {"n": number - 1} if number else None)
+        journal.append({"n": number})
+
+
 def test_only_one_of_two_racing_writers_extends_a_journal(spark, tmp_path):
     first, second = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
     first.append({"by": "first"})
