@@ -2,7 +2,8 @@
 
 Both searches rest on prefix filtering (Chaudhuri et al., ICDE 2006; Xiao et al., WWW 2008): if two sets must share
 `k` elements, they share one even when each leaves out its `k - 1` most frequent. So the giant cast or the actor who
-is in everything never proposes a pair. It is only looked up for the pairs that others proposed.
+is in everything never proposes a pair. It is only looked up for the pairs that others proposed. Where a crowd
+cannot be left out, because its members have nothing rarer, its pairs are spread over tasks in tiles.
 """
 
 from fractions import Fraction
@@ -121,7 +122,7 @@ def _shared_despite_crowds(
     first: DataFrame, second: DataFrame, group: str, is_pair: Column, crowded: DataFrame, min_shared: int
 ) -> DataFrame:
     """Pair members in the groups they keep, then look up the groups set aside for the pairs that may still qualify."""
-    if min_shared == 1:
+    if min_shared <= 1:
         return join_in_tiles(first, second, group).where(is_pair)
     prefixes = [_set_aside(side, crowded, group, name, min_shared - 1) for side, name in zip([first, second], _PAIR)]
     met = join_in_tiles(*prefixes, group).where(is_pair)
