@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import fold_text, is_present
-from reelmart.network.components import connected_components
+from reelmart.operators.components import connected_components
 from reelmart.operators.joins import lookup_join
 from reelmart.operators.keys import key_counts
 from reelmart.operators.pairs import shared_groups

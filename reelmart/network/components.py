@@ -1,58 +1,21 @@
 """The islands of the network."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.network.graph import CastGraph, name_groups
+from reelmart.operators.components import connected_components, first_at_random
 from reelmart.operators.joins import lookup_join
-from reelmart.runtime.scratch import materialize, materialize_if_large, materialize_measured
+from reelmart.runtime.scratch import materialize_if_large, scratch_scope
 
 
 def cast_components(graph: CastGraph) -> DataFrame:
     """Each actor's `name` with the smallest name of its `component` and the `component_size`."""
-    # Linking a cast to one of its members connects it just as linking all its pairs would.
-    anchors = graph.edges.groupBy("film").agg(_first("actor").alias("b"))
-    links = lookup_join(graph.edges, anchors, ["film"]).select(F.col("actor").alias("a"), "b")
-    labelled = graph.actors.join(connected_components(links).toDF("actor", "label"), "actor", "left")
-    members = materialize(labelled.select("name", F.coalesce("label", "actor").alias("component")), "members")
+    with scratch_scope(graph.edges.sparkSession) as keep:
+        # Linking a cast to one of its members connects it just as linking all its pairs would.
+        anchors = graph.edges.groupBy("film").agg(first_at_random("actor").alias("b"))
+        links = lookup_join(graph.edges, anchors, ["film"]).select(F.col("actor").alias("a"), "b")
+        labels = connected_components(materialize_if_large(links, "links")).toDF("actor", "label")
+        labelled = graph.actors.join(labels, "actor", "left")
+        members = keep(labelled.select("name", F.coalesce("label", "actor").alias("component")))
     return name_groups(members, "component")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Give each `node` that undirected (a, b) links join to another a `label`: some node of its component.
-
-    The graph is contracted (after Boegeholz et al., ICDE 2020). Every node points to the first of its neighbourhood in
-    a random order and takes as its label the node that that one points to; nodes with one label then become one. Each
-    pass leaves a fraction of the graph, so even a chain of a million nodes needs only about fourteen.
-    """
-    links = materialize_if_large(links.where(F.col("a") != F.col("b")), "links")
-    contractions = []
-    while True:
-        labels = materialize(_labels(links), "labels")
-        contractions.append(labels)
-        links, measured = materialize_measured(_contract(links, labels), "links")
-        if not measured["n_rows"]:
-            break
-
-    final = contractions.pop()
-    for earlier in reversed(contractions):
-        followed = lookup_join(earlier, final.toDF("label", "final"), ["label"], "left")
-        final = materialize_if_large(followed.select("node", F.coalesce("final", "label").alias("label")), "labels")
-    return final
-
-
-def _first(node: str) -> Column:
-    return F.min_by(node, F.xxhash64(node))
-
-
-def _labels(links: DataFrame) -> DataFrame:
-    earlier_end = F.when(F.xxhash64("a") <= F.xxhash64("b"), F.col("a")).otherwise(F.col("b"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), earlier_end.alias("offer"))
-    pointers = offers.groupBy("node").agg(_first("offer").alias("via"))
-    return lookup_join(pointers, pointers.toDF("via", "label"), ["via"]).select("node", "label")
-
-
-def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
-    half = materialize_if_large(lookup_join(links, labels.toDF("a", "label_a"), ["a"]).select("label_a", "b"))
-    both = lookup_join(half, labels.toDF("b", "label_b"), ["b"]).where(F.col("label_a") != F.col("label_b"))
-    return both.select(F.least("label_a", "label_b").alias("a"), F.greatest("label_a", "label_b").alias("b")).distinct()

@@ -1,22 +1,23 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is not so when one is
-an aggregate, and it never looks at the size of a join's output. So these operators find the hot keys themselves and
-treat only those apart.
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, as two stored tables do but
+an aggregate does not, and it never looks at the size of a join's output. So these operators count the keys themselves
+and spread every hot one over as many tasks as it fills.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.rows import literal_rows
+from reelmart.runtime.scratch import materialize_measured
 from reelmart.runtime.sizing import has_small_input, partitions_for, rows_per_task
 
-# Bounds what is broadcast for hot keys. A key beyond it holds under a 10,000th of the rows, and is joined as usual.
-MAX_HOT_KEYS = 10_000
+# A list of hot keys is broadcast up to this measured size. A longer one is joined like any other stored table.
+HOT_LIST_BROADCAST_BYTES = 16 << 20
+_ROW_OVERHEAD_BYTES = 48
 # Salts are hashed to tasks, and with only one each some tasks would get several and others none.
 SALTS_PER_TASK = 8
 
@@ -35,22 +36,17 @@ def lookup_join(
     """Join `facts`, whose keys may be skewed, to `lookup`, which has one row per key or a fixed few.
 
     If either side is computed from so little input that Spark may broadcast it, the join is left to Spark. Otherwise
-    the rows of hot keys are not shuffled at all: they stay where they are, and their few lookup rows are broadcast.
-    That reads `facts` more than once, so store it first if it is costly to compute.
+    the keys of `facts` are counted at once, so store it first if it is costly to compute. The result is a single join
+    that reads each side once, salted only if some key is hot.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be a {how} join")
-    if has_small_input(lookup) or has_small_input(facts):
+    hot = None if has_small_input(lookup) or has_small_input(facts) else hot_keys(facts, keys)
+    if hot is None:
         return join_on(facts, lookup, keys, how, nulls_match)
-    hot = hot_keys(facts, keys)
-
-    def part(df: DataFrame, is_hot: bool) -> DataFrame:
-        marked = join_on(df, F.broadcast(hot), keys, "inner" if is_hot else "left", nulls_match=True)
-        return (marked if is_hot else marked.where(F.isnull("_n_tasks"))).drop("_n_tasks")
-
-    shuffled = join_on(part(facts, is_hot=False), lookup, keys, how, nulls_match)
-    in_place = join_on(part(facts, is_hot=True), F.broadcast(part(lookup, is_hot=True)), keys, how, nulls_match)
-    return shuffled.union(in_place)
+    # Dealing by partition also splits identical rows, reads no further column, and repeats in a retried task.
+    dealt = _deal(facts, hot, keys, "_salt", F.spark_partition_id())
+    return join_on(dealt, _copy(lookup, hot, keys, "_salt"), [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
 def map_category(df: DataFrame, lookup: DataFrame, on: str, value: str, default: str) -> DataFrame:
@@ -72,14 +68,15 @@ def laid_out(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataF
     its lookup side. `facts` should be stored, so that what a lost executor had cached is cheap to rebuild.
     """
     n_partitions, keys, rows = partitions_for(facts), [key], facts
-    hot = None if has_small_input(facts) else find_hot_keys(facts, [key])
+    hot = None if has_small_input(facts) else hot_keys(facts, [key])
     if hot is not None:
         hot = hot.withColumn("_n_tasks", F.least("_n_tasks", F.lit(n_partitions)) * SALTS_PER_TASK)
-        keys, rows = [key, "_salt"], _deal(facts, hot, key, "_salt")
+        keys, rows = [key, "_salt"], _deal(facts, hot, [key], "_salt", F.xxhash64(*facts.columns))
     rows = rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys).persist()
 
     def join(lookup: DataFrame) -> DataFrame:
-        return rows.hint("merge").join(lookup if hot is None else _copy(lookup, hot, key, "_salt"), keys).drop("_salt")
+        copied = lookup if hot is None else _copy(lookup, hot, [key], "_salt")
+        return rows.hint("merge").join(copied, keys).drop("_salt")
 
     try:
         yield join
@@ -92,15 +89,23 @@ def expanding_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     return left.repartition(partitions_for(left), *keys).join(right, list(keys))
 
 
-def join_in_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def join_in_tiles(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     """A many-to-many inner join of distinct rows, in which a crowded key's result is cut into task-sized tiles.
 
     Each side's rows of a key are dealt into as many bands as they fill, and copied to every band of the other side.
+    Both sides are counted first, so store them if they are costly to compute.
     """
-    left_bands, right_bands = (hot_keys(side, [key], crowd_size(side)) for side in (left, right))
-    rows = _copy(_deal(left, left_bands, key, "_row"), right_bands, key, "_column")
-    columns = _copy(_deal(right, right_bands, key, "_column"), left_bands, key, "_row")
-    return expanding_join(rows, columns, [key, "_row", "_column"]).drop("_row", "_column")
+    left_bands, right_bands = (hot_keys(side, keys, crowd_size(side)) for side in (left, right))
+    tile = list(keys)
+    if left_bands is not None:
+        left = _deal(left, left_bands, keys, "_row", F.xxhash64(*left.columns))
+        right = _copy(right, left_bands, keys, "_row")
+        tile.append("_row")
+    if right_bands is not None:
+        left = _copy(left, right_bands, keys, "_column")
+        right = _deal(right, right_bands, keys, "_column", F.xxhash64(*right.columns))
+        tile.append("_column")
+    return expanding_join(left, right, tile).drop("_row", "_column")
 
 
 def crowd_size(df: DataFrame) -> int:
@@ -108,38 +113,34 @@ def crowd_size(df: DataFrame) -> int:
     return math.isqrt(rows_per_task(df.sparkSession))
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
-    """The keys with more rows than the `limit` for one task, each with the number of tasks it fills in `_n_tasks`."""
-    limit = limit or rows_per_task(df.sparkSession)
-    return (
-        df.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / limit).cast("int").alias("_n_tasks"))
-        .where(F.col("_n_tasks") > 1)
-        .orderBy(F.desc("_n_tasks"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
-
+def hot_keys(df: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame | None:
+    """Count and store all keys with more rows than the `limit` for one task, or return None if there are none.
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame | None:
-    """`hot_keys`, counted now and not with every use, or None if there are none."""
-    counted = hot_keys(df, keys, limit)
-    found = counted.collect()
-    return literal_rows(df.sparkSession, found, counted.schema) if found else None
+    `_n_tasks` is the number of tasks that a key fills.
+    """
+    limit = limit or rows_per_task(df.sparkSession)
+    counted = df.groupBy(*keys).agg(F.ceil(F.count("*") / limit).cast("int").alias("_n_tasks"))
+    row_bytes = F.octet_length(F.struct(*keys).cast("string")) + _ROW_OVERHEAD_BYTES
+    hot, measured = materialize_measured(counted.where(F.col("_n_tasks") > 1), "hot", n_bytes=F.sum(row_bytes))
+    if not measured["n_rows"]:
+        return None
+    return F.broadcast(hot) if measured["n_bytes"] <= HOT_LIST_BROADCAST_BYTES else hot
 
 
-def with_task_count(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_task_count(df: DataFrame, hot: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """Add `_n_tasks` from the result of `hot_keys`; it is 1 for a key that is not hot."""
-    marked = join_on(df, F.broadcast(hot), keys, "left", nulls_match=True)
-    return marked.withColumn("_n_tasks", F.coalesce("_n_tasks", F.lit(1)))
+    if hot is None:
+        return df.withColumn("_n_tasks", F.lit(1))
+    return join_on(df, hot, keys, "left", nulls_match=True).withColumn("_n_tasks", F.coalesce("_n_tasks", F.lit(1)))
 
 
-def _deal(df: DataFrame, hot: DataFrame, key: str, salt: str) -> DataFrame:
-    """Give each row one of its key's salts, by a hash of the row so that a retried task gives the same."""
-    one_salt = F.pmod(F.xxhash64(*df.columns), F.col("_n_tasks")).cast("int")
-    return with_task_count(df, hot, [key]).select(*df.columns, one_salt.alias(salt))
+def _deal(df: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str, draw: Column) -> DataFrame:
+    """Give each row one of its key's salts, by a `draw` that a retried task repeats."""
+    one_salt = F.pmod(draw, F.col("_n_tasks")).cast("int")
+    return with_task_count(df, hot, keys).withColumn(salt, one_salt).drop("_n_tasks")
 
 
-def _copy(df: DataFrame, hot: DataFrame, key: str, salt: str) -> DataFrame:
+def _copy(df: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
     """Repeat each row once for every salt of its key."""
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_n_tasks") - 1))
-    return with_task_count(df, hot, [key]).select(*df.columns, every_salt.alias(salt))
+    return with_task_count(df, hot, keys).withColumn(salt, every_salt).drop("_n_tasks")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.joins import (
     crowd_size,
     expanding_join,
-    find_hot_keys,
+    hot_keys,
     join_in_tiles,
     lookup_join,
     with_task_count,
@@ -52,7 +52,7 @@ def shared_groups(left: DataFrame, right: DataFrame | None, group: str, member:
     second = first if right is None else _with_enough_groups(right.select(group, member), member, min_shared)
     is_pair = F.col("member_a") < F.col("member_b") if right is None else F.col("member_a") != F.col("member_b")
 
-    crowded = find_hot_keys(first if right is None else union_all([first, second]), [group], crowd_size(left))
+    crowded = hot_keys(first if right is None else union_all([first, second]), [group], crowd_size(left))
     first = first.withColumnRenamed(member, "member_a")
     second = second.select(group, F.col(member).alias("member_b"))
     if crowded is not None:

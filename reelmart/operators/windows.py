@@ -102,3 +102,10 @@ def with_row_number(df: DataFrame, order: Sequence[Column | str], out: str) -> D
     offsets = sizes.select("_range", (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_offset"))
     position = F.col(out) - F.shiftleft("_range", _POSITION_BITS)
     return rows.join(F.broadcast(offsets), "_range").select(*df.columns, (F.col("_offset") + position + 1).alias(out))
+
+
+def with_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str, out: str) -> DataFrame:
+    """Add each key's running sum of `value` along an `order` without ties, in slices that a range sort balances."""
+    # Stored, because Spark may cut the rows into other ranges each time it computes them.
+    ranged = materialize(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    return over_slices(ranged, keys, F.struct(*order), F.col("_range"), **{out: running_sum(F.col(value))}).drop("_range")

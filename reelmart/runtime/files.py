@@ -61,6 +61,16 @@ class SharedPath:
         self._fs.deleteOnExit(folder._path)
         return folder
 
+    @contextmanager
+    def working_folder(self, prefix: str) -> Iterator["SharedPath"]:
+        """Make a uniquely named folder under this one, and remove it on leaving the block."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)
+
 
 def task_file_system(path: str) -> tuple[arrow_fs.FileSystem, str]:
     """Arrow's file system and inner path for a path that carries its scheme, as `str(SharedPath)` does."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,5 +17,5 @@ MAX_CONCURRENT_JOBS = 10
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call `job` on every item and return the results in order. All calls end before the first failure is raised."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        calls = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [call.result() for call in calls]

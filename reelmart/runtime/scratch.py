@@ -7,6 +7,9 @@ tells the optimizer their true size.
 import functools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import SparkContext
@@ -18,6 +21,8 @@ from reelmart.runtime.sizing import has_small_input
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may go without naming one."""
@@ -25,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmart-"))
     return context.getCheckpointDir()
@@ -37,8 +42,24 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path for intermediate files, which last until the application ends."""
-    return f"{_scratch_root(spark.sparkContext, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """A new path for intermediate files, which last until the enclosing `scratch_scope` or the application ends."""
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the intermediate results of a block at its end. Yields a function that stores a result beyond the block."""
+    outside = copy_context()
+    with SharedPath(spark, _current_folder(spark)).working_folder("scope") as folder:
+        token = _scope.set(str(folder))
+        try:
+            yield lambda result: outside.run(materialize, result, "result")
+        finally:
+            _scope.reset(token)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope.get() or _scratch_root(spark.sparkContext, shared_folder(spark))
 
 
 @functools.cache
@@ -61,5 +82,5 @@ def materialize_measured(df: DataFrame, label: str = "step", **measures: Column)
 
 
 def materialize_if_large(df: DataFrame, label: str = "step") -> DataFrame:
-    """Store a step between two lookup joins, which read a large input several times but a small one only once."""
+    """Store a step that is read more than once, unless it is so small that computing it again is cheaper."""
     return df if has_small_input(df) else materialize(df, label)

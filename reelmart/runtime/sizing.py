@@ -21,8 +21,15 @@ def input_bytes(df: DataFrame) -> int:
 
 
 def has_small_input(df: DataFrame) -> bool:
-    """Whether everything that `df` reads is, together, under the session's broadcast threshold."""
-    return input_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether everything that `df` reads is, together, under the session's broadcast threshold.
+
+    A plan that repartitions by hand does so because it multiplies its rows, so it never counts as small.
+    """
+    spark = df.sparkSession
+    repartitioning = getattr(spark._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern").REPARTITION_OPERATION()
+    if df._jdf.queryExecution().analyzed().containsPattern(repartitioning):
+        return False
+    return input_bytes(df) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def partitions_for(df: DataFrame) -> int:

@@ -10,7 +10,7 @@ import pytest
 from reelmart.analytics.sql import COSTAR_PAIRS
 from reelmart.network import jobs
 from reelmart.network.communities import modular_communities
-from reelmart.network.components import connected_components
+from reelmart.operators.components import connected_components
 from reelmart.operators.rows import literal_rows
 from tests.helpers import assert_same_rows, film, rows_of, run_sql, write_catalogue
 

@@ -1,6 +1,7 @@
 """The shape of the plans: what is read, what is pushed into the scan, and what never appears."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -8,7 +9,9 @@ from reelmart.analytics import jobs as analytics
 from reelmart.changes import jobs as changes
 from reelmart.changes.edits import monthly_batches
 from reelmart.models import jobs as models
+from reelmart.operators.joins import lookup_join
 from reelmart.quality import jobs as quality
+from reelmart.runtime.sizing import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK
 from reelmart.sources.tables import load
 from tests.helpers import film, physical_plan, settings
 
@@ -55,9 +58,27 @@ def test_the_change_report_needs_no_window(spark, small_data):
     assert "Window" not in physical_plan(changes.catalogue_change_report(spark, small_data))
 
 
-def test_without_hot_keys_the_second_half_of_a_split_join_never_runs(spark, catalogue):
-    data = catalogue(movies=[film(n) for n in range(20)], actors=[(n, "Ann") for n in range(20)])
-    careers = analytics.actor_careers(spark, data)
-    careers.collect()
-    executed, planned = physical_plan(careers).split("== Initial Plan ==")
-    assert "Union" in planned and "Union" not in executed
+@pytest.mark.parametrize("n_films, is_salted", [(10, False), (40, True)])
+def test_a_lookup_join_is_salted_only_if_a_key_is_hot(spark, n_films, is_salted):
+    credits = spark.range(n_films).selectExpr("id", "id - id AS actor")
+    plan = physical_plan(lookup_join(credits, spark.range(3).toDF("actor"), ["actor"]))
+    assert ("_salt" in plan) == is_salted and "Union" not in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        analytics.country_language_cube,
+        analytics.weighted_year_theme,
+        analytics.studio_scorecard,
+        analytics.release_competition,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_large_inputs_do_not_multiply_the_scans_of_a_plan(spark, small_data, job):
+    def scans() -> Counter:
+        return Counter(re.findall(r"(\w+)\.parquet\]", physical_plan(job(spark, small_data))))
+
+    when_large = scans()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m", ROWS_PER_TASK: DEFAULT_ROWS_PER_TASK}):
+        assert when_large <= scans()
