@@ -15,13 +15,28 @@ from pyspark.sql import functions as F
 from reelmart.runtime.scratch import materialize_measured
 from reelmart.runtime.sizing import has_small_input, partitions_for, rows_per_task
 
-# A list of hot keys is broadcast up to this measured size. A longer one is joined like any other stored table.
-HOT_LIST_BROADCAST_BYTES = 16 << 20
+# A stored list is broadcast up to this measured size. A longer one is joined like any other table.
+MAX_BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 48
 # Salts are hashed to tasks, and with only one each some tasks would get several and others none.
 SALTS_PER_TASK = 8
 
 
+class StoredList:
+    """The usually small side of a join, stored and measured. Its `rows` ask to be broadcast only if they fit."""
+
+    def __init__(self, df: DataFrame):
+        row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+        stored, measured = materialize_measured(df, "list", n_bytes=F.coalesce(F.sum(row_bytes), F.lit(0)))
+        self.n_rows: int = measured["n_rows"]
+        self.fits: bool = measured["n_bytes"] <= MAX_BROADCAST_BYTES
+        self.rows = F.broadcast(stored) if self.fits else stored
+
+    def prefilter(self, df: DataFrame) -> DataFrame:
+        """Drop the rows of `df` that are not on the list where that needs no shuffle, ahead of a join that would."""
+        return df.join(self.rows, self.rows.columns, "left_semi") if self.fits else df
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
     """An inner or left-sided equi-join that keeps the left columns in order. Null keys match if asked to."""
     renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
@@ -120,11 +135,8 @@ def hot_keys(df: DataFrame, keys: Sequence[str], limit: int | None = None) -> Da
     """
     limit = limit or rows_per_task(df.sparkSession)
     counted = df.groupBy(*keys).agg(F.ceil(F.count("*") / limit).cast("int").alias("_n_tasks"))
-    row_bytes = F.octet_length(F.struct(*keys).cast("string")) + _ROW_OVERHEAD_BYTES
-    hot, measured = materialize_measured(counted.where(F.col("_n_tasks") > 1), "hot", n_bytes=F.sum(row_bytes))
-    if not measured["n_rows"]:
-        return None
-    return F.broadcast(hot) if measured["n_bytes"] <= HOT_LIST_BROADCAST_BYTES else hot
+    hot = StoredList(counted.where(F.col("_n_tasks") > 1))
+    return hot.rows if hot.n_rows else None
 
 
 def with_task_count(df: DataFrame, hot: DataFrame | None, keys: Sequence[str]) -> DataFrame:
