@@ -65,10 +65,15 @@ def sample_lines(docs: DataFrame, max_lines: int, max_chars: int) -> list[str]:
 
 
 def _join(docs: DataFrame, findings: DataFrame, labels: tuple[str, ...], how: str) -> tuple[DataFrame, str]:
-    """Join the findings as one struct, under a name that no column of `docs` can have."""
+    """Join the findings as one struct, under a name that no column of `docs` can have.
+
+    The key is computed before the join, so a text that the caller does not ask for is not shuffled.
+    """
     name = f"found_{uuid.uuid4().hex}"
-    same_key = [part.eqNullSafe(F.col(name)[field]) for field, part in zip(KEY, _key(labels))]
-    return docs.join(findings.select(F.struct(*findings.columns).alias(name)), same_key, how), name
+    own_key = {f"{name}_{field}": part for field, part in zip(KEY, _key(labels))}
+    same_key = [F.col(own).eqNullSafe(F.col(name)[field]) for own, field in zip(own_key, KEY)]
+    packed = findings.select(F.struct(*findings.columns).alias(name))
+    return docs.withColumns(own_key).join(packed, same_key, how).drop(*own_key), name
 
 
 def _key(labels: tuple[str, ...]) -> list[Column]:

@@ -6,9 +6,16 @@ They report on every row. To get the cleaned texts themselves, call the operator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.llm.decontamination import contamination_report
 from reelmart.llm.expressions import words_of
+from reelmart.llm.html_text import extract_main_text
+from reelmart.llm.licenses import license_report
 from reelmart.llm.mixing import cycling_weights, mix_sources
+from reelmart.llm.near_duplicates import near_duplicate_classes
+from reelmart.llm.personal_data import PERSONAL_DATA, sanitise
 from reelmart.llm.quality import judge_quality
+from reelmart.llm.secrets import SECRET_PATTERNS, mask_secrets
+from reelmart.llm.spans import span_summary
 from reelmart.llm.suffix_dedup import remove_repeats_by_suffix_array
 from reelmart.llm.window_dedup import remove_repeated_windows
 from reelmart.sources.tables import table_path
@@ -25,6 +32,23 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _what_is_left(remove_repeats_by_suffix_array(read_table(spark, data_dir)))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, without its menus, adverts, comments and markup."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document states, if any."""
+    return license_report(read_table(spark, data_dir))
+
+
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, or terms that would give it away."""
+    summary = span_summary(F.col("spans"), [rule.kind for rule in PERSONAL_DATA])
+    return sanitise(read_table(spark, data_dir)).select("doc_id", *summary)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of the corpus's size, with sources weighted 1, 2, 3 in turn."""
     usage = mix_sources(read_table(spark, data_dir), SOURCE_WEIGHTS).usage()
@@ -42,6 +66,22 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _what_is_left(remove_repeated_windows(read_table(spark, data_dir)))
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds passwords, keys or tokens."""
+    summary = span_summary(F.col("spans"), [rule.kind for rule in SECRET_PATTERNS])
+    return mask_secrets(read_table(spark, data_dir)).select("doc_id", *summary)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near-duplicates, and whether it is the one that stays."""
+    return near_duplicate_classes(read_table(spark, data_dir)).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains items of the benchmark."""
+    return contamination_report(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
 def _what_is_left(shortened: DataFrame) -> DataFrame:
     return shortened.withColumn("text", words_of(F.col("text"))).select(
         "doc_id",

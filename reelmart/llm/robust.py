@@ -95,7 +95,7 @@ class _Space:
         """One step for every start of every group. The shell in which the support ends counts in proportion."""
         fit = ["group", "start", "before"]
         shell = F.floor(F.log1p(self.distance) * _SHELLS_PER_E_FOLD).alias("shell")
-        shells = scored.withColumnRenamed("log_det", "before").groupBy(*fit, shell).agg(*self.moments)
+        shells = scored.withColumn("before", F.col("log_det")).groupBy(*fit, shell).agg(*self.moments)
         whole = Window.partitionBy(*fit)
         room = F.ceil(F.sum("n").over(whole) * support) - F.sum("n").over(whole.orderBy("shell")) + F.col("n")
         inside = shells.withColumn("share", F.least(room / F.col("n"), F.lit(1.0))).where(F.col("share") > 0)
