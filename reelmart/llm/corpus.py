@@ -32,7 +32,8 @@ def with_findings(
 ) -> DataFrame:
     """Add `outputs` to every document, computed from its row of `findings` as a struct, null where it has none.
 
-    `findings` is stored and has at most one row for each key of `keyed_texts(docs, *labels)`.
+    `findings` is stored and has at most one row for each key of `keyed_texts(docs, *labels)`. Where ids are unique it
+    may lack `variant`.
     """
     joined, name = _join(docs, findings, labels, "left")
     return joined.withColumns(dict(outputs(F.col(name)))).drop(name)
@@ -67,12 +68,13 @@ def sample_lines(docs: DataFrame, max_lines: int, max_chars: int) -> list[str]:
 def _join(docs: DataFrame, findings: DataFrame, labels: tuple[str, ...], how: str) -> tuple[DataFrame, str]:
     """Join the findings as one struct, under a name that no column of `docs` can have.
 
-    The key is computed before the join, so a text that the caller does not ask for is not shuffled.
+    Findings grow with the corpus, so they are never broadcast. The key is computed before the join, so a text that the
+    caller does not ask for is not shuffled.
     """
     name = f"found_{uuid.uuid4().hex}"
-    own_key = {f"{name}_{field}": part for field, part in zip(KEY, _key(labels))}
+    own_key = {f"{name}_{field}": part for field, part in zip(KEY, _key(labels)) if field in findings.columns}
     same_key = [F.col(own).eqNullSafe(F.col(name)[field]) for own, field in zip(own_key, KEY)]
-    packed = findings.select(F.struct(*findings.columns).alias(name))
+    packed = findings.select(F.struct(*findings.columns).alias(name)).hint("merge")
     return docs.withColumns(own_key).join(packed, same_key, how).drop(*own_key), name
 
 
