@@ -1,79 +1,120 @@
 """What the two searches for repeated passages share: settling who had a passage first, and cutting the copies out.
 
-A task that has compared some windows of words reports *claims*. A claim without a `digest` is a stretch that the task
-has already seen in an earlier document. A claim with one is a window that was first within the task, and may still
-lose to another task's. So a passage that is in a third of all documents reaches the shuffle once per batch.
+A task that has compared some windows of words reports *claims*. A lost claim is a stretch that the task has already
+seen in an earlier document. An open one is a window that was first within the task, and may still lose to another
+task's. So a passage that is in a third of all documents reaches the shuffle once per batch. Spark brings the claims
+together by the hash of their words, and each bucket's task finds the first holder of every window in it.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm.corpus import KEY, text_column, with_findings
 from reelmart.llm.expressions import let, positions
-from reelmart.llm.word_arrays import BASES, Words, runs
-from reelmart.runtime.sizing import SHUFFLE_PARTITIONS
+from reelmart.llm.word_arrays import BASES, Words, list_array, runs
+from reelmart.runtime.sizing import partitions_for
 
-# The columns that vary most come last and side by side, which lets shuffle compression drop nearly all the rest.
-CLAIM_COLUMNS = "length int, bucket int, digest long, start int"
+# Claims are the columns of a matrix with these rows, followed by the document's key.
+BUCKET, DIGEST, IS_LOST, START, LENGTH, DOC_ID = range(6)
+PACKETS = "bucket int, n_claims int, claims binary"
 
+# So much text has at most six million windows and usually two, which bounds the memory of a bucket's task.
+_TEXT_BYTES_PER_BUCKET = 12 << 20
 _WORD_WITH_SPACE = r"\s*\S+\s*"
 
 
-def bucket_count(docs: DataFrame) -> int:
-    return int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+@dataclass(frozen=True)
+class Contest:
+    """How one corpus's claims travel: the columns that are the `key` of a document, and the number of buckets."""
+
+    key: tuple[str, ...]
+    n_buckets: int
+
+    @classmethod
+    def among(cls, texts: DataFrame) -> "Contest":
+        by_id = texts.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("n_bytes"), F.count("*").alias("n"))
+        n_bytes, most_per_id = by_id.agg(F.sum("n_bytes"), F.max("n")).first()
+        n_buckets = max(partitions_for(texts), (n_bytes or 0) // _TEXT_BYTES_PER_BUCKET + 1)
+        return cls(("doc_id",) if most_per_id == 1 else tuple(KEY), n_buckets)
+
+    def claims(
+        self, batch: pa.RecordBatch, words: Words, width: int, lost: np.ndarray, still_open: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The batch's row for each claim, and the claims, given two masks over `words.windows(width)`.
+
+        The bucket comes from a second hash. A window can therefore only be mistaken for another of its own bucket,
+        with a chance of one in 10^13 however large the corpus is.
+        """
+        row, at = words.windows(width)
+        copies = np.flatnonzero(lost)
+        firsts, n_windows = runs(at[copies] - np.arange(len(copies)), row[copies])
+        chosen = np.concatenate([copies[firsts], np.flatnonzero(still_open)])
+        row, at, length = row[chosen], at[chosen], np.full(len(chosen), width)
+        length[: len(firsts)] += n_windows - 1
+        digest, other = (words.hashes(at, width, base).view(np.int64) for base in BASES)
+        key = [batch[name].to_numpy()[row] for name in self.key]
+        return row, np.stack([other % self.n_buckets, digest, lost[chosen], at - words.offsets[row], length, *key])
+
+    def stretches(self, packets: DataFrame) -> DataFrame:
+        """Settle the claims, and merge each document's lost ones into maximal `spans` of word positions."""
+        losses = ", ".join([*(f"{name} long" for name in self.key), "start array<int>", "end array<int>"])
+        along = Window.partitionBy(*self.key).orderBy("start")
+        reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+        return (
+            packets.repartitionById(self.n_buckets, F.col("bucket"))
+            .mapInArrow(self._settle, losses)
+            .repartition(*self.key)
+            .select(*self.key, F.inline(F.arrays_zip("start", "end")))
+            .withColumn("opens", F.when(F.col("start") > F.coalesce(reached, F.lit(-1)), F.col("start")))
+            .select(*self.key, F.max("opens").over(along).alias("start"), "end")
+            .groupBy(*self.key, "start")
+            .agg(F.max("end").alias("end"))
+            .groupBy(*self.key)
+            .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        )
+
+    def _settle(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From all packets of one bucket to the `start` and `end` of the claims that each document loses."""
+        n_fields = DOC_ID + len(self.key)
+        packets = (packet for batch in batches for packet in batch.to_pylist())
+        claims = np.hstack([np.empty((n_fields, 0), np.int64), *(_unpacked(packet, n_fields) for packet in packets)])
+        lost = claims[:, (claims[IS_LOST] == 1) | is_later_copy(claims[DIGEST], claims[DOC_ID])]
+        firsts, counts = runs(*lost[DOC_ID:])
+        edges = {"start": lost[START], "end": lost[START] + lost[LENGTH]}
+        lists = {name: list_array(counts, values.astype(np.int32)) for name, values in edges.items()}
+        yield pa.record_batch(dict(zip(self.key, lost[DOC_ID:, firsts])) | lists)
 
 
 def is_later_copy(passage: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
     """Whether each occurrence's passage also occurs under a smaller id."""
-    distinct, which = np.unique(passage, return_inverse=True)
-    first = np.full(len(distinct), np.iinfo(np.int64).max)
+    encoded = pa.array(passage).dictionary_encode()
+    which, first = encoded.indices.to_numpy(), np.full(len(encoded.dictionary), np.iinfo(np.int64).max)
     np.minimum.at(first, which, doc_id)
     return doc_id > first[which]
 
 
-def claims_of(
-    words: Words, width: int, lost: np.ndarray, undecided: np.ndarray, n_buckets: int
-) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The text and the `CLAIM_COLUMNS` of each claim, given two masks over `words.windows(width)`.
-
-    The bucket comes from a second hash. A window can therefore only be mistaken for another of its own task, with a
-    chance of that task's rows in 2^64, however large the corpus is.
-    """
-    text, at = words.windows(width)
-    copies = np.flatnonzero(lost)
-    firsts, n_windows = runs(at[copies] - np.arange(len(copies)), text[copies])
-    chosen = np.concatenate([copies[firsts], np.flatnonzero(undecided)])
-    text, at = text[chosen], at[chosen]
-    length = np.full(len(chosen), width)
-    length[: len(firsts)] += n_windows - 1
-    return text, {
-        "length": length.astype(np.int32),
-        "bucket": (words.hashes(at, width, BASES[1]) % np.uint64(n_buckets)).astype(np.int32),
-        "digest": np.ma.masked_array(words.hashes(at, width).view(np.int64), lost[chosen]),
-        "start": (at - words.offsets[text]).astype(np.int32),
-    }
-
-
-def repeated_stretches(claims: DataFrame, n_buckets: int) -> DataFrame:
-    """Settle the claims, and merge each document's lost ones into maximal `spans` of word positions."""
-    first_holder = F.min("doc_id").over(Window.partitionBy("digest", "bucket"))
-    lost = (
-        claims.repartitionById(n_buckets, F.col("bucket"))
-        .withColumn("first_holder", first_holder)
-        .where(F.isnull("digest") | (F.col("doc_id") > F.col("first_holder")))
-        .select(*KEY, "start", (F.col("start") + F.col("length")).alias("end"))
-    )
-    along = Window.partitionBy(*KEY).orderBy("start")
-    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        lost.withColumn("opens", F.when(F.col("start") > F.coalesce(reached, F.lit(-1)), F.col("start")))
-        .select(*KEY, F.max("opens").over(along).alias("start"), "end")
-        .groupBy(*KEY, "start")
-        .agg(F.max("end").alias("end"))
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    )
+def packets_of(claims: np.ndarray) -> pa.RecordBatch:
+    """One of the `PACKETS` per bucket. Compressed by columns a claim takes ten bytes, against seventeen as a row."""
+    claims = claims.take(np.argsort(claims[BUCKET], kind="stable"), axis=1)
+    firsts, counts = runs(claims[BUCKET])
+    packed = pa.array([_packed(claims[:, first : first + n]) for first, n in zip(firsts, counts)], pa.binary())
+    columns = [claims[BUCKET, firsts].astype(np.int32), counts.astype(np.int32), packed]
+    return pa.record_batch(columns, names=["bucket", "n_claims", "claims"])
+
+
+def _packed(claims: np.ndarray) -> bytes:
+    by_byte = claims.view(np.uint8).reshape(len(claims), -1, 8).transpose(0, 2, 1)
+    return pa.compress(by_byte.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packet: dict, n_fields: int) -> np.ndarray:
+    by_byte = np.frombuffer(pa.decompress(packet["claims"], 8 * n_fields * packet["n_claims"], "zstd"), np.uint8)
+    return by_byte.reshape(n_fields, 8, -1).transpose(0, 2, 1).copy().view(np.int64)[:, :, 0]
 
 
 def cut_stretches(docs: DataFrame, stretches: DataFrame) -> DataFrame:

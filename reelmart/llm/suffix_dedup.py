@@ -18,14 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.corpus import KEY, keyed_texts, working_space
-from reelmart.llm.passages import (
-    CLAIM_COLUMNS,
-    bucket_count,
-    claims_of,
-    cut_stretches,
-    is_later_copy,
-    repeated_stretches,
-)
+from reelmart.llm.passages import PACKETS, START, Contest, cut_stretches, is_later_copy, packets_of
 from reelmart.llm.word_arrays import Words, in_pieces, list_array, offsets_of, runs
 from reelmart.runtime.scratch import materialize
 
@@ -52,22 +45,21 @@ def remove_repeats_by_suffix_array(
     """
     if not 1 <= seed_words <= min_words:
         raise ValueError("a seed has at least one word and at most min_words")
-    n_buckets = bucket_count(docs)
     with working_space(docs) as keep:
         texts = keyed_texts(docs).where(F.isnotnull("doc_id"))
         retain = partial(_retain_suffixes, min_words=min_words, seed_words=seed_words)
         suffixes = materialize(texts.mapInArrow(retain, _SUFFIXES), "suffixes")
-        compare = partial(_compare_suffixes, min_words=min_words, seed_words=seed_words, n_buckets=n_buckets)
-        claims = (
-            texts.join(_with_shared_seed(suffixes, bucket_size), KEY)
+        contest = Contest.among(texts)
+        compare = partial(_compare_suffixes, min_words=min_words, seed_words=seed_words, contest=contest)
+        packets = (
+            texts.dropDuplicates(KEY)
+            .join(_with_shared_seed(suffixes, bucket_size), KEY)
             .mapInArrow(_read_contexts, _CONTEXTS)
             .repartition("seed", "part")
             .sortWithinPartitions("seed", "part")
-            .mapInArrow(compare, f"doc_id long, variant long, places array<int>, {CLAIM_COLUMNS}")
-            .withColumn("place", F.explode("places"))
-            .withColumn("start", F.col("start") + F.col("place"))
+            .mapInArrow(compare, PACKETS)
         )
-        stretches = keep(repeated_stretches(claims, n_buckets))
+        stretches = keep(contest.stretches(packets))
     return cut_stretches(docs, stretches)
 
 
@@ -122,8 +114,6 @@ def _places_of_minima(hashes: np.ndarray, width: int) -> np.ndarray:
 def _read_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn documents with their `suffixes` into one row per suffix, with the words of its context as `text`."""
     for piece in in_pieces(batches):
-        keys = np.stack([piece[name].to_numpy() for name in KEY], axis=1)
-        piece = piece.take(np.unique(keys, axis=0, return_index=True)[1])
         words, listed = Words.of(piece["text"]), piece["suffixes"]
         owners, suffixes = listed.value_parent_indices().to_numpy(), listed.flatten()
         for first in range(0, len(suffixes), _CONTEXTS_PER_BATCH):
@@ -137,7 +127,7 @@ def _read_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _compare_suffixes(
-    batches: Iterator[pa.RecordBatch], min_words: int, seed_words: int, n_buckets: int
+    batches: Iterator[pa.RecordBatch], min_words: int, seed_words: int, contest: Contest
 ) -> Iterator[pa.RecordBatch]:
     """Two suffixes share a window if they match for some words to the left and for the rest of it to the right."""
     max_lead = min_words - seed_words
@@ -154,8 +144,11 @@ def _compare_suffixes(
             lost[first_window[rows] + lead[rows] - left] = is_later_copy(passage, doc_id[rows])
 
         is_split = np.repeat(batch["is_split"].to_numpy(zero_copy_only=False), np.diff(first_window))
-        row, claims = claims_of(words, min_words, lost, is_split & ~lost, n_buckets)
-        yield pa.record_batch({name: batch[name].take(row) for name in (*KEY, "places")} | claims)
+        row, claims = contest.claims(batch, words, min_words, lost, is_split & ~lost)
+        places = batch["places"].take(row)
+        claims = claims.take(places.value_parent_indices().to_numpy(), axis=1)
+        claims[START] += places.flatten().to_numpy()
+        yield packets_of(claims)
 
 
 class _SortedSuffixes:

@@ -7,22 +7,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.corpus import KEY, keyed_texts, working_space
-from reelmart.llm.passages import (
-    CLAIM_COLUMNS,
-    bucket_count,
-    claims_of,
-    cut_stretches,
-    is_later_copy,
-    repeated_stretches,
-)
+from reelmart.llm.corpus import keyed_texts, working_space
+from reelmart.llm.passages import PACKETS, Contest, cut_stretches, is_later_copy, packets_of
 from reelmart.llm.word_arrays import Words, in_pieces
 
 
 def remove_repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
     """Cut every word that lies in `window` consecutive words which a document with a smaller `doc_id` also has.
 
-    Tasks hash all windows and settle the repeats within their own batch; Spark groups the remaining hashes and finds
+    Tasks hash all windows and settle the repeats within their own batch; Spark shuffles the remaining hashes to find
     the first holder of each. Lost windows merge into maximal intervals. Windows are judged on the input, not on what
     is left, and words must be equal in case and punctuation.
 
@@ -33,19 +26,17 @@ def remove_repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    n_buckets = bucket_count(docs)
     with working_space(docs) as keep:
         texts = keyed_texts(docs).where(F.isnotnull("doc_id"))
-        hash_windows = partial(_hash_windows, window=window, n_buckets=n_buckets)
-        claims = texts.mapInArrow(hash_windows, f"doc_id long, variant long, {CLAIM_COLUMNS}")
-        stretches = keep(repeated_stretches(claims, n_buckets))
+        contest = Contest.among(texts)
+        packets = texts.mapInArrow(partial(_hash_windows, window=window, contest=contest), PACKETS)
+        stretches = keep(contest.stretches(packets))
     return cut_stretches(docs, stretches)
 
 
-def _hash_windows(batches: Iterator[pa.RecordBatch], window: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
+def _hash_windows(batches: Iterator[pa.RecordBatch], window: int, contest: Contest) -> Iterator[pa.RecordBatch]:
     for piece in in_pieces(batches):
         words = Words.of(piece["text"])
-        text, at = words.windows(window)
-        lost = is_later_copy(words.hashes(at, window), piece["doc_id"].to_numpy()[text])
-        text, claims = claims_of(words, window, lost, ~lost, n_buckets)
-        yield pa.record_batch({name: piece[name].take(text) for name in KEY} | claims)
+        row, at = words.windows(window)
+        lost = is_later_copy(words.hashes(at, window), piece["doc_id"].to_numpy()[row])
+        yield packets_of(contest.claims(piece, words, window, lost, ~lost)[1])

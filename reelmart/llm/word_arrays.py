@@ -42,10 +42,10 @@ class Words:
 
     def hashes(self, starts: np.ndarray, lengths: np.ndarray | int, base: int = BASES[0]) -> np.ndarray:
         """Rabin-Karp hashes of runs of words, each taken in constant time from the prefix sums of the polynomial."""
-        n_words = len(self.codes)
-        prefixes = np.zeros(n_words + 1, np.uint64)
-        np.cumsum(self._word_hashes * _powers(base, n_words), out=prefixes[1:])
-        return scramble((prefixes[starts + lengths] - prefixes[starts]) * _powers(pow(base, -1, 2**64), n_words)[starts])
+        powers, inverses = (_powers(factor, len(self.codes)) for factor in (base, pow(base, -1, 2**64)))
+        prefixes = np.zeros(len(self.codes) + 1, np.uint64)
+        np.cumsum(self._word_hashes * powers, out=prefixes[1:])
+        return scramble((prefixes[starts + lengths] - prefixes[starts]) * inverses[starts])
 
     def passages(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
         """Runs of words as texts, with one space between words."""
