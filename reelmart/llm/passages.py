@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.corpus import KEY, text_column, with_findings
 from reelmart.llm.expressions import let, positions
-from reelmart.llm.word_arrays import BASES, Words, list_array, runs
+from reelmart.llm.word_arrays import BASES, Words, list_array, runs, scramble
 from reelmart.runtime.sizing import partitions_for
 
 # Claims are the columns of a matrix with these rows, followed by the document's key.
 BUCKET, DIGEST, IS_LOST, START, LENGTH, DOC_ID = range(6)
 PACKETS = "bucket int, n_claims int, claims binary"
 
-# So much text has at most six million windows and usually two, which bounds the memory of a bucket's task.
-_TEXT_BYTES_PER_BUCKET = 12 << 20
+# So much text has at most four million windows and usually a third of that, which bounds the memory of a bucket's task.
+_TEXT_BYTES_PER_BUCKET = 8 << 20
+_CLAIMS_PER_INSTALMENT = 1_500_000
 _WORD_WITH_SPACE = r"\s*\S+\s*"
 
 
@@ -58,7 +59,9 @@ class Contest:
         length[: len(firsts)] += n_windows - 1
         digest, other = (words.hashes(at, width, base).view(np.int64) for base in BASES)
         key = [batch[name].to_numpy()[row] for name in self.key]
-        return row, np.stack([other % self.n_buckets, digest, lost[chosen], at - words.offsets[row], length, *key])
+        # A lost claim need not meet its like, so those of a common passage are spread by document.
+        bucket = np.where(lost[chosen], scramble(key[0].view(np.uint64)).view(np.int64), other) % self.n_buckets
+        return row, np.stack([bucket, digest, lost[chosen], at - words.offsets[row], length, *key])
 
     def stretches(self, packets: DataFrame) -> DataFrame:
         """Settle the claims, and merge each document's lost ones into maximal `spans` of word positions."""
@@ -79,15 +82,19 @@ class Contest:
         )
 
     def _settle(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From all packets of one bucket to the `start` and `end` of the claims that each document loses."""
-        n_fields = DOC_ID + len(self.key)
-        packets = (packet for batch in batches for packet in batch.to_pylist())
-        claims = np.hstack([np.empty((n_fields, 0), np.int64), *(_unpacked(packet, n_fields) for packet in packets)])
-        lost = claims[:, (claims[IS_LOST] == 1) | is_later_copy(claims[DIGEST], claims[DOC_ID])]
-        firsts, counts = runs(*lost[DOC_ID:])
-        edges = {"start": lost[START], "end": lost[START] + lost[LENGTH]}
-        lists = {name: list_array(counts, values.astype(np.int32)) for name, values in edges.items()}
-        yield pa.record_batch(dict(zip(self.key, lost[DOC_ID:, firsts])) | lists)
+        """From a bucket's packets to the `start` and `end` of the claims that each document loses.
+
+        Losers leave as the packets come, so the task holds one document's claims to a window however common it is.
+        """
+        leading = np.empty((DOC_ID + len(self.key), 0), np.int64)
+        for arrived in _instalments(batches, len(leading)):
+            claims = np.hstack([leading, *arrived])
+            loses = (claims[IS_LOST] == 1) | is_later_copy(claims[DIGEST], claims[DOC_ID])
+            leading, lost = claims[:, ~loses], claims[:, loses]
+            firsts, counts = runs(*lost[DOC_ID:])
+            edges = {"start": lost[START], "end": lost[START] + lost[LENGTH]}
+            lists = {name: list_array(counts, values.astype(np.int32)) for name, values in edges.items()}
+            yield pa.record_batch(dict(zip(self.key, lost[DOC_ID:, firsts])) | lists)
 
 
 def is_later_copy(passage: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
@@ -107,6 +114,16 @@ def packets_of(claims: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(columns, names=["bucket", "n_claims", "claims"])
 
 
+def _instalments(batches: Iterator[pa.RecordBatch], n_fields: int) -> Iterator[list[np.ndarray]]:
+    arrived, n_claims = [], 0
+    for packet in (packet for batch in batches for packet in batch.to_pylist()):
+        arrived.append(_unpacked(packet, n_fields))
+        if (n_claims := n_claims + packet["n_claims"]) >= _CLAIMS_PER_INSTALMENT:
+            yield arrived
+            arrived, n_claims = [], 0
+    yield arrived
+
+
 def _packed(claims: np.ndarray) -> bytes:
     by_byte = claims.view(np.uint8).reshape(len(claims), -1, 8).transpose(0, 2, 1)
     return pa.compress(by_byte.tobytes(), "zstd", asbytes=True)
