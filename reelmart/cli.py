@@ -14,16 +14,15 @@ from reelmart.functions.randomness import DEFAULT_SEED
 from reelmart.models.marts import DEFAULT_MAX_YEAR
 from reelmart.plans.build import BuildReport, archives_to_marts, build_models
 from reelmart.plans.ingest import InvalidExportError, ingest_archives, ingest_csv_folder
-from reelmart.plans.publish import load_by_name, publish, register_lake
-from reelmart.plans.resume import RunActiveError
+from reelmart.plans.publish import load_by_name, publish_lake
 from reelmart.quality.suite import ALL_CHECKS
-from reelmart.runtime.scratch import materialize
 from reelmart.runtime.session import build_session
 from reelmart.schemas import MANIFEST, THEME_GROUPS
-from reelmart.sinks.lake import raw_prefix, write_parquet
+from reelmart.sinks.lake import hold_lake, raw_prefix, write_lake
+from reelmart.sinks.lease import RunActiveError
 from reelmart.sinks.warehouse import RAW, Warehouse
 from reelmart.sources.seeds import load_seed
-from reelmart.sources.tables import load, table_path
+from reelmart.sources.tables import load
 
 JOB_PACKAGES = ("plans", "sources", "models", "quality", "analytics", "changes", "streaming", "network", "learning")
 
@@ -87,16 +86,13 @@ def _convert(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _seed(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Land the theme lookup in the lake, where the jobs that group themes look for it."""
-    checked = materialize(load_seed(spark, arguments.lookup), "lookup")
-    write_parquet(checked, table_path(raw_prefix(arguments.lake), THEME_GROUPS.name))
+    write_lake({THEME_GROUPS.name: load_seed(spark, arguments.lookup)}, arguments.lake)
     return 0
 
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Catalog the lake and refresh the warehouse's raw layer from it."""
-    warehouse = Warehouse(spark, arguments.warehouse)
-    register_lake(warehouse, raw_prefix(arguments.lake))
-    publish(warehouse)
+    publish_lake(Warehouse(spark, arguments.warehouse), arguments.lake)
     return 0
 
 
@@ -108,20 +104,18 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Build and check the staged views and the marts from the raw layer."""
-    warehouse = Warehouse(spark, arguments.warehouse)
-    for spec in MANIFEST:
-        warehouse.attach(spec.name, RAW)
-    return _outcome(build_models(warehouse, load_seed(spark, arguments.lookup), arguments.max_year, arguments.seed))
+    with Warehouse(spark, arguments.warehouse).exclusively() as warehouse:
+        for spec in MANIFEST:
+            warehouse.attach(spec.name, RAW)
+        return _outcome(build_models(warehouse, load_seed(spark, arguments.lookup), arguments.max_year, arguments.seed))
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Seed, ingest, publish and build in one go."""
-    _seed(spark, arguments)
-    warehouse = Warehouse(spark, arguments.warehouse)
-    lookup = load(spark, raw_prefix(arguments.lake), THEME_GROUPS.name)
-    _, built = archives_to_marts(
-        arguments.landing, arguments.lake, warehouse, lookup, arguments.max_year, arguments.seed
-    )
+    with Warehouse(spark, arguments.warehouse).exclusively() as warehouse, hold_lake(spark, arguments.lake) as lake:
+        lake.write({THEME_GROUPS.name: load_seed(spark, arguments.lookup)})
+        lookup = load(spark, raw_prefix(arguments.lake), THEME_GROUPS.name)
+        _, built = archives_to_marts(arguments.landing, lake, warehouse, lookup, arguments.max_year, arguments.seed)
     return _outcome(built)
 
 

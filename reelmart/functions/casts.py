@@ -18,22 +18,24 @@ def strict_cast(text: str, field: StructField) -> str:
         return f"validate_utf8({text}) AS {identifier(field.name)}"
     complaint = literal(f"{field.name} must be {field.dataType.simpleString()} but is: ")
     null_or_fail = f"if({text} NOT IN ({literals(NULL_TOKENS)}), raise_error({complaint} || {text}), NULL)"
-    return f"coalesce({_parse(text, field.dataType)}, {null_or_fail}) AS {identifier(field.name)}"
+    return f"coalesce({parse_value(text, field.dataType)}, {null_or_fail}) AS {identifier(field.name)}"
 
 
 def is_bad_value(text: str, data_type: DataType) -> str:
     """Whether the text expression cannot be stored in the type without loss. Text is bad only if it is not UTF-8."""
     if isinstance(data_type, StringType):
         return f"NOT is_valid_utf8({text})"
-    return f"({text} NOT IN ({literals(NULL_TOKENS)}) AND {_parse(text, data_type)} IS NULL)"
+    return f"({text} NOT IN ({literals(NULL_TOKENS)}) AND {parse_value(text, data_type)} IS NULL)"
 
 
-def _parse(text: str, data_type: DataType) -> str:
-    """The typed value of the text expression: null for a null token or a bad value.
+def parse_value(text: str, data_type: DataType) -> str:
+    """The typed value of the text expression: null for a null token or a bad value. Text is passed on.
 
     Spark's own casts are at once too strict (`90.0` is no integer) and too lenient (` 7 `, `1f` and `2020-1` pass),
     so the shape is checked first and the cast only settles the range.
     """
+    if isinstance(data_type, StringType):
+        return text
     target = data_type.simpleString()
     if isinstance(data_type, IntegralType):
         return f"if({text} RLIKE {_WHOLE_NUMBER}, try_cast(substring_index({text}, '.', 1) AS {target}), NULL)"

@@ -4,25 +4,27 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from reelmart.descriptions import DESCRIPTIONS
 from reelmart.functions.randomness import DEFAULT_SEED
 from reelmart.models import marts, views
 from reelmart.operators.rows import literal_rows
 from reelmart.plans.ingest import IngestReport, ingest_archives
-from reelmart.plans.publish import publish, register_lake
+from reelmart.plans.publish import publish_lake
 from reelmart.quality.checks import ERROR, PASS, REPORT_SCHEMA, Check, run_checks
 from reelmart.quality.profiles import row_counts
 from reelmart.quality.suite import ALL_CHECKS
 from reelmart.runtime.parallel import run_together
 from reelmart.schemas import MANIFEST
-from reelmart.sinks.lake import raw_prefix
+from reelmart.sinks.lake import HeldLake, hold_lake
 from reelmart.sinks.warehouse import AUDIT, MAIN, RAW, STAGED, Warehouse
 
 log = logging.getLogger(__name__)
 
 TABLE, VIEW = "table", "view"
 BUILT, SKIPPED = "built", "skipped"
+INGESTED, PUBLISHED = "ingested", "published"
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ class Model:
 
     def build(self, warehouse: Warehouse) -> DataFrame:
         if self.kind == VIEW:
-            return warehouse.materialize_view(self.name, self.define(), self.layer)
+            return warehouse.materialize_view(self.name, self.define(), self.layer, self.inputs)
         return warehouse.materialize_table(self.define(), self.name, self.layer)
 
 
@@ -66,17 +68,24 @@ def build_models(
 ) -> BuildReport:
     """Build the lookup, the staged views and the marts from the catalog's `raw` tables, checking each step.
 
-    A table that fails an error-level check blocks every model that derives from it; a mart that is skipped keeps its
-    last good content. Warnings block nothing. The checks' results go to `audit.check_report`.
+    A table that fails an error-level check blocks every model that derives from it. A blocked mart keeps its last good
+    content; a blocked view, which would show the failing rows, leaves the catalog. Warnings block nothing. The checks'
+    results go to `audit.check_report`.
     """
+    with warehouse.exclusively() as held:
+        return _build(held, _steps(held, theme_groups, max_year, seed), checks)
+
+
+def _build(warehouse: Warehouse, steps: list[list[Model]], checks: Sequence[Check]) -> BuildReport:
     spark = warehouse.spark
     results = _check({spec.name: warehouse.read_table(spec.name, RAW) for spec in MANIFEST}, checks)
-    steps = _steps(warehouse, theme_groups, max_year, seed)
     built, skipped = {}, set()
     for step in steps:
         unusable = skipped | {row.table_name for row in results if row.status == ERROR}
         ready = [model for model in step if unusable.isdisjoint(model.inputs)]
         skipped.update(model.name for model in step if model not in ready)
+        if ready != step:
+            warehouse.withdraw_views(unusable)
         fresh = dict(run_together(spark, lambda model: (model.name, model.build(warehouse)), ready))
         results += _check(fresh, checks)
         built |= fresh
@@ -93,17 +102,36 @@ def build_models(
 
 def archives_to_marts(
     landing: str,
-    lake: str,
+    lake: str | HeldLake,
     warehouse: Warehouse,
     theme_groups: DataFrame,
     max_year: int = marts.DEFAULT_MAX_YEAR,
     seed: int = DEFAULT_SEED,
+    on_step: Callable[[str], None] = log.info,
 ) -> tuple[IngestReport, BuildReport]:
-    """The whole job: ingest a landing folder's archives, catalog and publish the lake, build and check the models."""
-    ingested = ingest_archives(warehouse.spark, landing, lake)
-    register_lake(warehouse, raw_prefix(lake))
-    publish(warehouse)
-    return ingested, build_models(warehouse, theme_groups, max_year, seed)
+    """The whole job: ingest a landing folder's archives, catalog and publish the lake, build and check the models.
+
+    It holds the lake and the warehouse throughout, or raises `RunActiveError` before it has changed either. `on_step`
+    hears when the deliveries are `INGESTED` and `PUBLISHED`, for instance to start work that needs only the raw layer.
+    """
+    with warehouse.exclusively() as held, hold_lake(warehouse.spark, lake) as held_lake:
+        ingested = ingest_archives(warehouse.spark, landing, held_lake)
+        on_step(INGESTED)
+        publish_lake(held, held_lake)
+        on_step(PUBLISHED)
+        return ingested, build_models(held, theme_groups, max_year, seed)
+
+
+def data_dictionary(spark: SparkSession) -> DataFrame:
+    """What the catalog says about every column of the raw tables, the staged models and the marts."""
+    rows = []
+    for name in filter(spark.catalog.tableExists, DESCRIPTIONS):
+        table = spark.catalog.getTable(name)
+        identity = (table.database, table.name, VIEW if table.tableType == "VIEW" else TABLE)
+        for position, (column, data_type, text) in enumerate(spark.sql(f"DESCRIBE {name}").collect(), start=1):
+            rows.append((*identity, column, position, data_type, table.description, text))
+    columns = "layer string, table_name string, kind string, column_name string, position int, data_type string"
+    return literal_rows(spark, rows, f"{columns}, table_description string, column_description string")
 
 
 def _steps(warehouse: Warehouse, theme_groups: DataFrame, max_year: int, seed: int) -> list[list[Model]]:

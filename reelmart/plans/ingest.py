@@ -1,19 +1,20 @@
-"""Deliveries to the lake: zipped or plain CSV files become strictly typed Parquet."""
+"""Deliveries to the lake: zipped or plain CSV files become strictly typed Parquet. Every record is parsed once."""
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.rows import union_all
-from reelmart.runtime.files import SharedPath
-from reelmart.runtime.scratch import scratch_folder
+from reelmart.runtime.scratch import scratch_folder, scratch_scope
 from reelmart.schemas import MANIFEST, TableSpec
-from reelmart.sinks.lake import raw_prefix, report_path, write_lake, write_parquet
+from reelmart.sinks.lake import HeldLake, hold_lake, report_path, write_parquet
 from reelmart.sources.archives import ARCHIVE_NAME, EXTRACTED, UNREADABLE, extract_members
-from reelmart.sources.csv_files import OK, CsvFiles
+from reelmart.sources.csv_files import OK, CsvFiles, StagedRecords
 from reelmart.sources.landing import list_deliveries
 from reelmart.sources.listing import list_files
 
@@ -32,58 +33,69 @@ class IngestReport:
     rejected: DataFrame
 
 
-def screen_archives(
-    spark: SparkSession, landing: str, manifest: Sequence[TableSpec] = MANIFEST
-) -> tuple[CsvFiles, DataFrame]:
-    """Extract a landing folder's archives, and return their CSV files and the faulty archives with their `reason`.
+def screen_archives(spark: SparkSession, landing: str, manifest: Sequence[TableSpec] = MANIFEST) -> DataFrame:
+    """A landing folder's faulty archives with their `reason`, without loading anything.
 
     An archive is one consistent export, so it counts whole or not at all. It is faulty if it is unreadable, lacks a
     member or holds an invalid one.
     """
-    archives = list_deliveries(spark, landing, [ARCHIVE_NAME])
-    members = extract_members(archives, [spec.csv_name for spec in manifest], scratch_folder(spark, "extracted"))
-    table_name = F.substring_index("member", ".", 1).alias("table_name")
-    extracted = members.where(F.col("status") == EXTRACTED)
-    files = CsvFiles(extracted.select("delivery", "file_id", "member", "path", "n_bytes", table_name), manifest)
-
-    faults = union_all([members.where(F.col("status") != EXTRACTED), files.verdicts().where(F.col("status") != OK)])
-    fault = F.when(F.col("status") == UNREADABLE, UNREADABLE).otherwise(F.concat_ws(": ", "member", "status"))
-    one_per_member = F.sort_array(F.collect_set(fault))
-    return files, faults.groupBy("delivery", "file_id").agg(F.array_join(one_per_member, "; ").alias("reason"))
+    return _faulty(*_unpack(spark, landing, manifest))
 
 
 def ingest_archives(
-    spark: SparkSession, landing: str, lake: str, manifest: Sequence[TableSpec] = MANIFEST
+    spark: SparkSession, landing: str, lake: str | HeldLake, manifest: Sequence[TableSpec] = MANIFEST
 ) -> IngestReport:
     """Replace the lake's tables with the records of all sound archives, and list the others as `rejected_archives`.
 
-    Without any sound archive a new lake gets empty tables, but an existing one is kept and `InvalidExportError` raised.
+    Without any sound archive a new lake gets empty tables, but one with rows is kept and `InvalidExportError` raised.
     """
-    files, reasons = screen_archives(spark, landing, manifest)
-    if n_rejected := write_parquet(reasons, report_path(lake, "rejected_archives")):
-        log.warning("rejected %d archives; see %s", n_rejected, report_path(lake, "rejected_archives"))
-    rejected = spark.read.schema(reasons.schema).parquet(report_path(lake, "rejected_archives"))
+    with hold_lake(spark, lake) as held, scratch_scope(spark):
+        members, files = _unpack(spark, landing, manifest)
+        staged, path = files.stage(), report_path(held.root, "rejected_archives")
+        reasons = _faulty(members, staged)
+        if n_rejected := write_parquet(reasons, path):
+            log.warning("rejected %d archives; see %s", n_rejected, path)
+        rejected = spark.read.schema(reasons.schema).parquet(path)
 
-    if SharedPath(spark, raw_prefix(lake)).exists() and files.files.join(rejected, "delivery", "left_anti").isEmpty():
-        raise InvalidExportError(f"{landing} holds no sound archive, so {lake} is left as it was")
-    skip = files.files.join(rejected, "delivery", "left_semi")
-    return IngestReport(write_lake({spec.name: files.rows(spec, skip) for spec in manifest}, lake), rejected)
+        has_rows = any(held.row_counts.get(spec.name) for spec in manifest)
+        if has_rows and files.files.join(rejected, "delivery", "left_anti").isEmpty():
+            raise InvalidExportError(f"{landing} holds no sound archive, so {held.root} is left as it was")
+        skip = files.files.join(rejected, "delivery", "left_semi")
+        return IngestReport(held.write(staged.tables(skip)), rejected)
 
 
 def ingest_csv_folder(
-    spark: SparkSession, csv_dir: str, lake: str, manifest: Sequence[TableSpec] = MANIFEST, check_first: bool = True
+    spark: SparkSession, csv_dir: str, lake: str | HeldLake, manifest: Sequence[TableSpec] = MANIFEST
 ) -> dict[str, int]:
     """Replace the lake's tables with a full export, and return the records landed per table.
 
-    Each `<table>.csv` in the folder is a file or a folder of part files. All are checked before anything is written,
-    so a faulty export raises `InvalidExportError` and leaves the lake as it was. Where there is no earlier content to
-    protect, `check_first=False` reads the files only once: a fault then fails the write of its table.
+    Each `<table>.csv` in the folder is a file or a folder of part files. The first fault stops the load, which leaves
+    the lake as it was; only then are the files read again, to name it in an `InvalidExportError`.
     """
-    entry = F.substring_index("delivery", "/", 1)
-    wanted = list_files(spark, csv_dir).where(entry.isin([spec.csv_name for spec in manifest]))
-    files = CsvFiles(wanted.withColumn("table_name", F.substring_index(entry, ".", 1)), manifest)
-    if files.absent_tables:
-        raise InvalidExportError(f"{csv_dir} has no CSV file for {', '.join(files.absent_tables)}")
-    if check_first and (invalid := files.verdicts().where(F.col("status") != OK).orderBy("delivery").first()):
-        raise InvalidExportError(f"{invalid.path} is invalid: {invalid.status}")
-    return write_lake({spec.name: files.rows(spec) for spec in manifest}, lake)
+    with hold_lake(spark, lake) as held, scratch_scope(spark):
+        entry = F.substring_index("delivery", "/", 1)
+        wanted = list_files(spark, csv_dir).where(entry.isin([spec.csv_name for spec in manifest]))
+        files = CsvFiles(wanted.withColumn("table_name", F.substring_index(entry, ".", 1)), manifest)
+        if files.absent_tables:
+            raise InvalidExportError(f"{csv_dir} has no CSV file for {', '.join(files.absent_tables)}")
+        try:
+            return held.write({spec.name: files.rows(spec) for spec in manifest})
+        except (PySparkException, Py4JJavaError) as error:
+            if invalid := files.verdicts().where(F.col("status") != OK).orderBy("delivery").first():
+                raise InvalidExportError(f"{invalid.path} is invalid: {invalid.status}") from error
+            raise
+
+
+def _unpack(spark: SparkSession, landing: str, manifest: Sequence[TableSpec]) -> tuple[DataFrame, CsvFiles]:
+    archives = list_deliveries(spark, landing, [ARCHIVE_NAME])
+    members = extract_members(archives, [spec.csv_name for spec in manifest], scratch_folder(spark, "extracted"))
+    table_name = F.substring_index("member", ".", 1).alias("table_name")
+    extracted = members.where(F.col("status") == EXTRACTED)
+    return members, CsvFiles(extracted.select("delivery", "file_id", "member", "path", "n_bytes", table_name), manifest)
+
+
+def _faulty(members: DataFrame, files: CsvFiles | StagedRecords) -> DataFrame:
+    faults = union_all([members.where(F.col("status") != EXTRACTED), files.verdicts().where(F.col("status") != OK)])
+    fault = F.when(F.col("status") == UNREADABLE, UNREADABLE).otherwise(F.concat_ws(": ", "member", "status"))
+    one_per_member = F.sort_array(F.collect_set(fault))
+    return faults.groupBy("delivery", "file_id").agg(F.array_join(one_per_member, "; ").alias("reason"))

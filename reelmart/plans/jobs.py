@@ -6,7 +6,7 @@ from reelmart.functions.randomness import DEFAULT_SEED
 from reelmart.models.catalogue import Catalogue
 from reelmart.models.marts import DEFAULT_MAX_YEAR, YEAR_THEME_SCHEMA
 from reelmart.operators.rows import literal_rows
-from reelmart.plans import build, ingest, publish, resume
+from reelmart.plans import build, ingest, layout, publish, resume
 from reelmart.quality.profiles import describe_tables, row_counts
 from reelmart.runtime.scratch import output_folder
 from reelmart.schemas import MANIFEST
@@ -23,6 +23,13 @@ def _landed_archives(spark: SparkSession, data_dir: str) -> str:
     return restore_landing(load(spark, data_dir, "source_files"), [ARCHIVE_NAME])
 
 
+def _build_in_place(spark: SparkSession, data_dir: str, output_dir: str | None, **options) -> build.BuildReport:
+    with Warehouse(spark, output_dir).exclusively() as warehouse:
+        for spec in MANIFEST:
+            warehouse.link_table(spec.name, RAW, table_path(data_dir, spec.name), spec.schema)
+        return build.build_models(warehouse, load(spark, data_dir, "theme_groups"), **options)
+
+
 def ingest_archives_to_lake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the sound zip deliveries in a lake as typed Parquet, and describe the lake's columns."""
     lake = output_folder(spark, output_dir)
@@ -32,8 +39,7 @@ def ingest_archives_to_lake(spark: SparkSession, data_dir: str, output_dir: str
 
 def rejected_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the zip deliveries that an ingest would leave out, each with its reason, without loading anything."""
-    _, faulty = ingest.screen_archives(spark, _landed_archives(spark, data_dir))
-    return faulty.select("file_id", "reason")
+    return ingest.screen_archives(spark, _landed_archives(spark, data_dir)).select("file_id", "reason")
 
 
 def catalog_lake_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,9 +49,9 @@ def catalog_lake_tables(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def publish_lake_to_raw(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Catalog the lake's tables, fully refresh the raw layer from them, and describe its columns."""
-    warehouse = Warehouse(spark, output_dir)
-    publish.register_lake(warehouse, data_dir, only=_TABLE_NAMES)
-    return describe_tables(publish.publish(warehouse))
+    with Warehouse(spark, output_dir).exclusively() as warehouse:
+        publish.register_lake(warehouse, data_dir, only=_TABLE_NAMES)
+        return describe_tables(publish.publish(warehouse))
 
 
 def load_parquet_by_name(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,10 +76,21 @@ def build_warehouse(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Take the stored tables as the raw layer, build and check all models, and report which were built."""
-    warehouse = Warehouse(spark, output_dir)
-    for spec in MANIFEST:
-        warehouse.link_table(spec.name, RAW, table_path(data_dir, spec.name), spec.schema)
-    return build.build_models(warehouse, load(spark, data_dir, "theme_groups"), max_year, seed).summary()
+    return _build_in_place(spark, data_dir, output_dir, max_year=max_year, seed=seed).summary()
+
+
+def document_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the warehouse without checks, and read the description of every table and column back from the catalog."""
+    _build_in_place(spark, data_dir, output_dir, checks=())
+    return build.data_dictionary(spark)
+
+
+def sort_lake_by_film(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_rows_per_file: int = layout.MAX_ROWS_PER_FILE
+) -> DataFrame:
+    """Rewrite the nine tables to a lake as balanced files in order of film id, and list the files with their ranges."""
+    lake = output_folder(spark, output_dir)
+    return layout.sort_lake(load_all(spark, data_dir), lake, max_rows_per_file).drop("file_name")
 
 
 def archive_to_marts(

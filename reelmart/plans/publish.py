@@ -12,7 +12,8 @@ from reelmart.quality.suite import RAW_CHECKS
 from reelmart.runtime.files import SharedPath
 from reelmart.runtime.parallel import run_together
 from reelmart.schemas import MANIFEST, TableSpec
-from reelmart.sinks.warehouse import LAKE, RAW, Warehouse
+from reelmart.sinks.lake import HeldLake, hold_lake, raw_prefix
+from reelmart.sinks.warehouse import LAKE, RAW, STAGED, Warehouse
 from reelmart.sources.parquet_files import read_by_name
 
 HELD, PUBLISHED, PUBLISHED_WITH_WARNING = "held", "published", "published_with_warning"
@@ -54,14 +55,29 @@ def publish(warehouse: Warehouse, manifest: Sequence[TableSpec] = MANIFEST) -> T
     return _refresh_raw(warehouse, sources)
 
 
+def publish_lake(warehouse: Warehouse, lake: str | HeldLake) -> Tables:
+    """Catalog a lake and `publish` it, holding both so that no load can change the lake halfway."""
+    with warehouse.exclusively() as held, hold_lake(warehouse.spark, lake) as source:
+        register_lake(held, raw_prefix(source.root))
+        return publish(held)
+
+
 def load_by_name(warehouse: Warehouse, landing: str, manifest: Sequence[TableSpec] = MANIFEST) -> Tables:
     """Refresh each `raw.<table>` straight from the Parquet files in a landing folder, matching columns by name."""
     return _refresh_raw(warehouse, {spec.name: read_by_name(warehouse.spark, landing, spec) for spec in manifest})
 
 
 def _refresh_raw(warehouse: Warehouse, sources: Tables) -> Tables:
-    stored = run_together(warehouse.spark, lambda name: warehouse.materialize_table(sources[name], name, RAW), sources)
-    return dict(zip(sources, stored))
+    """Replace all tables or none. Views over one that fails its checks are withdrawn before they could show it."""
+
+    def protect_views(staged: Tables) -> None:
+        watched = warehouse.view_inputs(STAGED) & set(staged)
+        if due := [check for check in RAW_CHECKS if check.table in watched and check.severity == ERROR]:
+            results = run_checks(staged, due).collect()
+            warehouse.withdraw_views({row.table_name for row in results if row.status == ERROR})
+
+    with warehouse.exclusively() as held:
+        return held.replace_all(sources, RAW, protect_views)
 
 
 def publish_checked(
@@ -90,7 +106,8 @@ def publish_checked(
         return name, candidate.rows.count(), n_null_ids, status
 
     schema = "table_name string, n_rows bigint, n_null_ids bigint, status string"
-    return literal_rows(spark, run_together(spark, audit, sources), schema)
+    with warehouse.exclusively():
+        return literal_rows(spark, run_together(spark, audit, sources), schema)
 
 
 def _verdict(results: Sequence[Row]) -> str:

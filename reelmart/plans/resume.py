@@ -1,10 +1,7 @@
 """Builds that can be stopped at any point and taken up again from what is stored."""
 
-import threading
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from types import TracebackType
 
 from pyspark.sql import DataFrame
 
@@ -13,69 +10,9 @@ from reelmart.models import marts, staging
 from reelmart.models.catalogue import Catalogue
 from reelmart.operators.rows import literal_rows
 from reelmart.quality.profiles import row_counts
-from reelmart.sinks.journal import ConcurrentWriteError, Journal
+from reelmart.sinks.lease import DEFAULT_LEASE_SECONDS
 from reelmart.sinks.warehouse import MAIN, RAW, STAGED, Warehouse, table_name
 
-DEFAULT_LEASE_SECONDS = 120.0
-
-_RUNNING, _STOPPED, _FINISHED = "running", "stopped", "finished"
-
-
-class RunActiveError(RuntimeError):
-    """Another run holds the warehouse."""
-
-
-class RunLease:
-    """The right to build a warehouse, which one run holds at a time.
-
-    The holder renews the lease in the background. One that is killed outright stops doing so, and the next run can
-    start once the lease has expired. Should the old one wake up after that, its next `renew` fails.
-    """
-
-    def __init__(self, warehouse: Warehouse, seconds: float = DEFAULT_LEASE_SECONDS):
-        self._journal = Journal(warehouse.spark, f"{warehouse.root}/runs")
-        self._seconds = seconds
-        self._writing = threading.Lock()
-        self._released = threading.Event()
-        self._heartbeat = threading.Thread(target=self._keep_alive, daemon=True)
-
-        last = self._journal.last or {"run": 0, "state": _FINISHED}
-        if last["state"] == _RUNNING and (left := last["expires"] - time.time()) > 0:
-            raise RunActiveError(f"run {last['run']} holds {warehouse.root}; if it has died, retry in {left:.0f} s")
-        self.run: int = last["run"] + 1
-        # The run that began the build: this one, unless an earlier run left the build unfinished.
-        self.first_run: int = self.run if last["state"] == _FINISHED else last["first_run"]
-
-    def __enter__(self) -> "RunLease":
-        self.renew()
-        self._heartbeat.start()
-        return self
-
-    def __exit__(self, kind: type | None, error: BaseException | None, trace: TracebackType | None) -> None:
-        self._released.set()
-        self._heartbeat.join()
-        if not isinstance(error, RunActiveError):
-            self._record(_FINISHED if error is None else _STOPPED)
-
-    def renew(self) -> None:
-        """Extend the lease, or raise if another run has taken it."""
-        self._record(_RUNNING)
-
-    def _keep_alive(self) -> None:
-        while not self._released.wait(self._seconds / 3):
-            try:
-                self.renew()
-            except RunActiveError:
-                return
-
-    def _record(self, state: str) -> None:
-        entry = {"run": self.run, "first_run": self.first_run, "state": state, "expires": time.time() + self._seconds}
-        with self._writing:
-            try:
-                self._journal.append(entry)
-            except ConcurrentWriteError as error:
-                raise RunActiveError(f"run {self.run} has lost the warehouse to another run") from error
-
 
 @dataclass(frozen=True)
 class Step:
@@ -112,7 +49,8 @@ def run_steps(warehouse: Warehouse, steps: Sequence[Step], lease_seconds: float
     The run's number is recorded in the very step that publishes a table, so the two cannot disagree.
     """
     finished_in, tables = {}, {}
-    with RunLease(warehouse, lease_seconds) as lease:
+    with warehouse.exclusively(lease_seconds) as held:
+        lease = held.lease
         for step in steps:
             name = table_name(step.name, step.layer)
             finished_in[name] = (warehouse.notes(step.name, step.layer) or {}).get("run", 0)

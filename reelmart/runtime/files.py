@@ -35,7 +35,7 @@ class SharedPath:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
     def glob(self, pattern: str) -> list[str]:
-        return [status.getPath().toString() for status in self._fs.globStatus((self / pattern)._path)]
+        return [status.getPath().toString() for status in self._fs.globStatus((self / pattern)._path) or ()]
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -54,6 +54,12 @@ class SharedPath:
     def rename(self, target: "SharedPath") -> bool:
         return self._fs.rename(self._path, target._path)
 
+    def move(self, target: "SharedPath") -> None:
+        """Rename to a path that does not exist yet, making its folder if need be."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self.rename(target):
+            raise OSError(f"could not move {self} to {target}")
+
     def new_temporary_folder(self, prefix: str) -> "SharedPath":
         """Make a uniquely named folder under this one, which goes away when the application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"

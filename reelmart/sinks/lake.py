@@ -1,13 +1,18 @@
 """The lake: typed Parquet under `raw/<table>.parquet`, with reports on the last load beside it."""
 
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.rows import literal_rows
+from reelmart.runtime.files import SharedPath
 from reelmart.runtime.parallel import run_together
+from reelmart.sinks.journal import Journal
+from reelmart.sinks.lease import RunLease
 from reelmart.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -29,16 +34,69 @@ def write_parquet(df: DataFrame, path: str) -> int:
     return written.get["n_rows"]
 
 
+class HeldLake:
+    """A lake that this run alone may change. Get one from `hold_lake`.
+
+    A load is written to `standby/` first. Only when all its tables are complete is it recorded in a journal, and then
+    each changes places with the table in `raw/`, which stays in standby until the next load.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, lease: RunLease):
+        self.spark, self.root, self._lease = spark, root, lease
+        self._loads = Journal(spark, f"{root}/loads/journal")
+        self._switch()
+
+    @property
+    def row_counts(self) -> dict[str, int]:
+        """The number of rows of every table that has been landed."""
+        return (self._loads.last or {}).get("row_counts", {})
+
+    def write(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Replace all these tables or none, and return their numbers of rows, which the report `row_counts` keeps."""
+        marker = f"_load-{uuid.uuid4().hex}"
+
+        def stage(name: str) -> tuple[str, int]:
+            standby = self._path("standby", name)
+            n_rows = write_parquet(tables[name], str(standby))
+            (standby / marker).write_text("")
+            return name, n_rows
+
+        counts = dict(run_together(self.spark, stage, tables))
+        self._lease.renew()
+        self._loads.append({"marker": marker, "tables": list(tables), "row_counts": self.row_counts | counts})
+        self._switch()
+        log.info("landed %s", ", ".join(f"{n_rows} rows of {name}" for name, n_rows in counts.items()))
+        report = literal_rows(self.spark, self.row_counts.items(), "table_name string, n_rows bigint")
+        write_parquet(report.coalesce(1), report_path(self.root, "row_counts"))
+        return counts
+
+    def _switch(self) -> None:
+        """Put the last recorded load in place, or what a run that died in the middle of this has left of it."""
+        load = self._loads.last
+        for name in load["tables"] if load else ():
+            live, standby, leaving = (self._path(area, name) for area in ("raw", "standby", "leaving"))
+            if (standby / load["marker"]).exists():
+                if live.exists():
+                    live.move(leaving)
+                standby.move(live)
+            if leaving.exists():
+                leaving.move(standby)
+
+    def _path(self, area: str, name: str) -> SharedPath:
+        return SharedPath(self.spark, table_path(f"{self.root}/{area}", name))
+
+
+@contextmanager
+def hold_lake(spark: SparkSession, lake: str | HeldLake) -> Iterator[HeldLake]:
+    """Hold a lake for a block, or raise `RunActiveError`. A lake that the caller holds already is passed through."""
+    if isinstance(lake, HeldLake):
+        yield lake
+    else:
+        with RunLease(spark, f"{lake}/loads/runs") as lease:
+            yield HeldLake(spark, lake, lease)
+
+
 def write_lake(tables: Mapping[str, DataFrame], lake: str) -> dict[str, int]:
-    """Land the tables side by side. Their numbers of rows are logged, kept as report `row_counts` and returned."""
-    spark = next(iter(tables.values())).sparkSession
-
-    def land(name: str) -> tuple[str, int]:
-        n_rows = write_parquet(tables[name], table_path(raw_prefix(lake), name))
-        log.info("landed %d rows of %s", n_rows, name)
-        return name, n_rows
-
-    counts = run_together(spark, land, tables)
-    report = literal_rows(spark, counts, "table_name string, n_rows bigint")
-    write_parquet(report.coalesce(1), report_path(lake, "row_counts"))
-    return dict(counts)
+    """Hold a lake just to replace some of its tables."""
+    with hold_lake(next(iter(tables.values())).sparkSession, lake) as held:
+        return held.write(tables)

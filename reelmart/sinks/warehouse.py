@@ -4,20 +4,30 @@ import json
 import re
 import threading
 import time
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from copy import copy
 from dataclasses import dataclass
+from itertools import chain, count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from reelmart.descriptions import DESCRIPTIONS, Description
+from reelmart.functions.sql_text import identifier, literal
 from reelmart.runtime.files import SharedPath
+from reelmart.runtime.parallel import run_together
 from reelmart.runtime.scratch import output_folder
 from reelmart.sinks.journal import Entry, Journal
+from reelmart.sinks.lease import DEFAULT_LEASE_SECONDS, RunLease
 
 LAKE = "lake"
 RAW = "raw"
 STAGED = "staged"
 MAIN = "main"
+LIVE = "live"
+MERGED = "merged"
 AUDIT = "audit"
 MODELS = "models"
 QUARANTINE = "quarantine"
@@ -25,19 +35,19 @@ QUARANTINE = "quarantine"
 
 def layer_name(layer: str | None) -> str:
     """The database of a layer: its trimmed name with no prefix, or the staged layer if none is named."""
-    return STAGED if layer is None else _identifier(layer.strip())
+    return STAGED if layer is None else _plain_name(layer.strip())
 
 
 def table_name(name: str, layer: str | None = None) -> str:
     """The name under which SQL finds a table or view."""
-    return f"{layer_name(layer)}.{_identifier(name)}"
+    return f"{layer_name(layer)}.{_plain_name(name)}"
 
 
 def _held_name(name: str, layer: str | None) -> str:
     return f"{layer_name(layer)}_{name}_held"
 
 
-def _identifier(name: str) -> str:
+def _plain_name(name: str) -> str:
     if not re.fullmatch(r"\w+", name, re.ASCII):
         raise ValueError(f"{name!r} is not a valid layer or table name")
     return name.lower()
@@ -52,22 +62,44 @@ class Candidate:
     slot: str
     path: str
     rows: DataFrame
-    journal: Journal
+
+
+class _Record:
+    """The journal of one table or view: its `content`, empty if it has none, and the slots that writers have claimed."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._journal = Journal(spark, f"{folder}/catalog")
+        self.content: Entry = dict(self._journal.last or {})
+        self.claimed: set[str] = set(self.content.pop("claimed", ()))
+
+    def save(self, content: Entry | None = None, release: str | None = None) -> None:
+        self._journal.append((self.content if content is None else content) | {"claimed": sorted(self.claimed - {release})})
 
 
 class Warehouse:
     """Layers of tables and views under one root folder, registered in the session's catalog.
 
-    A table has two slots. New content goes to the idle one, and only when it is complete do the table's journal and
-    the catalog switch to it. So readers never see half a table, a failed write leaves the old one in place, and
-    reruns never take more than twice a table's space.
+    New content goes to a slot of the table that is neither in use nor claimed by another writer, and only when it is
+    complete do the table's journal and the catalog switch to it. So readers never see half a table, a failed write
+    leaves the old one in place, and reruns take turns in two slots.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = output_folder(spark, root)
+        self.lease: RunLease | None = None
         self._creating_layer = threading.Lock()
 
+    @contextmanager
+    def exclusively(self, lease_seconds: float = DEFAULT_LEASE_SECONDS) -> Iterator["Warehouse"]:
+        """Yield this warehouse with its `lease` held, or raise `RunActiveError`. A held one is passed through."""
+        if self.lease:
+            yield self
+        else:
+            held = copy(self)
+            with RunLease(self.spark, f"{self.root}/runs", lease_seconds) as held.lease:
+                yield held
+
     def read_table(self, name: str, layer: str | None = None) -> DataFrame:
         """Scan a table or view by its catalog name."""
         return self.spark.table(table_name(name, layer))
@@ -76,96 +108,147 @@ class Warehouse:
         """Replace a table with `df` and return it as read back."""
         return self.publish(self.stage(df, name, layer))
 
-    def materialize_view(self, name: str, sql: str, layer: str | None = None) -> DataFrame:
-        """Create or replace a view and return it."""
-        self._register_view(name, layer, sql)
-        self._journal(name, layer).append({"sql": sql, "created": time.time()})
+    def materialize_view(self, name: str, sql: str, layer: str | None = None, inputs: Sequence[str] = ()) -> DataFrame:
+        """Create or replace a view and return it. `inputs` names what it reads, for `withdraw_views`."""
+        self.define_view(name, sql, layer, inputs)
         return self.read_table(name, layer)
 
+    def define_view(self, name: str, sql: str, layer: str | None = None, inputs: Sequence[str] = ()) -> None:
+        self._register_view(name, layer, sql)
+        self._record(name, layer).save({"sql": sql, "inputs": list(inputs), "created": time.time()})
+
+    def withdraw_views(self, unusable: Collection[str]) -> None:
+        """Take every view that derives from the named tables or views out of the catalog, until it is built again."""
+        gone = set(unusable)
+        for name, layer, content in self._stored() if gone else ():
+            if gone.intersection(content.get("inputs", ())):
+                gone.add(name)
+                self._record(name, layer).save({})
+                self.spark.sql(f"DROP VIEW IF EXISTS {table_name(name, layer)}")
+
     def link_table(self, name: str, layer: str | None, path: str, schema: StructType) -> DataFrame:
         """Make Parquet files a table of the warehouse where they lie, without copying them, and return it."""
-        self._journal(name, layer).append({"path": str(SharedPath(self.spark, path)), "schema": schema.json()})
+        self._record(name, layer).save({"path": str(SharedPath(self.spark, path)), "schema": schema.json()})
         return self._register_table(name, layer, path, schema)
 
     def stage(self, df: DataFrame, name: str, layer: str | None = None) -> Candidate:
-        """Write the next content of a table where its readers do not see it. Any held candidate is replaced."""
-        journal = self._journal(name, layer)
-        if journal.last:
+        """Write the next content of a table where nobody else reads or writes. Any held candidate is replaced."""
+        record = self._record(name, layer)
+        if record.content:
             # A run that stopped between its journal entry and the catalog left readers on the slot to be reused.
-            self._register(name, layer, journal.last)
+            self._register(name, layer, record.content)
         self._unregister_table(_held_name(name, layer), QUARANTINE)
-        slot = "green" if (journal.last or {}).get("slot") == "blue" else "blue"
+        slots = chain(["blue", "green"], (f"spare-{number}" for number in count(1)))
+        slot = next(slot for slot in slots if slot not in {record.content.get("slot"), *record.claimed})
+        record.claimed.add(slot)
+        record.save()
         path = f"{self._folder(name, layer)}/{slot}"
-        df.write.mode("overwrite").parquet(path)
-        return Candidate(name, layer_name(layer), slot, path, self.spark.read.schema(df.schema).parquet(path), journal)
+        try:
+            df.write.mode("overwrite").parquet(path)
+        except Exception:
+            self._record(name, layer).save(release=slot)
+            raise
+        return Candidate(name, layer_name(layer), slot, path, self.spark.read.schema(df.schema).parquet(path))
+
+    def replace_all(
+        self, tables: Mapping[str, DataFrame], layer: str, inspect: Callable[[dict[str, DataFrame]], None] | None = None
+    ) -> dict[str, DataFrame]:
+        """Replace several tables, or none if any write fails. `inspect` sees their new rows just before the switch."""
+        staged: list[Candidate] = []
+        try:
+            run_together(self.spark, lambda name: staged.append(self.stage(tables[name], name, layer)), tables)
+            if inspect:
+                inspect({candidate.name: candidate.rows for candidate in staged})
+            if self.lease:
+                self.lease.renew()
+        except Exception:
+            for candidate in staged:
+                self._record(candidate.name, layer).save(release=candidate.slot)
+            raise
+        staged.sort(key=lambda candidate: list(tables).index(candidate.name))
+        return dict(zip(tables, run_together(self.spark, self.publish, staged)))
 
     def publish(self, candidate: Candidate, **notes: Any) -> DataFrame:
         """Switch a table to a staged candidate. `notes` are recorded in the same step; see `notes`."""
         schema = candidate.rows.schema
-        candidate.journal.append({"slot": candidate.slot, "schema": schema.json(), "notes": notes})
+        content = {"slot": candidate.slot, "schema": schema.json(), "notes": notes}
+        self._record(candidate.name, candidate.layer).save(content, release=candidate.slot)
         return self._register_table(candidate.name, candidate.layer, candidate.path, schema)
 
     def hold(self, candidate: Candidate) -> DataFrame:
         """Leave a table as it is, and show the candidate as `quarantine.<layer>_<name>_held` until the next one."""
+        self._record(candidate.name, candidate.layer).save(release=candidate.slot)
         held = _held_name(candidate.name, candidate.layer)
         return self._register_table(held, QUARANTINE, candidate.path, candidate.rows.schema)
 
     def notes(self, name: str, layer: str | None = None) -> Entry | None:
         """What was noted when the table was last published, or None if it never was."""
-        last = self._journal(name, layer).last
-        return None if last is None else last.get("notes", {})
+        content = self._record(name, layer).content
+        return content.get("notes", {}) if content else None
+
+    def view_inputs(self, layer: str | None = None) -> set[str]:
+        """The names of the tables and views that a layer's stored views read."""
+        return {name for _, _, content in self._stored(layer_name(layer)) for name in content.get("inputs", ())}
 
     def attach(self, name: str, layer: str | None = None) -> DataFrame:
         """Register a table or view that an earlier session stored here, for catalogs that do not outlive a session."""
-        last = self._journal(name, layer).last
-        if last is None:
+        content = self._record(name, layer).content
+        if not content:
             raise FileNotFoundError(f"{table_name(name, layer)} has not been stored in {self.root}")
-        self._register(name, layer, last)
+        self._register(name, layer, content)
         return self.read_table(name, layer)
 
     def attach_all(self) -> None:
         """Register everything that is stored here: the tables, then the views in the order they were made."""
-        places = [path.split("/")[-3:-1] for path in SharedPath(self.spark, self.root).glob("*/*/catalog")]
-        entries = [(name, layer, last) for layer, name in places if (last := self._journal(name, layer).last)]
-        for name, layer, last in sorted(entries, key=lambda entry: entry[2].get("created", 0)):
-            self._register(name, layer, last)
-
-    def _register(self, name: str, layer: str | None, entry: Entry) -> None:
-        if "sql" in entry:
-            self._register_view(name, layer, entry["sql"])
+        for name, layer, content in self._stored():
+            self._register(name, layer, content)
+
+    def _stored(self, layer: str = "*") -> list[tuple[str, str, Entry]]:
+        places = [path.split("/")[-3:-1] for path in SharedPath(self.spark, self.root).glob(f"{layer}/*/catalog")]
+        found = [(name, layer, content) for layer, name in places if (content := self._record(name, layer).content)]
+        return sorted(found, key=lambda stored: stored[2].get("created", 0))
+
+    def _register(self, name: str, layer: str | None, content: Entry) -> None:
+        if "sql" in content:
+            self._register_view(name, layer, content["sql"])
         else:
-            path = entry.get("path") or f"{self._folder(name, layer)}/{entry['slot']}"
-            self._register_table(name, layer, path, StructType.fromJson(json.loads(entry["schema"])))
+            path = content.get("path") or f"{self._folder(name, layer)}/{content['slot']}"
+            self._register_table(name, layer, path, StructType.fromJson(json.loads(content["schema"])))
 
     def _register_table(self, name: str, layer: str | None, path: str, schema: StructType) -> DataFrame:
         """Point a catalog table at Parquet files. The table is external and never owns them."""
         self._create_layer(layer)
         table, path = table_name(name, layer), str(SharedPath(self.spark, path))
-        if self.spark.catalog.tableExists(table) and self._can_relocate(table, schema):
+        described = DESCRIPTIONS.get(table, Description("", {}))
+        if self.spark.catalog.tableExists(table) and self._can_relocate(table, schema, described):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {{path}}", path=path)
             self.spark.catalog.refreshTable(table)
             return self.spark.table(table)
         self._unregister_table(name, layer)
-        return self.spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
+        comments = {column: {"comment": text} for column, text in described.columns.items()}
+        schema = StructType([StructField(field.name, field.dataType, True, comments.get(field.name)) for field in schema])
+        return self.spark.catalog.createTable(table, path, "parquet", schema, described.text)
 
     def _unregister_table(self, name: str, layer: str | None) -> None:
         """Take an external table out of the catalog. A managed one is refused, as its files would go with it."""
         table = table_name(name, layer)
         if self.spark.catalog.tableExists(table):
-            if not self._is_external(table):
+            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
                 raise FileExistsError(f"{table} is in the catalog already and is not an external table")
             self.spark.sql(f"DROP TABLE {table}")
 
-    def _can_relocate(self, table: str, schema: StructType) -> bool:
-        columns = [(column.col_name, column.data_type) for column in self.spark.sql(f"DESCRIBE {table}").collect()]
-        return self._is_external(table) and columns == [(field.name, field.dataType.simpleString()) for field in schema]
-
-    def _is_external(self, table: str) -> bool:
-        return self.spark.catalog.getTable(table).tableType == "EXTERNAL"
+    def _can_relocate(self, table: str, schema: StructType, described: Description) -> bool:
+        entry, columns = self.spark.catalog.getTable(table), self.spark.sql(f"DESCRIBE {table}").collect()
+        wanted = [(field.name, field.dataType.simpleString(), described.columns.get(field.name)) for field in schema]
+        return (entry.tableType, entry.description or "", columns) == ("EXTERNAL", described.text, wanted)
 
     def _register_view(self, name: str, layer: str | None, sql: str) -> None:
         self._create_layer(layer)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {table_name(name, layer)} AS {sql}")
+        view = table_name(name, layer)
+        if described := DESCRIPTIONS.get(view):
+            columns = ", ".join(f"{identifier(name)} COMMENT {literal(text)}" for name, text in described.columns.items())
+            view = f"{view} ({columns}) COMMENT {literal(described.text)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {sql}")
 
     def _create_layer(self, layer: str | None) -> None:
         name = layer_name(layer)
@@ -174,7 +257,7 @@ class Warehouse:
                 self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {{at}}", at=f"{self.root}/{name}")
 
     def _folder(self, name: str, layer: str | None) -> str:
-        return f"{self.root}/{layer_name(layer)}/{_identifier(name)}"
+        return f"{self.root}/{layer_name(layer)}/{_plain_name(name)}"
 
-    def _journal(self, name: str, layer: str | None) -> Journal:
-        return Journal(self.spark, f"{self._folder(name, layer)}/catalog")
+    def _record(self, name: str, layer: str | None) -> _Record:
+        return _Record(self.spark, self._folder(name, layer))

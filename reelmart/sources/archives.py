@@ -5,8 +5,9 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -77,26 +78,29 @@ def _extract_all(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 def _extract(archive_path: str, member: str, target: str) -> dict:
     nothing = {"path": None, "n_bytes": None, "md5": None}
+    digest = hashlib.md5(usedforsecurity=False)
     with _ArchiveReader(open_in_task(archive_path)) as stream:
         try:
-            with zipfile.ZipFile(stream) as archive:
-                if member not in archive.namelist():
-                    return {"status": MISSING, **nothing}
-                digest = hashlib.md5(usedforsecurity=False)
-                with archive.open(member) as source, create_in_task(target) as sink:
-                    while chunk := source.read(_CHUNK_BYTES):
-                        sink.write(chunk)
-                        digest.update(chunk)
-                    n_bytes = sink.tell()
-        except Exception as error:
-            if not _is_damage(error):
-                raise
+            archive = _unzipping(zipfile.ZipFile, stream)
+            if member not in archive.namelist():
+                return {"status": MISSING, **nothing}
+            with _unzipping(archive.open, member) as source, create_in_task(target) as sink:
+                while chunk := _unzipping(source.read, _CHUNK_BYTES):
+                    sink.write(chunk)
+                    digest.update(chunk)
+                n_bytes = sink.tell()
+        except zipfile.BadZipFile:
             return {"status": UNREADABLE, **nothing}
     return {"status": EXTRACTED, "path": target, "n_bytes": n_bytes, "md5": digest.hexdigest()}
 
 
-def _is_damage(error: Exception) -> bool:
-    """Whether an error means a damaged, encrypted or exotic archive. A storage error must fail the task instead."""
-    is_bad_bzip2 = isinstance(error, OSError) and str(error) == "Invalid data stream"
-    kinds = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
-    return is_bad_bzip2 or isinstance(error, kinds)
+def _unzipping(read: Callable[[Any], Any], argument: Any) -> Any:
+    """Turn whatever means a damaged, encrypted or exotic archive into `BadZipFile`. A storage error fails the task."""
+    try:
+        return read(argument)
+    except pa.ArrowException:
+        raise
+    except (zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError, OSError) as error:
+        if isinstance(error, OSError) and not isinstance(error, ValueError) and str(error) != "Invalid data stream":
+            raise
+        raise zipfile.BadZipFile(error) from error

@@ -1,7 +1,7 @@
 """Reading CSV files block by block, so that one huge file is the work of many tasks.
 
 Spark's CSV source gives a file with quoted line breaks to a single task, drops blank lines, rewrites line ends inside
-quotes and cannot number records. Here a file is cut into blocks of whole lines. Whether a block starts inside a
+quotes and cannot number records. Here a file is cut into blocks of equal size. Whether a block starts inside a
 quoted field depends on all the blocks before it, so a first pass notes how each block would end under either
 assumption and a window settles which holds (Ge et al., "Speculative Distributed CSV Data Parsing for Big Data
 Analytics", SIGMOD 2019, call this the conservative approach). Tasks only split text into fields; checking and typing
@@ -17,14 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelmart.runtime.files import open_in_task
-from reelmart.sources.csv_text import block_lines, block_records, ends_in_quotes
+from reelmart.sources.csv_text import block_records, ends_in_quotes, read_block
 
 DEFAULT_BLOCK_BYTES = 8 << 20
 
 _DIGEST_LANES = ("lane_0", "lane_1", "lane_2", "lane_3")
+_UNSPLIT = pa.struct({"byte_start": pa.int64(), "byte_end": pa.int64(), "beginning": pa.binary()})
 
 
 def cut_into_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
@@ -35,7 +37,7 @@ def cut_into_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def with_quote_state(blocks: DataFrame) -> DataFrame:
-    """Add `starts_in_quotes`: whether the block's first line continues a quoted field. Last blocks are not read."""
+    """Add `starts_in_quotes`: whether the block begins inside a quoted field. Last blocks are not read."""
     inner = blocks.where(F.col("block_end") < F.col("n_bytes")).select("file_key", "path", "block_start", "block_end")
     probed = inner.mapInArrow(_probe, "file_key bigint, block_start bigint, if_outside boolean, if_inside boolean")
     # A block keeps the state, flips it, or fixes it. So the state is the last fixed one, flipped as often as since.
@@ -51,10 +53,11 @@ def with_quote_state(blocks: DataFrame) -> DataFrame:
 def scan_blocks(blocks: DataFrame, carry: Sequence[str]) -> DataFrame:
     """The records that start in the blocks: the `carry` columns, `block_start`, `position` in the block and `fields`.
 
-    `n_fields` on a block is the number of fields that its records should have.
+    `n_fields` on a block is the number of fields that its records should have. A record that cannot be split has no
+    fields, and `unsplit` tells where it lies.
     """
     kept = [*carry, "block_start"]
-    added = [StructField("position", LongType()), StructField("fields", ArrayType(StringType()))]
+    added = from_arrow_schema(pa.schema({"position": pa.int64(), "fields": pa.list_(pa.string()), "unsplit": _UNSPLIT}))
     schema = StructType([*blocks.select(*kept).schema, *added])
     needed = blocks.select(*dict.fromkeys([*kept, "path", "block_end", "starts_in_quotes", "n_fields"]))
     return needed.mapInArrow(partial(_scan, kept), schema)
@@ -78,9 +81,9 @@ def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         endings = {"if_outside": [], "if_inside": []}
         for block in batch.to_pylist():
             with _open(block["path"]) as stream:
-                lines = block_lines(stream, block["block_start"], block["block_end"])
-            endings["if_outside"].append(ends_in_quotes(lines, False))
-            endings["if_inside"].append(ends_in_quotes(lines, True))
+                _, text = read_block(stream, block["block_start"], block["block_end"])
+            endings["if_outside"].append(ends_in_quotes(text, False))
+            endings["if_inside"].append(ends_in_quotes(text, True))
         yield pa.record_batch({"file_key": batch["file_key"], "block_start": batch["block_end"], **endings})
 
 
@@ -88,7 +91,7 @@ def _scan(kept: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for batch in batches:
         for index, block in enumerate(batch.to_pylist()):
             with _open(block["path"]) as stream:
-                fields = block_records(
+                fields, unsplit = block_records(
                     stream, block["block_start"], block["block_end"], block["starts_in_quotes"], block["n_fields"]
                 )
             if not block["block_start"] and not len(fields):
@@ -97,7 +100,9 @@ def _scan(kept: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             carried = batch.select(kept).take(np.full(len(fields), index))
             numbered = carried.append_column("position", pa.array(np.arange(len(fields))))
             # A view does not validate, so bytes that are not UTF-8 reach Spark, which reports them.
-            yield numbered.append_column("fields", fields.view(pa.list_(pa.string())))
+            records = numbered.append_column("fields", fields.view(pa.list_(pa.string())))
+            last = pa.array([unsplit] if unsplit else [], _UNSPLIT)
+            yield records.append_column("unsplit", pa.concat_arrays([pa.nulls(len(fields) - len(last), _UNSPLIT), last]))
 
 
 def _hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

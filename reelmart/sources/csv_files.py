@@ -7,14 +7,15 @@ value fits its type (see `reelmart.functions.casts`).
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
-from reelmart.functions.casts import is_bad_value, strict_cast
+from reelmart.functions.casts import is_bad_value, parse_value, strict_cast
 from reelmart.functions.sql_text import identifier, literal, literals
-from reelmart.operators.joins import lookup_join
+from reelmart.operators.joins import StoredList, lookup_join
 from reelmart.operators.rows import union_all
 from reelmart.runtime.scratch import materialize, materialize_measured
 from reelmart.schemas import MANIFEST, TableSpec
@@ -60,28 +61,27 @@ class CsvFiles:
 
     def verdicts(self) -> DataFrame:
         """The files with their `status` and, under a good header, `n_records` and `n_bad_records`."""
-        totals = (
-            self._judged_records()
-            .groupBy("file_key")
-            .agg(
-                F.bool_or("is_good_header").alias("has_header"),
-                (F.count("*") - 1).alias("n_records"),
-                F.count_if("is_bad").alias("n_bad_records"),
-            )
-        )
-        n_bad = F.col("n_bad_records")
-        status = F.when(n_bad.isNull(), BAD_HEADER).when(n_bad > 0, BAD_RECORDS).otherwise(OK)
-        judged = self.files.join(totals.where("has_header"), "file_key", "left")
-        return judged.select(*self.files.columns, status.alias("status"), "n_records", "n_bad_records")
+        return _verdicts(self.files, self._judged_records())
+
+    def stage(self) -> "StagedRecords":
+        """Parse, check and type all records in one pass, and store them, for when the verdicts decide what is loaded."""
+        shared = {
+            name: f"if(table_name IN ({literals(tables)}) AND NOT is_bad, {parse_value(text, kind)}, NULL) AS {name}"
+            for (name, text, kind), tables in _tables_by_field(self._manifest).items()
+        }
+        flags = ["file_key", "table_name", f"{_IS_HEADER} AS is_header", "is_good_header", "is_bad"]
+        records = materialize(self._judged_records().selectExpr(*flags, *shared.values()), "records")
+        return StagedRecords(self.files, records, self._manifest)
 
     def bad_records(self) -> DataFrame:
         """A row per bad record, or one for a file with a bad header, beside the file's columns.
 
         `record_no` counts from the header's 0. A `bad_value` names the first `column_name` at fault and its
-        `raw_value`. `fields` keeps the whole record for repair.
+        `raw_value`. `fields` keeps the whole record for repair. If a quote is never closed, the rest of the file is one
+        record without fields, and `unsplit` has its `byte_start`, `byte_end` and `beginning`.
         """
         # One pass gives both the bad records and the size of every block, from which they are numbered.
-        finding = F.when(F.col("is_bad"), F.struct("position", "fields"))
+        finding = F.when(F.col("is_bad"), F.struct("position", "fields", "unsplit"))
         grouped = self._judged_records().groupBy("file_key", "block_start", finding.alias("finding"))
         findings = materialize(grouped.agg(F.count("*").alias("n"), F.bool_or("is_good_header").alias("good")))
 
@@ -102,6 +102,7 @@ class CsvFiles:
                 (F.col("n_earlier") + F.col("position")).alias("record_no"),
                 "fault.*",
                 F.transform("fields", F.make_valid_utf8).alias("fields"),
+                "unsplit",
             )
         )
         headers = self.files.join(headed, "file_key", "left_anti")
@@ -136,7 +137,8 @@ class CsvFiles:
         return csv_blocks.scan_blocks(spread(blocks, self._costs[spec.name]), carry)
 
     def _judged_records(self) -> DataFrame:
-        records = csv_blocks.scan_blocks(self._spread(self._blocks), ["file_key", "table_name", "n_fields"])
+        blocks = self._spread(self._blocks).sortWithinPartitions("table_name")
+        records = csv_blocks.scan_blocks(blocks, ["file_key", "table_name", "n_fields"])
         return records.selectExpr(
             "*",
             f"{_IS_HEADER} AND {self._by_table(_is_declared_header)} AS is_good_header",
@@ -148,6 +150,28 @@ class CsvFiles:
         return f"CASE table_name {cases} END"
 
 
+@dataclass(frozen=True)
+class StagedRecords:
+    """The stored, typed `records` of all tables' `files`. Tables with the same type at a position share a column."""
+
+    files: DataFrame
+    records: DataFrame
+    manifest: Sequence[TableSpec]
+
+    def verdicts(self) -> DataFrame:
+        """As `CsvFiles.verdicts`, from the stored flags."""
+        return _verdicts(self.files, self.records)
+
+    def tables(self, skip: DataFrame) -> dict[str, DataFrame]:
+        """Each table's rows, but for those of the files in `skip`, which must include all invalid ones."""
+        wanted = self.records.where(~F.col("is_header"))
+        wanted = wanted.join(StoredList(skip.select("file_key")).rows, "file_key", "left_anti")
+        return {
+            spec.name: wanted.where(F.col("table_name") == spec.name).select(*_shared_names(spec)).toDF(*spec.columns)
+            for spec in self.manifest
+        }
+
+
 def read_csv(
     spark: SparkSession, path: str, spec: TableSpec, block_bytes: int = csv_blocks.DEFAULT_BLOCK_BYTES
 ) -> DataFrame:
@@ -166,6 +190,31 @@ def cast_to_schema(df: DataFrame, schema: StructType, carry: Sequence[str] = ())
     return df.selectExpr(*map(identifier, carry), *[strict_cast(identifier(field.name), field) for field in schema])
 
 
+def _verdicts(files: DataFrame, records: DataFrame) -> DataFrame:
+    totals = records.groupBy("file_key").agg(
+        F.bool_or("is_good_header").alias("has_header"),
+        (F.count("*") - 1).alias("n_records"),
+        F.count_if("is_bad").alias("n_bad_records"),
+    )
+    n_bad = F.col("n_bad_records")
+    status = F.when(n_bad.isNull(), BAD_HEADER).when(n_bad > 0, BAD_RECORDS).otherwise(OK)
+    judged = files.join(totals.where("has_header"), "file_key", "left")
+    return judged.select(*files.columns, status.alias("status"), "n_records", "n_bad_records")
+
+
+def _shared_names(spec: TableSpec) -> list[str]:
+    return [f"{field.dataType.typeName()}_{index}" for index, field in enumerate(spec.schema)]
+
+
+def _tables_by_field(manifest: Sequence[TableSpec]) -> dict[tuple[str, str, DataType], list[str]]:
+    """For each shared name, with its text expression and type, the tables that have such a field."""
+    tables = defaultdict(list)
+    for spec in manifest:
+        for name, text, field in zip(_shared_names(spec), _fields(spec), spec.schema):
+            tables[name, text, field.dataType].append(spec.name)
+    return tables
+
+
 def _fields(spec: TableSpec) -> list[str]:
     return [f"get(fields, {index})" for index in range(len(spec.columns))]
 
@@ -185,14 +234,10 @@ def _is_bad(manifest: Sequence[TableSpec]) -> str:
     Tables with the same type at a position share one test. A test per column would make the generated method so large
     that the JVM would not compile it.
     """
-    tables_with = defaultdict(list)
-    for spec in manifest:
-        for text, field in zip(_fields(spec), spec.schema):
-            if not isinstance(field.dataType, StringType):
-                tables_with[is_bad_value(text, field.dataType)].append(spec.name)
     tests = [
-        test if len(names) == len(manifest) else f"(table_name IN ({literals(names)}) AND {test})"
-        for test, names in tables_with.items()
+        f"({len(tables) == len(manifest) or f'table_name IN ({literals(tables)})'} AND {is_bad_value(text, kind)})"
+        for (_, text, kind), tables in _tables_by_field(manifest).items()
+        if not isinstance(kind, StringType)
     ]
     bad_text = is_bad_value("concat_ws(',', fields)", StringType())
     return f"({' OR '.join(['size(fields) != n_fields', bad_text, *tests])})"

@@ -1,72 +1,138 @@
-"""What a task does with one block of a CSV file: find its records' bytes and have them split into fields."""
+"""What a task does with one block of a CSV file: find its records' bytes and have them split into fields.
+
+A record ends at an LF outside quotes, and one CR before that LF goes with it. Any other CR is text. A task holds its
+block and one record more; to find where that record ends, it reads ahead without keeping what it has read.
+"""
 
 import codecs
-import csv
 import io
 import re
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
 
+# A record that runs further than this past its block is far likelier to be two stray quotes than a value.
+MAX_OVERHANG_BYTES = 256 << 20
+READ_AHEAD_BYTES = 64 << 10
+
 _RECORDS = pa.list_(pa.binary())
-_MAX_FIELD_CHARS = 2**31 - 1
+_RECORDS_PER_RETRY = 512
 
 # A quote opens a field only at the field's start; anywhere else it is plain text.
-_QUOTE_OR_QUOTED = rb'(?<=[^,\r\n])"|"[^"]*+(?:""[^"]*+)*+"'
+_QUOTE_OR_QUOTED = rb'(?<=[^,\n])"|"[^"]*+(?:""[^"]*+)*+"'
 _ALL_CLOSED = re.compile(rb'(?:[^"]++|%b)*+' % _QUOTE_OR_QUOTED)
-_ONE_RECORD = re.compile(rb'(?:[^"\r\n]++|%b)*+(?:\r\n?|\n|\Z)' % _QUOTE_OR_QUOTED)
-_BLANK_LINE = re.compile(rb"\n[\r\n]|\r\r")
-
-
-def block_lines(stream: io.BufferedIOBase, start: int, end: int) -> bytes:
-    """The whole lines that start at an offset in `[start, end)`. The stream is left just after them."""
-    stream.seek(max(start - 1, 0))
-    if start:
-        stream.readline()
-    lines = stream.read(max(end - stream.tell(), 0))
-    if lines and not lines.endswith(b"\n"):
-        lines += stream.readline()
-    return lines if start else lines.removeprefix(codecs.BOM_UTF8)
+_ONE_RECORD = re.compile(rb'(?:[^"\n]++|%b)*+\n' % _QUOTE_OR_QUOTED)
+_FIELD = re.compile(rb',(?:"([^"]*+(?:""[^"]*+)*+)")?([^,]*+)')
+_BLANK_LINE = re.compile(rb"\n\r?\n")
+
+
+class Unsplit(NamedTuple):
+    """A record that has no fields because its quote is never closed, or only too late: its bytes and how it begins."""
+
+    byte_start: int
+    byte_end: int
+    beginning: bytes
+
+
+def read_block(stream: io.BufferedIOBase, start: int, end: int) -> tuple[int, bytes]:
+    """The offset and bytes of a block whose edges have moved past any quotes, so that none needs the block before."""
+    start, end = _edge(stream, start), _edge(stream, end)
+    stream.seek(start)
+    return start, stream.read(end - start)
+
+
+def ends_in_quotes(block: bytes, starts_in_quotes: bool) -> bool:
+    """Whether a quoted field is open after the block."""
+    text = b'"' + block if starts_in_quotes else block
+    return b'"' in text and _ALL_CLOSED.match(text).end() < len(text)
+
+
+def block_records(
+    stream: io.BufferedIOBase, start: int, end: int, starts_in_quotes: bool, n_fields: int
+) -> tuple[pa.Array, Unsplit | None]:
+    """The fields, as bytes, of the records that start in a block, and the last record if it cannot be split."""
+    offset, text = read_block(stream, start, end)
+    block_end = offset + len(text)
+    if offset > _edge(stream, 0) and (starts_in_quotes or _read(stream, offset - 1, 1) != b"\n"):
+        # The record that is under way at the start belongs to an earlier block.
+        text = text[_record_end(text, starts_in_quotes) or len(text) :]
+    in_quotes = ends_in_quotes(text, False)
+    if not text or (text.endswith(b"\n") and not in_quotes):
+        return _split(text, n_fields), None
+
+    last_end, is_closed = _follow(stream, block_end, in_quotes)
+    if is_closed and last_end - block_end <= MAX_OVERHANG_BYTES:
+        return _split(text + _read(stream, block_end, last_end - block_end), n_fields), None
+    *whole, begun = _cut_records(text)
+    last_start = block_end - len(begun)
+    unsplit = Unsplit(last_start, last_end, _read(stream, last_start, READ_AHEAD_BYTES))
+    return pa.concat_arrays([_split(b"".join(whole), n_fields), pa.array([[]], _RECORDS)]), unsplit
+
+
+def _read(stream: io.BufferedIOBase, offset: int, n_bytes: int) -> bytes:
+    stream.seek(offset)
+    return stream.read(n_bytes)
+
+
+def _edge(stream: io.BufferedIOBase, offset: int) -> int:
+    """Where a block that nominally starts at the offset really does. The first starts after any byte order mark."""
+    mark = len(codecs.BOM_UTF8)
+    if offset <= mark and _read(stream, 0, mark) == codecs.BOM_UTF8:
+        return mark
+    offset = stream.seek(min(offset, stream.seek(0, io.SEEK_END)))
+    while offset and stream.read(1) == b'"':
+        offset += 1
+    return offset
+
+
+def _record_end(block: bytes, starts_in_quotes: bool) -> int | None:
+    """Where in the block the record ends that is under way at its start, or None if it goes on."""
+    match = _ONE_RECORD.match(b'"' + block if starts_in_quotes else block)
+    return match.end() - starts_in_quotes if match else None
+
+
+def _follow(stream: io.BufferedIOBase, start: int, in_quotes: bool) -> tuple[int, bool]:
+    """The offset at which the record under way ends, and whether its quotes are closed there."""
+    while True:
+        start, ahead = read_block(stream, start, start + READ_AHEAD_BYTES)
+        if not ahead:
+            return start, not in_quotes
+        if record_end := _record_end(ahead, in_quotes):
+            return start + record_end, True
+        start, in_quotes = start + len(ahead), ends_in_quotes(ahead, in_quotes)
+
+
+def _cut_records(text: bytes) -> list[bytes]:
+    """The records with their line ends, followed by what is left after the last line end."""
+    records, done = [], 0
+    while match := _ONE_RECORD.match(text, done):
+        records.append(match[0])
+        done = match.end()
+    return [*records, text[done:]]
+
+
+def _split(text: bytes, n_fields: int) -> pa.Array:
+    """Split with Arrow, which is fast, and in Python only the few hundred records around one that Arrow cannot take."""
+    if (fields := _split_even(text, n_fields)) is not None:
+        return fields
+    records, parts = _cut_records(text), []
+    for first in range(0, len(records), _RECORDS_PER_RETRY):
+        some = records[first : first + _RECORDS_PER_RETRY]
+        fields = _split_even(b"".join(some), n_fields)
+        parts.append(pa.array([_fields(record) for record in some if record], _RECORDS) if fields is None else fields)
+    return pa.concat_arrays(parts)
 
 
-def ends_in_quotes(lines: bytes, starts_in_quotes: bool) -> bool:
-    """Whether a quoted field is open after the lines."""
-    text = b'"' + lines if starts_in_quotes else lines
-    return _ALL_CLOSED.match(text).end() < len(text)
-
-
-def block_records(stream: io.BufferedIOBase, start: int, end: int, starts_in_quotes: bool, n_fields: int) -> pa.Array:
-    """The fields, as bytes, of the records that start in a block. The last is followed past the block's end.
+def _split_even(text: bytes, n_fields: int) -> pa.Array | None:
+    """Split with Arrow if every record has `n_fields` fields and Arrow changes nothing.
 
-    A record whose quoted field is never closed has no fields.
+    It would end a record at a bare CR, drop a leading byte order mark, and pad a blank line with empty fields.
     """
-    lines = block_lines(stream, start, end)
-    if starts_in_quotes:
-        # The record that is open at the start belongs to an earlier block.
-        lines = lines[_open_record_end(lines) or len(lines) :]
-    parts, is_open = [lines], ends_in_quotes(lines, False)
-    while is_open and (line := stream.readline()):
-        record_end = _open_record_end(line)
-        parts.append(line[:record_end])
-        is_open = record_end is None
-
-    text = b"".join(parts)
-    if is_open:
-        return pa.array([*_split_ragged(text)[:-1], []], _RECORDS)
-    records = _split_even(text, n_fields)
-    return pa.array(_split_ragged(text), _RECORDS) if records is None else records
-
-
-def _open_record_end(lines: bytes) -> int | None:
-    """Where in the lines a record ends that was inside quotes at their start, or None if it goes on."""
-    match = _ONE_RECORD.match(b'"' + lines)
-    return match.end() - 1 if match else None
-
-
-def _split_even(text: bytes, n_fields: int) -> pa.Array | None:
-    """Split with Arrow, which is fast, if every record has `n_fields` fields and Arrow changes nothing."""
+    if text.startswith(codecs.BOM_UTF8) or (b"\r" in text and text.count(b"\r") > text.count(b"\r\n")):
+        return None
     names = [str(index) for index in range(n_fields)]
     try:
         table = arrow_csv.read_csv(
@@ -78,16 +144,14 @@ def _split_even(text: bytes, n_fields: int) -> pa.Array | None:
     except pa.ArrowInvalid:
         return None
     by_column = pa.concat_arrays([column.combine_chunks() for column in table.columns])
-    # Arrow drops a leading byte order mark, and pads a blank line to a record of empty fields.
     has_empty_record = not pc.binary_length(by_column).to_numpy().reshape(n_fields, -1).any(axis=0).all()
-    if text.startswith(codecs.BOM_UTF8) or (has_empty_record and _BLANK_LINE.search(b"\n" + text)):
+    if has_empty_record and _BLANK_LINE.search(b"\n" + text):
         return None
     by_record = by_column.take(np.arange(len(by_column)).reshape(n_fields, -1).T.ravel())
     return pa.FixedSizeListArray.from_arrays(by_record, n_fields).cast(_RECORDS)
 
 
-def _split_ragged(text: bytes) -> list[list[bytes]]:
-    """Split whatever the records' lengths. Latin-1 carries any bytes through, so that Spark can check the encoding."""
-    csv.field_size_limit(_MAX_FIELD_CHARS)
-    records = csv.reader(io.TextIOWrapper(io.BytesIO(text), "latin-1", newline=""))
-    return [[field.encode("latin-1") for field in record] for record in records]
+def _fields(record: bytes) -> list[bytes]:
+    """The fields of one record. A blank line has none."""
+    line = record[:-1].removesuffix(b"\r") if record.endswith(b"\n") else record
+    return [quoted.replace(b'""', b'"') + rest for quoted, rest in _FIELD.findall(b"," + line)] if line else []

@@ -8,43 +8,52 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelmart.operators.rows import literal_rows
+from reelmart.operators.rows import union_all
 from reelmart.runtime.files import SharedPath, task_file_system
+from reelmart.runtime.scratch import materialize_measured
 
 # Opening a file is reckoned as this many bytes of reading, and a task gets between these amounts of work.
 OPEN_COST = 16 << 10
 MIN_TASK_COST = 2 << 20
 MAX_TASK_COST = 128 << 20
 
-_LISTING = pa.schema({"delivery": pa.string(), "path": pa.string(), "n_bytes": pa.int64()})
+_ENTRIES = pa.schema({"suffix": pa.string(), "is_file": pa.bool_(), "n_bytes": pa.int64()})
+_FOLDERS_PER_TASK = 16
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under a folder: its `delivery` (the path below the folder), full `path` and `n_bytes`.
 
-    Subfolders are walked in tasks. Unlike Spark's file sources this keeps empty files, which have to be reported as
-    faulty. Names that start with a dot or an underscore are hidden.
+    The tree is listed level by level, each level's folders spread over tasks. Unlike Spark's file sources this keeps
+    empty files, which have to be reported as faulty. Names that start with a dot or an underscore are hidden.
     """
-    root = str(SharedPath(spark, folder))
-    file_system, inner = task_file_system(root)
-    itself = file_system.get_file_info(inner)
-    entries = [itself] if itself.is_file else file_system.get_file_info(FileSelector(inner))
-    top_level = literal_rows(spark, [(entry.path,) for entry in entries], "entry string")
-    return top_level.mapInArrow(partial(_walk, root), "delivery string, path string, n_bytes bigint")
+    root = SharedPath(spark, folder)
+    if not root.exists():
+        raise FileNotFoundError(f"{root} does not exist")
+    folders, levels = spark.range(0, 1, numPartitions=1).select(F.lit("").alias("suffix")), []
+    while folders is not None:
+        listed = folders.mapInArrow(partial(_list_folders, str(root)), from_arrow_schema(_ENTRIES))
+        entries, measured = materialize_measured(listed, "listing", n_folders=F.count_if(~F.col("is_file")))
+        levels.append(entries.where("is_file"))
+        n_tasks = math.ceil(measured["n_folders"] / _FOLDERS_PER_TASK)
+        folders = entries.where(~F.col("is_file")).select("suffix").repartition(n_tasks) if n_tasks else None
+    path = F.concat(F.lit(str(root)), "suffix")
+    return union_all(levels).select(F.ltrim("suffix", F.lit("/")).alias("delivery"), path.alias("path"), "n_bytes")
 
 
-def _walk(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, inner = task_file_system(root)
-    for batch in batches:
-        found = []
-        for entry in file_system.get_file_info(batch["entry"].to_pylist()):
-            below = [entry] if entry.is_file else file_system.get_file_info(FileSelector(entry.path, recursive=True))
-            for file in below:
-                suffix = file.path.removeprefix(inner)
-                if file.is_file and "/." not in suffix and "/_" not in suffix:
-                    found.append({"delivery": suffix.lstrip("/"), "path": root + suffix, "n_bytes": file.size})
-        yield pa.RecordBatch.from_pylist(found, _LISTING)
+    for suffix in (suffix for batch in batches for suffix in batch["suffix"].to_pylist()):
+        itself = file_system.get_file_info(inner + suffix)
+        entries = [itself] if itself.is_file else file_system.get_file_info(FileSelector(itself.path))
+        found = [
+            {"suffix": entry.path.removeprefix(inner), "is_file": entry.is_file, "n_bytes": entry.size}
+            for entry in entries
+            if entry is itself or not entry.base_name.startswith((".", "_"))
+        ]
+        yield pa.RecordBatch.from_pylist(found, _ENTRIES)
 
 
 def reading_cost() -> Column:

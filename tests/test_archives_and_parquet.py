@@ -6,6 +6,8 @@ import io
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from reelmart.plans import jobs as plans
 from reelmart.schemas import MANIFEST
@@ -118,3 +120,9 @@ def test_loading_by_name_equals_plain_python(spark, medium_data):
         files = [pq.read_table(io.BytesIO(content)) for _, content in delivered(medium_data, spec.parquet_name)]
         records = [{name.lower(): value for name, value in row.items()} for file in files for row in file.to_pylist()]
         assert_same_rows(spark.table(f"raw.{spec.name}"), [tuple(map(record.get, spec.columns)) for record in records])
+
+
+def test_a_failed_write_fails_the_job_instead_of_blaming_the_archive(spark, tmp_path):
+    archives = list_deliveries(spark, land(tmp_path, {"archive.zip": archive_bytes()}), ["archive.zip"])
+    with pytest.raises(PythonException, match="Embedded NUL"):
+        extract_members(archives.withColumn("delivery", F.lit("no\0where")), ["actors.csv"], str(tmp_path / "out"))

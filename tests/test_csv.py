@@ -1,7 +1,7 @@
 """The faulty files in these tests are made up and corrupted on purpose."""
 
-import csv
 import io
+import tracemalloc
 from datetime import date
 
 import pytest
@@ -14,7 +14,7 @@ from reelmart.operators.rows import literal_rows
 from reelmart.schemas import ACTORS, MANIFEST, MOVIES, RELEASES
 from reelmart.sources import jobs
 from reelmart.sources.csv_files import CsvFiles, cast_to_schema, read_csv
-from reelmart.sources.csv_text import block_lines, block_records, ends_in_quotes
+from reelmart.sources.csv_text import READ_AHEAD_BYTES, block_records, ends_in_quotes, read_block
 from reelmart.sources.landing import list_deliveries
 from reelmart.sources.tables import load
 from tests.deliveries import csv_bytes, delivered, land, parse_csv, source_files
@@ -36,19 +36,61 @@ AWKWARD_TEXTS = [
 ]
 
 
-@hypothesis_settings(max_examples=2000, deadline=None, database=None)
-@given(st.text('a",\n\ré', max_size=30), st.integers(1, 12), st.integers(1, 3))
-def test_any_text_splits_into_the_same_records_whatever_the_block_size(text, block_bytes, n_fields):
-    content = text.encode()
+def records_by_block(content, block_bytes, n_fields=2):
     stream, in_quotes, records = io.BytesIO(content), False, []
     for start in range(0, len(content), block_bytes):
-        records += block_records(stream, start, start + block_bytes, in_quotes, n_fields).to_pylist()
-        in_quotes = ends_in_quotes(block_lines(stream, start, start + block_bytes), in_quotes)
+        records += block_records(stream, start, start + block_bytes, in_quotes, n_fields)[0].to_pylist()
+        in_quotes = ends_in_quotes(read_block(stream, start, start + block_bytes)[1], in_quotes)
+    return [[field.decode() for field in record] for record in records]
+
+
+def records_by_character(text):
+    """The dialect as a state machine. A blank line and a record with an unclosed quote have no fields."""
+    records, fields, state = [], [], "start"
+    for at, character in enumerate(text):
+        if state == "quoted":
+            state, fields[-1] = ("closed", fields[-1]) if character == '"' else (state, fields[-1] + character)
+        elif character == "\n":
+            records, fields, state = [*records, fields], [], "start"
+        elif text[at : at + 2] != "\r\n":
+            fields = fields or [""]
+            if character == ",":
+                fields, state = [*fields, ""], "start"
+            else:
+                fields[-1] += "" if (character, state) == ('"', "start") else character
+                state = "quoted" if character == '"' and state != "plain" else "plain"
+    return records + ([[]] if state == "quoted" else [fields] if fields else [])
+
+
+@hypothesis_settings(max_examples=3000, deadline=None, database=None)
+@given(st.text('a",\n\ré', max_size=30), st.integers(1, 12), st.integers(1, 3), st.sampled_from(["utf-8", "utf-8-sig"]))
+def test_any_text_splits_into_the_same_records_whatever_the_block_size(text, block_bytes, n_fields, encoding):
+    assert records_by_block(text.encode(encoding), block_bytes, n_fields) == records_by_character(text)
+
+
+@pytest.mark.parametrize("block_bytes", [3, 100])
+@pytest.mark.parametrize(
+    ("content", "records"),
+    [
+        (b"1,a\rb\n", [["1", "a\rb"]]),
+        (b"1,a\r2,b\n", [["1", "a\r2", "b"]]),
+        (b"1,a\r\r\n2,b\r", [["1", "a\r"], ["2", "b\r"]]),
+        (b'1,"a\r"\r\n2,\r"b\n', [["1", "a\r"], ["2", '\r"b']]),
+    ],
+)
+def test_a_bare_carriage_return_is_text(content, records, block_bytes):
+    assert records_by_block(content, block_bytes) == records
+
 
-    *expected, after = csv.reader(io.StringIO(text + ("" if text[-1:] in "\r\n" else "\n") + "end", newline=""))
-    if after != ["end"]:
-        expected.append([])
-    assert [[field.decode() for field in record] for record in records] == expected
+def test_an_unclosed_quote_is_followed_without_holding_the_rest_of_the_file():
+    stream = io.BytesIO(b'id,name\n1,"Ann\n' + b"2,Bob\n" * 1_000_000)
+    block_records(stream, 0, 8, False, 2)
+    tracemalloc.start()
+    records, unsplit = block_records(stream, 0, 1_000, False, 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert records.to_pylist() == [[b"id", b"name"], []] and unsplit[:2] == (8, 6_000_015)
+    assert peak < 8 * READ_AHEAD_BYTES
 
 
 @pytest.mark.parametrize("block_bytes", [7, 1 << 20])
@@ -122,6 +164,8 @@ def test_bad_records_are_numbered_and_explained(spark, tmp_path, block_bytes):
             (3, 0, "bad_header", None, None),
         ],
     )
+    start, end, beginning = bad.where("record_no = 8").first().unsplit
+    assert contents["1-releases.csv"][start:end] == beginning == lines[-1]
     good = files.good_rows(RELEASES, skip=bad.where("record_no = 0"))
     assert_same_rows(good, [(1, "North\nland", date(2020, 2, 29), "Disc", "06"), (None, "", None, "", "")])
 

@@ -4,6 +4,7 @@ import math
 import time
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,13 +13,17 @@ from reelmart.models.catalogue import Catalogue
 from reelmart.models.sql import MOVIES_BY_YEAR_THEME
 from reelmart.operators.rows import literal_rows
 from reelmart.plans import jobs
-from reelmart.plans.build import build_models
+from reelmart.plans.build import archives_to_marts, build_models, data_dictionary
 from reelmart.plans.ingest import InvalidExportError, ingest_archives, ingest_csv_folder
-from reelmart.plans.publish import publish_checked, register_lake
-from reelmart.plans.resume import RunActiveError, RunLease, Step, mart_steps, run_steps
+from reelmart.plans.layout import read_id_range
+from reelmart.plans.publish import load_by_name, publish_checked, publish_lake, register_lake
+from reelmart.plans.resume import Step, mart_steps, run_steps
 from reelmart.quality.checks import UNIQUE, Check
 from reelmart.quality.sql import TABLE_DESCRIPTIONS
+from reelmart.runtime.files import SharedPath
 from reelmart.schemas import ACTORS, MANIFEST
+from reelmart.sinks.lake import hold_lake, write_lake
+from reelmart.sinks.lease import RunActiveError, RunLease
 from reelmart.sinks.warehouse import RAW, Warehouse
 from reelmart.sources.tables import load, table_path
 from tests.deliveries import archive_bytes, csv_bytes, land, source_files, tables_of_sound_archives
@@ -83,8 +88,6 @@ def test_an_export_survives_conversion_and_a_faulty_one_leaves_the_lake_alone(sp
 
     with pytest.raises(InvalidExportError, match="themes.csv is invalid: bad_records"):
         ingest_csv_folder(spark, land(tmp_path / "csv", {"themes.csv": b"id,theme\nx,y\n"}), lake)
-    with pytest.raises(PySparkException, match="id must be bigint but is: x"):
-        ingest_csv_folder(spark, str(tmp_path / "csv"), str(tmp_path / "new lake"), check_first=False)
     for spec in MANIFEST:
         original = literal_rows(spark, tables[spec.name], spec.schema).fillna("").replace(math.nan, None)
         assert_same_rows(load(spark, f"{lake}/raw", spec.name), original)
@@ -155,19 +158,108 @@ def test_a_run_after_a_finished_build_rebuilds_everything(spark, warehouse):
     assert [rows_of(run_steps(warehouse, steps)) for _ in range(2)] == [[("main.numbers", run, 3)] for run in (1, 2)]
 
 
-def test_one_run_at_a_time_for_as_long_as_it_lives(warehouse):
-    with RunLease(warehouse, seconds=3):
+def test_one_run_at_a_time_for_as_long_as_it_lives(spark, tmp_path):
+    with RunLease(spark, str(tmp_path), seconds=3):
         time.sleep(3.5)
         with pytest.raises(RunActiveError, match="run 1 holds"):
-            RunLease(warehouse)
-    assert RunLease(warehouse).run == 2
+            RunLease(spark, str(tmp_path))
+    assert RunLease(spark, str(tmp_path)).run == 2
 
 
-def test_the_lease_of_a_killed_run_expires_and_cannot_be_taken_back(warehouse):
-    killed = RunLease(warehouse, seconds=0.2)
+def test_the_lease_of_a_killed_run_expires_and_cannot_be_taken_back(spark, tmp_path):
+    killed = RunLease(spark, str(tmp_path), seconds=0.2)
     killed.renew()
     time.sleep(0.3)
-    with RunLease(warehouse) as successor:
+    with RunLease(spark, str(tmp_path)) as successor:
         assert (successor.run, successor.first_run) == (2, 1)
         with pytest.raises(RunActiveError, match="has lost"):
             killed.renew()
+
+
+def test_every_entry_point_is_refused_while_another_run_holds_its_target(spark, warehouse, tmp_path):
+    lake, unused = str(tmp_path / "lake"), spark.range(0)
+    on_both = [lambda: archives_to_marts("unused", lake, warehouse, unused), lambda: publish_lake(warehouse, lake)]
+    on_lake = [lambda: ingest_archives(spark, "unused", lake), lambda: ingest_csv_folder(spark, "unused", lake)]
+    on_warehouse = [
+        lambda: build_models(warehouse, unused),
+        lambda: publish_checked(warehouse, {"actors": unused}),
+        lambda: load_by_name(warehouse, land(tmp_path / "landing", {})),
+    ]
+    for holding, entry_points in [(hold_lake(spark, lake), on_lake), (warehouse.exclusively(), on_warehouse)]:
+        with holding:
+            for entry_point in on_both + entry_points:
+                with pytest.raises(RunActiveError):
+                    entry_point()
+
+
+def test_a_lake_gets_all_tables_of_a_load_or_none(spark, tmp_path, monkeypatch):
+    def contents():
+        return [spark.read.parquet(f"{tmp_path}/raw/{name}.parquet").count() for name in ("one", "two")]
+
+    write_lake({"one": spark.range(1), "two": spark.range(1)}, str(tmp_path))
+    with pytest.raises(PySparkException, match="disk full"):
+        write_lake({"one": spark.range(2), "two": spark.range(2).selectExpr("int(raise_error('disk full')) id")}, str(tmp_path))
+    assert contents() == [1, 1]
+
+    move = SharedPath.move
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(SharedPath, "move", lambda source, target: 1 / 0 if "raw/two" in str(target) else move(source, target))
+        write_lake({"one": spark.range(3), "two": spark.range(3)}, str(tmp_path))
+    with hold_lake(spark, str(tmp_path)):
+        assert contents() == [3, 3]
+
+
+def test_a_blocked_rerun_keeps_the_marts_and_never_shows_the_failing_rows(spark, warehouse, tmp_path):
+    views_seen = []
+
+    def deliver(movies):
+        landing = land(tmp_path / "landing", {"archive.zip": archive_bytes(movies=movies, themes=THEMES)})
+        lookup = literal_rows(spark, THEME_GROUPS, "theme string, theme_group string")
+
+        def look(step):
+            views_seen.append(spark.catalog.tableExists("staged.stg_movies"))
+
+        return archives_to_marts(landing, str(tmp_path / "lake"), warehouse, lookup, on_step=look)[1]
+
+    deliver(MOVIES)
+    described = rows_of(data_dictionary(spark))
+    report = deliver([film(1), film(None)])
+    assert set(report.built) == {"theme_groups", "stg_themes", "stg_theme_singles"} and views_seen[-2:] == [True, False]
+    Warehouse(spark, warehouse.root).attach_all()
+    assert not spark.catalog.tableExists("staged.stg_movies")
+    assert_same_rows(spark.table("main.movies_by_year_theme"), YEAR_THEME_MART)
+    assert {row.status for row in report.checks.where("table_name = 'stg_movies'").collect()} == {"skipped"}
+
+    assert deliver([film(1)]).n_errors == 0 and spark.table("staged.stg_movies").count() == 1
+    assert rows_of(data_dictionary(spark)) == described
+
+
+def test_a_later_session_finds_every_table_and_column_described(spark, catalogue, tmp_path):
+    rows = jobs.document_warehouse(spark, catalogue(movies=[film(None)]), str(tmp_path / "out")).collect()
+    texts = {(row.table_name, row.column_name): row.column_description for row in rows}
+    assert len(texts) == 49 and all(texts.values()) and len({row.table_description for row in rows}) == 15
+    assert {row.table_name for row in rows if row.kind == "view"} == {"stg_movies", "stg_themes", "stg_theme_singles"}
+    for column, one, other in [("date", "movies", "releases"), ("rating", "movies", "releases"), ("name", "movies", "actors")]:
+        assert texts[one, column] != texts[other, column]
+    assert texts["stg_themes", "theme"] != texts["stg_theme_singles", "theme"]
+    assert ("main", "movies_by_year", "table", "avg_length_min", 3, "double") in [row[:6] for row in rows]
+
+    for layer, name, kind in {row[:3] for row in rows}:
+        spark.sql(f"DROP {kind} {layer}.{name}")
+    Warehouse(spark, str(tmp_path / "out")).attach_all()
+    assert data_dictionary(spark).collect() == rows
+
+
+def test_a_sorted_lake_has_balanced_files_and_a_range_opens_only_its_own(spark, catalogue, tmp_path):
+    actors = [(key * 7 % 40, f"Actor {key}") for key in range(40)] + [(20, "Everywhere")] * 25 + [(None, "")] * 3
+    files = jobs.sort_lake_by_film(spark, catalogue(actors=actors), str(tmp_path / "lake"), max_rows_per_file=20)
+    expected = [(1, 20, 3, 0, 16), (2, 20, 0, 17, 20), (3, 20, 0, 20, 31), (4, 8, 0, 32, 39)]
+    assert_same_rows(files, [("actors", *row, 68) for row in expected])
+    paths = sorted(tmp_path.glob("lake/raw/actors.parquet/*.parquet"))
+    stored = [row for path in paths for row in rows_of(pq.read_table(path))]
+    assert [key for key, _ in stored] == [None] * 3 + sorted(key for key, _ in actors[:-3])
+    assert_same_rows(stored, actors)
+
+    some = read_id_range(spark, str(tmp_path / "lake"), "actors", 31, 32)
+    assert sorted(row.id for row in some.collect()) == [31, 32] and len(some.inputFiles()) == 2
+    assert read_id_range(spark, str(tmp_path / "lake"), "actors", 50, 60).inputFiles() == []
