@@ -1,7 +1,6 @@
 """What the edit log says about films. Edits take effect in the order they were made, not the order they arrived."""
 
-from collections.abc import Iterator
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +22,15 @@ def latest_edits(edits: DataFrame) -> DataFrame:
     return last_per_key(edits, ["id"], EDIT_ORDER)
 
 
-def monthly_batches(edits: DataFrame) -> Iterator[DataFrame]:
+def monthly_batches(edits: DataFrame) -> dict[date, DataFrame]:
     """The edits by UTC calendar month of arrival, oldest first. Each batch is a range that reaches the scan."""
     months = edits.select(F.trunc(utc_day("received_at"), "month").alias("month")).distinct()
+    batches = {}
     for month in sorted(row.month for row in months.collect()):
         start = datetime(month.year, month.month, 1, tzinfo=UTC)
         end = (start + timedelta(days=31)).replace(day=1)
-        yield edits.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+        batches[month] = edits.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+    return batches
 
 
 def film_history(edits: DataFrame) -> DataFrame:

@@ -1,29 +1,53 @@
 """Jobs that apply the `movie_updates` log in `data_dir` to its films."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.changes.edits import change_report, film_history, monthly_batches
 from reelmart.changes.tables import FilmTable, YearlyMart
-from reelmart.runtime.scratch import output_folder
-from reelmart.sinks.warehouse import MAIN, Warehouse
+from reelmart.operators.rows import literal_rows
+from reelmart.runtime.parallel import run_together
+from reelmart.sinks.warehouse import LIVE, MAIN, Warehouse
 from reelmart.sources.tables import load
 
 
 def _apply_log(spark: SparkSession, data_dir: str, target: FilmTable | YearlyMart) -> DataFrame:
     target.start_from(load(spark, data_dir, "movies"))
-    for batch in monthly_batches(load(spark, data_dir, "movie_updates")):
+    for batch in monthly_batches(load(spark, data_dir, "movie_updates")).values():
         target.apply(batch)
     return target.read()
 
 
 def upsert_movie_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the edit log into a stored film table month by month, with inserts, updates and deletes."""
-    return _apply_log(spark, data_dir, FilmTable(spark, f"{output_folder(spark, output_dir)}/edited_movies"))
+    """Merge the edit log into `live.films` month by month, with inserts, updates and deletes."""
+    return _apply_log(spark, data_dir, FilmTable(Warehouse(spark, output_dir), "films"))
 
 
 def incremental_mart_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the yearly mart current month by month, writing only the years that each batch changes."""
-    return _apply_log(spark, data_dir, YearlyMart(spark, f"{output_folder(spark, output_dir)}/yearly_mart"))
+    """Keep `live.yearly_mart` current month by month, writing only the years that each batch changes."""
+    return _apply_log(spark, data_dir, YearlyMart(Warehouse(spark, output_dir)))
+
+
+def catalog_changing_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the edited films, all films and the yearly mart current, and count each by its catalog name every month."""
+    warehouse, movies = Warehouse(spark, output_dir), load(spark, data_dir, "movies")
+    batches = monthly_batches(load(spark, data_dir, "movie_updates"))
+    tables = {
+        "film_state": (FilmTable(warehouse, "film_state"), movies.where(F.lit(False)), F.count("date")),
+        "films": (FilmTable(warehouse, "films"), movies, F.count("date")),
+        "yearly_mart": (YearlyMart(warehouse), movies, F.coalesce(F.sum("cnt_movies"), F.lit(0))),
+    }
+
+    def follow(name: str) -> list[tuple]:
+        (table, first_rows, n_dated_films), counts = tables[name], []
+        table.start_from(first_rows)
+        for month, edits in batches.items():
+            table.apply(edits)
+            counts.append((month, name, *warehouse.read_table(name, LIVE).agg(F.count("*"), n_dated_films).first()))
+        return counts
+
+    rows = sorted(row for counts in run_together(spark, follow, tables) for row in counts)
+    return literal_rows(spark, rows, "batch_month date, table_name string, n_rows bigint, n_dated_films bigint")
 
 
 def movie_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

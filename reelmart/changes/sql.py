@@ -44,3 +44,32 @@ SELECT id, CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'removed'
 FROM ({_staged("FROM movies")}) o FULL JOIN ({_staged(EDITED_MOVIES)}) n USING (id)
 WHERE id IS NOT NULL AND changed_columns IS DISTINCT FROM ''
 """
+
+MONTHLY_TABLE_SIZES = """
+WITH edits AS (
+    SELECT *, date_trunc('month', make_timestamp(epoch_us(received_at)))::DATE AS month FROM movie_updates
+), months AS (
+    SELECT DISTINCT month AS batch_month FROM edits
+), latest AS (
+    SELECT batch_month, id, date, is_deleted FROM months JOIN edits ON month <= batch_month
+    QUALIFY row_number() OVER (PARTITION BY batch_month, id ORDER BY changed_at DESC, update_id DESC) = 1
+), film_state AS (
+    SELECT batch_month, id, date FROM latest WHERE NOT is_deleted
+), films AS (
+    FROM film_state
+    UNION ALL
+    FROM (SELECT batch_month, id, date FROM months, movies) ANTI JOIN latest USING (batch_month, id)
+), stored AS (
+    SELECT batch_month, 'film_state' AS table_name, (date IS NOT NULL)::BIGINT AS n FROM film_state
+    UNION ALL
+    SELECT batch_month, 'films', (date IS NOT NULL)::BIGINT FROM films
+    UNION ALL
+    SELECT batch_month, 'yearly_mart', count(*)
+    FROM (FROM films QUALIFY count(*) OVER (PARTITION BY batch_month, id) = 1 AND date IS NOT NULL)
+    GROUP BY batch_month, date
+)
+SELECT batch_month, table_name, count(n) AS n_rows, coalesce(sum(n), 0)::BIGINT AS n_dated_films
+FROM (SELECT batch_month, unnest(['film_state', 'films', 'yearly_mart']) AS table_name FROM months)
+LEFT JOIN stored USING (batch_month, table_name)
+GROUP BY ALL
+"""

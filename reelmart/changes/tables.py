@@ -3,27 +3,28 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.changes.edits import EDIT_ORDER, latest_edits
 from reelmart.models.staging import stg_movies
 from reelmart.schemas import FILM_ATTRIBUTES, MOVIE_UPDATES
-from reelmart.sinks.incremental import KeyedTable, add_to_totals
+from reelmart.sinks.incremental import KeyedTable, LiveView, add_to_totals
+from reelmart.sinks.warehouse import Warehouse
 
 
 class FilmTable:
-    """The stored films, each with the edit that last touched it.
+    """The stored films, each with the edit that last touched it. The catalog shows them as `live.<name>`.
 
     A deleted film stays as a marked row, so that an older edit that arrives later cannot revive it. As only edits
     newer than the stored one are applied, batches may repeat and come in any order.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, attributes: tuple[str, ...] = FILM_ATTRIBUTES):
-        self._attributes = attributes
+    def __init__(self, warehouse: Warehouse, name: str, attributes: tuple[str, ...] = FILM_ATTRIBUTES):
+        self._view = LiveView(warehouse, name, ["id", *attributes, "changed_at AS updated_at"], "NOT is_deleted")
         schema = StructType([MOVIE_UPDATES.schema[name] for name in ("id", *attributes, *EDIT_ORDER, "is_deleted")])
-        self.table = KeyedTable(spark, folder, schema, ["id"])
+        self.table = KeyedTable(warehouse.spark, self._view.folder, schema, ["id"], self._view)
 
     def start_from(self, movies: DataFrame) -> None:
         """Store the films as they are, unless the table exists already."""
@@ -32,7 +33,7 @@ class FilmTable:
 
     def apply(self, edits: DataFrame) -> None:
         """Merge a batch: a film's newest edit replaces all its rows, inserts it or deletes it."""
-        edited = self.table.read().where(F.col("update_id").isNotNull())
+        edited = self.table.read_around(edits).where(F.col("update_id").isNotNull())
         applied = edited.select("id", F.struct(*EDIT_ORDER).alias("last"))
         is_newer = F.col("last").isNull() | (F.struct(*EDIT_ORDER) > F.col("last"))
         offered = latest_edits(edits.select(*self.table.schema.names))
@@ -40,8 +41,7 @@ class FilmTable:
 
     def read(self) -> DataFrame:
         """The films, with `updated_at` null on those that were never edited."""
-        live = self.table.read().where(~F.col("is_deleted"))
-        return live.select("id", *self._attributes, F.col("changed_at").alias("updated_at"))
+        return self._view.of(self.table.read())
 
 
 class FollowingMart:
@@ -51,12 +51,12 @@ class FollowingMart:
     or change in are written. `counted` says which of the table's rows belong in the mart.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, films: KeyedTable, keys: list[str], counted: Column):
-        self._films, self._counted = films, counted
+    def __init__(self, view: LiveView, films: KeyedTable, keys: list[str], counted: Column):
+        self._view, self._films, self._counted = view, films, counted
         schema = StructType([films.schema[key] for key in keys])
         for measure in ("cnt_movies", "total_length_min", "cnt_movies_w_length"):
             schema.add(measure, "long")
-        self.totals = KeyedTable(spark, folder, schema, keys)
+        self.totals = KeyedTable(view.warehouse.spark, view.folder, schema, keys, view, n_parts=1)
 
     @contextmanager
     def following(self) -> Iterator[None]:
@@ -66,8 +66,7 @@ class FollowingMart:
         self._catch_up()
 
     def read(self) -> DataFrame:
-        total = F.when(F.col("cnt_movies_w_length") > 0, F.col("total_length_min"))
-        return self.totals.read().withColumn("total_length_min", total)
+        return self._view.of(self.totals.read())
 
     def _catch_up(self) -> None:
         batch_id = self._films.last_batch
@@ -87,16 +86,17 @@ class FollowingMart:
 
 
 class YearlyMart:
-    """The yearly mart under edits.
+    """The yearly mart under edits, as `live.yearly_mart`.
 
     It keeps just the year and length of the staged films. The rows that staging dropped need not be kept, because an
     edit replaces all rows of its id.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.films = FilmTable(spark, f"{folder}/films", ("date", "minute"))
+    def __init__(self, warehouse: Warehouse):
+        self.films = FilmTable(warehouse, "yearly_mart_films", ("date", "minute"))
         counted = ~F.col("is_deleted") & F.col("date").isNotNull()
-        self.mart = FollowingMart(spark, f"{folder}/movies_by_year", self.films.table, ["date"], counted)
+        columns = ["date", "cnt_movies", "try_divide(total_length_min, cnt_movies_w_length) AS avg_length_min"]
+        self.mart = FollowingMart(LiveView(warehouse, "yearly_mart", columns), self.films.table, ["date"], counted)
 
     def start_from(self, movies: DataFrame) -> None:
         with self.mart.following():
@@ -107,5 +107,4 @@ class YearlyMart:
             self.films.apply(edits)
 
     def read(self) -> DataFrame:
-        mean = F.try_divide("total_length_min", "cnt_movies_w_length")
-        return self.mart.read().select("date", "cnt_movies", mean.alias("avg_length_min"))
+        return self.mart.read()

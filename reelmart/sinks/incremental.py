@@ -1,65 +1,121 @@
-"""Parquet tables that change batch by batch, at a cost that follows the batch and not the table."""
+"""Parquet tables that change batch by batch, at a cost that follows what the batch touches and not the table."""
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+import re
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from reelmart.operators.joins import lookup_join
-from reelmart.operators.keys import last_per_key
+from reelmart.functions.sql_text import identifier
+from reelmart.operators.joins import join_on
 from reelmart.operators.rows import literal_rows, union_all
 from reelmart.runtime.files import SharedPath
+from reelmart.runtime.sizing import SHUFFLE_PARTITIONS, input_bytes
 from reelmart.sinks.journal import Journal
+from reelmart.sinks.warehouse import LIVE, Warehouse
 
 # The optional column of a change that removes its key.
 DELETED = "_deleted"
 MAX_CHANGE_SETS = 16
+BYTES_PER_PART = 64 << 20
+
+# A part's layers take turns in this many folders, so those that a reader has open are not the next to be overwritten.
+_N_LAYER_FOLDERS = 2 * (MAX_CHANGE_SETS + 1)
 
 
 def _struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def _files_in_sql(folder: str, below: Sequence[str] = ()) -> str:
+    escaped = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    return "parquet." + identifier(f"{escaped}/{{{','.join(below)}}}" if below else escaped)
+
+
+@dataclass(frozen=True)
+class LiveView:
+    """How the catalog shows a changing table: as `live.<name>`, always as of its last finished batch."""
+
+    warehouse: Warehouse
+    name: str
+    columns: Sequence[str] = ("*",)
+    condition: str = "true"
+
+    @property
+    def folder(self) -> str:
+        """Where in the warehouse the table behind the view belongs."""
+        return f"{self.warehouse.root}/{LIVE}/{self.name}/table"
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.condition).selectExpr(*self.columns)
+
+    def point_at(self, rows: str) -> None:
+        sql = f"SELECT {', '.join(self.columns)} FROM ({rows}) WHERE {self.condition}"
+        self.warehouse.define_view(self.name, sql, LIVE)
+
+
 class AppendTable:
-    """A table that grows by one partition per batch. Writing a batch again replaces it, so no row is doubled."""
+    """A table that grows by one partition per batch. A batch that is appended again is ignored, so no row is doubled."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
-        self._spark, self._folder, self.schema = spark, folder, _struct(schema)
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, view: LiveView | None = None):
+        self._spark, self._folder, self._view = spark, SharedPath(spark, folder), view
+        self.schema = _struct(schema)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch and return it as read back."""
-        path = f"{self._folder}/batch_id={batch_id}"
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(path)
-        return rows.sparkSession.read.schema(self.schema).parquet(path)
+        path = self._folder / f"batch_id={batch_id}"
+        if (path / "_SUCCESS").exists():
+            # A replayed batch is still computed, since that restores its stream's state.
+            rows.write.format("noop").mode("append").save()
+        else:
+            rows.select(*self.schema.names).to(self.schema).write.mode("overwrite").parquet(str(path))
+        if self._view:
+            columns = ", ".join(map(identifier, self.schema.names))
+            self._view.point_at(f"SELECT {columns} FROM {_files_in_sql(str(self._folder))} WHERE batch_id <= {batch_id}")
+        return rows.sparkSession.read.schema(self.schema).parquet(str(path))
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before one."""
-        if not SharedPath(self._spark, self._folder).exists():
+        if not self._folder.exists():
             return literal_rows(self._spark, [], self.schema)
-        rows = self._spark.read.schema(StructType([*self.schema]).add("batch_id", "long")).parquet(self._folder)
+        rows = self._spark.read.schema(StructType([*self.schema]).add("batch_id", "long")).parquet(str(self._folder))
         return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
 
 
 @dataclass(frozen=True)
 class _Version:
-    """Which files make up a keyed table, and the last batch that went into them."""
+    """Per part, the layer that is its base, if any, and those with its changes; and what the last batch `touched`."""
 
-    slot: str = "blue"
-    has_base: bool = False
-    n_change_sets: int = 0
+    bases: list[int | None] = field(default_factory=list)
+    changes: list[list[int]] = field(default_factory=list)
+    touched: list[int] | None = None
     batch_id: int = -1
 
+    @classmethod
+    def empty(cls, n_parts: int) -> "_Version":
+        return cls([None] * n_parts, [[] for _ in range(n_parts)])
+
+    @property
+    def parts(self) -> range:
+        return range(len(self.bases))
+
+    def next_layer(self, part: int) -> int:
+        return ([self.bases[part] or 0, *self.changes[part]][-1] + 1) % _N_LAYER_FOLDERS
+
 
 class KeyedTable:
     """A table that takes upserts and deletes by key: what `MERGE INTO` does on a table format, on plain Parquet.
 
-    A merge writes only its changes, and reading lays them over the base rows. After `max_change_sets` merges they are
-    folded into a new base in the table's other slot. Files count only once the journal names them, so a merge that
-    stops halfway leaves the previous version readable.
+    Rows are dealt into parts by a hash of their first key. A merge adds a layer of changes to the parts that it
+    touches, and reading lays these over the part's base. A part with `max_change_sets` layers is folded into a new base,
+    while the others are left alone. Files count only once the journal names them, so a merge that stops halfway leaves
+    the previous version readable.
+
+    `n_parts` is fixed by the first write. By default it follows the size of a load, or a stream's shuffle partitions.
     """
 
     def __init__(
@@ -68,10 +124,16 @@ class KeyedTable:
         folder: str,
         schema: StructType | str,
         keys: Sequence[str],
+        view: LiveView | None = None,
+        n_parts: int | None = None,
         max_change_sets: int = MAX_CHANGE_SETS,
     ):
-        self._spark, self._folder, self._max_change_sets = spark, folder, max_change_sets
+        if not 1 <= max_change_sets <= MAX_CHANGE_SETS:
+            raise ValueError(f"a part keeps from 1 to {MAX_CHANGE_SETS} change sets")
+        self._spark, self._folder, self._view = spark, str(SharedPath(spark, folder)), view
+        self._n_parts, self._max_change_sets = n_parts, max_change_sets
         self.schema, self.keys = _struct(schema), list(keys)
+        self._stored_schema = StructType([*self.schema]).add(DELETED, "boolean").add("_batch", "long")
 
     @property
     def last_batch(self) -> int:
@@ -79,14 +141,25 @@ class KeyedTable:
         return self._open()[1].batch_id
 
     def read(self) -> DataFrame:
-        return self._rows(self._open()[1])
+        version = self._open()[1]
+        return self._rows(version, version.parts)
+
+    def read_around(self, batch: DataFrame) -> DataFrame:
+        """The rows of just those parts that can hold a value of the first key that `batch` has."""
+        version = self._open()[1]
+        if len(version.parts) <= 1:
+            return self._rows(version, version.parts)
+        return self._rows(version, batch.agg(F.collect_set(self._part(version))).first()[0])
 
     def load(self, rows: DataFrame) -> None:
         """Store the first rows of a new table, as batch 0. They may repeat keys."""
         journal, version = self._open()
         if version.batch_id >= 0:
             raise FileExistsError(f"{self._folder} already holds a table")
-        self._rebase(journal, replace(version, batch_id=0), rows)
+        by_size = min(input_bytes(rows) // BYTES_PER_PART + 1, int(self._spark.conf.get(SHUFFLE_PARTITIONS)))
+        version = replace(_Version.empty(self._n_parts or by_size), batch_id=0)
+        journal.append(asdict(self._rebased(version, version.parts, rows)))
+        self.show()
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Replace all rows of each changed key by its one row in `changes`, or by none if that is marked `DELETED`.
@@ -97,66 +170,111 @@ class KeyedTable:
         batch_id = version.batch_id + 1 if batch_id is None else batch_id
         if batch_id <= version.batch_id:
             return
-        if version.n_change_sets >= self._max_change_sets:
-            version = self._rebase(journal, version, self._rows(version))
-        marked = changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False))
-        path = self._change_path(version, version.n_change_sets)
-        marked.select(*self.schema.names, DELETED).write.mode("overwrite").parquet(path)
-        journal.append(asdict(replace(version, n_change_sets=version.n_change_sets + 1, batch_id=batch_id)))
+        if not version.parts:
+            version = _Version.empty(self._n_parts or int(changes.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
+        if full := {part for part in version.parts if len(version.changes[part]) >= self._max_change_sets}:
+            version = self._rebased(version, full, self._rows(version, full))
+        version = replace(version, batch_id=batch_id)
+        touched = self._write(version, changes)
+        layers = [version.changes[part] + [version.next_layer(part)] * (part in touched) for part in version.parts]
+        journal.append(asdict(replace(version, changes=layers, touched=sorted(touched))))
+        self.show()
+
+    def show(self) -> None:
+        """Point the table's view, if it has one, at the last finished batch."""
+        if self._view:
+            version = self._open()[1]
+            nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) {identifier(f.name)}" for f in self._stored_schema)
+            base, changes = (
+                _files_in_sql(f"{self._folder}/rows", layers) if layers else f"(SELECT {nulls} WHERE false)"
+                for layers in _layers(version, version.parts)
+            )
+            self._view.point_at(self._overlay().format(base=base, changes=changes))
 
     def last_change(self) -> DataFrame:
         """What the last batch did: the rows it removed with `sign` -1, and those it added with `sign` 1."""
         version = self._open()[1]
-        if not version.n_change_sets:
-            return self._rows(version).withColumn("sign", F.lit(1))
-        earlier = replace(version, n_change_sets=version.n_change_sets - 1)
-        changes = self._change_set(version, earlier.n_change_sets)
-        removed = self._rows(earlier, wanted=changes.select(*self.keys))
-        return union_all([removed.withColumn("sign", F.lit(-1)), _live(changes).withColumn("sign", F.lit(1))])
+        if version.touched is None:
+            return self.read().withColumn("sign", F.lit(1))
+        before, last = (replace(version, changes=[all_[cut] for all_ in version.changes]) for cut in (slice(-1), slice(-1, None)))
+        changes = self._scan(_layers(last, version.touched)[1])
+        removed = join_on(self._rows(before, version.touched), changes.select(*self.keys), self.keys, "left_semi", True)
+        added = changes.where(~F.col(DELETED)).select(*self.schema.names)
+        return union_all([removed.withColumn("sign", F.lit(-1)), added.withColumn("sign", F.lit(1))])
 
     def _open(self) -> tuple[Journal, _Version]:
         journal = Journal(self._spark, f"{self._folder}/journal")
         return journal, _Version(**journal.last or {})
 
-    def _rebase(self, journal: Journal, version: _Version, rows: DataFrame) -> _Version:
-        slot = "green" if version.slot == "blue" else "blue"
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self._folder}/{slot}/base")
-        rebased = replace(version, slot=slot, has_base=True, n_change_sets=0)
-        journal.append(asdict(rebased))
-        return rebased
-
-    def _rows(self, version: _Version, wanted: DataFrame | None = None) -> DataFrame:
-        """A version's rows, or those of the distinct `wanted` keys. Either way the base is joined only once."""
-        parts = []
-        sets = [self._change_set(version, n).withColumn("_set", F.lit(n)) for n in range(version.n_change_sets)]
-        if sets:
-            changes = union_all(sets) if wanted is None else self._match(union_all(sets), wanted, "left_semi")
-            parts.append(_live(last_per_key(changes, self.keys, ["_set"]) if len(sets) > 1 else changes).drop("_set"))
-        if version.has_base:
-            base = self._spark.read.schema(self.schema).parquet(f"{self._folder}/{version.slot}/base")
-            unchanged = base if wanted is None else wanted
-            if sets:
-                unchanged = self._match(unchanged, union_all(sets), "left_anti")
-            parts.append(unchanged if wanted is None else self._match(base, unchanged, "left_semi"))
-        return union_all(parts) if parts else literal_rows(self._spark, [], self.schema)
-
-    def _match(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        return lookup_join(rows, others.select(*self.keys), self.keys, how, nulls_match=True)
-
-    def _change_set(self, version: _Version, number: int) -> DataFrame:
-        schema = StructType([*self.schema, StructField(DELETED, BooleanType())])
-        return self._spark.read.schema(schema).parquet(self._change_path(version, number))
-
-    def _change_path(self, version: _Version, number: int) -> str:
-        return f"{self._folder}/{version.slot}/changes-{number}"
-
-
-def _live(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col(DELETED)).drop(DELETED)
+    def _part(self, version: _Version) -> Column:
+        key = F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType)
+        return F.pmod(F.hash(key), F.lit(len(version.parts))) if len(version.parts) > 1 else F.lit(0)
+
+    def _write(self, version: _Version, rows: DataFrame) -> set[int]:
+        """Write rows as the next layer of their parts, and return the parts that got any."""
+        marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+        placed = marked.withColumn("_batch", F.lit(version.batch_id)).to(self._stored_schema)
+        placed = placed.withColumn("_part", self._part(version))
+        if len(version.parts) > 1:
+            placed = placed.hint("rebalance", "_part")
+        layer, written = F.lit([version.next_layer(part) for part in version.parts])[F.col("_part")], Observation()
+        writer = placed.withColumn("_layer", layer).observe(written, F.collect_set("_part").alias("parts")).write
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_part", "_layer")
+        writer.parquet(f"{self._folder}/rows")
+        return set(written.get["parts"])
+
+    def _rebased(self, version: _Version, parts: Collection[int], rows: DataFrame) -> _Version:
+        """Write `rows` as all there is in some parts."""
+        filled, bases, changes = self._write(version, rows), list(version.bases), list(version.changes)
+        for part in parts:
+            bases[part], changes[part] = version.next_layer(part) if part in filled else None, []
+        return replace(version, bases=bases, changes=changes)
+
+    def _rows(self, version: _Version, parts: Collection[int]) -> DataFrame:
+        base, changes = map(self._scan, _layers(version, parts))
+        return self._spark.sql(self._overlay(), base=base, changes=changes)
+
+    def _overlay(self) -> str:
+        """The rows, as SQL over a `{base}` and `{changes}`. Both are stored, so adaptive execution splits a hot key."""
+        columns, keys = ", ".join(map(identifier, self.schema.names)), list(map(identifier, self.keys))
+        return f"""
+            SELECT {columns} FROM {{base}} base
+            LEFT ANTI JOIN {{changes}} newer ON {" AND ".join(f"base.{key} <=> newer.{key}" for key in keys)}
+            UNION ALL
+            SELECT {columns} FROM (
+                SELECT inline(array(max_by(struct({columns}, {DELETED}), _batch)))
+                FROM {{changes}} GROUP BY {", ".join(keys)}
+            ) WHERE NOT {DELETED}"""
+
+    def _scan(self, layers: Sequence[str]) -> DataFrame:
+        if not layers:
+            return literal_rows(self._spark, [], self._stored_schema)
+        return self._spark.read.schema(self._stored_schema).parquet(*[f"{self._folder}/rows/{at}" for at in layers])
+
+
+def keyed_table(
+    spark: SparkSession, root: str, name: str, schema: StructType | str, keys: Sequence[str], n_parts: int | None = None
+) -> KeyedTable:
+    """A keyed table that the warehouse at `root` shows whole, as `live.<name>`."""
+    view = LiveView(Warehouse(spark, root), name)
+    return KeyedTable(spark, view.folder, schema, keys, view, n_parts)
+
+
+def append_table(spark: SparkSession, root: str, name: str, schema: StructType | str) -> AppendTable:
+    """A growing table that the warehouse at `root` shows whole, as `live.<name>`."""
+    view = LiveView(Warehouse(spark, root), name)
+    return AppendTable(spark, view.folder, schema, view)
+
+
+def _layers(version: _Version, parts: Collection[int]) -> tuple[list[str], list[str]]:
+    """The folders of the parts' bases, and those of their changes."""
+    bases = [(part, version.bases[part]) for part in parts if version.bases[part] is not None]
+    changes = [(part, layer) for part in parts for layer in version.changes[part]]
+    return tuple([f"_part={part}/_layer={layer}" for part, layer in found] for found in (bases, changes))
 
 
 def add_to_totals(totals: KeyedTable, amounts: DataFrame, batch_id: int) -> None:
-    """Add signed amounts to a table of running sums, writing only the keys whose sums change.
+    """Add signed amounts to a small table of running sums, writing only the keys whose sums change.
 
     `amounts` has the table's columns and any number of rows per key. A key whose sums all reach zero is removed.
     """

@@ -10,7 +10,7 @@ from reelmart.functions.values import MICROS_PER_HOUR, MICROS_PER_MINUTE, time_s
 from reelmart.operators.rows import union_all
 from reelmart.runtime.scratch import materialize
 from reelmart.schemas import FILM_ATTRIBUTES, MOVIE_UPDATES
-from reelmart.sinks.incremental import DELETED, KeyedTable, add_to_totals
+from reelmart.sinks.incremental import DELETED, add_to_totals, keyed_table
 from reelmart.streaming.feeds import each_batch, first_seen, unless_merged
 
 SESSION_GAP_MINUTES = 30
@@ -26,7 +26,7 @@ class LatestFilmState:
     def __init__(self, spark: SparkSession, folder: str):
         schema = StructType([MOVIE_UPDATES.schema[c] for c in ("id", *FILM_ATTRIBUTES, "update_id", "changed_at")])
         self.folder = folder
-        self._films = KeyedTable(spark, f"{folder}/films", schema, ["id"])
+        self._films = keyed_table(spark, folder, "latest_film_state", schema, ["id"])
 
     def writers(self, edits: DataFrame) -> list[DataStreamWriter]:
         changes = latest_edits(edits.drop("received_at")).withColumnRenamed("is_deleted", DELETED)
@@ -46,7 +46,7 @@ class UpdateActivity:
     def __init__(self, spark: SparkSession, folder: str):
         schema = "edit_day date, n_edits bigint, n_films bigint, n_deletes bigint, n_late bigint"
         self.folder = folder
-        self._days = KeyedTable(spark, f"{folder}/days", schema, ["edit_day"])
+        self._days = keyed_table(spark, folder, "update_activity", schema, ["edit_day"], n_parts=1)
 
     def writers(self, edits: DataFrame) -> list[DataStreamWriter]:
         is_late = F.unix_micros("received_at") - F.unix_micros("changed_at") > MICROS_PER_HOUR
@@ -75,7 +75,7 @@ class EditSessions:
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = SESSION_GAP_MINUTES):
         schema = "id bigint, started_at timestamp, ended_at timestamp, n_edits bigint, n_deletes bigint"
         self.folder, self._gap = folder, gap_minutes * MICROS_PER_MINUTE
-        self._sessions = KeyedTable(spark, f"{folder}/sessions", schema, ["id", "started_at"])
+        self._sessions = keyed_table(spark, folder, "edit_sessions", schema, ["id", "started_at"])
 
     def writers(self, edits: DataFrame) -> list[DataStreamWriter]:
         new_edits = first_seen(edits.select("update_id", "id", "changed_at", "is_deleted"))
@@ -94,7 +94,7 @@ class EditSessions:
             F.count_if("is_deleted").alias("n_deletes"),
         )
         new = materialize(slots, "edit-slots")
-        spans = union_all([new, self._sessions.read().join(new.select("id"), "id", "left_semi")])
+        spans = union_all([new, self._sessions.read_around(new).join(new.select("id"), "id", "left_semi")])
 
         in_order = Window.partitionBy("id").orderBy("started_at", "ended_at")
         reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from reelmart.runtime.files import SharedPath
+from reelmart.runtime.scratch import scratch_scope
 from reelmart.runtime.sizing import SHUFFLE_PARTITIONS, input_bytes, partitions_for
 from reelmart.sinks.incremental import KeyedTable
 from reelmart.sources.landing import delivery_glob
@@ -32,7 +33,7 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 
 class StreamingJob(Protocol):
-    """A job bound to a folder of its own, which holds its tables and its checkpoint.
+    """A job bound to a folder of its own, which holds its checkpoint and is the warehouse of its `live` tables.
 
     Stopped and started again on the same folder, it neither loses nor doubles a row. No job sets a watermark, because
     no row is too late to count; give large ones the settings in `ROCKSDB_STATE`.
@@ -107,8 +108,16 @@ def first_seen(stream: DataFrame) -> DataFrame:
 
 
 def each_batch(stream: DataFrame, checkpoint: str, handle: BatchHandler) -> DataStreamWriter:
-    """A writer that hands each batch's new or updated rows to `handle`, which must bear getting a batch twice."""
-    return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle)
+    """A writer that hands each batch's new or updated rows to `handle`, which must bear getting a batch twice.
+
+    Whatever a batch puts in scratch space goes when it ends.
+    """
+
+    def scoped(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_id)
+
+    return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(scoped)
 
 
 def unless_merged(table: KeyedTable, handle: BatchHandler) -> BatchHandler:
@@ -119,6 +128,7 @@ def unless_merged(table: KeyedTable, handle: BatchHandler) -> BatchHandler:
             handle(batch, batch_id)
         else:
             batch.write.format("noop").mode("append").save()
+            table.show()
 
     return guarded
 

@@ -9,10 +9,11 @@ from reelmart.operators.joins import lookup_join
 from reelmart.operators.rows import drop_missing, union_all
 from reelmart.quality.checks import not_null
 from reelmart.runtime.parallel import run_together
-from reelmart.runtime.scratch import materialize
+from reelmart.runtime.scratch import materialize, scratch_folder
 from reelmart.schemas import ACTORS, RELEASES, TableSpec
-from reelmart.sinks.incremental import AppendTable, KeyedTable, add_to_totals
-from reelmart.sources.csv_files import OK, CsvFiles
+from reelmart.sinks.incremental import AppendTable, KeyedTable, add_to_totals, append_table, keyed_table
+from reelmart.sources.csv_files import BAD_HEADER, OK, CsvFiles
+from reelmart.sources.landing import list_deliveries
 from reelmart.streaming.feeds import each_batch, first_seen
 
 
@@ -24,17 +25,19 @@ def _append_all(batch_id: int, rows: dict[AppendTable, DataFrame]) -> list[DataF
 class CsvIngest:
     """A table loaded from CSV files as they land. Files with the same bytes are one delivery and load once.
 
-    Invalid files are listed in `quarantine` and do not stop the stream.
+    Invalid files are listed in `quarantine` and do not stop the stream. Spark's file source starts a batch for an empty
+    file but gives no row for it, so each batch also looks for those in the `landing` folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec = RELEASES):
-        self.folder, self._spec = folder, spec
-        self._rows = AppendTable(spark, f"{folder}/{spec.name}", spec.schema)
+    def __init__(self, spark: SparkSession, folder: str, landing: str, spec: TableSpec = RELEASES):
+        self.folder, self._landing, self._spec = folder, landing, spec
+        self._rows = append_table(spark, folder, f"ingested_{spec.name}", spec.schema)
         self._loaded = AppendTable(spark, f"{folder}/loaded_files", "digest string, path string")
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", "path string, status string, n_bad_records bigint")
+        refusals = "path string, status string, n_bad_records bigint"
+        self.quarantine = append_table(spark, folder, f"refused_{spec.name}_files", refusals)
 
     def writers(self, deliveries: DataFrame) -> list[DataStreamWriter]:
-        """`deliveries` is a stream of files, as from `watch_deliveries`."""
+        """`deliveries` is the stream of the landing folder's files, as from `watch_deliveries`."""
         return [each_batch(deliveries, f"{self.folder}/checkpoint", self._load)]
 
     def read(self) -> DataFrame:
@@ -47,7 +50,10 @@ class CsvIngest:
         valid = judged.where(F.col("status") == OK).groupBy("digest").agg(F.min("path").alias("path"))
         fresh = self._loaded.append(valid.join(self._loaded.read(before=batch_id), "digest", "left_anti"), batch_id)
         rows = files.rows(self._spec, skip=judged.join(fresh, "path", "left_anti"))
-        _append_all(batch_id, {self._rows: rows, self.quarantine: judged.where(F.col("status") != OK)})
+        empty = list_deliveries(arrived.sparkSession, self._landing, [self._spec.csv_name]).where(F.col("n_bytes") == 0)
+        unlisted = empty.join(self.quarantine.read(before=batch_id), "path", "left_anti")
+        refused = union_all([judged.where(F.col("status") != OK), unlisted.withColumn("status", F.lit(BAD_HEADER))])
+        _append_all(batch_id, {self._rows: rows, self.quarantine: refused})
 
 
 class DistinctCredits:
@@ -55,8 +61,8 @@ class DistinctCredits:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self._credits = AppendTable(spark, f"{folder}/credits", ACTORS.schema)
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", ACTORS.schema)
+        self._credits = append_table(spark, folder, "distinct_credits", ACTORS.schema)
+        self.quarantine = append_table(spark, folder, "credits_without_film", ACTORS.schema)
 
     def writers(self, actors: DataFrame) -> list[DataStreamWriter]:
         return [
@@ -75,13 +81,14 @@ class ReleaseChecks:
         self.folder = folder
         # Reduced once, not per batch, to each id's year: null if staging drops the id.
         year = F.when(F.count("*") == 1, F.max("date")).alias("film_year")
-        self._films = materialize(drop_missing(movies, ["id"]).groupBy("id").agg(year, F.lit(True).alias("known")))
-        self._counts = KeyedTable(
-            spark, f"{folder}/counts", "country string, verdict string, n_rows bigint", ["country", "verdict"]
-        )
-        self.accepted = AppendTable(spark, f"{folder}/accepted", RELEASES.schema)
+        years = drop_missing(movies, ["id"]).groupBy("id").agg(year, F.lit(True).alias("known"))
+        self._films = KeyedTable(spark, scratch_folder(spark, "film-years"), years.schema, ["id"])
+        self._films.load(years)
+        counts = "country string, verdict string, n_rows bigint"
+        self._counts = keyed_table(spark, folder, "release_verdicts", counts, ["country", "verdict"], n_parts=1)
+        self.accepted = append_table(spark, folder, "accepted_releases", RELEASES.schema)
         with_verdict = StructType([*RELEASES.schema]).add("verdict", "string")
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", with_verdict)
+        self.quarantine = append_table(spark, folder, "refused_releases", with_verdict)
 
     def writers(self, releases: DataFrame) -> list[DataStreamWriter]:
         return [each_batch(releases, f"{self.folder}/checkpoint", self._check)]
@@ -98,8 +105,8 @@ class ReleaseChecks:
             .when(F.year("date") < F.col("film_year"), "too_early")
             .otherwise(OK)
         )
-        judged = lookup_join(releases, self._films, ["id"], "left").withColumn("verdict", verdict)
+        with_years = lookup_join(releases, self._films.read_around(releases), ["id"], "left")
+        judged = materialize(with_years.withColumn("verdict", verdict), "verdicts")
         is_ok = F.col("verdict") == OK
-        good, bad = _append_all(batch_id, {self.accepted: judged.where(is_ok), self.quarantine: judged.where(~is_ok)})
-        stored = union_all([good.withColumn("verdict", F.lit(OK)), bad])
-        add_to_totals(self._counts, stored.select("country", "verdict", F.lit(1).alias("n_rows")), batch_id)
+        _append_all(batch_id, {self.accepted: judged.where(is_ok), self.quarantine: judged.where(~is_ok)})
+        add_to_totals(self._counts, judged.select("country", "verdict", F.lit(1).alias("n_rows")), batch_id)

@@ -27,9 +27,10 @@ def _backfill(spark: SparkSession, data_dir: str, job: StreamingJob, *tables: st
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest release CSV files as they land, loading each delivery exactly once."""
-    job = CsvIngest(spark, output_folder(spark, output_dir), RELEASES)
+    folder = output_folder(spark, output_dir)
     files = load(spark, data_dir, "source_files").where(F.col("file_name") == RELEASES.csv_name)
-    landing = restore_landing(files, [RELEASES.csv_name], f"{job.folder}/feeds/landing")
+    landing = restore_landing(files, [RELEASES.csv_name], f"{folder}/feeds/landing")
+    job = CsvIngest(spark, folder, landing, RELEASES)
     drain(job.writers(watch_deliveries(spark, landing, RELEASES.csv_name, math.ceil(files.count() / DEFAULT_BATCHES))))
     return job.read()
 

@@ -9,7 +9,8 @@ from reelmart.functions.randomness import DEFAULT_SEED, random_key
 from reelmart.models.marts import DEFAULT_MAX_YEAR
 from reelmart.models.staging import DEFAULT_GROUP
 from reelmart.operators.rows import union_all
-from reelmart.sinks.incremental import DELETED, KeyedTable
+from reelmart.sinks.incremental import DELETED, KeyedTable, LiveView
+from reelmart.sinks.warehouse import Warehouse
 from reelmart.streaming.feeds import each_batch, unless_merged
 
 
@@ -31,7 +32,10 @@ class YearThemeMart:
     ):
         self.folder, self._theme_groups, self._seed = folder, theme_groups, seed
         self._films = KeyedTable(spark, f"{folder}/films", "id bigint, date int, minute bigint, theme string", ["id"])
-        self._mart = FollowingMart(spark, f"{folder}/mart", self._films, ["date", "theme"], F.col("date") <= max_year)
+        total = "if(cnt_movies_w_length > 0, total_length_min, NULL) AS total_length_min"
+        columns = ["date", "theme", "cnt_movies", total, "cnt_movies_w_length"]
+        view = LiveView(Warehouse(spark, folder), "movies_by_year_theme", columns)
+        self._mart = FollowingMart(view, self._films, ["date", "theme"], F.col("date") <= max_year)
 
     def writers(self, movies: DataFrame, themes: DataFrame) -> list[DataStreamWriter]:
         draws = (

@@ -2,9 +2,10 @@ from reelmart.changes.edits import film_history, monthly_batches
 from reelmart.changes.sql import EDITED_MOVIES
 from reelmart.changes.tables import FilmTable, YearlyMart
 from reelmart.operators.rows import literal_rows
+from reelmart.runtime.session import session_settings
 from reelmart.schemas import MOVIE_UPDATES, MOVIES
 from reelmart.sources.tables import load
-from tests.helpers import assert_matches_sql, assert_same_rows, edit, film, instant, settings
+from tests.helpers import assert_matches_sql, assert_same_rows, edit, film, instant
 
 
 def edits(spark, *rows):
@@ -14,24 +15,24 @@ def edits(spark, *rows):
 def test_batches_follow_the_utc_month_of_arrival(spark):
     arrivals = ["2023-12-31 23:59:59", "2024-01-01 00:00", "2024-01-31 23:59:59", "2024-02-01 00:00"]
     log = edits(spark, *[edit(n, 1, "2023-01-01", received) for n, received in enumerate(arrivals)])
-    with settings(spark, {"spark.sql.session.timeZone": "America/Lima"}):
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/Lima"}):
         assert [
-            sorted(row.update_id for row in batch.collect()) for batch in monthly_batches(log)
+            sorted(row.update_id for row in batch.collect()) for batch in monthly_batches(log).values()
         ] == [[0], [1, 2], [3]]
 
 
-def test_batches_may_come_in_any_order_and_twice(spark, odd_data, tmp_path):
-    march, april, may = monthly_batches(load(spark, odd_data, "movie_updates"))
+def test_batches_may_come_in_any_order_and_twice(spark, odd_data, warehouse):
+    march, april, may = monthly_batches(load(spark, odd_data, "movie_updates")).values()
     for batch in (may, march, april, march):
-        table = FilmTable(spark, str(tmp_path))
+        table = FilmTable(warehouse, "films")
         table.start_from(load(spark, odd_data, "movies"))
         table.apply(batch)
     assert table.table.last_change().count() == 0
     assert_matches_sql(table.read(), odd_data, EDITED_MOVIES)
 
 
-def test_a_late_edit_does_not_revive_a_deleted_film_but_a_newer_one_does(spark, tmp_path):
-    table = FilmTable(spark, str(tmp_path))
+def test_a_late_edit_does_not_revive_a_deleted_film_but_a_newer_one_does(spark, warehouse):
+    table = FilmTable(warehouse, "films")
     table.apply(edits(spark, edit(2, 1, "2024-03-02", deleted=True)))
     table.apply(edits(spark, edit(1, 1, "2024-03-01", name="Late")))
     assert table.read().count() == 0
@@ -39,8 +40,8 @@ def test_a_late_edit_does_not_revive_a_deleted_film_but_a_newer_one_does(spark,
     assert [row.name for row in table.read().collect()] == ["Back"]
 
 
-def test_the_mart_writes_only_changed_years_and_mends_a_stop_between_commits(spark, tmp_path):
-    yearly = YearlyMart(spark, str(tmp_path))
+def test_the_mart_writes_only_changed_years_and_mends_a_stop_between_commits(spark, warehouse):
+    yearly = YearlyMart(warehouse)
     movies = [film(1, 2000, 90), film(2, 2001, 80), film(3, 2002, 70), film(4, 2003), film(4, 2003)]
     yearly.start_from(literal_rows(spark, movies, MOVIES.schema))
 
@@ -51,9 +52,12 @@ def test_the_mart_writes_only_changed_years_and_mends_a_stop_between_commits(spa
     assert {row.date for row in yearly.mart.totals.last_change().collect()} == {2000, 2001}
 
     yearly.films.apply(edits(spark, edit(3, 4, "2024-04-01", year=2003)))
-    restarted = YearlyMart(spark, str(tmp_path))
+    restarted = YearlyMart(warehouse)
     restarted.apply(edits(spark, moved))
     assert_same_rows(restarted.read(), [(2001, 2, 85.0), (2002, 1, 70.0), (2003, 1, None)])
+    spark.sql("DROP VIEW live.yearly_mart")
+    warehouse.attach_all()
+    assert_same_rows(spark.table("live.yearly_mart"), restarted.read())
 
 
 def test_history_opens_a_version_only_when_something_tracked_changes(spark):

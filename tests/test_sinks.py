@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.rows import literal_rows
 from reelmart.runtime.files import SharedPath
-from reelmart.runtime.scratch import materialize_measured, shared_folder
-from reelmart.sinks.incremental import DELETED, AppendTable, KeyedTable, add_to_totals
+from reelmart.runtime.scratch import materialize, materialize_measured, scratch_scope, shared_folder
+from reelmart.sinks.incremental import DELETED, KeyedTable, LiveView, add_to_totals, append_table
 from reelmart.sinks.journal import ConcurrentWriteError, Journal
 from reelmart.sinks.warehouse import Warehouse, layer_name
 from tests.helpers import assert_same_rows
@@ -40,6 +40,20 @@ def test_a_failed_write_leaves_the_old_table(spark, warehouse):
     assert_same_rows(spark.table("main.numbers"), [(0,), (1,)])
 
 
+def test_a_second_writer_cannot_alter_a_candidate(spark, warehouse):
+    first = warehouse.stage(spark.range(1), "numbers")
+    second = Warehouse(spark, warehouse.root).stage(spark.range(2), "numbers")
+    assert [warehouse.publish(candidate).count() for candidate in (first, second)] == [1, 2]
+
+
+def test_several_tables_are_replaced_together_or_not_at_all(spark, warehouse):
+    warehouse.replace_all({"one": spark.range(1), "two": spark.range(1)}, "main")
+    with pytest.raises(PySparkException, match="stop"):
+        warehouse.replace_all({"one": spark.range(2), "two": failing_halfway(spark)}, "main")
+    assert [spark.table(f"main.{name}").count() for name in ("one", "two")] == [1, 1]
+    assert warehouse.stage(spark.range(3), "one", "main").slot == "green"
+
+
 def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
     spark.range(2).write.saveAsTable("default.precious")
     with pytest.raises(FileExistsError, match="not an external table"):
@@ -78,16 +92,20 @@ def test_only_one_of_two_racing_writers_extends_a_journal(spark, tmp_path):
 
 
 def test_a_batch_that_is_appended_twice_counts_once(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path / "table"), "id long")
+    table = append_table(spark, str(tmp_path), "growing", "id long")
     assert table.read().count() == 0
     for batch_id in (0, 1, 1):
         table.append(spark.range(batch_id, batch_id + 1), batch_id)
     assert_same_rows(table.read(), [(0,), (1,)])
     assert_same_rows(table.read(before=1), [(0,)])
+    spark.range(5).write.parquet(f"{tmp_path}/live/growing/table/batch_id=2")
+    assert_same_rows(spark.table("live.growing"), [(0,), (1,)])
 
 
-def test_a_keyed_table_equals_a_dictionary_through_merges_and_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "k int, v string", ["k"], max_change_sets=2)
+@pytest.mark.parametrize("n_parts", [1, 3])
+def test_a_keyed_table_equals_a_dictionary_through_merges_and_compactions(spark, tmp_path, n_parts):
+    view = LiveView(Warehouse(spark, str(tmp_path / "it's odd")), "keyed")
+    table = KeyedTable(spark, view.folder, "k int, v string", ["k"], view, n_parts, max_change_sets=2)
     rows = [(1, "a"), (1, "twin"), (2, "b"), (2, "twin"), (None, "null")]
     table.load(literal_rows(spark, rows, table.schema))
     for changes in [{1: "c", 3: "d"}, {3: None, None: "e"}, {3: "f"}, {}, {None: None, 1: "g"}, {9: None}]:
@@ -96,9 +114,24 @@ def test_a_keyed_table_equals_a_dictionary_through_merges_and_compactions(spark,
         removed, added = [row for row in rows if row[0] in changes], [row for row in changes.items() if row[1]]
         rows = [row for row in rows if row not in removed] + added
         assert_same_rows(table.read(), rows)
+        assert_same_rows(spark.table("live.keyed"), rows)
         assert_same_rows(table.last_change(), [(*row, -1) for row in removed] + [(*row, 1) for row in added])
 
 
+def test_a_batch_of_one_key_reads_and_rewrites_only_its_own_part(spark, tmp_path):
+    def parts(files):
+        return {name for file in files for name in str(file).split("/") if name.startswith("_part=")}
+
+    table, one = KeyedTable(spark, str(tmp_path), "id long", ["id"], n_parts=8, max_change_sets=1), spark.range(7, 8)
+    table.load(spark.range(100))
+    loaded = set(tmp_path.rglob("*.parquet"))
+    for _ in range(2):
+        table.merge(one)
+    own = parts(set(tmp_path.rglob("*.parquet")) ^ loaded)
+    assert len(parts(loaded)) == 8 and len(own) == 1 and table.read().count() == 100
+    assert parts(table.read_around(one).inputFiles()) == parts(table.last_change().inputFiles()) == own
+
+
 def test_a_stopped_or_replayed_merge_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id long", ["id"])
     table.merge(spark.range(1), batch_id=0)
@@ -124,6 +157,13 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(str(SharedPath(spark, file)).startswith(shared) for file in stored.inputFiles())
 
 
+def test_a_scope_frees_all_but_what_it_keeps(spark):
+    with scratch_scope(spark) as keep:
+        step = materialize(spark.range(4))
+        files, result = step.inputFiles(), keep(step.where("id > 0"))
+    assert result.count() == 3 and not any(SharedPath(spark, file).exists() for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelmart.operators.rows import literal_rows
+from reelmart.runtime.scratch import materialize, scratch_folder
 from reelmart.schemas import ACTORS, MOVIE_UPDATES, MOVIES, RELEASES, THEME_GROUPS, THEMES
 from reelmart.streaming.edits import EditSessions, LatestFilmState, UpdateActivity
 from reelmart.streaming.feeds import drain, each_batch, replay, session_sized_for, watch_deliveries, watch_rows
@@ -55,6 +56,17 @@ def test_a_replay_brings_every_row_once_in_several_batches(spark, tmp_path):
     assert len(batches) == 3 and sorted(row.id for batch in batches for row in batch) == list(range(10))
 
 
+def test_scratch_space_does_not_grow_over_twenty_batches(spark, tmp_path):
+    root, sizes = Path(scratch_folder(spark, "probe").removeprefix("file:")).parent, []
+
+    def handle(batch, _):
+        materialize(batch)
+        sizes.append(len(list(root.iterdir())))
+
+    drain([each_batch(replay(spark.range(20, numPartitions=1), f"{tmp_path}/feed", 20), f"{tmp_path}/state", handle)])
+    assert sizes == [len(list(root.iterdir())) + 1] * 20
+
+
 def test_a_large_backfill_keeps_its_state_in_rocksdb_and_leaves_the_session_alone(spark, tmp_path):
     rows, before = [(1, "Ann"), (2, "Bob"), (1, "Ann")], spark.conf.getAll
     session = session_sized_for(literal_rows(spark, rows, ACTORS.schema), heap_bytes=0)
@@ -136,8 +148,9 @@ def test_releases_are_routed_and_counted_by_their_first_fault(spark, sitting):
 def test_a_file_loads_once_however_often_it_is_delivered(spark, tmp_path):
     def deliver(files):
         forget_last_commit(tmp_path / "job")
-        job = CsvIngest(spark, str(tmp_path / "job"))
-        drain(job.writers(watch_deliveries(spark, land(tmp_path / "landing zone", files), "releases.csv")))
+        landing = land(tmp_path / "landing zone", files)
+        job = CsvIngest(spark, str(tmp_path / "job"), landing)
+        drain(job.writers(watch_deliveries(spark, landing, "releases.csv")))
         return job
 
     row = (1, "Estra", date(2020, 2, 29), "", "06")
@@ -145,11 +158,11 @@ def test_a_file_loads_once_however_often_it_is_delivered(spark, tmp_path):
     # Made up and invalid on purpose: there was no such day.
     invalid = csv_bytes(RELEASES, [row, (2, "Estra", "2021-02-29", "", "")])
     deliver({"1-releases.csv": twice, "2-releases.csv": twice, "3-releases.csv": invalid, "4-movies.csv": once})
+    deliver({"7-releases.csv": b""})
     job = deliver({"later/5-releases.csv": twice, "6-releases.csv": once})
-    assert_same_rows(job.read(), [row] * 3)
-    assert [
-        (Path(row.path).name, row.status) for row in job.quarantine.read().collect()
-    ] == [("3-releases.csv", "bad_records")]
+    assert_same_rows(spark.table("live.ingested_releases"), [row] * 3)
+    refused = [(Path(row.path).name, row.status) for row in job.quarantine.read().collect()]
+    assert_same_rows(refused, [("3-releases.csv", "bad_records"), ("7-releases.csv", "bad_header")])
 
 
 def test_the_backfill_of_deliveries_equals_plain_python(spark, medium_data):
