@@ -9,6 +9,7 @@ from reelmart.models.staging import usable_labels
 from reelmart.operators.joins import join_in_tiles, lookup_join
 from reelmart.operators.keys import key_counts
 from reelmart.operators.rows import up_to
+from reelmart.runtime.scratch import materialize
 
 
 def _year() -> Column:
@@ -85,7 +86,7 @@ def country_language_cube(films: DataFrame, countries: DataFrame, languages: Dat
 
     def with_any(child: DataFrame, column: str) -> DataFrame:
         labels = lookup_join(usable_labels(child, column), films.select("id", decade_of().alias("decade")), ["id"])
-        return labels.withColumn(column, _and_null(column)).distinct()
+        return materialize(labels.withColumn(column, _and_null(column)).distinct(), column)
 
     cells = join_in_tiles(with_any(countries, "country"), with_any(languages, "language").drop("decade"), "id")
     cell = ["country", "language", "decade"]

@@ -9,16 +9,17 @@ Spellings that fold to the same text are one name. Its credits then go to people
 - `name`: a credit without a year goes to the bearer with the largest circle, or else to the earliest.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import fold_text, is_present
 from reelmart.operators.components import connected_components
-from reelmart.operators.joins import lookup_join
+from reelmart.operators.joins import StoredList, crowd_size, expanding_join, join_in_tiles, lookup_join
 from reelmart.operators.keys import key_counts
-from reelmart.operators.pairs import shared_groups
 from reelmart.operators.rows import drop_missing, union_all
-from reelmart.runtime.scratch import materialize, materialize_if_large
+from reelmart.runtime.scratch import materialize
 
 MAX_SILENCE = 20
 # A name that is in use for longer than this is several people, and says nothing as a colleague.
@@ -34,9 +35,8 @@ def resolve_people(
     folded name and the person's first film or year, so it stays the same from run to run as long as those do.
     """
     counted = key_counts(lookup_join(credits, films.select("id", "date"), ["id"], "left"), [*credits.columns, "date"])
-    dated = materialize(counted.withColumn("folded", fold_text("name")).where(is_present("folded")), "credits")
-    names = materialize(_summarize_names(dated).withColumn("name_key", F.monotonically_increasing_id()), "names")
-    named = materialize(lookup_join(dated, names, ["folded"]), "credits")
+    dated = materialize(counted, "credits")
+    named = materialize(lookup_join(dated, _summarize_names(dated), ["name"]), "credits")
 
     distinct = named.select("name_key", "span", "id", "date").distinct()
     mentions = materialize(distinct.withColumn("mention", F.monotonically_increasing_id()), "mentions")
@@ -54,26 +54,62 @@ def resolve_people(
     )
 
 
+def colleague_links(mentions: DataFrame) -> DataFrame:
+    """Links (a, b) that connect two mentions of a name whenever a colleague who `is_telling` is in both their films."""
+    by_names, by_films = (materialize(rows, "meetings") for rows in meetings(mentions))
+    pair = ["name_key", "colleague"]
+    again = by_names.groupBy(*pair).agg(F.min("a").alias("b"), F.count("*").alias("n")).where(F.col("n") > 1)
+    witnessed = by_films.groupBy("id", "other_id").agg(F.count_if("is_telling").alias("n")).where(F.col("n") > 0)
+    by_another = lookup_join(by_films, witnessed, ["id", "other_id"]).where(F.col("n") > F.col("is_telling").cast("int"))
+    return union_all(links.select("a", "b") for links in (lookup_join(by_names, again, pair), by_another))
+
+
+def meetings(mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two ways to find two names in two films: each mention `a` with a `colleague`, or with its name's mention `b`.
+
+    Pairing the names of a crowded film would be quadratic, so there a name is paired with its own other films instead.
+    Only a name with more films than its crowds have members is still paired with them. Either way one of the two
+    tables holds both halves of every such meeting.
+    """
+    crowds = StoredList(key_counts(mentions, ["id"], "size").where(F.col("size") > crowd_size(mentions))).rows
+    ordinary, crowded = mentions.join(crowds, "id", "left_anti"), materialize(mentions.join(crowds, "id"), "crowds")
+    their_films = materialize(mentions.join(crowded.select("name_key"), "name_key", "left_semi"), "careers")
+    names = crowded.groupBy("name_key").agg(F.avg("size").alias("size")).join(key_counts(their_films, ["name_key"]), "name_key")
+    busy = StoredList(names.where(F.col("n_rows") > F.col("size")).select("name_key"))
+    quiet = crowded.join(busy.rows, "name_key", "left_anti")
+
+    def paired(join: Callable[..., DataFrame], own: DataFrame, others: DataFrame, on: str | list[str]) -> DataFrame:
+        colleagues = others.where("is_telling").select("id", F.col("name_key").alias("colleague"))
+        return join(own.select("id", "name_key", F.col("mention").alias("a")), colleagues, on)
+
+    by_names = [paired(expanding_join, ordinary, ordinary, ["id"])]
+    if busy.n_rows:
+        stars = crowded.join(busy.rows, "name_key")
+        by_names += [paired(join_in_tiles, stars, crowded, "id"), paired(join_in_tiles, quiet, stars, "id")]
+    elsewhere = their_films.select("name_key", F.col("id").alias("other_id"), F.col("mention").alias("b"))
+    by_films = join_in_tiles(quiet.withColumnRenamed("mention", "a").drop("size"), elsewhere, "name_key")
+    return union_all(by_names).where("name_key != colleague").drop("id"), by_films.where("id != other_id")
+
+
 def _summarize_names(dated: DataFrame) -> DataFrame:
-    """Per folded name: its most frequent spelling, and the `span` of years in which it is used."""
+    """Per spelling: the `folded` name, its `name_key`, its most frequent spelling and the `span` of years it is used."""
     spellings = dated.groupBy("folded", "name").agg(
         F.sum("n_rows").alias("n_rows"), F.min("date").alias("first"), F.max("date").alias("last")
     )
-    return spellings.groupBy("folded").agg(
+    spellings = materialize(spellings.withColumn("folded", fold_text("name")), "spellings").where(is_present("folded"))
+    names = spellings.groupBy("folded").agg(
         F.min_by("name", F.struct(-F.col("n_rows"), "name")).alias("person_name"),
         (F.max("last") - F.min("first")).alias("span"),
     )
+    names = materialize(names.withColumn("name_key", F.monotonically_increasing_id()), "names")
+    return spellings.select("name", "folded").join(names, "folded")
 
 
 def _circles(mentions: DataFrame, max_career: int) -> DataFrame:
     """The (name_key, id, date) that belong to a `circle`, which names its `person` and sorts first if it is largest."""
-    colleagues = mentions.where(F.col("span") <= max_career)
-    shared = shared_groups(mentions.select("id", "name_key", "mention"), colleagues, "id", "name_key", min_shared=2)
-    pair = ["member_a", "member_b"]
-    together = materialize_if_large(shared.select(*pair, F.col("mention").alias("a")), "together")
-    anchors = together.groupBy(*pair).agg(F.min("a").alias("b"), F.count("*").alias("n")).where(F.col("n") > 1)
-    links = materialize(lookup_join(together, anchors, pair).select("a", "b").distinct(), "links")
-
+    regulars = lookup_join(mentions, key_counts(mentions, ["name_key"]).where(F.col("n_rows") > 1), ["name_key"])
+    telling = regulars.select("id", "name_key", "mention", (F.col("span") <= max_career).alias("is_telling"))
+    links = materialize(colleague_links(materialize(telling, "regulars")).distinct(), "links")
     members = materialize(mentions.join(connected_components(links).toDF("mention", "label"), "mention"), "members")
     circle = F.struct((-F.count("*")).alias("rank"), F.concat(F.lit("film "), F.min("id")).alias("person"))
     circles = members.groupBy("label").agg(circle.alias("circle"))

@@ -42,14 +42,21 @@ def cluster_films(
     return assigned
 
 
-def recommend_related_films(spark: SparkSession, data_dir: str, k: int = related.N_RELATED) -> DataFrame:
+def recommend_related_films(
+    spark: SparkSession, data_dir: str, k: int = related.N_RELATED, reach: int = related.REACH
+) -> DataFrame:
     """List related films for each film, from shared cast, crew, studios, genres and themes."""
     catalogue = Catalogue(spark, data_dir)
-    return related.related_films(catalogue.films("rating"), related.film_traits(catalogue), k)
+    return related.related_films(catalogue.films("rating"), related.film_traits(catalogue), k, reach)
 
 
-def resolve_people(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_people(
+    spark: SparkSession,
+    data_dir: str,
+    max_silence: int = identities.MAX_SILENCE,
+    max_career: int = identities.MAX_CAREER,
+) -> DataFrame:
     """Assign a person to every cast and crew credit, joining respelled names and splitting namesakes."""
     catalogue = Catalogue(spark, data_dir)
     credits = pooled_credits(catalogue["actors"], catalogue["crew"]).select("id", "credit_type", "role", "name")
-    return identities.resolve_people(credits, catalogue.films("date"))
+    return identities.resolve_people(credits, catalogue.films("date"), max_silence, max_career)

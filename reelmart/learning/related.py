@@ -1,11 +1,12 @@
 """Related films, from the traits they share.
 
-A trait weighs the logarithm of how rare it is. Two films' score is the summed weight of the rare traits they share,
-such as members of cast and crew. If they share none, it is the weight of the rarest common trait they share, such as
-a mix of genres or a large studio. Equal scores go to the better-rated film, then to the smaller id.
+A trait weighs the logarithm of how rare it is, and two films' score is the summed weight of all the traits they share,
+however frequent. Equal scores go to the better-rated film, then to the smaller id.
 
-Each film's best under that score are found exactly, in work that grows linearly. A rare trait has few films to pair.
-A common trait gives all its films the same score, so only its best-rated few can make anyone's list.
+Scoring all pairs would be quadratic, so the search is by sorted neighbourhood. The films of each trait are put in order
+of a weighted MinHash signature of their whole sets of traits, which brings those together that have most else in
+common, and each film meets its neighbours in that order. The best of these are then scored exactly. The work is linear,
+and the same at every frequency: the films of a rare trait just happen all to be neighbours.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,14 +16,16 @@ from reelmart.functions.values import decade_of, known_rating
 from reelmart.learning.traits import as_traits, combination
 from reelmart.models.catalogue import Catalogue
 from reelmart.models.staging import usable_labels
-from reelmart.operators.joins import lookup_join
+from reelmart.operators.joins import expanding_join, lookup_join
 from reelmart.operators.keys import key_counts
-from reelmart.operators.windows import top_per_key
-from reelmart.runtime.scratch import materialize, materialize_measured
+from reelmart.operators.windows import top_per_key, with_row_number
+from reelmart.runtime.scratch import materialize, materialize_measured, scratch_scope
 
 N_RELATED = 10
-# A trait is rare if at most this many films have it.
-RARE_FILMS = 30
+# A film meets this many others on either side in each of its traits. More finds more of the true best, at more cost.
+REACH = 10
+_SHORTLIST_FACTOR = 3
+_N_HASHES, _SIGNATURE_LENGTH = 6, 3
 # Weights are whole numbers of this fraction, so that sums and ties do not depend on the order of addition.
 _WEIGHT_UNITS = 1_000_000
 
@@ -42,32 +45,62 @@ def film_traits(catalogue: Catalogue) -> DataFrame:
     )
 
 
-def related_films(films: DataFrame, traits: DataFrame, k: int = N_RELATED, rare_films: int = RARE_FILMS) -> DataFrame:
-    """Up to `k` rows per film: `id`, `place`, `related_id`, `score` and the shared `n_rare_traits`.
+def related_films(films: DataFrame, traits: DataFrame, k: int = N_RELATED, reach: int = REACH) -> DataFrame:
+    """Up to `k` rows per film: `id`, `place`, `related_id`, the exact `score` and `n_shared_traits`.
 
     `films` has `id` and `rating`. A film gets fewer rows only if fewer films share anything with it.
     """
+    with scratch_scope(films.sparkSession) as keep:
+        shared, reach = _shared_traits(films, traits), max(reach, k)
+        # Where all of a trait's films are within reach, meeting in it and sharing it are the same thing.
+        is_settled = F.col("n_rows") <= reach + 1
+        met = _neighbours(shared, reach).groupBy("id", "related_id", "rating").agg(
+            F.sum("weight").alias("score"),
+            F.sum(F.when(is_settled, F.col("weight")).otherwise(0)).alias("settled_weight"),
+            F.count_if(is_settled).alias("n_settled"),
+        )
+        shortlist = materialize(_best(met, _SHORTLIST_FACTOR * k).drop("score", "place"), "shortlist")
+
+        unsettled = shared.where(~is_settled).select("id", "trait", "weight")
+        offered = expanding_join(shortlist.select("id", "related_id"), unsettled, ["id"])
+        confirmed = offered.join(unsettled.toDF("related_id", "trait", "_"), ["related_id", "trait"], "left_semi")
+        rest = confirmed.groupBy("id", "related_id").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
+        scored = shortlist.join(rest, ["id", "related_id"], "left").fillna(0, ["weight", "n"])
+        best = _best(scored.withColumn("score", (F.col("settled_weight") + F.col("weight")) / _WEIGHT_UNITS), k)
+        return keep(best.selectExpr("id", "place", "related_id", "score", "n_settled + n AS n_shared_traits"))
+
+
+def _shared_traits(films: DataFrame, traits: DataFrame) -> DataFrame:
+    """The stored (id, trait) rows of the traits that several films have, with `rating`, `n_rows` and `weight`."""
     films, measured = materialize_measured(films.select("id", known_rating().alias("rating")), "films")
     rows = materialize(lookup_join(traits, films, ["id"]), "traits")
-    trait = ["kind", "value"]
-    counts = key_counts(rows, trait).where(F.col("n_rows") > 1)
-    shared = materialize(lookup_join(rows, counts, trait), "shared-traits")
+    counts = key_counts(rows, ["kind", "value"]).where(F.col("n_rows") > 1)
+    weight = F.floor(F.log1p(measured["n_rows"] / F.col("n_rows")) * _WEIGHT_UNITS)
+    counts = materialize(counts.withColumns({"trait": F.monotonically_increasing_id(), "weight": weight}), "weights")
+    weighted = lookup_join(rows, counts, ["kind", "value"]).withColumn("draw", F.xxhash64("kind", "value"))
+    return materialize(weighted.drop("kind", "value"), "shared-traits")
 
-    is_rare = F.col("n_rows") <= rare_films
-    # One more than `k`, because a film is among its own trait's best.
-    leading = top_per_key(shared, trait, _by_merit("id"), max(k + 1, rare_films), "place")
-    offers = leading.where(is_rare | (F.col("place") <= k + 1))
-    partners = offers.select(*trait, F.col("id").alias("related_id"), "rating")
-    pairs = lookup_join(shared.drop("rating"), partners, trait).where(F.col("id") != F.col("related_id"))
 
-    weight = F.floor(F.log1p(measured["n_rows"] / F.col("n_rows")) * _WEIGHT_UNITS)
-    scored = pairs.groupBy("id", "related_id", "rating").agg(
-        (F.coalesce(F.sum(F.when(is_rare, weight)), F.max(weight)) / _WEIGHT_UNITS).alias("score"),
-        F.count_if(is_rare).alias("n_rare_traits"),
-    )
-    best = top_per_key(scored, ["id"], [F.desc("score"), *_by_merit("related_id")], k, "place")
-    return best.select("id", "place", "related_id", "score", "n_rare_traits")
+def _neighbours(shared: DataFrame, reach: int) -> DataFrame:
+    """A row for each film, trait and `related_id` within `reach` of it. No task gets more than a block of any trait."""
+
+    def minimum(seed: int) -> Column:
+        # The first to finish an exponential race at the rate of its weight is a draw in proportion to the weights.
+        uniform = (F.hash("draw", F.lit(seed)).cast("long") + 2**31 + 1) / 2**32
+        return F.min(-F.log(uniform) / F.col("weight"))
+
+    sketches = shared.groupBy("id").agg(F.array(*map(minimum, range(_N_HASHES))).alias("minima"), F.bit_xor("draw").alias("all"))
+    # Each trait sorts by other hashes, so two films have a fresh chance to meet in every trait they share.
+    signature = F.slice(F.concat("minima", "minima"), F.pmod("draw", _N_HASHES).cast("int") + 1, _SIGNATURE_LENGTH)
+    signed = lookup_join(shared, sketches, ["id"]).withColumn("minima", signature)
+    lined_up = materialize(with_row_number(signed, ["trait", "minima", "all", "id"], "at").drop("minima", "all"), "lines")
+
+    block = F.floor(F.col("at") / reach)
+    nearby = F.explode(F.array(block - 1, block, block + 1)).alias("block")
+    others = lined_up.select("trait", nearby, F.col("id").alias("related_id"), F.col("at").alias("other_at"), "rating")
+    pairs = expanding_join(lined_up.drop("rating").withColumn("block", block), others, ["trait", "block"])
+    return pairs.where(F.abs(F.col("at") - F.col("other_at")).between(1, reach))
 
 
-def _by_merit(film: str) -> list[Column]:
-    return [F.desc_nulls_last("rating"), F.col(film)]
+def _best(scored: DataFrame, n: int) -> DataFrame:
+    return top_per_key(scored, ["id"], [F.desc("score"), F.desc_nulls_last("rating"), "related_id"], n, "place")

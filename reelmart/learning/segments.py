@@ -12,19 +12,17 @@ from reelmart.operators.windows import with_row_number
 from reelmart.runtime.scratch import materialize, materialize_measured
 
 N_SEGMENTS = 18
-# Every trait has a dimension of its own up to this many. Beyond, rarer traits share them, which bounds the model.
-MAX_DIMENSIONS = 4096
 MAX_ITERATIONS = 30
 
 
 def segment_films(traits: DataFrame, k: int = N_SEGMENTS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each film's `id`, its number of traits in `n_features`, and its `segment` from 0 to `k - 1`.
 
-    Films with the same traits are one weighted point, so the iterations run over the combinations that occur and not
-    over the films. `traits` is read more than once.
+    Every trait has a dimension of its own. Films with the same traits are one weighted, sparse point, so the iterations
+    run over the combinations that occur and not over the films. `traits` is read more than once.
     """
     ranked = with_row_number(key_counts(traits, ["kind", "value"]), [F.desc("n_rows"), "kind", "value"], "rank")
-    dimension = ((F.col("rank") - 1) % MAX_DIMENSIONS).alias("dimension")
+    dimension = (F.col("rank") - 1).alias("dimension")
     placed = lookup_join(traits, ranked.select("kind", "value", dimension), ["kind", "value"])
     described = placed.groupBy("id").agg(
         F.count("*").cast("int").alias("n_features"), F.sort_array(F.collect_set("dimension")).alias("dimensions")

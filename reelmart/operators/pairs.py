@@ -1,9 +1,8 @@
 """Exact searches for pairs that have much in common, without pairing up everything that has anything in common.
 
-Both searches rest on prefix filtering (Chaudhuri et al., ICDE 2006; Xiao et al., WWW 2008): if two sets must share
-`k` elements, they share one even when each leaves out its `k - 1` most frequent. So the giant cast or the actor who
-is in everything never proposes a pair. It is only looked up for the pairs that others proposed. Where a crowd
-cannot be left out, because its members have nothing rarer, its pairs are spread over tasks in tiles.
+The searches rest on prefix filtering (Chaudhuri et al., ICDE 2006; Xiao et al., WWW 2008): if two sets must share `k`
+elements, they share `j` even when each leaves out its `k - j` most frequent. So the giant cast or the actor who is in
+everything never proposes a pair alone. It is only looked up for the pairs that others proposed.
 """
 
 from fractions import Fraction
@@ -11,14 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import (
-    crowd_size,
-    expanding_join,
-    hot_keys,
-    join_in_tiles,
-    lookup_join,
-    with_task_count,
-)
+from reelmart.operators.joins import StoredList, crowd_size, expanding_join, hot_keys, join_in_tiles, lookup_join
 from reelmart.operators.keys import key_counts
 from reelmart.operators.rows import union_all
 from reelmart.operators.windows import top_per_key
@@ -45,8 +37,9 @@ def shared_groups(left: DataFrame, right: DataFrame | None, group: str, member:
     of `left` are paired with each other, the smaller first; nobody is ever paired with themselves. Further columns of
     `left` are kept.
 
-    Members with too few groups are dropped first. Each of the others then sets aside up to `min_shared - 1` of its
-    crowded groups, the largest first.
+    Members with too few groups are dropped first. Only groups below `crowd_size` are then paired whole. Members who meet
+    in none of those must share two crowds, so they are matched on pairs of crowds. With `min_shared=1` the result is all
+    pairs by definition, and a crowd's are spread over tasks in tiles.
     """
     first = _with_enough_groups(left, member, min_shared)
     second = first if right is None else _with_enough_groups(right.select(group, member), member, min_shared)
@@ -121,31 +114,36 @@ def _with_enough_groups(side: DataFrame, member: str, min_shared: int) -> DataFr
 def _shared_despite_crowds(
     first: DataFrame, second: DataFrame, group: str, is_pair: Column, crowded: DataFrame, min_shared: int
 ) -> DataFrame:
-    """Pair members in the groups they keep, then look up the groups set aside for the pairs that may still qualify."""
+    """Pair members in the small groups, then look up the crowds for the pairs that may qualify with their help."""
     if min_shared <= 1:
         return join_in_tiles(first, second, group).where(is_pair)
-    prefixes = [_set_aside(side, crowded, group, name, min_shared - 1) for side, name in zip([first, second], _PAIR)]
-    met = join_in_tiles(*prefixes, group).where(is_pair)
-
-    lists = [f"{member}_aside" for member in _PAIR]
-    doubtful = met.withColumn("_aside", F.array_union(*lists)).where(F.size("_aside") > 0)
-    unsettled = (
-        key_counts(doubtful, [*_PAIR, "_aside"], "_n_met")
-        .where(F.col("_n_met") + F.size("_aside") >= min_shared)
-        .select(*_PAIR, F.explode("_aside").alias(group))
-    )
-    in_second = lookup_join(materialize(unsettled), second, [group, "member_b"], "left_semi")
-    return union_all([met.drop(*lists), lookup_join(materialize_if_large(in_second), first, [group, "member_a"])])
-
-
-def _set_aside(side: DataFrame, crowded: DataFrame, group: str, member: str, n: int) -> DataFrame:
-    """Remove each member's `n` largest crowded groups, and list them in `<member>_aside` on its remaining rows."""
-    aside = f"{member}_aside"
-    in_crowds = with_task_count(side, crowded, [group]).where(F.col("_n_tasks") > 1)
-    largest = top_per_key(in_crowds, [member], [F.desc("_n_tasks"), group], n, "_place")
-    lists = largest.groupBy(member).agg(F.sort_array(F.collect_list(group)).alias(aside))
-    listed = lookup_join(side, lists, [member], "left").withColumn(aside, F.coalesce(aside, F.array()))
-    return materialize(listed.where(~F.array_contains(aside, F.col(group))), "prefixes")
+    met = expanding_join(*[side.join(crowded, group, "left_anti") for side in (first, second)], [group]).where(is_pair)
+    places = [materialize(side.join(crowded.toDF(group, "_size"), group), "crowds") for side in (first, second)]
+    signatures = [_pairs_of_crowds(side, group, member, min_shared - 2) for side, member in zip(places, _PAIR)]
+    in_two = join_in_tiles(*signatures, "_one", "_other").where(is_pair).select(*_PAIR)
+
+    hopeful = union_all([met.select(*_PAIR, F.lit(1).alias("_met")), in_two])
+    for side, member in zip(places, _PAIR):
+        hopeful = hopeful.join(StoredList(key_counts(side, [member], f"_n_{member}")).rows, member)
+    n_crowds = [f"_n_{member}" for member in _PAIR]
+    hopeful = hopeful.groupBy(*_PAIR, *n_crowds).agg(F.count("_met").alias("_n_met"))
+    hopeful = materialize(hopeful.where(F.col("_n_met") + F.least(*n_crowds) >= min_shared), "candidates")
+
+    # The member with fewer crowds lists them, and they are looked up for the other.
+    found, first_has_fewer = [], F.col(n_crowds[0]) <= F.col(n_crowds[1])
+    for own, other, chosen in [(0, 1, first_has_fewer), (1, 0, ~first_has_fewer)]:
+        listed = materialize(join_in_tiles(hopeful.where(chosen).select(*_PAIR), places[own], _PAIR[own]), "probes")
+        found.append(lookup_join(listed, places[other].drop("_size"), [group, _PAIR[other]]).select(*met.columns))
+    return union_all([met, *found])
+
+
+def _pairs_of_crowds(places: DataFrame, group: str, member: str, n_left_out: int) -> DataFrame:
+    """Each member with every two of its crowds, as `_one` and `_other`, once its largest few are left out."""
+    if n_left_out:
+        largest = top_per_key(places, [member], [F.desc("_size"), group], n_left_out, "_place")
+        places = materialize(places.join(largest, [member, group], "left_anti"), "prefixes")
+    one, other = (places.select(member, F.col(group).alias(name)) for name in ("_one", "_other"))
+    return materialize(join_in_tiles(one, other, member).where("_one < _other"), "signatures")
 
 
 def _prefixes(rows: DataFrame, **overlaps: Column) -> DataFrame:

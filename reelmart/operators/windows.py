@@ -86,8 +86,11 @@ def over_slices(
 def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, out: str) -> DataFrame:
     """Each key's first `k` rows in `order`, numbered from 1 in `out`.
 
-    Spark applies a limit of up to 1,000 before the shuffle as well, so a key brings only `k` rows from each map task.
+    A key brings only `k` rows from each input partition to its task. For a small `k` Spark sees to that by itself.
     """
+    if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        in_part = F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(*order))
+        df = df.withColumn("_part", F.spark_partition_id()).withColumn(out, in_part).where(F.col(out) <= k).drop("_part")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn(out, place).where(F.col(out) <= k)
 

@@ -7,14 +7,14 @@ from reelmart.functions.sql_text import identifier
 from reelmart.models import marts, staging
 from reelmart.models.catalogue import Catalogue
 from reelmart.operators.keys import key_counts
-from reelmart.operators.rows import literal_rows, union_all, union_labelled
-from reelmart.quality import integrity, profiles, repairs
+from reelmart.operators.rows import drop_missing, literal_rows, union_all, union_labelled
+from reelmart.quality import integrity, merging, profiles, repairs
 from reelmart.quality.checks import not_null, run_checks
 from reelmart.quality.suite import ALL_CHECKS
 from reelmart.runtime.parallel import run_together
-from reelmart.runtime.scratch import materialize
+from reelmart.runtime.scratch import materialize, scratch_scope
 from reelmart.schemas import CHILD_TABLES, LABEL_COLUMNS
-from reelmart.sinks.warehouse import AUDIT, MAIN, QUARANTINE, STAGED, Warehouse
+from reelmart.sinks.warehouse import AUDIT, MAIN, MERGED, QUARANTINE, STAGED, Warehouse
 from reelmart.sources.seeds import latest_delivered_seed
 from reelmart.sources.tables import load, load_all
 
@@ -150,3 +150,15 @@ def runtime_outliers(spark: SparkSession, data_dir: str, fence: float = repairs.
 def suggest_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a year, from their releases, for the films that the marts lose only because they lack one."""
     return repairs.suggested_release_years(load(spark, data_dir, "movies"), load(spark, data_dir, "releases"))
+
+
+def merge_duplicate_films(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge films that were entered more than once into the `merged` layer, and count each one's child rows."""
+    catalogue, warehouse = Catalogue(spark, data_dir), Warehouse(spark, output_dir)
+    with scratch_scope(spark):
+        films = materialize(drop_missing(staging.stg_movies(catalogue["movies"]), ["id"]), "films")
+        ids = merging.surviving_ids(films, catalogue["actors"])
+        children = merging.moved_children(load_all(spark, data_dir, CHILD_TABLES), ids)
+        stored = warehouse.replace_all({"movies": merging.merged_films(films, ids), "film_ids": ids, **children}, MERGED)
+    counts = key_counts(union_all(stored[name].select("id") for name in children), ["id"], "n_child_rows")
+    return stored["movies"].join(counts, "id", "left").fillna({"n_child_rows": 0})

@@ -179,3 +179,33 @@ FROM (SELECT * FROM movies QUALIFY count(*) OVER (PARTITION BY id) = 1 AND date
 WHERE r.date IS NOT NULL
 GROUP BY id, name
 """
+
+_FIRST_KNOWN = {
+    "tagline": "tagline <> ''",
+    "description": "description <> ''",
+    "minute": "minute IS NOT NULL",
+    "rating": "NOT isnan(rating)",
+}
+_MOVED_ROWS = union(
+    f"SELECT root FROM (SELECT DISTINCT root, c.* EXCLUDE (id) FROM {t.name} c JOIN roots USING (id))" for t in CHILD_TABLES
+)
+
+MERGED_FILMS = f"""
+WITH RECURSIVE films AS (
+    SELECT *, {folded("name")} AS title FROM ({CLEAN_FILMS}) WHERE id IS NOT NULL
+), credits AS (
+    SELECT DISTINCT id, date, title, a.name FROM films JOIN actors a USING (id) WHERE title <> '' AND a.name <> ''
+), reached (id, other) AS (
+    SELECT id, id FROM films
+    UNION
+    SELECT r.id, b.id FROM reached r JOIN credits a ON a.id = r.other JOIN credits b USING (date, title, name)
+), roots AS (
+    SELECT id, min(other) AS root FROM reached GROUP BY id
+)
+SELECT
+    root AS id, list(f.id ORDER BY f.id) AS merged_ids, first(name ORDER BY f.id) AS name, min(date) AS date,
+    {", ".join(f"first({name} ORDER BY f.id) FILTER ({known}) AS {name}" for name, known in _FIRST_KNOWN.items())},
+    coalesce(min(n), 0) AS n_child_rows
+FROM films f JOIN roots USING (id) LEFT JOIN (SELECT root, count(*) AS n FROM ({_MOVED_ROWS}) GROUP BY root) USING (root)
+GROUP BY root
+"""

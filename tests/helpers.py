@@ -1,8 +1,7 @@
 """Starting Spark, building small catalogues and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -12,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from reelmart.runtime.session import build_session
+from reelmart.runtime.session import build_session, session_settings
 from reelmart.runtime.sizing import ROWS_PER_TASK
 from reelmart.schemas import TABLES
 
@@ -90,25 +89,9 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def as_if_large(spark: SparkSession, rows_per_task: int = 16):
     """Make small tables take the paths of large ones: nothing is small enough to broadcast, and keys are hot."""
-    return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, ROWS_PER_TASK: rows_per_task})
+    return session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, ROWS_PER_TASK: rows_per_task})
 
 
 def _sort_key(row: tuple) -> tuple:

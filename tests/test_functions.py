@@ -11,7 +11,8 @@ from reelmart.functions.sql_text import identifier, literal
 from reelmart.functions.text import fold_text
 from reelmart.functions.values import decade_of, utc_day
 from reelmart.operators.rows import literal_rows
-from tests.helpers import instant, settings
+from reelmart.runtime.session import session_settings
+from tests.helpers import instant
 
 
 def column(spark, values, kind="string"):
@@ -58,7 +59,7 @@ def test_decades_go_down_on_both_sides_of_zero(spark):
 
 def test_days_are_in_utc_whatever_the_session_zone(spark):
     instants = column(spark, [instant("2024-03-31 23:59:59.999999"), instant("1969-12-31 23:00")], "timestamp")
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         assert [day for (day,) in instants.select(utc_day("x")).collect()] == [date(2024, 3, 31), date(1969, 12, 31)]
 
 

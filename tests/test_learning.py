@@ -1,13 +1,16 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from reelmart.learning import jobs
-from reelmart.learning.identities import resolve_people
+from reelmart.learning.identities import colleague_links, meetings, resolve_people
 from reelmart.learning.related import film_traits, related_films
+from reelmart.learning.segments import segment_films
+from reelmart.learning.traits import as_traits
 from reelmart.models.catalogue import Catalogue
 from reelmart.models.sql import CLEAN_FILMS, CREDITS, FILM_GENRES
 from reelmart.operators.rows import literal_rows
@@ -111,29 +114,38 @@ def test_segments_explain_much_of_the_variation(spark, medium_data):
     )
 
 
-def test_related_films_equal_brute_force(spark, large):
-    rng, k, rare = random.Random(5), 3, 6
-    ratings = {key: rng.choice([None, math.nan, 2.0, 4.0]) for key in range(60)}
-    owned = {key: {int(rng.expovariate(0.12)) for _ in range(rng.randint(0, 4))} for key in [*ratings, 99]}
-    counts = Counter(trait for key in ratings for trait in owned[key])
+def test_every_trait_has_a_dimension_of_its_own(spark):
+    """The last two films differ only in two traits whose ranks are a power of two apart."""
+    common = spark.range(5_000).selectExpr("0L AS id", "'genre' AS kind", "format_string('%04d', id) AS value")
+    own = literal_rows(spark, [(1, "genre", "0000"), (2, "genre", "4096")], "id long, kind string, value string")
+    found = segment_films(common.where("value NOT IN ('0000', '4096')").union(own), k=3)
+    assert len({row.segment for row in found.collect()}) == 3
 
-    def score(a, b):
-        weights = {trait: math.floor(math.log1p(len(ratings) / counts[trait]) * 1e6) for trait in owned[a] & owned[b]}
-        return (
-            sum(w for trait, w in weights.items() if counts[trait] <= rare) or max(weights.values(), default=0)
-        ) / 1e6
 
-    def merit(key):
-        return ratings[key] if ratings[key] in (2.0, 4.0) else 0
-
-    expected = []
-    for a in ratings:
-        ranked = sorted((-score(a, b), -merit(b), b) for b in ratings if b != a and score(a, b))
-        expected += [(a, place, b, -negative) for place, (negative, _, b) in enumerate(ranked[:k], start=1)]
-    films = literal_rows(spark, ratings.items(), "id long, rating float")
-    rows = [(key, "tag", str(trait)) for key, traits in owned.items() for trait in traits]
-    found = related_films(films, literal_rows(spark, rows, "id long, kind string, value string"), k, rare)
-    assert_same_rows(found.drop("n_rare_traits"), expected)
+def test_related_films_have_exact_scores_and_most_of_the_true_best(spark, medium_data):
+    stored = Catalogue(spark, medium_data)
+    films, traits = stored.films("rating"), film_traits(stored)
+    index, holders = {row.id: n for n, row in enumerate(films.collect())}, defaultdict(list)
+    for kind, key, value in rows_of(traits):
+        holders[kind, value] += [index[key]] if key in index else []
+    scores = np.zeros((len(index), len(index)))
+    for members in filter(None, holders.values()):
+        scores[np.ix_(members, members)] += math.floor(math.log1p(len(index) / len(members)) * 1e6)
+    np.fill_diagonal(scores, 0)
+    best = -np.sort(-scores)[:, :10]
+
+    found = [(index[a], index[b], score) for a, _, b, score, _ in rows_of(related_films(films, traits))]
+    assert all(score == scores[a, b] / 1e6 for a, b, score in found) and len(found) == np.count_nonzero(best)
+    assert np.mean([scores[a, b] >= best[a, -1] for a, b, _ in found]) >= 0.9
+
+
+@pytest.mark.parametrize("films_per_actor", [30, 31, 3_000])
+def test_a_twin_with_the_same_cast_ranks_first_however_busy_its_actors_are(spark, films_per_actor):
+    others = spark.range(2, 2 + 10 * (films_per_actor - 2))
+    cast = others.selectExpr("id", "id % 10").union(spark.range(20).selectExpr("id % 2", "id div 2"))
+    traits = as_traits(cast=cast, genre=spark.range(0, 100, 2).selectExpr("id", "id % 3"))
+    found = related_films(others.union(spark.range(2)).selectExpr("id", "float(id % 5) AS rating"), traits)
+    assert_same_rows(found.where("id < 2 AND place = 1").select("id", "related_id", "n_shared_traits"), [(0, 1, 10), (1, 0, 10)])
 
 
 def test_films_with_the_same_cast_are_recommended_for_each_other(spark, medium_data):
@@ -162,6 +174,33 @@ def test_related_films_share_a_studio_that_was_held_out_far_more_often_than_by_c
     assert share(related) > 2 * share(random.Random(1).sample(related, len(related)))
 
 
+def test_two_films_with_one_giant_cast_make_a_linear_number_of_meetings(spark):
+    mentions = spark.range(40_000).selectExpr("id % 2 AS id", "id div 2 AS name_key", "id AS mention", "true AS is_telling")
+    assert [rows.count() for rows in meetings(mentions)] == [0, 40_000]
+
+
+def test_links_connect_exactly_the_mentions_that_share_a_colleague(spark, large):
+    rng = random.Random(4)
+    casts = [{*rng.sample(range(40), rng.choice([1, 2, 2, 3, 6, 12])), *rng.sample([0, 1, 2], 1)} for _ in range(45)]
+    rows = [(key, name, key * 100 + name, name % 4 != 1) for key, cast in enumerate(casts) for name in cast]
+    expected = [
+        (f * 100 + name, g * 100 + name)
+        for f, g in combinations(range(len(casts)), 2)
+        for name in casts[f] & casts[g]
+        if any(other % 4 != 1 for other in casts[f] & casts[g] - {name})
+    ]
+
+    def circles(links):
+        circle_of = {}
+        for link in links:
+            joined = frozenset().union(*[circle_of.get(mention, {mention}) for mention in link])
+            circle_of |= dict.fromkeys(joined, joined)
+        return set(circle_of.values())
+
+    mentions = literal_rows(spark, rows, "id long, name_key long, mention long, is_telling boolean")
+    assert circles(rows_of(colleague_links(mentions))) == circles(expected)
+
+
 def test_spellings_are_joined_and_namesakes_are_split(spark, large, catalogue):
     years = {1: 1930, 2: 1935, 3: 1990, 4: 2001, 5: 2002, 6: 1960, 7: None, 11: 2001, 12: 2002, 13: 2009, 14: 2010}
     cast = {

@@ -6,7 +6,8 @@ import pytest
 
 from reelmart.models import jobs, marts, staging
 from reelmart.models.catalogue import Catalogue
-from tests.helpers import assert_same_rows, physical_plan, rows_of, run_sql, settings
+from reelmart.runtime.session import session_settings
+from tests.helpers import assert_same_rows, physical_plan, rows_of, run_sql
 from tests.worked_example import MOVIES, THEME_GROUPS, THEMES, YEAR_THEME_MART
 
 
@@ -46,7 +47,7 @@ def test_views_and_dataframe_models_agree(spark, odd_data):
 
 def test_the_theme_mart_reads_no_text_and_joins_without_a_further_shuffle(spark, small_data):
     catalogue = Catalogue(spark, small_data)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 3000}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 3000}):
         plan = physical_plan(
             marts.movies_by_year_theme(staging.stg_movies(catalogue["movies"]), catalogue.theme_singles())
         )

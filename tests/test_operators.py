@@ -12,8 +12,9 @@ from reelmart.operators.quantiles import exact_quantiles
 from reelmart.operators.rows import drop_missing, literal_rows, star_except, up_to
 from reelmart.operators.sampling import pick_one, sample_per_key, with_random_rank
 from reelmart.operators.windows import following, group_sum, over_slices, previous, running_sum, with_row_number
+from reelmart.runtime.session import session_settings
 from reelmart.runtime.sizing import ROWS_PER_TASK
-from tests.helpers import assert_same_rows, physical_plan, rows_of, settings
+from tests.helpers import assert_same_rows, physical_plan, rows_of
 
 SKEWED = [(key, number) for number, key in enumerate([1] * 120 + [None] * 60 + [*range(2, 62)] * 3)]
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -102,7 +103,7 @@ def test_sliced_windows_equal_whole_ones(skewed):
 def test_rows_are_numbered_across_partitions_without_gaps(spark):
     names = sorted(f"name {number}" for number in range(300)) + ["Ａ", "\U0001f3ac"]
     df = literal_rows(spark, [(name,) for name in reversed(names)], "name string")
-    with settings(spark, NO_COALESCING):
+    with session_settings(spark, NO_COALESCING):
         assert_same_rows(with_row_number(df, ["name"], "n"), [(name, n) for n, name in enumerate(names, start=1)])
 
 
@@ -128,7 +129,7 @@ def test_random_ranks_are_a_permutation_whether_or_not_a_group_is_sliced(spark,
     assert_same_rows(
         [(k, size, rn) for k, _, size, rn in whole], [(k, n, i + 1) for k, n in counts.items() for i in range(n)]
     )
-    with settings(spark, {ROWS_PER_TASK: 16, **NO_COALESCING}):
+    with session_settings(spark, {ROWS_PER_TASK: 16, **NO_COALESCING}):
         assert_same_rows(with_random_rank(skewed, ["k"]), whole)
         assert busiest_task_share(with_random_rank(skewed.where("k = 1"), ["k"]).where("rn > 0")) < 0.3
 

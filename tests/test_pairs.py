@@ -5,8 +5,8 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import join_in_tiles
-from reelmart.operators.pairs import recurring_pairs, similar_sets
+from reelmart.operators.joins import hot_keys, join_in_tiles
+from reelmart.operators.pairs import recurring_pairs, shared_groups, similar_sets
 from reelmart.operators.rows import literal_rows
 from tests.helpers import assert_same_rows
 
@@ -49,6 +49,19 @@ def test_giant_groups_count_without_being_expanded(spark):
     assert_same_rows(recurring_pairs(giants.union(small), None, "g", "m", 3), [(10, 11, 3), (11, 12, 3)])
 
 
+def test_members_of_three_crowds_are_not_paired_with_whole_crowds(spark):
+    """Members fill a cube whose slices are the groups, so only the last, who repeats the first, shares three."""
+    slices = F.expr("explode(array(id % 27, 100 + id div 27 % 27, 200 + id div 729 % 27))").alias("g")
+    members = spark.range(27**3 + 1).select(slices, F.col("id").alias("m"))
+    # Pairing one whole crowd for each member would make seven million pairs.
+    assert shared_groups(members, None, "g", "m", 3).count() < 600_000
+    assert_same_rows(recurring_pairs(members, None, "g", "m", 3), [(0, 27**3, 3)])
+
+
+def test_every_crowded_key_is_split_however_many_there_are(spark):
+    assert hot_keys(spark.range(31_500).selectExpr("id % 10500 AS g"), ["g"], limit=2).count() == 10_500
+
+
 @pytest.mark.parametrize(("threshold", "min_size"), [(0.6, 5), (0.25, 1)])
 def test_similar_sets_equal_brute_force(spark, large, threshold, min_size):
     exactly_three_fifths = [(100, e) for e in range(8)] + [(101, e) for e in range(2, 10)] + [(102, 50), (103, 50)]

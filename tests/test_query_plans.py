@@ -11,14 +11,15 @@ from reelmart.changes.edits import monthly_batches
 from reelmart.models import jobs as models
 from reelmart.operators.joins import lookup_join
 from reelmart.quality import jobs as quality
+from reelmart.runtime.session import session_settings
 from reelmart.runtime.sizing import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK
 from reelmart.sources.tables import load
-from tests.helpers import film, physical_plan, settings
+from tests.helpers import film, physical_plan
 
 
 @pytest.fixture(autouse=True)
 def whole_plans(spark, large):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         yield
 
 
@@ -50,7 +51,7 @@ def test_filters_reach_every_scan_of_a_table_that_is_split_by_hot_keys(spark, sm
 
 
 def test_a_month_of_edits_is_a_range_in_the_scan(spark, small_data):
-    plan = physical_plan(next(monthly_batches(load(spark, small_data, "movie_updates"))))
+    plan = physical_plan(monthly_batches(load(spark, small_data, "movie_updates")).popitem()[1])
     assert "GreaterThanOrEqual(received_at" in plan and "LessThan(received_at" in plan
 
 
@@ -80,5 +81,5 @@ def test_large_inputs_do_not_multiply_the_scans_of_a_plan(spark, small_data, job
         return Counter(re.findall(r"(\w+)\.parquet\]", physical_plan(job(spark, small_data))))
 
     when_large = scans()
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m", ROWS_PER_TASK: DEFAULT_ROWS_PER_TASK}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m", ROWS_PER_TASK: DEFAULT_ROWS_PER_TASK}):
         assert when_large <= scans()

@@ -14,9 +14,10 @@ from reelmart.plans import jobs as plans
 from reelmart.plans import sql as plans_sql
 from reelmart.quality import jobs as quality
 from reelmart.quality import sql as quality_sql
+from reelmart.runtime.session import session_settings
 from reelmart.streaming import jobs as streaming
 from reelmart.streaming import sql as streaming_sql
-from tests.helpers import assert_matches_sql, settings
+from tests.helpers import assert_matches_sql
 
 JOBS_AND_SQL = {
     plans.catalog_lake_tables: plans_sql.LAKE_COLUMNS,
@@ -80,6 +81,8 @@ JOBS_AND_SQL = {
     streaming.stream_latest_film_state: streaming_sql.LATEST_FILM_STATE,
     streaming.stream_update_activity: streaming_sql.UPDATE_ACTIVITY,
     streaming.stream_edit_sessions: streaming_sql.EDIT_SESSIONS,
+    quality.merge_duplicate_films: quality_sql.MERGED_FILMS,
+    changes.catalog_changing_tables: changes_sql.MONTHLY_TABLE_SIZES,
     network.similar_films_by_cast: network_sql.SIMILAR_FILMS_BY_CAST,
 }
 
@@ -93,5 +96,5 @@ def test_on_the_stored_tables(spark, small_data, job):
 
 @each_job
 def test_on_odd_and_skewed_rows_far_from_utc(spark, large, odd_data, job):
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         assert_matches_sql(job(spark, odd_data), odd_data, JOBS_AND_SQL[job])
