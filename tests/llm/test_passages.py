@@ -8,7 +8,8 @@ import pytest
 
 from reelmart.llm.suffix_dedup import remove_repeats_by_suffix_array
 from reelmart.llm.window_dedup import remove_repeated_windows
-from tests.helpers import assert_same_rows, rows_of, settings
+from reelmart.runtime.session import session_settings
+from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import documents, numbered, with_clashing_columns, words
 
 both_searches = pytest.mark.parametrize("remove", [remove_repeated_windows, remove_repeats_by_suffix_array])
@@ -50,7 +51,7 @@ def test_texts_over_a_tiny_alphabet_lose_exactly_their_repeated_windows(spark, l
     ids = draw.sample(range(-100, 100), 80)
     rows = [(doc_id, " ".join(draw.choices("abé", k=draw.randint(0, 90)))) for doc_id in ids]
     with_several_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, with_several_tasks):
+    with session_settings(spark, with_several_tasks):
         assert_same_rows(outcome(remove(documents(spark, rows))), brute_force(rows, width))
 
 
