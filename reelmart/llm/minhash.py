@@ -1,4 +1,4 @@
-"""Shingle sets and their one-permutation MinHash bands, computed for a batch of texts at a time.
+"""Shingle sets, their overlaps and their one-permutation MinHash bands, computed for a batch of texts at a time.
 
 One hash orders all shingles, and its range is cut into bins that each keep their smallest value (Li, Owen and Zhang,
 2012). An empty bin borrows from the first filled one along a probe sequence of its own, which is the optimal
@@ -6,6 +6,7 @@ densification of Shrivastava (2017). Two sets then agree in a bin with a probabi
 """
 
 from collections.abc import Iterator
+from fractions import Fraction
 from itertools import count, pairwise
 
 import numpy as np
@@ -18,6 +19,8 @@ from reelmart.llm.word_arrays import Words, in_pieces, list_array, offsets_of, r
 SKETCH_COLUMNS = "n_shingles long, digest binary, bands array<long>"
 SET_COLUMN = "shingles array<long>"
 
+_COLUMNS_AT_ONCE = 4_096
+
 
 def sketch_texts(
     batches: Iterator[pa.RecordBatch], shingle_words: int, n_bands: int, band_rows: int
@@ -73,5 +76,39 @@ def signatures(values: np.ndarray, sizes: np.ndarray, n_bins: int) -> np.ndarray
         empty = empty[~lends]
 
 
+def link_stragglers(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """Compare the `shingles` of each row that `is_straggler` with all rows', and link the labels of similar ones.
+
+    At most one link (a, b) leaves per label, however many pairs are similar.
+    """
+    sets, stragglers = tile["shingles"].combine_chunks(), np.flatnonzero(tile["is_straggler"].to_numpy())
+    labels, class_of = np.unique(tile["label"].to_numpy(), return_inverse=True)
+    sizes, shared = sets.value_lengths().to_numpy(), _overlaps(sets, stragglers)
+    union = sizes[stragglers, None] + sizes - shared
+    one, other = np.nonzero(shared * threshold.denominator >= union * threshold.numerator)
+    one, other, root = class_of[stragglers[one]], class_of[other], np.arange(len(labels))
+    while (root[one] != root[other]).any():
+        lower = np.minimum(root[one], root[other])
+        np.minimum.at(root, np.concatenate([one, other]), np.tile(lower, 2))
+        root = root[root]
+    moved = root != np.arange(len(labels))
+    return pa.table({"a": labels[moved], "b": labels[root[moved]]})
+
+
+def _overlaps(sets: pa.ListArray, chosen: np.ndarray) -> np.ndarray:
+    """The sizes of the chosen sets' intersections with the others, as a product of incidence matrices."""
+    owner, values = sets.value_parent_indices().to_numpy(), sets.flatten().to_numpy()
+    order = np.argsort(values)
+    firsts, n_holders = runs(values[order])
+    column, at = ranges(firsts[n_holders > 1], n_holders[n_holders > 1])
+    shared = np.zeros((len(chosen), len(sets)), np.int64)
+    for first, n in zip(*runs(column // _COLUMNS_AT_ONCE)):
+        columns = column[first : first + n] % _COLUMNS_AT_ONCE
+        incidence = np.zeros((len(sets), columns[-1] + 1), np.float32)
+        incidence[owner[order[at[first : first + n]]], columns] = 1
+        shared += (incidence[chosen] @ incidence.T).astype(np.int64)
+    return shared
+
+
 def _instead_of_text(piece: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.record_batch({name: piece[name] for name in piece.schema.names if name != "text"} | columns)

@@ -1,29 +1,32 @@
 """Classes of near-duplicate documents, from MinHash buckets and star-shaped candidate edges.
 
 Equal shingle sets collapse into one node. Each bucket's members are compared with one hub only, so a bucket costs as
-many comparisons as it has members. A star alone would lose the link between two members that resemble each other but
-not the hub, so a bucket that still spans several classes gets further hubs until it does not. Before that, an exact
-bound removes the members that cannot have such a link, such as those that met only over a common line.
+many comparisons as it has members, and a group of near copies is settled however large it is.
+
+Stars alone would lose the link between two members that resemble each other but not the hub. So in buckets that still
+span several classes, an exact bound first removes the members that cannot have such a link, such as those that met
+over a common line. The stragglers that remain are checked against their bucket mates in tiles of bounded size. Only
+that step is not linear: it grows with stragglers times mates, which matters for a large group right at the threshold.
 """
 
 from fractions import Fraction
 from functools import partial
-from itertools import chain, repeat
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.corpus import KEY, keyed_texts, without_documents, working_space
-from reelmart.llm.expressions import at_least, let
-from reelmart.llm.minhash import SET_COLUMN, SKETCH_COLUMNS, shingle_texts, sketch_texts
+from reelmart.llm.expressions import at_least, let, positions
+from reelmart.llm.minhash import SET_COLUMN, SKETCH_COLUMNS, link_stragglers, shingle_texts, sketch_texts
 from reelmart.operators.components import connected_components
 from reelmart.operators.joins import lookup_join
 from reelmart.operators.keys import first_per_key, key_counts
-from reelmart.operators.windows import top_per_key
 from reelmart.runtime.scratch import materialize, materialize_measured
 
-# Hubs per bucket in successive passes. The last number, the most that Spark picks before a shuffle, is repeated.
-_HUBS_PER_PASS = (1, 32, 1_000)
+# A tile is two blocks. A block has about this many shingles, and small sets count as larger, to bound their number too.
+_BLOCK_SHINGLES = 250_000
+_BLOCK_SETS = 1_000
 
 
 def near_duplicate_classes(
@@ -54,7 +57,12 @@ def near_duplicate_classes(
         members, candidates = _bucket_mates(nodes)
         their_texts = texts.dropDuplicates(KEY).join(candidates, KEY).select("node", "text")
         sets = their_texts.mapInArrow(partial(shingle_texts, shingle_words=shingle_words), f"node long, {SET_COLUMN}")
-        labelled = _link(members, candidates, materialize(sets, "sets"), Fraction(str(threshold)))
+        sets, bar = _stored_large(sets, "sets"), Fraction(str(threshold)).limit_denominator()
+        hubs = materialize(_hubs(members, candidates), "hubs")
+        spokes = members.join(hubs, "bucket").where("node != hub")
+        labelled = _merged(candidates, _confirmed(materialize(spokes.select("node", "hub").distinct()), sets, bar))
+        unsettled = _within_reach(_in_mixed_buckets(spokes, labelled), sets, bar)
+        labelled = _merged(labelled, _straggler_links(unsettled, sets, bar))
 
         leaders = materialize(labelled.groupBy("label").agg(F.min("doc_id").alias("leader")), "leaders")
         led = nodes.join(labelled.join(leaders, "label").select("node", "leader"), "node", "left")
@@ -77,79 +85,79 @@ def _bucket_mates(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     `centrality` counts a node's bucket mates. It is highest for the text from which a group of near copies derives.
     """
     placed = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = materialize(key_counts(placed, ["bucket"]).where(F.col("n_rows") > 1), "buckets")
+    shared = _stored_large(key_counts(placed, ["bucket"]).where(F.col("n_rows") > 1), "buckets")
     members = materialize(placed.join(shared, "bucket"), "members")
     ranked = members.groupBy("node").agg(F.sum("n_rows").alias("centrality"))
     candidates = nodes.drop("bands").join(ranked, "node").withColumn("label", F.col("node"))
     return members.select("bucket", "node"), materialize(candidates, "candidates")
 
 
-def _link(members: DataFrame, candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The candidates with one `label` per class, once no bucket has two members left in different classes."""
-    waiting = materialize(_described(members, candidates).withColumn("in_largest", F.lit(False)), "waiting")
-    for number, n_hubs in enumerate(chain(_HUBS_PER_PASS, repeat(_HUBS_PER_PASS[-1]))):
-        outsiders = waiting.where(~F.col("in_largest"))
-        hubs = materialize(top_per_key(outsiders, ["bucket"], [F.desc("priority")], n_hubs, "place"), "hubs")
-        links, found = materialize_measured(_confirmed(_stars(waiting, hubs, threshold), sets, threshold), "links")
-        if found["n_rows"]:
-            merged = candidates.join(connected_components(links).toDF("label", "merged"), "label", "left")
-            candidates = materialize(merged.withColumn("label", F.coalesce("merged", "label")).drop("merged"))
-
-        rest = _described(waiting.select("bucket", "node").join(hubs, ["bucket", "node"], "left_anti"), candidates)
-        rest = materialize(rest, "members")
-        mixed, left = materialize_measured(_mixed_buckets(rest), "buckets")
-        if not left["n_rows"]:
-            return candidates
-        waiting = materialize(rest.join(mixed, "bucket").withColumn("in_largest", F.expr("label = largest")), "waiting")
-        if number == 0:
-            waiting = materialize(_within_reach(waiting, sets, threshold), "waiting")
-
-
-def _described(members: DataFrame, candidates: DataFrame) -> DataFrame:
-    priority = F.struct("centrality", "node").alias("priority")
-    return members.join(candidates.select("node", "label", "n_shingles", priority), "node")
-
-
-def _stars(waiting: DataFrame, hubs: DataFrame, threshold: Fraction) -> DataFrame:
-    """An edge from each member to each hub of its buckets that is in another class and near enough in size."""
-    packed = hubs.select("bucket", F.struct("node", "label", "n_shingles", "priority").alias("hub"))
-    sizes = F.col("n_shingles"), F.col("hub.n_shingles")
-    edges = (
-        waiting.join(packed, "bucket")
-        .where("label != hub.label AND (in_largest OR priority < hub.priority)")
-        .where(at_least(F.least(*sizes), threshold, F.greatest(*sizes)))
-        .selectExpr("node", "hub.node AS hub", "label AS a", "hub.label AS b")
-    )
-    return materialize(edges.distinct(), "edges")
+def _stored_large(df: DataFrame, label: str) -> DataFrame:
+    """Store a table that grows with the corpus, and that is therefore joined by a shuffle at every size."""
+    return materialize(df, label).hint("merge")
+
+
+def _hubs(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    ranked = members.join(candidates.select("node", "centrality"), "node")
+    return ranked.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("hub"))
 
 
 def _confirmed(edges: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The hub's set is fetched first, while the rows are thin; the wide rows are then spread evenly by member."""
     both = lookup_join(edges, sets.toDF("hub", "hub_shingles"), ["hub"]).join(sets, "node")
     total, n_shared = F.size("shingles") + F.size("hub_shingles"), F.size(F.array_intersect("shingles", "hub_shingles"))
-    return both.where(let(n_shared, lambda shared: at_least(shared, threshold, total - shared))).select("a", "b")
+    return both.where(let(n_shared, lambda shared: at_least(shared, threshold, total - shared))).select("node", "hub")
+
 
+def _merged(candidates: DataFrame, links: DataFrame) -> DataFrame:
+    """The candidates with one `label` for all the classes that links between labels connect."""
+    links, found = materialize_measured(links.toDF("a", "b"), "links")
+    if not found["n_rows"]:
+        return candidates
+    merged = candidates.join(connected_components(links).toDF("label", "merged"), "label", "left")
+    return materialize(merged.withColumn("label", F.coalesce("merged", "label")).drop("merged"), "candidates")
 
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The buckets with several classes, each with the label of its `largest` and the size of its `smallest` set."""
+
+def _in_mixed_buckets(spokes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The members of buckets with several classes, each with the size of the `smallest` set beside it.
+
+    Buckets with the same largest class form one `group`, so that two nodes meet once and not in every band.
+    """
+    members = materialize(spokes.drop("hub").join(candidates.select("node", "label", "n_shingles"), "node"), "members")
     classes = members.groupBy("bucket", "label").agg(F.count("*").alias("n"), F.min("n_shingles").alias("smallest"))
     buckets = classes.groupBy("bucket").agg(
         F.count("*").alias("n_classes"),
-        F.max_by("label", F.struct("n", "label")).alias("largest"),
+        F.max(F.struct("n", "label"))["label"].alias("group"),
         F.min("smallest").alias("smallest"),
     )
-    return buckets.where(F.col("n_classes") > 1).drop("n_classes")
+    mixed = members.join(materialize(buckets.where(F.col("n_classes") > 1), "buckets"), "bucket")
+    return materialize(mixed.groupBy("group", "node", "label", "n_shingles").agg(F.min("smallest").alias("smallest")))
 
 
-def _within_reach(waiting: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _within_reach(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Keep the members with enough shingles that also occur in other classes to be linked to one of them."""
-    held = waiting.select("node", "label").distinct().join(sets, "node")
+    held = members.select("node", "label").distinct().join(sets, "node")
     held = held.select("node", "label", F.explode("shingles").alias("shingle"))
     spread = held.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("crosses"))
-    crossing = materialize(spread.where("crosses").select("shingle"), "shingles")
+    crossing = _stored_large(spread.where("crosses").select("shingle"), "shingles")
     reach, size = F.col("reach"), F.col("n_shingles")
-    return (
-        waiting.join(key_counts(held.join(crossing, "shingle"), ["node"], "reach"), "node")
-        .where(at_least(reach, threshold, F.greatest(size, size + F.col("smallest") - reach)))
-        .drop("reach")
-    )
+    measured = members.join(key_counts(held.join(crossing, "shingle"), ["node"], "reach"), "node")
+    return materialize(measured.where(at_least(reach, threshold, F.greatest(size, size + F.col("smallest") - reach))))
+
+
+def _straggler_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Meet each block of a group's stragglers with its every other block. Blocks of the largest class never meet."""
+    is_straggler, load = F.col("label") != F.col("group"), F.greatest("n_shingles", F.lit(_BLOCK_SHINGLES // _BLOCK_SETS))
+    sizes = [F.ceil(F.sum(F.when(side, load)) / _BLOCK_SHINGLES).cast("int") for side in (is_straggler, ~is_straggler)]
+    groups = members.groupBy("group").agg(sizes[0].alias("n_outer"), F.coalesce(sizes[1], F.lit(1)).alias("n_inner"))
+    n_outer, n_inner, draw = F.col("n_outer"), F.col("n_inner"), F.hash("node")
+    own = F.when(is_straggler, F.pmod(draw, n_outer)).otherwise(n_outer + F.pmod(draw, n_inner))
+    others = F.array_remove(positions(F.when(is_straggler, n_outer + n_inner).otherwise(n_outer)), own)
+    tiles = F.transform(others, lambda other: F.struct(F.least(own, other).alias("row"), F.greatest(own, other).alias("column")))
+
+    def link(tile: pa.Table) -> pa.Table:
+        return link_stragglers(tile, threshold)
+
+    placed = members.join(materialize(groups.where(n_outer > 0), "groups"), "group").join(sets, "node")
+    tiled = placed.select("group", "label", is_straggler.alias("is_straggler"), "shingles", F.inline(tiles))
+    return tiled.groupBy("group", "row", "column").applyInArrow(link, "a long, b long")

@@ -40,8 +40,9 @@ def test_classes_equal_brute_force(spark, large):
     assert_same_rows(near_duplicate_classes(documents(spark, rows)).drop("variant"), brute_force(rows))
 
 
-def test_no_link_within_a_bucket_is_lost_to_the_choice_of_hub(spark):
+def test_no_link_within_a_bucket_is_lost_to_the_choice_of_hub(spark, monkeypatch):
     """With one band of one row, the texts crowd into a few buckets whose hubs resemble hardly any of them."""
+    monkeypatch.setattr(near_duplicates, "_BLOCK_SETS", 8)
     rows = drifting_copies(2, 150)
     (sketches,) = sketch_texts([pa.record_batch({"text": [text for _, text in rows]})], 5, 1, 1)
     bucket = dict(zip([key for key, _ in rows], sketches["bands"].to_pylist()))
@@ -49,17 +50,18 @@ def test_no_link_within_a_bucket_is_lost_to_the_choice_of_hub(spark):
     assert_same_rows(found.drop("variant"), brute_force(rows, lambda a, b: bucket[a] == bucket[b]))
 
 
-def test_texts_that_share_only_boilerplate_are_not_compared_pair_by_pair(spark, monkeypatch):
-    confirmed, n_edges = near_duplicates._confirmed, []
+def test_neither_shared_boilerplate_nor_a_large_group_of_near_copies_leaves_stragglers(spark, monkeypatch):
+    straggler_links, n_stragglers = near_duplicates._straggler_links, []
 
-    def counting(edges, *others):
-        n_edges.append(edges.count())
-        return confirmed(edges, *others)
+    def counting(members, *others):
+        n_stragglers.append(members.where("label != group").count())
+        return straggler_links(members, *others)
 
-    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
-    rows = [(key, f"{numbered('common', 40)} {numbered(f'own{key}-', 12)}") for key in range(2_000)]
-    assert near_duplicate_classes(documents(spark, rows)).where("kept").count() == 2_000
-    assert sum(n_edges) < 40 * 2_000
+    monkeypatch.setattr(near_duplicates, "_straggler_links", counting)
+    unrelated = [(key, f"{numbered('common', 40)} {numbered(f'own{key}-', 12)}") for key in range(2_000)]
+    copies = [(key, f"{numbered('copied', 60)} own{key}") for key in range(2_000, 4_000)]
+    assert near_duplicate_classes(documents(spark, unrelated + copies)).where("kept").count() == 2_001
+    assert n_stragglers == [0]
 
 
 @pytest.mark.parametrize("n_words", [7, 40, 700])
