@@ -16,6 +16,8 @@ _MARKUP = re.compile(
     | <(?P<closes>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# Eight digits are beyond Unicode already, and thousands would be more than Python turns into a number.
+_ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -74,7 +76,7 @@ class _Page:
         context = self._stack[-1]
         if not raw or context.is_furniture or context.in_form:
             return
-        self._pieces.append(text := unescape(raw))
+        self._pieces.append(text := unescape(_ENDLESS_NUMBER.sub(r"&#\1", raw)))
         if text.strip():
             self._link_chars += len(" ".join(text.split())) if context.in_link else 0
             self._after_break, self._begun_in = False, self._begun_in or context

@@ -112,6 +112,8 @@ _FRAMES = [
     "Content is available under {} unless otherwise noted.",
     "Use of this source code is governed by a {} that can be found in the LICENSE file.",
     "License: {}",
+    "({})",
+    "Image: own work, {}.",
     "SPDX-License-Identifier: {}",
     "Lizenziert unter {}.",
     "Distribué sous licence {}.",

@@ -134,10 +134,10 @@ def _softmax(logits: Column, temperature: float) -> Column:
 
 
 def _fit(examples: DataFrame) -> tuple[DataFrame, list[float]]:
-    """The weights and intercepts, over the n-grams that are in several examples and are not mere stop words."""
+    """The weights and intercepts, over the n-grams that are in several examples, but for lone stop words."""
     featured = materialize(examples.select("label", _grams(F.col("paragraph"), spaced).alias("grams")).coalesce(1))
     counted = key_counts(featured.select(F.explode("grams").alias("gram")), ["gram"]).where(F.col("n_rows") > 1)
-    vocabulary = sorted(row.gram for row in counted.collect() if not STOP_WORDS.issuperset(row.gram.split(" ")))
+    vocabulary = sorted(row.gram for row in counted.collect() if row.gram not in STOP_WORDS)
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True).transform(featured)
     fitted = LogisticRegression(family="multinomial", regParam=2e-4, standardization=False, maxIter=40).fit(vectors)
 

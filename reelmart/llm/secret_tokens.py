@@ -96,9 +96,16 @@ class Tokens:
             tables.append(FeatureTable(spaced[places + distance], np.stack(columns).T))
 
         file_kind = sum(_matches(self.texts, pattern) << bit for bit, pattern in enumerate(_FILE_KINDS))
-        in_file = np.repeat(file_kind * _N_SHAPES, per_text) + attributes["shape"][0][self.codes]
-        n_pairs = _N_SHAPES << len(_FILE_KINDS)
-        return [*tables, FeatureTable(in_file, n_features + np.arange(n_pairs)[:, None])], n_features + n_pairs
+        # The shape also counts together with the kind of file, and with whether the token touches the one before it.
+        setting = np.repeat(file_kind * 2, per_text) + (self.starts == np.roll(self.ends, 1))
+        sizes = (1 << len(_FILE_KINDS), 2, _N_SHAPES)
+        kind, touches, shape = np.indices(sizes).reshape(3, -1)
+        columns = []
+        for values in (touches, touches * _N_SHAPES + shape, kind * _N_SHAPES + shape):
+            columns.append(n_features + values)
+            n_features += values.max() + 1
+        rows = setting * _N_SHAPES + attributes["shape"][0][self.codes]
+        return [*tables, FeatureTable(rows, np.stack(columns).T)], n_features
 
 
 def _attributes(types: pa.Array, vocabulary: pa.Array) -> dict[str, tuple[np.ndarray, int]]:
