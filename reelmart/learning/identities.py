@@ -93,7 +93,7 @@ def meetings(mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _summarize_names(dated: DataFrame) -> DataFrame:
     """Per spelling: the `folded` name, its `name_key`, its most frequent spelling and the `span` of years it is used."""
-    spellings = dated.groupBy("folded", "name").agg(
+    spellings = dated.groupBy("name").agg(
         F.sum("n_rows").alias("n_rows"), F.min("date").alias("first"), F.max("date").alias("last")
     )
     spellings = materialize(spellings.withColumn("folded", fold_text("name")), "spellings").where(is_present("folded"))

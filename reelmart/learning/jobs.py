@@ -22,11 +22,14 @@ def impute_runtime(spark: SparkSession, data_dir: str, output_dir: str | None =
     return gaps.impute_runtimes(Catalogue(spark, data_dir), Warehouse(spark, output_dir))
 
 
-def predict_theme_group(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def predict_theme_group(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_features: int = themes.N_FEATURES
+) -> DataFrame:
     """Suggest a theme group for films that have none, learned from descriptions and genres."""
     catalogue = Catalogue(spark, data_dir)
     tables = [catalogue[name] for name in ("genres", "themes", "theme_groups")]
-    return themes.suggest_theme_groups(Warehouse(spark, output_dir), catalogue.films("description"), *tables)
+    films = catalogue.films("description")
+    return themes.suggest_theme_groups(Warehouse(spark, output_dir), films, *tables, n_features)
 
 
 def cluster_films(

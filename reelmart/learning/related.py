@@ -23,7 +23,7 @@ from reelmart.runtime.scratch import materialize, materialize_measured, scratch_
 
 N_RELATED = 10
 # A film meets this many others on either side in each of its traits. More finds more of the true best, at more cost.
-REACH = 10
+REACH = 15
 _SHORTLIST_FACTOR = 3
 _N_HASHES, _SIGNATURE_LENGTH = 6, 3
 # Weights are whole numbers of this fraction, so that sums and ties do not depend on the order of addition.

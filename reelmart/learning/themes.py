@@ -18,14 +18,14 @@ N_FEATURES = 1 << 15
 SMOOTHING = 0.1
 
 
-def featurize(films: DataFrame, genres: DataFrame) -> DataFrame:
+def featurize(films: DataFrame, genres: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
     """Each film's `id` and `features`: which words its whole description has, and which genres."""
-    bucket = F.concat(F.lit("genre "), F.pmod(F.hash("genre"), F.lit(N_FEATURES)))
+    bucket = F.concat(F.lit("genre "), F.pmod(F.hash("genre"), F.lit(n_features)))
     genre_terms = usable_labels(genres, "genre").groupBy("id").agg(F.collect_set(bucket).alias("genres"))
     words = F.regexp_extract_all(F.lower("description"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     terms = F.concat(F.coalesce(words, F.array()), F.coalesce("genres", F.array()))
     described = films.join(genre_terms, "id", "left").select("id", terms.alias("terms"))
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=N_FEATURES, binary=True)
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True)
     return hasher.transform(described).drop("terms")
 
 
@@ -58,10 +58,15 @@ def predict(warehouse: Warehouse, features: DataFrame) -> DataFrame:
 
 
 def suggest_theme_groups(
-    warehouse: Warehouse, films: DataFrame, genres: DataFrame, themes: DataFrame, theme_groups: DataFrame
+    warehouse: Warehouse,
+    films: DataFrame,
+    genres: DataFrame,
+    themes: DataFrame,
+    theme_groups: DataFrame,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
     """The unlabelled and the held-out films' `id`, `has_label` and `predicted_group`. The hit rate is reported."""
-    features = materialize(featurize(drop_missing(films, ["id"]), genres), "features")
+    features = materialize(featurize(drop_missing(films, ["id"]), genres, n_features), "features")
     labels = materialize(lookup_join(themes, theme_groups, ["theme"]).select("id", "theme_group").distinct(), "labels")
     train(warehouse, features, labels.where(~is_held_out()), theme_groups)
 

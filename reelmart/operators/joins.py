@@ -25,13 +25,17 @@ SALTS_PER_TASK = 8
 class StoredList:
     """The usually small side of a join, stored and measured. Its `rows` ask to be broadcast only if they fit."""
 
-    def __init__(self, df: DataFrame):
+    def __init__(self, df: DataFrame, **measures: Column):
         row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-        stored, measured = materialize_measured(df, "list", n_bytes=F.coalesce(F.sum(row_bytes), F.lit(0)))
-        self.n_rows: int = measured["n_rows"]
-        self.fits: bool = measured["n_bytes"] <= MAX_BROADCAST_BYTES
+        stored, self.measured = materialize_measured(df, "list", n_bytes=F.sum(row_bytes), **measures)
+        self.n_rows: int = self.measured["n_rows"]
+        self.fits: bool = (self.measured["n_bytes"] or 0) <= MAX_BROADCAST_BYTES
         self.rows = F.broadcast(stored) if self.fits else stored
 
+    def attach_to(self, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """An inner `lookup_join` of `facts` to the list, which counts no keys if the list is broadcast."""
+        return facts.join(self.rows, list(keys)) if self.fits else lookup_join(facts, self.rows, keys)
+
     def prefilter(self, df: DataFrame) -> DataFrame:
         """Drop the rows of `df` that are not on the list where that needs no shuffle, ahead of a join that would."""
         return df.join(self.rows, self.rows.columns, "left_semi") if self.fits else df

@@ -56,8 +56,8 @@ def edit(update_id, film_id, changed, received=None, deleted=False, **attributes
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a folder's tables."""
     with duckdb.connect() as connection:
-        for spec in TABLES.values():
-            connection.execute(f"CREATE VIEW {spec.name} AS FROM read_parquet('{folder}/{spec.parquet_name}')")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
         return connection.sql(sql).to_arrow_table()
 
 
