@@ -14,7 +14,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.runtime.scratch import materialize, materialize_measured
+from reelmart.operators.joins import StoredList
 
 # Distances are binned into shells about 3% wide, so that no task ever sorts the points of a group.
 _SHELLS_PER_E_FOLD = 32
@@ -30,17 +30,17 @@ def fit_mcd(points: DataFrame, n_dimensions: int, support: float) -> DataFrame:
     determinant. Steps are taken until it no longer falls for any group, and the better start wins.
     """
     space = _Space(n_dimensions)
-    estimates = materialize(space.starts(points), "estimates")
+    estimates = StoredList(space.starts(points))
     for _ in range(_MAX_STEPS):
-        stepped = space.concentrate(points.join(estimates, "group"), support)
-        estimates, step = materialize_measured(stepped, "estimates", gain=F.max(F.col("before") - F.col("log_det")))
-        if (step["gain"] or 0) < _CONVERGED_LOG_DET:
+        stepped = space.concentrate(estimates.attach_to(points, ["group"]), support)
+        estimates = StoredList(stepped, gain=F.max(F.col("before") - F.col("log_det")))
+        if (estimates.measured["gain"] or 0) < _CONVERGED_LOG_DET:
             break
 
     winner = F.min_by(F.struct("centre", "covariance"), F.struct("log_det", "start"))
-    raw = estimates.groupBy("group").agg(winner.alias("winner")).select("group", "winner.*")
-    raw = materialize(space.invert(raw, _consistency_factor(support, n_dimensions)), "estimates")
-    inliers = points.join(raw, "group").where(space.distance <= chi_square_quantile(0.975, n_dimensions))
+    raw = estimates.rows.groupBy("group").agg(winner.alias("winner")).select("group", "winner.*")
+    raw = StoredList(space.invert(raw, _consistency_factor(support, n_dimensions)))
+    inliers = raw.attach_to(points, ["group"]).where(space.distance <= chi_square_quantile(0.975, n_dimensions))
     reweighted = inliers.groupBy("group").agg(*space.moments).select("group", *space.centre_and_covariance)
     return space.invert(reweighted, _consistency_factor(0.975, n_dimensions)).select("group", "centre", "precision")
 
