@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder as Parquet and read again."""
+    """Apply all stages to the folder's documents. Each result goes to the shared folder as Parquet and is reread."""
     *earlier, (_, last) = STAGES
     with scratch_scope(spark) as keep:
         docs = read_table(spark, sf_dir)

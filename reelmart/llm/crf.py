@@ -58,7 +58,7 @@ class Crf:
         return tags
 
     def expectations(self, emissions: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By the forward-backward algorithm: each token's tag probabilities, and the expected count of each transition."""
+        """By the forward-backward algorithm: each token's tag probabilities, and each transition's expected count."""
         moves, steps = np.exp(self.transitions), _steps(lengths)
         evidence = np.exp(emissions - emissions.max(axis=1, keepdims=True))
         before, forward = np.zeros_like(evidence), np.zeros_like(evidence)

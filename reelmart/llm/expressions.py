@@ -43,9 +43,9 @@ def spaced(*parts: Column) -> Column:
 def scan(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running results of an associative `combine(earlier, later)`, by doubling the reach in each pass."""
 
-    def widen(partial: Column, level: Column) -> Column:
+    def widen(sums: Column, level: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(partial, lambda own, at: F.when(at >= reach, combine(partial[at - reach], own)).otherwise(own))
+        return F.transform(sums, lambda own, at: F.when(at >= reach, combine(sums[at - reach], own)).otherwise(own))
 
     return let(items, lambda all_: F.aggregate(positions(F.length(F.bin(F.size(all_)))), all_, widen))
 

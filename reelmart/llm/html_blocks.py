@@ -29,7 +29,7 @@ _CONTROLS = set("audio button canvas label object select svg template video".spl
 _CLOSED_BY_NEXT = set("a dd dt li td th".split())
 
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|sponsor\w*|promo|banner|(?:site-?)?nav(?:bar|igation)?|menu"
+    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|sponsor\w*|promo|banner|nav(?:bar|igation)?|menu"
     r"|breadcrumbs?|pagination|masthead|footer|contentinfo|sidebar|complementary|related|share|social|newsletter"
     r"|subscribe|cookies?|consent|notice|alert|popup|modal|dialog|comments?|replies|reply)(?![a-z])"
 )
@@ -51,7 +51,7 @@ class _Context(NamedTuple):
 
 
 def blocks_of(html: str) -> list[tuple[str, int, int, int, int]]:
-    """The `BLOCKS` of a page, without scripts, hidden text, and what the markup itself calls menu, advert or comment."""
+    """The `BLOCKS` of a page, without scripts, hidden text, and what the markup calls a menu, advert or comment."""
     page, done = _Page(), 0
     for markup in _MARKUP.finditer(html):
         page.add_text(html[done : markup.start()])
@@ -112,7 +112,7 @@ class _Page:
 
 def _entered(outer: _Context, tag: str, attributes: str, position: int) -> _Context:
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = "" if tag in ("html", "body") else " ".join([values[key] for key in ("class", "id", "role") if key in values])
+    names = "" if tag in ("html", "body") else " ".join(values.get(key, "") for key in ("class", "id", "role"))
     is_main = tag == "main" or values.get("role") == "main"
     is_article = tag == "article" or values.get("itemprop") == "articlebody" or bool(_ARTICLE_NAME.search(names))
     # An article's own header holds its title, so only the page's header is furniture.

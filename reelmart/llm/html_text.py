@@ -39,8 +39,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     a block. Where the markup marks an article, the text comes from there, and its edges count as good neighbours, so
     that an article of short lines or in an unlisted language is kept. Otherwise the page's edges count as bad ones.
 
-    A page that is null, empty or without main text gives ''. Every row is handled alone and whole, so ids may be null or
-    repeat. Other columns are passed on, and a `text` among them is replaced.
+    A page that is null, empty or without main text gives ''. Every row is handled alone and whole, so ids may be null
+    or repeat, and an empty table gives no rows. Other columns are passed on, and a `text` among them is replaced.
     """
     block_type = DataType.fromDDL(BLOCKS)
     arrow_type = to_arrow_type(block_type)
@@ -56,7 +56,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def _trusted_focus(blocks: Column) -> Column:
-    """The narrowest marked region with the title or a fair share of the text. Teasers are often marked as articles too."""
+    """The narrowest marked region with the title or a fair share of the text, since teasers are articles too."""
 
     def plain_chars(focus: int) -> Column:
         inside = F.filter(blocks, lambda block: block["focus"] >= focus)
@@ -77,7 +77,7 @@ def _good_text(blocks: Column, focus: Column, rules: BlockRules) -> Column:
 
 
 def _own_label(block: Column, is_marked: Column, rules: BlockRules) -> Column:
-    """The first pass. Outside a marked article, text without stop words is a list, and a short line with a link a menu."""
+    """The first pass. Outside an article, text without stop words is a list, and a short line with a link a menu."""
 
     def is_dense(terms: Column) -> Column:
         n_stop_words = F.size(F.filter(terms, lambda term: term.isin(sorted(rules.stop_words))))
@@ -94,7 +94,7 @@ def _own_label(block: Column, is_marked: Column, rules: BlockRules) -> Column:
 
 
 def _with_an_anchor(blocks: Column) -> Column:
-    """On a page without a good block, the longest likely one becomes good, so that a brief text has one to inherit from."""
+    """Without a good block the longest likely one becomes good, so that a brief text has one to inherit from."""
 
     def likely_chars(block: Column) -> Column:
         return F.when(block["label"] == _LIKELY, F.length(block["text"]))

@@ -1,4 +1,4 @@
-"""What licence statements look like: the public names and standard notices of each family, and examples made of them."""
+"""What licence statements look like: each family's public names and standard notices, and examples made of them."""
 
 from collections.abc import Iterator, Sequence
 from random import Random
@@ -27,7 +27,7 @@ def _gnu(name: str, short: str) -> Family:
 def _commons(*variants: tuple[str, str]) -> Family:
     names = [name for code, title in variants for name in (f"CC {code}", f"Creative Commons {title}")]
     return Family(
-        [f"{name}{version}" for name in names for version in ("", " 4.0", " 3.0 Unported License", " 4.0 International")],
+        [name + version for name in names for version in ("", " 4.0", " 3.0 Unported License", " 4.0 International")],
         [f"https://creativecommons.org/licenses/{code.lower()}/4.0/" for code, _ in variants],
     )
 
@@ -119,7 +119,12 @@ _FRAMES = [
     "Distribué sous licence {}.",
     "Publicado bajo licencia {}.",
 ]
-_OTHER_NAMES = ["{} License", "{} Public License, version 1.0", "{} Community License 2.0", "{} Software License Agreement"]
+_OTHER_NAMES = [
+    "{} License",
+    "{} Public License, version 1.0",
+    "{} Community License 2.0",
+    "{} Software License Agreement",
+]
 _NOT_NOTICES = [
     "She renewed her driving license at the town hall last week.",
     "The restaurant is licensed to serve wine until midnight.",

@@ -32,7 +32,7 @@ _BACKGROUND_CHARS = 300
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """A multinomial logistic regression: `weights` has a `gram` hash and its `weights`, one for each of the `labels`."""
+    """A multinomial logistic regression. `weights` has each `gram` hash with its `weights`, one per label."""
 
     labels: list[str]
     weights: DataFrame
@@ -54,7 +54,7 @@ class LicenseModel:
 
     @classmethod
     def for_corpus(cls, docs: DataFrame, per_family: int = 120, max_background: int = 1_000) -> "LicenseModel":
-        """Train on `per_family` reworded notices of each family, against `max_background` sampled lines of the corpus."""
+        """Train on `per_family` reworded notices of each family, against `max_background` lines of the corpus."""
         lines = sample_lines(docs, max_background, _BACKGROUND_CHARS)
         background = [line for line in lines if not _MAY_BE_A_NOTICE.search(line)]
         return cls.train(docs.sparkSession, labelled_paragraphs(per_family, background))
@@ -86,7 +86,8 @@ def find_licenses(
     """
     with working_space(docs) as keep:
         model = model or LicenseModel.for_corpus(docs)
-        paragraphs = keyed_texts(docs).select(*KEY, F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("at", "paragraph"))
+        numbered = F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("at", "paragraph")
+        paragraphs = keyed_texts(docs).select(*KEY, numbered)
         none_at = model.labels.index(NO_LICENSE)
         of_licenses = F.transform("shares", lambda share, at: F.when(at != none_at, share))
         stated = (
@@ -129,8 +130,11 @@ def _grams(text: Column, combine: Callable[..., Column]) -> Column:
 
 
 def _softmax(logits: Column, temperature: float) -> Column:
-    odds = F.transform(logits, lambda logit: F.exp((logit - F.array_max(logits)) / temperature))
-    return let(odds, lambda all_: let(F.aggregate(all_, F.lit(0.0), lambda a, b: a + b), lambda total: F.transform(all_, lambda one: one / total)))
+    def normalised(odds: Column) -> Column:
+        total = F.aggregate(odds, F.lit(0.0), lambda so_far, one: so_far + one)
+        return let(total, lambda whole: F.transform(odds, lambda one: one / whole))
+
+    return let(F.transform(logits, lambda logit: F.exp((logit - F.array_max(logits)) / temperature)), normalised)
 
 
 def _fit(examples: DataFrame) -> tuple[DataFrame, list[float]]:

@@ -147,17 +147,18 @@ def _within_reach(members: DataFrame, sets: DataFrame, threshold: Fraction) -> D
 
 def _straggler_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Meet each block of a group's stragglers with its every other block. Blocks of the largest class never meet."""
-    is_straggler, load = F.col("label") != F.col("group"), F.greatest("n_shingles", F.lit(_BLOCK_SHINGLES // _BLOCK_SETS))
+    is_straggler = F.col("label") != F.col("group")
+    load = F.greatest("n_shingles", F.lit(_BLOCK_SHINGLES // _BLOCK_SETS))
     sizes = [F.ceil(F.sum(F.when(side, load)) / _BLOCK_SHINGLES).cast("int") for side in (is_straggler, ~is_straggler)]
     groups = members.groupBy("group").agg(sizes[0].alias("n_outer"), F.coalesce(sizes[1], F.lit(1)).alias("n_inner"))
     n_outer, n_inner, draw = F.col("n_outer"), F.col("n_inner"), F.hash("node")
     own = F.when(is_straggler, F.pmod(draw, n_outer)).otherwise(n_outer + F.pmod(draw, n_inner))
     others = F.array_remove(positions(F.when(is_straggler, n_outer + n_inner).otherwise(n_outer)), own)
-    tiles = F.transform(others, lambda other: F.struct(F.least(own, other).alias("row"), F.greatest(own, other).alias("column")))
+    tiles = F.explode(F.transform(others, lambda other: F.sort_array(F.array(own, other)))).alias("tile")
 
     def link(tile: pa.Table) -> pa.Table:
         return link_stragglers(tile, threshold)
 
     placed = members.join(materialize(groups.where(n_outer > 0), "groups"), "group").join(sets, "node")
-    tiled = placed.select("group", "label", is_straggler.alias("is_straggler"), "shingles", F.inline(tiles))
-    return tiled.groupBy("group", "row", "column").applyInArrow(link, "a long, b long")
+    tiled = placed.select("group", "label", is_straggler.alias("is_straggler"), "shingles", tiles)
+    return tiled.groupBy("group", "tile").applyInArrow(link, "a long, b long")

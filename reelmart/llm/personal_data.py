@@ -61,8 +61,8 @@ def sanitise(
 ) -> DataFrame:
     """The documents with a sanitised `text`, and the `spans` of the original that were replaced.
 
-    Whatever the `rules` match is a protected entity and becomes a placeholder such as `<EMAIL>`. In the same document, a
-    term that discloses more than `max_disclosure` of one of its entities is generalised to its first letters, "kow*"
+    Whatever the `rules` match is a protected entity and becomes a placeholder such as `<EMAIL>`. In the same document,
+    a term that discloses more than `max_disclosure` of one of its entities is generalised to its first letters, "kow*"
     for "Kowalski", or removed if even those disclose too much. To count, the two must meet in `min_texts` different
     texts, and more often than chance would bring about anywhere in a corpus of this size.
 
@@ -77,7 +77,7 @@ def sanitise(
 
         revealing = _revealing_terms(texts, distinct, max_disclosure, min_texts)
         located = materialize(_term_spans(distinct, revealing, rank=len(rules)), "terms")
-        spans = F.when(F.isnull("term_spans"), F.col("spans")).otherwise(add_uncovered(F.col("spans"), F.col("term_spans")))
+        spans = add_uncovered(F.col("spans"), F.coalesce("term_spans", F.array()))
         findings = holders.select(*KEY, "spans").dropDuplicates(KEY).join(located, "variant", "left")
         findings = keep(findings.select(*KEY, spans.alias("spans")))
 
@@ -129,7 +129,8 @@ def _revealing_terms(texts: DataFrame, holders: DataFrame, max_disclosure: float
         "variant", "n_copies", "term", F.inline("watched")
     )
 
-    pairs = meetings.groupBy("entity", "n_entity", "term").agg(F.sum("n_copies").alias("n_both"), F.count("*").alias("n"))
+    counts = F.sum("n_copies").alias("n_both"), F.count("*").alias("n")
+    pairs = meetings.groupBy("entity", "n_entity", "term").agg(*counts)
     pairs = materialize(pairs.where(F.col("n") >= min_texts), "pairs")
     uses = texts.select(F.explode(_vocabulary(F.col("text"))).alias("term"))
     frequencies = key_counts(StoredList(pairs.select("term").distinct()).prefilter(uses), ["term"], "n_term")

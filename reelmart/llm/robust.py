@@ -1,8 +1,8 @@
 """Minimum covariance determinant estimates for any number of groups at once, in Spark SQL alone.
 
 This is FAST-MCD (Rousseeuw and Van Driessen, 1999) from two deterministic starts, regularised by adding the identity to
-every covariance (Boudt et al., 2020). Points are therefore given in units of the smallest spread that is worth noticing,
-and a coordinate that is constant in a group makes nothing singular.
+every covariance (Boudt et al., 2020). Points are therefore given in units of the smallest spread worth noticing, and a
+coordinate that is constant in a group makes nothing singular.
 
 An estimate is a row with the `centre`, the `precision` matrix as a flat array, and the `log_det` of the covariance.
 """
@@ -89,7 +89,8 @@ class _Space:
         median = F.array(*[F.expr(f"median(rint(x[{i}] * 4) / 4)") for i in range(self._n)]).alias("median")
         summary = points.groupBy("group").agg(*self.moments, median).select("*", *self.centre_and_covariance)
         ball = f"struct(1 AS start, median AS centre, array_repeat(0d, {self._n**2}) AS covariance)"
-        return self.invert(summary.selectExpr("group", f"inline(array(struct(0 AS start, centre, covariance), {ball}))"))
+        classical = "struct(0 AS start, centre, covariance)"
+        return self.invert(summary.selectExpr("group", f"inline(array({classical}, {ball}))"))
 
     def concentrate(self, scored: DataFrame, support: float) -> DataFrame:
         """One step for every start of every group. The shell in which the support ends counts in proportion."""
@@ -102,13 +103,15 @@ class _Space:
         return self.invert(inside.groupBy(*fit).agg(*self._shared_moments).select(*fit, *self.centre_and_covariance))
 
     def invert(self, estimates: DataFrame, scale: float = 1.0) -> DataFrame:
-        """Add `precision` and `log_det` for `scale * covariance + identity`, by sweeping out one pivot after another."""
+        """Add `precision` and `log_det` for `scale * covariance + identity`, by sweeping out each pivot in turn."""
         n = self._n
         row, column, pivot = f"(at div {n})", f"(at % {n})", f"swept.cells[k * {n + 1}]"
         sweep = f"""
             aggregate(
                 sequence(0, {n - 1}),
-                struct(transform(covariance, (cell, at) -> cell * {scale}d + int({row} = {column})) AS cells, 0d AS sum),
+                struct(
+                    transform(covariance, (cell, at) -> cell * {scale}d + int({row} = {column})) AS cells,
+                    0d AS sum),
                 (swept, k) -> struct(
                     transform(swept.cells, (cell, at) -> CASE
                         WHEN {row} = k AND {column} = k THEN -1 / cell

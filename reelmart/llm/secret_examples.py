@@ -1,4 +1,4 @@
-"""Labelled examples for the secret tagger. Every credential here is drawn at random in a public format; none is real."""
+"""Labelled examples for the secret tagger. Every credential is drawn at random in a public format; none is real."""
 
 import string
 import uuid
@@ -19,7 +19,8 @@ _PLAIN_NAMES = "id name host port version path url user commit checksum request_
 
 _ASSIGNMENTS = ["{}={}", "{} = {}", '{} = "{}"', "{} = '{}'", "{}: {}", '"{}": "{}",', "export {}={}", "--{} {}"]
 _ASSIGNMENTS += ['const {} = "{}";', "connect({}='{}')", "the {} is {}", "my {} is {} so keep it safe"]
-_CARRIERS = ["Authorization: Bearer {}", "Authorization: Basic {}", "curl -H 'Authorization: token {}'", "use {} to log in"]
+_CARRIERS = ["Authorization: Bearer {}", "Authorization: Basic {}", "curl -H 'Authorization: token {}'"]
+_CARRIERS += ["use {} to log in"]
 _HARMLESS = [
     "Forgot your password? Reset it here.",
     "The secret of a good soup is time, and the key is patience.",
@@ -39,7 +40,8 @@ _HARMLESS = [
 def made_up_examples(n_examples: int, background: Sequence[str] = (), seed: int = 0) -> list[Example]:
     """Secrets and harmless look-alikes, set among `background` lines of ordinary text or lines of configuration."""
     draw = Random(seed)
-    return [_in_context(draw, _secret(draw) if n % 2 else (_look_alike(draw), []), background) for n in range(n_examples)]
+    cases = (_secret(draw) if number % 2 else (_look_alike(draw), []) for number in range(n_examples))
+    return [_in_context(draw, case, background) for case in cases]
 
 
 def _random(draw: Random, alphabet: str, shortest: int, longest: int = 0) -> str:
@@ -116,6 +118,7 @@ def _in_context(draw: Random, example: Example, background: Sequence[str]) -> Ex
         return draw.choice([draw.choice(_HARMLESS), f"{draw.choice(_PLAIN_NAMES)} = {draw.choice(_WORDS)}"])
 
     separator = draw.choice("  \n") if in_prose else draw.choice(" \n\n")
-    before, after = draw.choices([neighbour() + separator, ""], [4, 1])[0], draw.choices([separator + neighbour(), ""], [4, 1])[0]
+    (before,) = draw.choices([neighbour() + separator, ""], [4, 1])
+    (after,) = draw.choices([separator + neighbour(), ""], [4, 1])
     text, spans = example
     return before + text + after, [(start + len(before), end + len(before)) for start, end in spans]

@@ -58,7 +58,7 @@ class SecretTagger:
 
     @classmethod
     def for_corpus(cls, docs: DataFrame, n_examples: int = 2_400) -> "SecretTagger":
-        """Train on `n_examples` made-up cases, set among as many sampled lines of the corpus that no pattern matches."""
+        """Train on `n_examples` made-up cases, set among as many lines of the corpus that no pattern matches."""
         lines = sample_lines(docs, n_examples, _BACKGROUND_CHARS)
         clean = [line for line in lines if not any(re.search(rule.pattern, line) for rule in SECRET_PATTERNS)]
         return cls.train(made_up_examples(n_examples, clean))

@@ -44,15 +44,13 @@ def span(start: Column, end: Column, rank: int, kind: str, replacement: Column |
 def locate(text: Column, rule: Rule) -> Column:
     """The `start`, `end` and `value` of a rule's matches. Positions are the running lengths of gaps and matches."""
 
-    def placed(values: Column, ends: Column) -> Column:
-        return F.zip_with(
-            values, ends, lambda v, end: F.struct((end - F.length(v)).alias("start"), end.alias("end"), v.alias("value"))
-        )
+    def placed(value: Column, end: Column) -> Column:
+        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
 
     def accepted(values: Column) -> Column:
         gaps = F.when(F.size(values) > 0, F.slice(F.split(text, rule.pattern), 1, F.size(values))).otherwise(values)
         ends = scan(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)), operator.add)
-        return F.filter(placed(values, ends), lambda match: rule.accept(match["value"]))
+        return F.filter(F.zip_with(values, ends, placed), lambda match: rule.accept(match["value"]))
 
     may_match = reduce(operator.or_, [text.contains(landmark) for landmark in rule.landmarks or [""]])
     return let(F.regexp_extract_all(F.when(may_match, text).otherwise(""), F.lit(rule.pattern), 0), accepted)
@@ -70,8 +68,10 @@ def add_uncovered(spans: Column, others: Column) -> Column:
         return F.transform(items, lambda item: F.struct(item.alias("span"), F.lit(stays).alias("stays")))
 
     def chosen(both: Column) -> Column:
-        ends = both["span"]["end"]
-        return let(_reached(ends), lambda reached: F.filter(both, lambda s, at: s["stays"] | (s["span"]["end"] > reached[at])))
+        return let(
+            _reached(both["span"]["end"]),
+            lambda reached: F.filter(both, lambda item, at: item["stays"] | (item["span"]["end"] > reached[at])),
+        )
 
     return let(F.sort_array(F.concat(marked(spans, True), marked(others, False))), chosen)["span"]
 
@@ -84,11 +84,11 @@ def replace_spans(text: Column, spans: Column) -> Column:
             cut = F.substring(parts["points"], start * 4 + 1, (end - start) * 4)
             return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), cut), "UTF-32")
 
-        reached = parts["reached"]
-        replaced = F.transform(
-            spans, lambda s, at: F.when(s["start"] >= reached[at], F.concat(piece(reached[at], s["start"]), s["replacement"]))
-        )
-        return F.concat_ws("", replaced, piece(F.element_at(reached, -1), F.length(text)))
+        def replaced(item: Column, at: Column) -> Column:
+            done = parts["reached"][at]
+            return F.when(item["start"] >= done, F.concat(piece(done, item["start"]), item["replacement"]))
+
+        return F.concat_ws("", F.transform(spans, replaced), piece(F.element_at(parts["reached"], -1), F.length(text)))
 
     # In UTF-32 a position is found at once, whereas `substring` on a string walks to it from the beginning.
     parts = F.struct(F.encode(text, "UTF-32").alias("points"), _reached(spans["end"]).alias("reached"))

@@ -1,4 +1,4 @@
-"""What the exact corpus jobs return, in DuckDB SQL that compares everything with everything. Tests hold the jobs to it."""
+"""What the exact corpus jobs return, in DuckDB SQL that works by brute force. Tests compare the jobs with it."""
 
 from reelmart.llm.expressions import TERM, WORD
 

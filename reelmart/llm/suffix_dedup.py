@@ -102,7 +102,7 @@ def _retain_suffixes(batches: Iterator[pa.RecordBatch], min_words: int, seed_wor
 
 
 def _places_of_minima(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For every `width` consecutive hashes, the place of the one with the smallest upper half; the leftmost in a tie."""
+    """For every `width` consecutive hashes, the place of the smallest by upper half, and the leftmost in a tie."""
     lower_half = np.uint64(2**32 - 1)
     least, covered = (hashes & ~lower_half) | np.arange(len(hashes), dtype=np.uint64), 1
     while covered < width:

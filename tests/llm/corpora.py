@@ -4,8 +4,6 @@ import re
 from collections.abc import Iterable, Sequence
 from random import Random
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,11 +47,3 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 
 def with_clashing_columns(df: DataFrame) -> DataFrame:
     return df.select("*", *[F.lit("mine").alias(name) for name in CLASHING_NAMES])
-
-
-def query(folder: str, sql: str) -> pa.Table:
-    """Run DuckDB SQL over a folder's corpus tables."""
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark", "pages"):
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{folder}/{name}.parquet')")
-        return connection.sql(sql).to_arrow_table()

@@ -27,7 +27,8 @@ def test_matches_equal_brute_force(spark, large, monkeypatch, threshold, max_bro
     draw = Random(3)
     items = [(key, f"which of the following is {numbered(f'q{key}x', key**2 // 4)}") for key in range(30)]
     rows = [(key, " filler ".join(damaged(text) for _, text in draw.sample(items, key % 4))) for key in range(100)]
-    shares = [(key, item, len(shingles(text) & shingles(it)) / len(shingles(it))) for key, text in rows for item, it in items]
+    wanted = {item: shingles(text) for item, text in items}
+    shares = [(key, item, len(shingles(text) & own) / len(own)) for key, text in rows for item, own in wanted.items()]
     found = find_benchmark_items(documents(spark, rows), benchmark(spark, items), threshold)
     assert_same_rows(found.drop("variant"), [row for row in shares if row[2] >= threshold])
 

@@ -1,11 +1,9 @@
 """The jobs that SQL can state give the SQL's columns, types and rows."""
 
 import pytest
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelmart.llm import jobs, sql
-from tests.helpers import assert_same_rows
-from tests.llm.corpora import query
+from tests.helpers import assert_matches_sql
 
 JOBS_AND_SQL = {
     jobs.suffix_array_dedup: sql.TEXT_WITHOUT_REPEATS,
@@ -17,6 +15,4 @@ JOBS_AND_SQL = {
 
 @pytest.mark.parametrize("job", JOBS_AND_SQL, ids=lambda job: job.__name__)
 def test_on_the_stored_tables(spark, medium_data, job):
-    found, expected = job(spark, medium_data), query(medium_data, JOBS_AND_SQL[job])
-    assert found.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_same_rows(found, expected)
+    assert_matches_sql(job(spark, medium_data), medium_data, JOBS_AND_SQL[job])

@@ -29,7 +29,8 @@ def test_every_prefix_of_the_mix_follows_the_targets_however_the_rows_are_partit
         served[row.source] += size
         assert all(abs(served[source] - served.total() * target / 4_000) < 40 for source, target in targets.items())
     assert len({(row.doc_id, row.epoch) for row in taken}) == len(taken)
-    assert [row.epoch for row in taken if row.source == "books"] == sorted(r.epoch for r in taken if r.source == "books")
+    epochs = [row.epoch for row in taken if row.source == "books"]
+    assert epochs == sorted(epochs)
 
     turns = Counter(row.doc_id for row in taken)
     usage = mixed(documents(spark, rows[::-1])).usage().select("doc_id", "target", "taken")
@@ -46,7 +47,8 @@ def test_what_a_small_source_cannot_take_is_shared_again_until_it_fits(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, "twice over"), (1, "twice over"), (1, "same id"), (None, "no id"), (2, None), (3, " "), (4, "w " * 50_000)]
+    rows = [(1, "twice over"), (1, "twice over"), (1, "same id"), (None, "no id"), (2, None), (3, " ")]
+    rows += [(4, "w " * 50_000)]
     docs = with_clashing_columns(documents(spark, [(*row, None, None) for row in rows]))
     mix = mix_sources(docs, cycling_weights([1]))
     expected = [(key, None, len(words(text)), 50_008, 50_008.0, len(words(text))) for key, text in rows]

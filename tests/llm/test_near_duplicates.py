@@ -68,7 +68,8 @@ def test_neither_shared_boilerplate_nor_a_large_group_of_near_copies_leaves_stra
 def test_bins_agree_as_often_as_the_sets_overlap_even_if_most_are_empty(n_words):
     texts = [numbered(f"w{pair}-", n_words, first) for pair in range(300) for first in (0, n_words // 7)]
     bins = signatures(*shingle_sets(pa.array(texts), 1), n_bins=160)
-    assert np.mean(bins[::2] == bins[1::2]) == pytest.approx((n_words - n_words // 7) / (n_words + n_words // 7), abs=0.01)
+    similarity = (n_words - n_words // 7) / (n_words + n_words // 7)
+    assert np.mean(bins[::2] == bins[1::2]) == pytest.approx(similarity, abs=0.01)
 
 
 def test_odd_rows(spark):

@@ -66,7 +66,7 @@ def test_odd_rows(spark, remove):
         (7, passage),
         (8, numbered("p", 49)),
         (10, passage.upper()),
-        (11, passage.replace(" ", " ")),
+        (11, passage.replace(" ", "\xa0")),
         (None, passage),
         (12, None),
         (13, ""),

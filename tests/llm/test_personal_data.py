@@ -33,7 +33,7 @@ PLAIN_RULES = {
 
 def test_base_spans_equal_plain_regular_expressions(spark):
     draw = Random(1)
-    pieces = ["a", "@", "b.c", ".", "+", " ", "-", "_", "1", "0255", "256", "1.2", "\U0001f3ac", "4111 1111 1111 1111", "+1 (555) 010"]
+    pieces = [*"a@.+ -_1\U0001f3ac", "b.c", "0255", "256", "1.2", "4111 1111 1111 1111", "+1 (555) 010", "1.2.3"]
     rows = [(key, "".join(draw.choices(pieces, k=key % 40))) for key in range(1_500)]
     expected = []
     for key, text in rows:
@@ -60,7 +60,8 @@ def test_revealing_terms_equal_brute_force(spark, large):
     draw, docs = Random(2), []
     for key in range(300):
         people = draw.sample(range(12), draw.choice([0, 0, 1, 2]))
-        terms = [f"t{draw.choice([person, person, draw.randrange(40)])}" for person in people] + [f"t{draw.randrange(6, 40)}"]
+        terms = [f"t{draw.choice([person, person, draw.randrange(40)])}" for person in people]
+        terms += [f"t{draw.randrange(6, 40)}"]
         docs.append(({f"10.0.0.{person}" for person in people}, {*terms, f"u{key}"}))
     n_with = Counter(item for entities, terms in docs for item in entities | terms)
     n_both = Counter((entity, term) for entities, terms in docs for entity in entities for term in terms)
@@ -71,7 +72,7 @@ def test_revealing_terms_equal_brute_force(spark, large):
         return is_evident and mutual > 0.8 * math.log(300 / n_with[entity])
 
     texts = [" ; ".join(sorted(entities | terms)) for entities, terms in docs]
-    expected = [(key, t) for key, (entities, terms) in enumerate(docs) for t in terms if any(reveals(t, e) for e in entities)]
+    expected = {(key, t) for key, (held, terms) in enumerate(docs) for t in terms for e in held if reveals(t, e)}
     spans = sanitise(documents(spark, enumerate(texts)), max_disclosure=0.8).select("doc_id", F.inline("spans"))
     found = [(row.doc_id, texts[row.doc_id][row.start : row.end]) for row in spans.collect() if row.kind == "term"]
     assert len(expected) > 20
@@ -81,7 +82,7 @@ def test_revealing_terms_equal_brute_force(spark, large):
 def test_odd_rows(spark):
     endless = "x" * 100_000 + "@ " + "7" * 100_000
     cases = [
-        (1, "﻿\U0001f3ac 10.0.0.1@example.org, 10.0.0.2﻿!", "﻿\U0001f3ac <EMAIL>, <IP>﻿!"),
+        (1, "\ufeff\U0001f3ac 10.0.0.1@example.org, 10.0.0.2\ufeff!", "\ufeff\U0001f3ac <EMAIL>, <IP>\ufeff!"),
         (2, "call +1 555 010 0199", "call <PHONE>"),
         (2, "call +1 555 010 0199", "call <PHONE>"),
         (2, "same id", "same id"),

@@ -18,12 +18,13 @@ def counted_by_hand(text):
     windows = [tuple(found[at : at + 5]) for at in range(len(found) - 4)]
     uses = Counter(windows)
     repeated = {at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(5)}
-    return len(found), len("".join(found)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+    n_symbols = len(re.findall("[#*$%&|<>]", text))
+    return len(found), len("".join(found)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def test_statistics_equal_plain_python(spark):
     draw = Random(1)
-    pieces = ["a ", "a ", "a ", "b\n", "b\n", "É#", "\U0001f3ac ", " \n", "\r\n", " ", "|\x0b"]
+    pieces = ["a ", "a ", "a ", "b\n", "b\n", "É#", "\U0001f3ac ", " \n", "\r\n", "\xa0", "|\x0b"]
     rows = [(key, "".join(draw.choices(pieces, k=key))) for key in range(200)]
     found = documents(spark, rows).select("doc_id", F.inline(F.array(text_statistics(F.col("text")))))
     assert_same_rows(found.select(found.columns[:6]), [(key, *counted_by_hand(text)) for key, text in rows])
@@ -33,7 +34,8 @@ def test_a_third_of_outliers_does_not_move_the_estimate(spark):
     draw, covariance = np.random.default_rng(1), np.array([[400.0, 240.0], [240.0, 225.0]])
     cloud = draw.multivariate_normal([10, -5], covariance, 2_000)
     groups = {"mixed": [*cloud, *draw.normal([90, -90], 5, (1_000, 2))], "constant": [np.ones(2)] * 3}
-    points = literal_rows(spark, [(name, list(x)) for name in groups for x in groups[name]], "group string, x array<double>")
+    rows = [(name, list(x)) for name, members in groups.items() for x in members]
+    points = literal_rows(spark, rows, "group string, x array<double>")
     constant, mixed = fit_mcd(points, 2, support=0.6).orderBy("group").collect()
     np.testing.assert_allclose(mixed.centre, cloud.mean(axis=0), atol=1)
     np.testing.assert_allclose(np.linalg.inv(np.reshape(mixed.precision, (2, 2))), np.cov(cloud.T), rtol=0.1)
