@@ -60,7 +60,7 @@ def colleague_links(mentions: DataFrame) -> DataFrame:
     pair = ["name_key", "colleague"]
     again = by_names.groupBy(*pair).agg(F.min("a").alias("b"), F.count("*").alias("n")).where(F.col("n") > 1)
     witnessed = by_films.groupBy("id", "other_id").agg(F.count_if("is_telling").alias("n")).where(F.col("n") > 0)
-    by_another = lookup_join(by_films, witnessed, ["id", "other_id"]).where(F.col("n") > F.col("is_telling").cast("int"))
+    by_another = lookup_join(by_films, witnessed, ["id", "other_id"]).where("n > int(is_telling)")
     return union_all(links.select("a", "b") for links in (lookup_join(by_names, again, pair), by_another))
 
 
@@ -74,7 +74,8 @@ def meetings(mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
     crowds = StoredList(key_counts(mentions, ["id"], "size").where(F.col("size") > crowd_size(mentions))).rows
     ordinary, crowded = mentions.join(crowds, "id", "left_anti"), materialize(mentions.join(crowds, "id"), "crowds")
     their_films = materialize(mentions.join(crowded.select("name_key"), "name_key", "left_semi"), "careers")
-    names = crowded.groupBy("name_key").agg(F.avg("size").alias("size")).join(key_counts(their_films, ["name_key"]), "name_key")
+    mean_sizes = crowded.groupBy("name_key").agg(F.avg("size").alias("size"))
+    names = mean_sizes.join(key_counts(their_films, ["name_key"]), "name_key")
     busy = StoredList(names.where(F.col("n_rows") > F.col("size")).select("name_key"))
     quiet = crowded.join(busy.rows, "name_key", "left_anti")
 
@@ -92,7 +93,7 @@ def meetings(mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _summarize_names(dated: DataFrame) -> DataFrame:
-    """Per spelling: the `folded` name, its `name_key`, its most frequent spelling and the `span` of years it is used."""
+    """Per spelling: the `folded` name, its `name_key`, its most frequent spelling and the `span` of its years."""
     spellings = dated.groupBy("name").agg(
         F.sum("n_rows").alias("n_rows"), F.min("date").alias("first"), F.max("date").alias("last")
     )

@@ -89,11 +89,13 @@ def _neighbours(shared: DataFrame, reach: int) -> DataFrame:
         uniform = (F.hash("draw", F.lit(seed)).cast("long") + 2**31 + 1) / 2**32
         return F.min(-F.log(uniform) / F.col("weight"))
 
-    sketches = shared.groupBy("id").agg(F.array(*map(minimum, range(_N_HASHES))).alias("minima"), F.bit_xor("draw").alias("all"))
+    minima = F.array(*map(minimum, range(_N_HASHES))).alias("minima")
+    sketches = shared.groupBy("id").agg(minima, F.bit_xor("draw").alias("all"))
     # Each trait sorts by other hashes, so two films have a fresh chance to meet in every trait they share.
     signature = F.slice(F.concat("minima", "minima"), F.pmod("draw", _N_HASHES).cast("int") + 1, _SIGNATURE_LENGTH)
     signed = lookup_join(shared, sketches, ["id"]).withColumn("minima", signature)
-    lined_up = materialize(with_row_number(signed, ["trait", "minima", "all", "id"], "at").drop("minima", "all"), "lines")
+    numbered = with_row_number(signed, ["trait", "minima", "all", "id"], "at")
+    lined_up = materialize(numbered.drop("minima", "all"), "lines")
 
     block = F.floor(F.col("at") / reach)
     nearby = F.explode(F.array(block - 1, block, block + 1)).alias("block")

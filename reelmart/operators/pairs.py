@@ -37,9 +37,9 @@ def shared_groups(left: DataFrame, right: DataFrame | None, group: str, member:
     of `left` are paired with each other, the smaller first; nobody is ever paired with themselves. Further columns of
     `left` are kept.
 
-    Members with too few groups are dropped first. Only groups below `crowd_size` are then paired whole. Members who meet
-    in none of those must share two crowds, so they are matched on pairs of crowds. With `min_shared=1` the result is all
-    pairs by definition, and a crowd's are spread over tasks in tiles.
+    Members with too few groups are dropped first. Only groups up to `crowd_size` are then paired whole. Members who
+    meet in none of those must share two crowds, so they are matched on pairs of crowds. With `min_shared=1` the result
+    is all pairs by definition, and a crowd's are spread over tasks in tiles.
     """
     first = _with_enough_groups(left, member, min_shared)
     second = first if right is None else _with_enough_groups(right.select(group, member), member, min_shared)

@@ -90,7 +90,8 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     """
     if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         in_part = F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(*order))
-        df = df.withColumn("_part", F.spark_partition_id()).withColumn(out, in_part).where(F.col(out) <= k).drop("_part")
+        ranked = df.withColumn("_part", F.spark_partition_id()).withColumn(out, in_part)
+        df = ranked.where(F.col(out) <= k).drop("_part")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn(out, place).where(F.col(out) <= k)
 
@@ -107,8 +108,11 @@ def with_row_number(df: DataFrame, order: Sequence[Column | str], out: str) -> D
     return rows.join(F.broadcast(offsets), "_range").select(*df.columns, (F.col("_offset") + position + 1).alias(out))
 
 
-def with_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str, out: str) -> DataFrame:
+def with_running_sum(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str, out: str
+) -> DataFrame:
     """Add each key's running sum of `value` along an `order` without ties, in slices that a range sort balances."""
     # Stored, because Spark may cut the rows into other ranges each time it computes them.
     ranged = materialize(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
-    return over_slices(ranged, keys, F.struct(*order), F.col("_range"), **{out: running_sum(F.col(value))}).drop("_range")
+    summed = over_slices(ranged, keys, F.struct(*order), F.col("_range"), **{out: running_sum(F.col(value))})
+    return summed.drop("_range")

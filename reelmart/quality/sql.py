@@ -187,7 +187,8 @@ _FIRST_KNOWN = {
     "rating": "NOT isnan(rating)",
 }
 _MOVED_ROWS = union(
-    f"SELECT root FROM (SELECT DISTINCT root, c.* EXCLUDE (id) FROM {t.name} c JOIN roots USING (id))" for t in CHILD_TABLES
+    f"SELECT root FROM (SELECT DISTINCT root, c.* EXCLUDE (id) FROM {t.name} c JOIN roots USING (id))"
+    for t in CHILD_TABLES
 )
 
 MERGED_FILMS = f"""
@@ -206,6 +207,7 @@ SELECT
     root AS id, list(f.id ORDER BY f.id) AS merged_ids, first(name ORDER BY f.id) AS name, min(date) AS date,
     {", ".join(f"first({name} ORDER BY f.id) FILTER ({known}) AS {name}" for name, known in _FIRST_KNOWN.items())},
     coalesce(min(n), 0) AS n_child_rows
-FROM films f JOIN roots USING (id) LEFT JOIN (SELECT root, count(*) AS n FROM ({_MOVED_ROWS}) GROUP BY root) USING (root)
+FROM films f JOIN roots USING (id)
+LEFT JOIN (SELECT root, count(*) AS n FROM ({_MOVED_ROWS}) GROUP BY root) USING (root)
 GROUP BY root
 """

@@ -59,7 +59,7 @@ class LiveView:
 
 
 class AppendTable:
-    """A table that grows by one partition per batch. A batch that is appended again is ignored, so no row is doubled."""
+    """A table that grows by one partition per batch. A batch that is appended again is ignored."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, view: LiveView | None = None):
         self._spark, self._folder, self._view = spark, SharedPath(spark, folder), view
@@ -74,8 +74,8 @@ class AppendTable:
         else:
             rows.select(*self.schema.names).to(self.schema).write.mode("overwrite").parquet(str(path))
         if self._view:
-            columns = ", ".join(map(identifier, self.schema.names))
-            self._view.point_at(f"SELECT {columns} FROM {_files_in_sql(str(self._folder))} WHERE batch_id <= {batch_id}")
+            columns, files = ", ".join(map(identifier, self.schema.names)), _files_in_sql(str(self._folder))
+            self._view.point_at(f"SELECT {columns} FROM {files} WHERE batch_id <= {batch_id}")
         return rows.sparkSession.read.schema(self.schema).parquet(str(path))
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -111,9 +111,9 @@ class KeyedTable:
     """A table that takes upserts and deletes by key: what `MERGE INTO` does on a table format, on plain Parquet.
 
     Rows are dealt into parts by a hash of their first key. A merge adds a layer of changes to the parts that it
-    touches, and reading lays these over the part's base. A part with `max_change_sets` layers is folded into a new base,
-    while the others are left alone. Files count only once the journal names them, so a merge that stops halfway leaves
-    the previous version readable.
+    touches, and reading lays these over the part's base. A part with `max_change_sets` layers is folded into a new
+    base, while the others are left alone. Files count only once the journal names them, so a merge that stops halfway
+    leaves the previous version readable.
 
     `n_parts` is fixed by the first write. By default it follows the size of a load, or a stream's shuffle partitions.
     """
@@ -184,7 +184,8 @@ class KeyedTable:
         """Point the table's view, if it has one, at the last finished batch."""
         if self._view:
             version = self._open()[1]
-            nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) {identifier(f.name)}" for f in self._stored_schema)
+            kinds = {identifier(field.name): field.dataType.simpleString() for field in self._stored_schema}
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in kinds.items())
             base, changes = (
                 _files_in_sql(f"{self._folder}/rows", layers) if layers else f"(SELECT {nulls} WHERE false)"
                 for layers in _layers(version, version.parts)
@@ -196,7 +197,8 @@ class KeyedTable:
         version = self._open()[1]
         if version.touched is None:
             return self.read().withColumn("sign", F.lit(1))
-        before, last = (replace(version, changes=[all_[cut] for all_ in version.changes]) for cut in (slice(-1), slice(-1, None)))
+        before = replace(version, changes=[layers[:-1] for layers in version.changes])
+        last = replace(version, changes=[layers[-1:] for layers in version.changes])
         changes = self._scan(_layers(last, version.touched)[1])
         removed = join_on(self._rows(before, version.touched), changes.select(*self.keys), self.keys, "left_semi", True)
         added = changes.where(~F.col(DELETED)).select(*self.schema.names)

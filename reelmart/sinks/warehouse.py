@@ -65,7 +65,7 @@ class Candidate:
 
 
 class _Record:
-    """The journal of one table or view: its `content`, empty if it has none, and the slots that writers have claimed."""
+    """The journal of one table or view: its `content`, empty if it has none, and the slots that writers claim."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._journal = Journal(spark, f"{folder}/catalog")
@@ -73,7 +73,8 @@ class _Record:
         self.claimed: set[str] = set(self.content.pop("claimed", ()))
 
     def save(self, content: Entry | None = None, release: str | None = None) -> None:
-        self._journal.append((self.content if content is None else content) | {"claimed": sorted(self.claimed - {release})})
+        content = self.content if content is None else content
+        self._journal.append(content | {"claimed": sorted(self.claimed - {release})})
 
 
 class Warehouse:
@@ -226,8 +227,8 @@ class Warehouse:
             return self.spark.table(table)
         self._unregister_table(name, layer)
         comments = {column: {"comment": text} for column, text in described.columns.items()}
-        schema = StructType([StructField(field.name, field.dataType, True, comments.get(field.name)) for field in schema])
-        return self.spark.catalog.createTable(table, path, "parquet", schema, described.text)
+        fields = [StructField(field.name, field.dataType, True, comments.get(field.name)) for field in schema]
+        return self.spark.catalog.createTable(table, path, "parquet", StructType(fields), described.text)
 
     def _unregister_table(self, name: str, layer: str | None) -> None:
         """Take an external table out of the catalog. A managed one is refused, as its files would go with it."""
@@ -246,8 +247,8 @@ class Warehouse:
         self._create_layer(layer)
         view = table_name(name, layer)
         if described := DESCRIPTIONS.get(view):
-            columns = ", ".join(f"{identifier(name)} COMMENT {literal(text)}" for name, text in described.columns.items())
-            view = f"{view} ({columns}) COMMENT {literal(described.text)}"
+            columns = [f"{identifier(column)} COMMENT {literal(text)}" for column, text in described.columns.items()]
+            view = f"{view} ({', '.join(columns)}) COMMENT {literal(described.text)}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {sql}")
 
     def _create_layer(self, layer: str | None) -> None:

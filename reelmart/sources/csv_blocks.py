@@ -102,7 +102,8 @@ def _scan(kept: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             # A view does not validate, so bytes that are not UTF-8 reach Spark, which reports them.
             records = numbered.append_column("fields", fields.view(pa.list_(pa.string())))
             last = pa.array([unsplit] if unsplit else [], _UNSPLIT)
-            yield records.append_column("unsplit", pa.concat_arrays([pa.nulls(len(fields) - len(last), _UNSPLIT), last]))
+            before_last = pa.nulls(len(fields) - len(last), _UNSPLIT)
+            yield records.append_column("unsplit", pa.concat_arrays([before_last, last]))
 
 
 def _hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

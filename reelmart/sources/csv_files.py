@@ -64,7 +64,7 @@ class CsvFiles:
         return _verdicts(self.files, self._judged_records())
 
     def stage(self) -> "StagedRecords":
-        """Parse, check and type all records in one pass, and store them, for when the verdicts decide what is loaded."""
+        """Parse, check, type and store all records in one pass, for when the verdicts decide what is loaded."""
         shared = {
             name: f"if(table_name IN ({literals(tables)}) AND NOT is_bad, {parse_value(text, kind)}, NULL) AS {name}"
             for (name, text, kind), tables in _tables_by_field(self._manifest).items()

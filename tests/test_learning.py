@@ -145,7 +145,8 @@ def test_a_twin_with_the_same_cast_ranks_first_however_busy_its_actors_are(spark
     cast = others.selectExpr("id", "id % 10").union(spark.range(20).selectExpr("id % 2", "id div 2"))
     traits = as_traits(cast=cast, genre=spark.range(0, 100, 2).selectExpr("id", "id % 3"))
     found = related_films(others.union(spark.range(2)).selectExpr("id", "float(id % 5) AS rating"), traits)
-    assert_same_rows(found.where("id < 2 AND place = 1").select("id", "related_id", "n_shared_traits"), [(0, 1, 10), (1, 0, 10)])
+    firsts = found.where("id < 2 AND place = 1").select("id", "related_id", "n_shared_traits")
+    assert_same_rows(firsts, [(0, 1, 10), (1, 0, 10)])
 
 
 def test_films_with_the_same_cast_are_recommended_for_each_other(spark, medium_data):
@@ -175,7 +176,7 @@ def test_related_films_share_a_studio_that_was_held_out_far_more_often_than_by_c
 
 
 def test_two_films_with_one_giant_cast_make_a_linear_number_of_meetings(spark):
-    mentions = spark.range(40_000).selectExpr("id % 2 AS id", "id div 2 AS name_key", "id AS mention", "true AS is_telling")
+    mentions = spark.range(40_000).selectExpr("id % 2 id", "id div 2 name_key", "id mention", "true is_telling")
     assert [rows.count() for rows in meetings(mentions)] == [0, 40_000]
 
 

@@ -198,12 +198,17 @@ def test_a_lake_gets_all_tables_of_a_load_or_none(spark, tmp_path, monkeypatch):
 
     write_lake({"one": spark.range(1), "two": spark.range(1)}, str(tmp_path))
     with pytest.raises(PySparkException, match="disk full"):
-        write_lake({"one": spark.range(2), "two": spark.range(2).selectExpr("int(raise_error('disk full')) id")}, str(tmp_path))
+        failing = spark.range(2).selectExpr("int(raise_error('disk full')) AS id")
+        write_lake({"one": spark.range(2), "two": failing}, str(tmp_path))
     assert contents() == [1, 1]
 
-    move = SharedPath.move
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(SharedPath, "move", lambda source, target: 1 / 0 if "raw/two" in str(target) else move(source, target))
+    def move_until_power_cut(source, target, move=SharedPath.move):
+        if "raw/two" in str(target):
+            raise OSError("power cut")
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(SharedPath, "move", move_until_power_cut)
         write_lake({"one": spark.range(3), "two": spark.range(3)}, str(tmp_path))
     with hold_lake(spark, str(tmp_path)):
         assert contents() == [3, 3]
@@ -239,8 +244,8 @@ def test_a_later_session_finds_every_table_and_column_described(spark, catalogue
     texts = {(row.table_name, row.column_name): row.column_description for row in rows}
     assert len(texts) == 49 and all(texts.values()) and len({row.table_description for row in rows}) == 15
     assert {row.table_name for row in rows if row.kind == "view"} == {"stg_movies", "stg_themes", "stg_theme_singles"}
-    for column, one, other in [("date", "movies", "releases"), ("rating", "movies", "releases"), ("name", "movies", "actors")]:
-        assert texts[one, column] != texts[other, column]
+    for column, other in [("date", "releases"), ("rating", "releases"), ("name", "actors")]:
+        assert texts["movies", column] != texts[other, column]
     assert texts["stg_themes", "theme"] != texts["stg_theme_singles", "theme"]
     assert ("main", "movies_by_year", "table", "avg_length_min", 3, "double") in [row[:6] for row in rows]
 

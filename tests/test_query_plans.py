@@ -14,7 +14,7 @@ from reelmart.quality import jobs as quality
 from reelmart.runtime.session import session_settings
 from reelmart.runtime.sizing import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK
 from reelmart.sources.tables import load
-from tests.helpers import film, physical_plan
+from tests.helpers import physical_plan
 
 
 @pytest.fixture(autouse=True)

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from itertools import product
 
 from reelmart.analytics import jobs as analytics
 from reelmart.changes import jobs as changes
@@ -37,7 +38,8 @@ def test_a_theme_rule_exactly_on_both_thresholds_counts(spark, catalogue):
     films_with = {"a": range(12), "b": range(3), "c": [3, 4], "": range(13), None: range(13)}
     themes = [(key, theme) for theme, keys in films_with.items() for key in keys]
     data = catalogue(movies=map(film, range(13)), themes=themes * 2)
-    assert_same_rows(analytics.theme_association_rules(spark, data), [(["a"], "b", 3, 0.25, 1.0), (["b"], "a", 3, 1.0, 1.0)])
+    expected = [(["a"], "b", 3, 0.25, 1.0), (["b"], "a", 3, 1.0, 1.0)]
+    assert_same_rows(analytics.theme_association_rules(spark, data), expected)
 
 
 def test_change_report(spark, catalogue):
@@ -59,7 +61,7 @@ def test_change_report(spark, catalogue):
 
 def test_an_age_rating_fills_only_later_days_and_the_greatest_of_a_day_wins(spark, catalogue):
     ratings = [("2020-01-01", None), ("2020-02-01", "12"), ("2020-02-01", "6"), ("2020-03-01", ""), (None, "18")]
-    others = [release(1, "2020-04-01", country="Nord"), release(1, "2020-04-01", country=""), release(None, "2020-04-01")]
+    others = [release(key, "2020-04-01", country=country) for key, country in [(1, "Nord"), (1, ""), (None, "Estra")]]
     data = catalogue(releases=[*(release(1, day, rating=rating) for day, rating in ratings), *others])
     expected = [
         (1, "Estra", date(2020, 1, 1), None, None),
@@ -189,7 +191,7 @@ def test_white_space_counts_as_present_and_empty_text_does_not(spark, catalogue)
 
 
 def test_a_tie_for_the_first_release_puts_nulls_last(spark, catalogue):
-    tied = [release(1, "1999-01-01", kind, country) for kind, country in [("Disc", None), (None, "Nord"), ("Limited", "Nord")]]
+    tied = [release(1, "1999-01-01", *where) for where in [("Disc", None), (None, "Nord"), ("Limited", "Nord")]]
     data = catalogue(movies=[film(1), film(2)], releases=[*tied, release(1, "2000-01-01"), release(2, None)])
     expected = [(1, 2000, date(1999, 1, 1), "Nord", "Limited", -1), (2, 2000, None, None, None, None)]
     assert_same_rows(analytics.first_release_per_film(spark, data), expected)
@@ -203,7 +205,7 @@ def test_a_coproduction_is_counted_once_in_every_subtotal(spark, catalogue):
     )
     assert_same_rows(analytics.country_coproductions(spark, data), [("Estra", "Nord", 1, 1 / 3)])
     by_country = {"Estra": 2, "Nord": 1, None: 2}
-    cube = [(*cell, language, decade, n) for *cell, n in by_country.items() for language in ("Norse", None) for decade in (2000, None)]
+    cube = [(*cell, by_country[cell[0]]) for cell in product(by_country, ["Norse", None], [2000, None])]
     assert_same_rows(analytics.country_language_cube(spark, data), cube)
 
 
@@ -211,7 +213,7 @@ def test_a_partnership_takes_three_films(spark, catalogue):
     data = catalogue(
         movies=[film(1, rating=2.0), film(2, rating=math.nan), film(3, rating=5.0), film(4)],
         crew=[(key, "Director", "Di") for key in (1, 2, 3, 3, 4)],
-        actors=[(key, name) for name, keys in {"Ann": [1, 2, 3], "Bob": [1, 2, 2], "Di": [1, 2, 3]}.items() for key in keys],
+        actors=[*product([1, 2, 3], ["Ann", "Di"]), *product([1, 2, 2], ["Bob"])],
     )
     assert_same_rows(analytics.director_actor_partnerships(spark, data), [("Di", "Ann", 3, 0.75, 3.5)])
 
@@ -219,7 +221,7 @@ def test_a_partnership_takes_three_films(spark, catalogue):
 def test_repeated_keys_tell_null_from_empty_text(spark, catalogue):
     data = catalogue(
         movies=[film(1), film(1), film(2, name=""), film(2, name=None), film(2, None), film(None), film(None)],
-        releases=[*(release(None, None, None, None, rating) for rating in ("6", "12", "", None)), release(None, None, "", None)],
+        releases=[(None, None, None, *pair) for pair in [*product([None], ["6", "12", "", None]), ("", "")]],
     )
     assert_same_rows(quality.reused_film_ids(spark, data), [(1, 2, 1, 2), (2, 3, 3, 2)])
     assert_same_rows(quality.repeated_release_keys(spark, data), [(None, None, None, None, 4, 2)])
@@ -227,7 +229,8 @@ def test_repeated_keys_tell_null_from_empty_text(spark, catalogue):
 
 def test_an_unmapped_theme_gets_a_group_if_only_its_spelling_differs(spark, catalogue):
     data = catalogue(themes=[(1, "grief"), (1, " GRIEF"), (1, " GRIEF"), (None, ""), (2, None)], theme_groups=GROUPS)
-    assert_same_rows(quality.unmapped_themes(spark, data), [(" GRIEF", 2, 1, "Drama"), ("", 1, 0, None), (None, 1, 1, None)])
+    expected = [(" GRIEF", 2, 1, "Drama"), ("", 1, 0, None), (None, 1, 1, None)]
+    assert_same_rows(quality.unmapped_themes(spark, data), expected)
 
 
 def test_chained_duplicates_merge_and_fill_each_other_s_gaps(spark, large, catalogue):
@@ -240,7 +243,11 @@ def test_chained_duplicates_merge_and_fill_each_other_s_gaps(spark, large, catal
             film(9, 2001, name="The Lake"),
             *[film(key, name=" ") for key in (10, 11, None)],
         ],
-        actors=[(5, "Ann"), (6, "Ann"), (6, "Bob"), (7, "Bob"), (7, ""), (8, ""), (8, "ann"), (9, "Ann"), (10, "Cy"), (11, "Cy")],
+        actors=[
+            (key, name)
+            for name, keys in {"Ann": [5, 6, 9], "Bob": [6, 7], "": [7, 8], "ann": [8], "Cy": [10, 11]}.items()
+            for key in keys
+        ],
         genres=[(5, None), (7, None), (99, "Lost"), (None, "Lost")],
     )
     expected = [
