@@ -7,8 +7,8 @@ from typing import NamedTuple
 
 BLOCKS = "array<struct<text: string, link_chars: int, heading: int, focus: int, container: int>>"
 
-# How plainly the markup calls an element the page's content.
-PAGE, MAIN, ARTICLE = range(3)
+# How plainly the markup calls an element the page's content. `TITLED` is what follows the title in its container.
+PAGE, MAIN, TITLED, ARTICLE = range(4)
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z)) | <[!?][^>]*+>?
@@ -97,6 +97,8 @@ class _Page:
             self._after_break = True
         if tag in _CLOSED_BY_NEXT and self._stack[-1].tag == tag:
             self.close(tag)
+        if tag == "h1" and (parent := self._stack[-1]).tag in ("div", "section", "td"):
+            self._stack[-1] = parent._replace(focus=max(parent.focus, TITLED))
         if tag not in _VOID and not (tag in _CONTROLS and attributes.endswith("/")):
             self._stack.append(_entered(self._stack[-1], tag, attributes, position))
             self._n_open[tag] += 1

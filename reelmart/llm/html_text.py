@@ -15,10 +15,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from reelmart.llm.expressions import let, scan, terms_of
-from reelmart.llm.html_blocks import ARTICLE, BLOCKS, MAIN, PAGE, blocks_of
+from reelmart.llm.html_blocks import ARTICLE, BLOCKS, MAIN, PAGE, TITLED, blocks_of
 from reelmart.llm.stop_words import STOP_WORDS
 
-_GOOD, _BAD, _LIKELY, _SHORT = "good", "bad", "likely", "short"
+_GOOD, _BAD = "good", "bad"
+_LIKELY, _SHORT, _UNLIKELY = "likely", "short", "unlikely"
 
 
 @dataclass(frozen=True)
@@ -64,20 +65,24 @@ def _trusted_focus(blocks: Column) -> Column:
 
     def is_trusted(focus: int) -> Column:
         has_title = F.exists(blocks, lambda block: (block["focus"] >= focus) & (block["heading"] == 1))
-        return has_title | (plain_chars(focus) > plain_chars(PAGE) / 3)
+        return (has_title & (focus != TITLED)) | (plain_chars(focus) > plain_chars(PAGE) / 3)
 
-    return F.when(is_trusted(ARTICLE), ARTICLE).when(is_trusted(MAIN), MAIN).otherwise(PAGE)
+    def is_used(focus: int) -> Column:
+        return F.array_contains(blocks["focus"], focus)
+
+    regions = [F.when(is_used(focus) & is_trusted(focus), focus) for focus in (ARTICLE, TITLED, MAIN)]
+    return F.coalesce(*regions, F.lit(PAGE))
 
 
 def _good_text(blocks: Column, focus: Column, rules: BlockRules) -> Column:
-    is_marked = focus > PAGE
+    is_marked = focus.isin(MAIN, ARTICLE)
     inside = F.filter(blocks, lambda block: block["focus"] >= focus)
     judged = F.transform(inside, lambda block: block.withField("label", _own_label(block, is_marked, rules)))
     return F.concat_ws("\n", let(let(judged, _with_an_anchor), lambda both: _inherited(both, is_marked))["text"])
 
 
 def _own_label(block: Column, is_marked: Column, rules: BlockRules) -> Column:
-    """The first pass. Outside an article, text without stop words is a list, and a short line with a link a menu."""
+    """The first pass. Outside an article, a short line with a link is a menu, and text without stop words suspect."""
 
     def is_dense(terms: Column) -> Column:
         n_stop_words = F.size(F.filter(terms, lambda term: term.isin(sorted(rules.stop_words))))
@@ -89,7 +94,7 @@ def _own_label(block: Column, is_marked: Column, rules: BlockRules) -> Column:
         .when(~is_marked & (n_chars < rules.long_chars) & text.contains("©"), _BAD)
         .when(n_chars < rules.short_chars, F.when(~is_marked & (block["link_chars"] > 0), _BAD).otherwise(_SHORT))
         .when(let(terms_of(text), is_dense), F.when(n_chars >= rules.long_chars, _GOOD).otherwise(_LIKELY))
-        .otherwise(F.when(is_marked, _LIKELY).otherwise(_BAD))
+        .otherwise(F.when(is_marked, _LIKELY).otherwise(_UNLIKELY))
     )
 
 
@@ -109,19 +114,21 @@ def _with_an_anchor(blocks: Column) -> Column:
 
 
 def _inherited(blocks: Column, edges_are_good: Column) -> Column:
-    """The second pass. A likely block needs one good neighbour and a short one two, or one that is in its container.
+    """The second pass. A good neighbour in the same container is enough for any ambiguous block.
 
-    A heading follows the block after it, which it introduces.
+    So is one elsewhere for a likely block, and two for a short one. A heading follows the block that it introduces.
     """
 
-    def is_kept(block: Column, before: Column, after: Column) -> Column:
+    def is_kept(block: Column, following: Column, before: Column, after: Column) -> Column:
         good = [F.coalesce(side["label"] == _GOOD, edges_are_good) for side in (before, after)]
         beside = [F.coalesce(side["container"] == block["container"], F.lit(True)) for side in (before, after)]
         return (
             F.when(block["label"].isin(_GOOD, _BAD), block["label"] == _GOOD)
-            .when(block["heading"] > 1, good[1])
+            .when((block["heading"] > 1) & (following["label"] == _BAD), False)
+            .when((block["heading"] > 1) & good[1], True)
             .when((block["label"] == _LIKELY) | (block["heading"] == 1), good[0] | good[1])
-            .otherwise((good[0] & good[1]) | (good[0] & beside[0]) | (good[1] & beside[1]))
+            .when((block["label"] == _SHORT) & good[0] & good[1], True)
+            .otherwise((good[0] & beside[0]) | (good[1] & beside[1]))
         )
 
     def latest(decided: Column) -> Column:
@@ -129,4 +136,7 @@ def _inherited(blocks: Column, edges_are_good: Column) -> Column:
 
     decided = F.transform(blocks, lambda block: F.when(block["label"].isin(_GOOD, _BAD), block))
     nearest = F.array(latest(decided), F.reverse(latest(F.reverse(decided))))
-    return let(nearest, lambda sides: F.filter(blocks, lambda block, at: is_kept(block, sides[0][at], sides[1][at])))
+    return let(
+        nearest,
+        lambda sides: F.filter(blocks, lambda own, at: is_kept(own, F.get(blocks, at + 1), sides[0][at], sides[1][at])),
+    )

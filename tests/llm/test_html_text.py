@@ -35,6 +35,12 @@ PAGES = {
         <div>{numbered("keyword", 40)}</div><div>{BRIEF}</div><div>© Example</div>""",
         f"Title\n{FIRST}\nShort.\nNext\n{SECOND} Source\nThe end.",
     ),
+    "nameless comments": (
+        f"""<div class=x1><h1>Title</h1><p>{FIRST}<p>{numbered("figure", 20)}<h2>Last</h2><p>Few words.</div>
+        <div class=x2><div><b>Ann</b><p>{CHATTER}</div></div>""",
+        f"Title\n{FIRST}\n{numbered('figure', 20)}\nLast\nFew words.",
+    ),
+    "title apart": (f"<div><h1>Title</h1></div><div><p>{FIRST}</div>", f"Title\n{FIRST}"),
     "teasers": (f"<div><p>{FIRST}<p>{SECOND}</div><article><a href=x>Other story</a></article>", f"{FIRST}\n{SECOND}"),
     "in a form": (f"<FORM><label>Search</label><DIV CLASS='post-body'>{FIRST}</DIV>Send</FORM>", FIRST),
     "brief": (f"{LINKS}<p>{BRIEF}</p>{LINKS}", BRIEF),
