@@ -3,7 +3,8 @@
 A task that has compared some windows of words reports *claims*. A lost claim is a stretch that the task has already
 seen in an earlier document. An open one is a window that was first within the task, and may still lose to another
 task's. So a passage that is in a third of all documents reaches the shuffle once per batch. Spark brings the claims
-together by the hash of their words, and each bucket's task finds the first holder of every window in it.
+together by the hash of their words, and each bucket's task finds the first holder of every window in it. A second
+shuffle takes the lost claims home to their documents.
 """
 
 from collections.abc import Iterator
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.corpus import KEY, text_column, with_findings
@@ -59,42 +60,37 @@ class Contest:
         length[: len(firsts)] += n_windows - 1
         digest, other = (words.hashes(at, width, base).view(np.int64) for base in BASES)
         key = [batch[name].to_numpy()[row] for name in self.key]
-        # A lost claim need not meet its like, so those of a common passage are spread by document.
-        bucket = np.where(lost[chosen], scramble(key[0].view(np.uint64)).view(np.int64), other) % self.n_buckets
+        bucket = np.where(lost[chosen], self._home(key[0]), other % self.n_buckets)
         return row, np.stack([bucket, digest, lost[chosen], at - words.offsets[row], length, *key])
 
     def stretches(self, packets: DataFrame) -> DataFrame:
         """Settle the claims, and merge each document's lost ones into maximal `spans` of word positions."""
-        losses = ", ".join([*(f"{name} long" for name in self.key), "start array<int>", "end array<int>"])
-        along = Window.partitionBy(*self.key).orderBy("start")
-        reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            packets.repartitionById(self.n_buckets, F.col("bucket"))
-            .mapInArrow(self._settle, losses)
-            .repartition(*self.key)
-            .select(*self.key, F.inline(F.arrays_zip("start", "end")))
-            .withColumn("opens", F.when(F.col("start") > F.coalesce(reached, F.lit(-1)), F.col("start")))
-            .select(*self.key, F.max("opens").over(along).alias("start"), "end")
-            .groupBy(*self.key, "start")
-            .agg(F.max("end").alias("end"))
-            .groupBy(*self.key)
-            .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-        )
+        merged = ", ".join([*(f"{name} long" for name in self.key), "spans array<struct<start: int, end: int>>"])
+        losses = packets.repartitionById(self.n_buckets, F.col("bucket")).mapInArrow(self._settle, PACKETS)
+        return losses.repartitionById(self.n_buckets, F.col("bucket")).mapInArrow(self._merge, merged)
 
-    def _settle(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From a bucket's packets to the `start` and `end` of the claims that each document loses.
+    def _home(self, doc_id: np.ndarray) -> np.ndarray:
+        """The bucket for a document's lost claims. They need not meet their like, so a common passage is spread out."""
+        return scramble(doc_id.astype(np.uint64)).view(np.int64) % self.n_buckets
 
-        Losers leave as the packets come, so the task holds one document's claims to a window however common it is.
-        """
+    def _settle(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Losers leave as the packets come, so the task holds one document's claims to a window, however common."""
         leading = np.empty((DOC_ID + len(self.key), 0), np.int64)
         for arrived in _instalments(batches, len(leading)):
             claims = np.hstack([leading, *arrived])
             loses = (claims[IS_LOST] == 1) | is_later_copy(claims[DIGEST], claims[DOC_ID])
-            leading, lost = claims[:, ~loses], claims[:, loses]
-            firsts, counts = runs(*lost[DOC_ID:])
-            edges = {"start": lost[START], "end": lost[START] + lost[LENGTH]}
-            lists = {name: list_array(counts, values.astype(np.int32)) for name, values in edges.items()}
-            yield pa.record_batch(dict(zip(self.key, lost[DOC_ID:, firsts])) | lists)
+            leading, lost = claims.compress(~loses, axis=1), claims.compress(loses, axis=1)
+            lost[BUCKET], lost[DIGEST] = self._home(lost[DOC_ID]), 0
+            yield packets_of(lost)
+
+    def _merge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lost = np.empty((DOC_ID + len(self.key), 0), np.int64)
+        for arrived in _instalments(batches, len(lost)):
+            lost = _maximal(np.hstack([lost, *arrived]))
+        firsts, counts = runs(*lost[DOC_ID:])
+        edges = [values.astype(np.int32) for values in (lost[START], lost[START] + lost[LENGTH])]
+        spans = list_array(counts, pa.StructArray.from_arrays(edges, ["start", "end"]))
+        yield pa.record_batch(dict(zip(self.key, lost[DOC_ID:, firsts])) | {"spans": spans})
 
 
 def is_later_copy(passage: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
@@ -107,13 +103,27 @@ def is_later_copy(passage: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
 
 def packets_of(claims: np.ndarray) -> pa.RecordBatch:
     """One of the `PACKETS` per bucket. Compressed by columns a claim takes ten bytes, against seventeen as a row."""
-    claims = claims.take(np.argsort(claims[BUCKET], kind="stable"), axis=1)
+    buckets = claims[BUCKET].astype(np.min_scalar_type(claims[BUCKET].max(initial=0)))
+    claims = claims.take(np.argsort(buckets, kind="stable"), axis=1)
     firsts, counts = runs(claims[BUCKET])
     packed = pa.array([_packed(claims[:, first : first + n]) for first, n in zip(firsts, counts)], pa.binary())
     columns = [claims[BUCKET, firsts].astype(np.int32), counts.astype(np.int32), packed]
     return pa.record_batch(columns, names=["bucket", "n_claims", "claims"])
 
 
+def _maximal(claims: np.ndarray) -> np.ndarray:
+    """Sort claims by document and position, and join those that overlap or touch."""
+    claims = claims.take(np.lexsort([claims[START], *claims[DOC_ID:]]), axis=1)
+    counts = runs(*claims[DOC_ID:])[1]
+    # The documents are laid far apart on one line, so that one running maximum serves them all.
+    start = claims[START] + np.repeat(np.arange(len(counts)) << 32, counts)
+    reached = np.maximum.accumulate(start + claims[LENGTH])
+    firsts, n_joined = runs(np.cumsum(start > np.roll(reached, 1)))
+    joined = claims.take(firsts, axis=1)
+    joined[LENGTH] = reached[firsts + n_joined - 1] - start[firsts]
+    return joined
+
+
 def _instalments(batches: Iterator[pa.RecordBatch], n_fields: int) -> Iterator[list[np.ndarray]]:
     arrived, n_claims = [], 0
     for packet in (packet for batch in batches for packet in batch.to_pylist()):
