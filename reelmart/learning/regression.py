@@ -58,7 +58,8 @@ class TraitRegression:
     def predict(self, warehouse: Warehouse, films: DataFrame, traits: DataFrame) -> DataFrame:
         """Add the stored model's `prediction` to the films. Traits that it has not seen have no effect."""
         effects, model = warehouse.attach(self.name, MODELS), warehouse.notes(self.name, MODELS)
-        weighed = lookup_join(traits, effects, ["kind", "value"], "left").fillna({"effect": 0.0})
+        theirs = materialize_if_large(lookup_join(traits, films.select("id"), ["id"], "left_semi"), "traits")
+        weighed = lookup_join(theirs, effects, ["kind", "value"], "left").fillna({"effect": 0.0})
         features = self._features(films, weighed)
         estimate = sum((F.col(name) * weight for name, weight in model["weights"].items()), F.lit(model["intercept"]))
         low, high = (F.lit(float(bound)) for bound in self.bounds)

@@ -11,9 +11,17 @@ from reelmart.operators.keys import drop_reused_keys, with_key_count
 from reelmart.operators.quantiles import exact_quantiles
 from reelmart.operators.rows import drop_missing, literal_rows, star_except, up_to
 from reelmart.operators.sampling import pick_one, sample_per_key, with_random_rank
-from reelmart.operators.windows import following, group_sum, over_slices, previous, running_sum, with_row_number
+from reelmart.operators.windows import (
+    following,
+    group_sum,
+    over_slices,
+    previous,
+    running_sum,
+    top_per_key,
+    with_row_number,
+)
 from reelmart.runtime.session import session_settings
-from reelmart.runtime.sizing import ROWS_PER_TASK
+from reelmart.runtime.sizing import ROWS_PER_TASK, SHUFFLE_PARTITIONS
 from tests.helpers import assert_same_rows, physical_plan, rows_of
 
 SKEWED = [(key, number) for number, key in enumerate([1] * 120 + [None] * 60 + [*range(2, 62)] * 3)]
@@ -63,18 +71,33 @@ def test_a_split_join_gives_the_rows_of_a_plain_one(spark, large, skewed, how, n
         spark, [(1, "hot"), (1, "again"), (None, "null"), (2, "cold"), (99, "unused")], "k int, w string"
     )
     split = lookup_join(skewed, lookup, ["k"], how, nulls_match)
-    assert "Union" in physical_plan(split)
+    assert "_salt" in physical_plan(split)
     assert_same_rows(split, join_on(skewed, lookup, ["k"], how, nulls_match))
 
 
 def test_a_small_lookup_is_broadcast_without_counting_keys(spark, skewed):
     plan = physical_plan(lookup_join(skewed, literal_rows(spark, [(1, "a")], "k int, w string"), ["k"]))
-    assert "BroadcastHashJoin" in plan and "Union" not in plan
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
 def test_the_rows_of_a_hot_key_are_not_gathered_in_one_task(spark, large):
-    copies = spark.range(800, numPartitions=8).select((F.col("id") * 0).alias("k"))
-    assert busiest_task_share(lookup_join(copies, spark.range(5).toDF("k"), ["k"])) == 1 / 8
+    copies = spark.range(800, numPartitions=32).select((F.col("id") * 0).alias("k"))
+    with session_settings(spark, NO_COALESCING | {SHUFFLE_PARTITIONS: 32}):
+        assert busiest_task_share(lookup_join(copies, spark.range(5).toDF("k"), ["k"])) <= 1 / 8
+
+
+def test_a_list_of_hot_keys_that_is_too_long_to_broadcast_is_joined_all_the_same(spark, large, skewed, monkeypatch):
+    monkeypatch.setattr("reelmart.operators.joins.MAX_BROADCAST_BYTES", 0)
+    joined = lookup_join(skewed, literal_rows(spark, [(1,), (2,)], "k int"), ["k"])
+    assert "_salt" in physical_plan(joined) and "Broadcast" not in physical_plan(joined)
+    assert_same_rows(joined, [row for row in SKEWED if row[0] in (1, 2)])
+
+
+def test_a_long_top_list_is_first_cut_within_each_partition(spark):
+    rows = spark.range(5_000, numPartitions=4).selectExpr("id % 2 AS k", "id")
+    top = top_per_key(rows, ["k"], ["id"], 1_001, "place")
+    assert physical_plan(top).count("row_number()") == 2
+    assert_same_rows(top, [(n % 2, n, n // 2 + 1) for n in range(2_002)])
 
 
 def test_a_laid_out_table_joins_again_and_again_and_leaves_no_cache(spark, large, skewed):
