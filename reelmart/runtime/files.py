@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -14,8 +15,8 @@ class SharedPath:
     """A path on any file system that the session can reach. `str()` gives it with its scheme."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._path_class(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
 
@@ -23,7 +24,10 @@ class SharedPath:
         return self._path.toString()
 
     def __truediv__(self, child: str) -> "SharedPath":
-        return SharedPath(self._spark, f"{self}/{child}")
+        # Journals make many paths, and looking up the file system again for each would be most of their cost.
+        below = copy(self)
+        below._path = self._path_class(f"{self}/{child}")
+        return below
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
