@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from reelmart.llm.fitting import descend
 from reelmart.llm.word_arrays import offsets_of, runs
 
 OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
@@ -93,18 +94,19 @@ def fit_crf(
 
     parameters = np.zeros((n_features + len(TAGS), len(TAGS)))
     model = Crf(parameters[:n_features], parameters[n_features:])
-    drift, spread = np.zeros_like(parameters), np.zeros_like(parameters)
-    for step in range(1, n_steps + 1):
+
+    def gradient() -> np.ndarray:
         errors, expected = model.expectations(model.emissions(tables), lengths)
         errors[np.arange(len(tags)), tags] -= 1
-        gradient = penalty * parameters
-        gradient[n_features:] += expected - seen
+        slopes = penalty * parameters
+        slopes[n_features:] += expected - seen
         for rows, features in tables:
             for tag in TAGS:
                 by_row = np.bincount(rows, errors[:, tag], len(features))
-                gradient[:, tag] += np.bincount(features.ravel(), by_row.repeat(features.shape[1]), len(gradient))
-        drift, spread = 0.8 * drift + 0.2 * gradient, 0.8 * spread + 0.2 * gradient**2
-        parameters -= 0.4 * (1 - step / (n_steps + 1)) * drift / (np.sqrt(spread) + 0.1)
+                slopes[:, tag] += np.bincount(features.ravel(), by_row.repeat(features.shape[1]), len(slopes))
+        return slopes
+
+    descend(parameters, gradient, n_steps)
     return Crf(model.weights.astype(np.float32), model.transitions.copy())
 
 

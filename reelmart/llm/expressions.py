@@ -1,5 +1,6 @@
 """Column expressions over the words of one text. None takes more than n log n steps for a text of n words."""
 
+import json
 from collections.abc import Callable
 from fractions import Fraction
 
@@ -25,6 +26,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def constant(values: list, data_type: str) -> Column:
+    """A large array as a single constant of the plan. `lit` would make an expression of every element."""
+    return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), data_type)
+
+
 def positions(end: Column, start: Column | int = 0) -> Column:
     """The integers from `start` up to but excluding `end`."""
     return F.when(end > start, F.sequence(F.lit(start), end - 1)).otherwise(F.array().cast("array<int>"))

@@ -141,6 +141,14 @@ _NOT_NOTICES = [
     "A fishing license is available free of charge; see the terms for details.",
     "Mozilla published a new version of its browser for BSD.",
 ]
+# Licences of everyday life, which say nothing about the use of a text.
+_PERMITS = ["driving", "hunting", "marriage", "export", "liquor", "taxi", "medical", "banking"]
+_ABOUT_PERMITS = [
+    "The court suspended his {} license for a year.",
+    "They applied for the {} license in spring.",
+    "Her {} license expired before the trip.",
+    "The council revoked the {} license, and the firm closed.",
+]
 
 
 def templates() -> Iterator[tuple[str, str]]:
@@ -177,7 +185,9 @@ def labelled_paragraphs(per_family: int, background: Sequence[str] = (), seed: i
 
     labels = [*FAMILIES, UNKNOWN, UNKNOWN, NO_LICENSE, NO_LICENSE]
     made = [(label, paragraph(label)) for label in labels for _ in range(per_family)]
-    return made + [(NO_LICENSE, text) for text in [*background, *(invented() for _ in range(2 * per_family))]]
+    permits = [sentence.format(kind) for sentence in _ABOUT_PERMITS for kind in _PERMITS]
+    unrelated = [*background, *permits, *(invented() for _ in range(2 * per_family))]
+    return made + [(NO_LICENSE, text) for text in unrelated]
 
 
 def _british(text: str) -> str:

@@ -1,56 +1,69 @@
 """Licence statements in documents, found by a logistic regression over the word n-grams of each paragraph.
 
-The fitted model is a table of weights by n-gram, so scoring the corpus is a join and a sum, without Python.
+The model's size follows its training examples, whose number is a parameter, and not the corpus. It enters the plan as a
+constant hash table, so the scan is one projection: no join, no shuffle and no Python in tasks.
 """
 
+import operator
 import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from itertools import chain, compress
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm.corpus import KEY, keyed_texts, sample_lines, working_space
-from reelmart.llm.expressions import let, ngrams, spaced, terms_of
+from reelmart.llm.corpus import KEY, keyed_texts, sample_lines
+from reelmart.llm.expressions import constant, let, ngrams, terms_of
+from reelmart.llm.fitting import fit_calibrated_logistic
 from reelmart.llm.license_notices import NO_LICENSE, UNKNOWN, labelled_paragraphs, templates
 from reelmart.llm.stop_words import STOP_WORDS
-from reelmart.operators.joins import join_on
-from reelmart.operators.keys import key_counts
-from reelmart.operators.rows import literal_rows
-from reelmart.runtime.scratch import materialize
 
 # A line break ends a paragraph, unless the next line carries a wrapped sentence on in lower case.
-_PARAGRAPH_BREAK = r"(?<=[.!?])\n|\n(?![ \t#*/;]*+\p{Ll})"
+_PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n)|(?![ \t#*/;]*+\p{Ll}))"
 _MAY_BE_A_NOTICE = re.compile(r"licen[cs]|lizenz|copyright|rights|droits|rechte|derechos|domain|permi|\bcc|gpl", re.I)
 
 _HELD_OUT_ONE_IN = 5
-_TEMPERATURES = [0.4, 0.5, 0.6, 0.8, 1.0, 1.25, 1.6, 2.0, 3.0]
 _BACKGROUND_CHARS = 300
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """A multinomial logistic regression. `weights` has each `gram` hash with its `weights`, one per label."""
+    """A calibrated multinomial logistic regression over the hashes of words and of pairs of neighbouring words.
+
+    `weights` has a weight per label for each known n-gram, and `templates` the known n-grams of each label's wordings.
+    """
 
     labels: list[str]
-    weights: DataFrame
+    weights: dict[int, list[float]]
     intercepts: list[float]
-    temperature: float = 1.0
+    templates: list[list[list[int]]]
 
     @classmethod
     def train(cls, spark: SparkSession, examples: Sequence[tuple[str, str]]) -> "LicenseModel":
-        """Fit (label, paragraph) examples. Every fifth is held out to calibrate the probabilities by a temperature."""
-        labels = sorted({label for label, _ in examples})
-        numbered = [(number, labels.index(label), text) for number, (label, text) in enumerate(examples)]
-        rows = literal_rows(spark, numbered, "example int, label int, paragraph string")
-        is_held_out = F.col("example") % _HELD_OUT_ONE_IN == 0
-        model = cls(labels, *_fit(rows.where(~is_held_out)))
+        """Fit (label, paragraph) examples. Every fifth is held out to calibrate the probabilities by a temperature.
 
-        scored = model.logits(rows.where(is_held_out), ["example", "label"])
-        losses = [F.avg(-F.log(_softmax(F.col("logits"), t)[F.col("label")] + 1e-12)) for t in _TEMPERATURES]
-        return replace(model, temperature=min(zip(scored.agg(*losses).first(), _TEMPERATURES))[1])
+        The model knows the n-grams that are in several examples, but for lone stop words.
+        """
+        labels = sorted({label for label, _ in examples})
+        if NO_LICENSE not in labels:
+            raise ValueError(f"some examples must be labelled {NO_LICENSE!r}")
+        grams = _grams_of(spark, (text for _, text in examples))
+        is_held_out = np.arange(len(examples)) % _HELD_OUT_ONE_IN == 0
+        counts = Counter(chain.from_iterable(compress(grams, ~is_held_out)))
+        repeated = {gram for gram, n_examples in counts.items() if n_examples > 1}
+        numbers = {gram: n for n, gram in enumerate(sorted(repeated.difference(*_grams_of(spark, STOP_WORDS))))}
+
+        features = [[numbers[gram] for gram in own if gram in numbers] for own in grams]
+        wanted = [labels.index(label) for label, _ in examples]
+        weights, intercepts = fit_calibrated_logistic(features, wanted, is_held_out, len(numbers))
+
+        families, wordings = zip(*templates())
+        known = [sorted(numbers.keys() & own) for own in _grams_of(spark, wordings)]
+        confirming = [[own for family, own in zip(families, known) if own and family == label] for label in labels]
+        return cls(labels, dict(zip(numbers, weights.round(3).tolist())), intercepts.tolist(), confirming)
 
     @classmethod
     def for_corpus(cls, docs: DataFrame, per_family: int = 120, max_background: int = 1_000) -> "LicenseModel":
@@ -59,100 +72,121 @@ class LicenseModel:
         background = [line for line in lines if not _MAY_BE_A_NOTICE.search(line)]
         return cls.train(docs.sparkSession, labelled_paragraphs(per_family, background))
 
-    def logits(self, paragraphs: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The `logits` and known `grams` of each `paragraph` that has any. Rows with equal `keys` must be copies."""
-        grams = paragraphs.select(*keys, F.explode(_grams(F.col("paragraph"), F.xxhash64)).alias("gram"))
-        totals = F.array(*[F.sum(F.col("weights")[k]) for k in range(len(self.labels))])
-        # The weights are those of the n-grams in the training examples, whose number is a parameter.
-        summed = grams.join(F.broadcast(self.weights), "gram").groupBy(*keys)
-        summed = summed.agg(totals.alias("totals"), F.count("*").alias("n"), F.collect_set("gram").alias("grams"))
-        n_copies = F.col("n") / F.size("grams")
-        logits = F.zip_with("totals", F.lit(self.intercepts), lambda total, intercept: total / n_copies + intercept)
-        return summed.select(*keys, "grams", logits.alias("logits"))
-
-
-def find_licenses(
-    docs: DataFrame, model: LicenseModel | None = None, min_probability: float = 0.6, min_similarity: float = 0.7
-) -> DataFrame:
-    """A row for each `paragraph` (numbered from 0) that states a licence: `family`, `probability` and `similarity`.
-
-    Every paragraph is scored, by default with a model trained for this corpus. It states a licence if that is more
-    likely than not. Its family is the likeliest one, provided that the calibrated probability is `min_probability` or
-    more and that the paragraph has the share `min_similarity` of the n-grams of one of that family's templates.
-    Otherwise, and for licences that the model knows it does not know, it is "unknown". Ties go to the first label.
-
-    Null and empty texts have no paragraphs. A null id is reported as it is, repeated rows are reported once, an empty
-    table gives no rows, and no other column is read.
+    def statements(self, text: Column, min_probability: float = 0.6, min_similarity: float = 0.7) -> Column:
+        """Each `paragraph` (numbered from 0) that states a licence, with `family`, `probability` and `similarity`.
+
+        Every paragraph is scored, and states a licence if that is more likely than not. Its family is the likeliest
+        one, provided that the probability is `min_probability` or more and that the paragraph has the share
+        `min_similarity` of the n-grams of one of that family's templates. Otherwise, and for licences that the model
+        knows it does not know, it is "unknown". Ties go to the first label.
+        """
+        table, none_at = _WeightTable(self.weights), self.labels.index(NO_LICENSE)
+
+        def described(at: Column, grams: Column, shares: Column) -> Column:
+            of_licenses = F.transform(shares, lambda share, label: F.when(label != none_at, share))
+            probability = F.array_max(of_licenses)
+            label = F.array_position(of_licenses, probability) - 1
+            wordings = constant(self.templates, "array<array<array<long>>>")[label]
+            overlaps = F.transform(wordings, lambda own: F.size(F.array_intersect(own, grams)) / F.size(own))
+
+            def confirmed(similarity: Column) -> Column:
+                is_sure = (probability >= min_probability) & (similarity >= min_similarity)
+                family = F.when(is_sure, F.lit(self.labels)[label]).otherwise(UNKNOWN)
+                fields = {"paragraph": at, "family": family, "probability": probability, "similarity": similarity}
+                return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+            return let(F.coalesce(F.array_max(overlaps), F.lit(0.0)), confirmed)
+
+        def judged(grams: Column, at: Column) -> Column:
+            logits = table.added_to(F.lit(self.intercepts), grams)
+            return let(_softmax(logits), lambda shares: F.when(shares[none_at] < 0.5, described(at, grams, shares)))
+
+        known = F.transform(F.split(text, _PARAGRAPH_BREAK), lambda paragraph: table.known(_grams(paragraph)))
+        return F.array_compact(F.transform(known, judged))
+
+
+def find_licenses(docs: DataFrame, model: LicenseModel | None = None, **settings: float) -> DataFrame:
+    """A row for each of the `LicenseModel.statements` of each document, by default with a model trained for the corpus.
+
+    Null and empty texts state nothing. A null id is reported as it is, repeated rows are reported once, an empty table
+    gives no rows, and no other column is read.
     """
-    with working_space(docs) as keep:
-        model = model or LicenseModel.for_corpus(docs)
-        numbered = F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("at", "paragraph")
-        paragraphs = keyed_texts(docs).select(*KEY, numbered)
-        none_at = model.labels.index(NO_LICENSE)
-        of_licenses = F.transform("shares", lambda share, at: F.when(at != none_at, share))
-        stated = (
-            model.logits(paragraphs, [*KEY, "at"])
-            .withColumn("shares", _softmax(F.col("logits"), model.temperature))
-            .where(F.col("shares")[none_at] < 0.5)
-            .withColumn("probability", F.array_max(of_licenses))
-            .withColumn("family", F.lit(model.labels)[F.array_position(of_licenses, F.col("probability")) - 1])
-        )
-        overlaps = F.transform("templates", lambda grams: F.size(F.array_intersect(grams, "grams")) / F.size(grams))
-        is_confirmed = (F.col("probability") >= min_probability) & (F.col("similarity") >= min_similarity)
-        return keep(
-            stated.join(F.broadcast(_template_grams(model)), "family", "left")
-            .withColumn("similarity", F.coalesce(F.array_max(overlaps), F.lit(0.0)))
-            .withColumn("family", F.when(is_confirmed, F.col("family")).otherwise(UNKNOWN))
-            .select(*KEY, F.col("at").alias("paragraph"), "family", "probability", "similarity")
-        )
+    statements = (model or LicenseModel.for_corpus(docs)).statements(F.col("text"), **settings)
+    return keyed_texts(docs).select(*KEY, F.inline(statements)).distinct()
 
 
 def license_report(docs: DataFrame, model: LicenseModel | None = None, **settings: float) -> DataFrame:
     """Per input row: its `license`, that statement's `probability` and `similarity`, all `families`, `n_statements`.
 
-    The licence is the likeliest confirmed family, else "unknown", or "none" if `find_licenses` finds no statement.
+    The licence is the likeliest confirmed family among the `LicenseModel.statements`, else "unknown", or "none" if
+    there is no statement, as in a null or empty text. Every row is judged alone and whole, so ids may be null or
+    repeat. An empty table gives no rows, and no other column is read.
     """
-    best = F.max(F.struct(F.col("family") != UNKNOWN, "probability", "family", "similarity"))
-    summary = find_licenses(docs, model, **settings).groupBy(*KEY).agg(
-        best["family"].alias("license"),
-        F.round(best["probability"], 4).alias("probability"),
-        F.round(best["similarity"], 4).alias("similarity"),
-        F.concat_ws(",", F.sort_array(F.collect_set("family"))).alias("families"),
-        F.count("*").alias("n_statements"),
-    )
-    rows = join_on(keyed_texts(docs).select(*KEY), materialize(summary), KEY, "left", nulls_match=True)
-    return rows.drop("variant").fillna({"license": NO_LICENSE, "families": "", "n_statements": 0})
 
+    def merit(statement: Column) -> Column:
+        ranking = [statement[name].alias(name) for name in ("probability", "family", "similarity")]
+        return F.struct(statement["family"] != UNKNOWN, *ranking)
+
+    def summary(found: Column) -> Column:
+        best = F.array_max(F.transform(found, merit))
+        return F.struct(
+            F.coalesce(best["family"], F.lit(NO_LICENSE)).alias("license"),
+            F.round(best["probability"], 4).alias("probability"),
+            F.round(best["similarity"], 4).alias("similarity"),
+            F.concat_ws(",", F.sort_array(F.array_distinct(found["family"]))).alias("families"),
+            F.size(found).cast("long").alias("n_statements"),
+        )
 
-def _grams(text: Column, combine: Callable[..., Column]) -> Column:
-    """The distinct words and pairs of neighbouring words."""
-    return let(terms_of(text), lambda terms: F.array_union(ngrams(terms, 1, combine), ngrams(terms, 2, combine)))
+    statements = (model or LicenseModel.for_corpus(docs)).statements(F.col("text"), **settings)
+    return keyed_texts(docs).select("doc_id", F.inline(F.array(let(statements, summary))))
 
 
-def _softmax(logits: Column, temperature: float) -> Column:
-    def normalised(odds: Column) -> Column:
-        total = F.aggregate(odds, F.lit(0.0), lambda so_far, one: so_far + one)
-        return let(total, lambda whole: F.transform(odds, lambda one: one / whole))
+class _WeightTable:
+    """Weights by n-gram as constant arrays of buckets. A lookup reads one bucket, where a map would be read whole."""
+
+    def __init__(self, weights: dict[int, list[float]]):
+        buckets = [[] for _ in range(len(weights) + 1)]
+        for gram in weights:
+            buckets[gram % len(buckets)].append(gram)
+        self._n_buckets = F.lit(len(buckets))
+        self._grams = constant(buckets, "array<array<long>>")
+        self._weights = constant([[weights[gram] for gram in own] for own in buckets], "array<array<array<double>>>")
+
+    def known(self, grams: Column) -> Column:
+        """The distinct n-grams that have weights."""
+        return F.array_distinct(F.filter(grams, lambda gram: F.array_contains(self._grams[self._bucket(gram)], gram)))
+
+    def added_to(self, start: Column, known: Column) -> Column:
+        """`start` plus the weights of all the `known` n-grams."""
 
-    return let(F.transform(logits, lambda logit: F.exp((logit - F.array_max(logits)) / temperature)), normalised)
+        def add(totals: Column, gram: Column) -> Column:
+            bucket = self._bucket(gram)
+            own = self._weights[bucket][F.array_position(self._grams[bucket], gram) - 1]
+            return F.zip_with(totals, own, operator.add)
 
+        return F.aggregate(known, start, add)
 
-def _fit(examples: DataFrame) -> tuple[DataFrame, list[float]]:
-    """The weights and intercepts, over the n-grams that are in several examples, but for lone stop words."""
-    featured = materialize(examples.select("label", _grams(F.col("paragraph"), spaced).alias("grams")).coalesce(1))
-    counted = key_counts(featured.select(F.explode("grams").alias("gram")), ["gram"]).where(F.col("n_rows") > 1)
-    vocabulary = sorted(row.gram for row in counted.collect() if row.gram not in STOP_WORDS)
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True).transform(featured)
-    fitted = LogisticRegression(family="multinomial", regParam=2e-4, standardization=False, maxIter=40).fit(vectors)
+    def _bucket(self, gram: Column) -> Column:
+        return F.pmod(gram, self._n_buckets)
 
-    rows = zip(vocabulary, fitted.coefficientMatrix.toArray().T.tolist())
-    words = F.split("gram", " ")
-    weights = literal_rows(examples.sparkSession, rows, "gram string, weights array<double>")
-    return weights.withColumn("gram", F.xxhash64(words[0], F.get(words, 1))), fitted.interceptVector.toArray().tolist()
 
+def _grams(text: Column) -> Column:
+    """The hashes of the words and of the pairs of neighbouring words."""
+    return let(terms_of(text), lambda terms: F.concat(ngrams(terms, 1, F.xxhash64), ngrams(terms, 2, F.xxhash64)))
+
+
+def _grams_of(spark: SparkSession, texts: Iterable[str]) -> list[list[int]]:
+    """The distinct n-grams of training texts, by the very expression that scoring uses."""
+    paragraphs = spark.range(1, numPartitions=1).select(F.explode(constant(list(texts), "array<string>")).alias("text"))
+    return [grams for (grams,) in paragraphs.select(F.array_distinct(_grams(F.col("text")))).collect()]
+
+
+def _softmax(logits: Column) -> Column:
+    def odds_of(own: Column) -> Column:
+        return let(F.array_max(own), lambda top: F.transform(own, lambda logit: F.exp(logit - top)))
+
+    def normalised(odds: Column) -> Column:
+        total = F.aggregate(odds, F.lit(0.0), operator.add)
+        return let(total, lambda whole: F.transform(odds, lambda one: one / whole))
 
-def _template_grams(model: LicenseModel) -> DataFrame:
-    """Per `family`, the known n-grams of each of its few `templates`."""
-    texts = literal_rows(model.weights.sparkSession, templates(), "family string, paragraph string")
-    known = model.logits(texts.withColumn("template", F.col("paragraph")), ["family", "template"])
-    return known.groupBy("family").agg(F.collect_list("grams").alias("templates"))
+    return let(let(logits, odds_of), normalised)

@@ -3,8 +3,8 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.jobs import license_scan, read_table
 from reelmart.llm.license_notices import labelled_paragraphs
-from reelmart.llm.licenses import LicenseModel, license_report
-from tests.helpers import assert_same_rows
+from reelmart.llm.licenses import LicenseModel, find_licenses, license_report
+from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
 
@@ -43,6 +43,18 @@ def test_the_stored_corpus_gets_exactly_the_licences_that_it_names(spark, medium
     assert_same_rows(license_scan(spark, medium_data).select("doc_id", "families"), expected)
 
 
+def test_the_scan_is_one_projection_with_the_model_as_a_constant(spark, model, small_data):
+    plan = physical_plan(license_report(read_table(spark, small_data), model))
+    assert plan.count("FileScan") == 1
+    assert [step for step in ("Exchange", "Join", "Python", "from_json") if step in plan] == []
+
+
+def test_statements_are_numbered_by_paragraph_and_listed_once(spark, model):
+    text = "Other text.\nReleased under the\nterms of the MIT License.\nAll rights reserved."
+    found = find_licenses(documents(spark, [(1, text), (1, text), (2, None)]), model)
+    assert_same_rows(found.select("doc_id", "paragraph", "family"), [(1, 1, "mit"), (1, 2, "proprietary")])
+
+
 def test_odd_rows(spark, model):
     two = "Released under the MIT License.\nOther text.\nLicensed under the Apache License, Version 2.0."
     cases = [
