@@ -22,7 +22,8 @@ def film_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One wide row per clean film, from all nine tables.
 
     The child tables are stacked and reduced together, which never multiplies one table's rows by another's. Ids of no
-    clean film, such as the fallback id, go before any list is collected.
+    clean film, such as the fallback id, go before any list is collected. The largest tables give only counts and a
+    date, so they get a hash aggregate of their own: one that collects lists soon falls back to sorting.
     """
     films = stg_movies(tables["movies"].select("id", "name", "date"))
     lists = {
@@ -40,25 +41,17 @@ def film_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     def values(kind: str) -> Column:
         return F.when(F.col("kind") == kind, F.col("value"))
 
-    facts = [
-        lookup_join(stack(lists), films.select("id"), ["id"]),
-        stack({**counts, "primary_language": primary}),
-        tables["releases"].select("id", F.col("date").alias("day")),
-    ]
-    summary = (
-        union_all(facts)
-        .groupBy("id", "kind", "value")
-        .agg(F.min("day").alias("day"))
-        .groupBy("id")
-        .agg(
-            *[F.sort_array(F.collect_list(values(name))).alias(name) for name in lists],
-            F.min(values("primary_language")).alias("primary_language"),
-            *[F.count(values(name)).alias(name) for name in counts],
-            F.min("day").alias("first_release"),
-        )
+    labels = union_all([lookup_join(stack(lists), films.select("id"), ["id"]), stack({"primary_language": primary})])
+    listed = labels.distinct().groupBy("id").agg(
+        *[F.sort_array(F.collect_list(values(name))).alias(name) for name in lists],
+        F.min(values("primary_language")).alias("primary_language"),
+    )
+    facts = union_all([stack(counts).distinct(), tables["releases"].select("id", "date")])
+    counted = facts.groupBy("id").agg(
+        *[F.count(values(name)).alias(name) for name in counts], F.min("date").alias("first_release")
     )
-    never_null = {name: F.coalesce(name, F.array()) for name in lists}
-    return films.join(summary, "id", "left").withColumns(never_null).fillna(0, list(counts))
+    profile = films.join(listed, "id", "left").join(counted, "id", "left")
+    return profile.withColumns({name: F.coalesce(name, F.array()) for name in lists}).fillna(0, list(counts))
 
 
 def completeness_by_year(tables: Mapping[str, DataFrame]) -> DataFrame:
