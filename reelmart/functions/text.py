@@ -17,7 +17,8 @@ def present_or_null(name: str) -> Column:
 def fold_text(name: str) -> Column:
     """The form that all spellings of a text share: Unicode NFC, lower case, single spaces and none outside."""
     text = F.col(name)
-    # Spark has no normalisation function, but it ships ICU for its collations. ASCII text needs no call.
+    # Spark has no normalisation function, but it ships ICU for its collations. The call is slow, and text
+    # below U+0300, which includes accented Latin letters, is already in normal form.
     composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
-    normal = F.when(F.octet_length(text) > F.length(text), composed).otherwise(text)
+    normal = F.when(text.rlike(r"[^\x00-˿]"), composed).otherwise(text)
     return F.trim(F.regexp_replace(F.lower(normal), " {2,}", " "))
