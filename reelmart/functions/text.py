@@ -20,5 +20,5 @@ def fold_text(name: str) -> Column:
     # Spark has no normalisation function, but it ships ICU for its collations. The call is slow, and text
     # below U+0300, which includes accented Latin letters, is already in normal form.
     composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
-    normal = F.when(text.rlike(r"[^\x00-˿]"), composed).otherwise(text)
+    normal = F.when(text.rlike(r"[^\x00-\x{2FF}]"), composed).otherwise(text)
     return F.trim(F.regexp_replace(F.lower(normal), " {2,}", " "))

@@ -1,4 +1,5 @@
 import hashlib
+import unicodedata
 from datetime import date
 
 import pytest
@@ -52,6 +53,12 @@ def test_folding_joins_spellings_but_keeps_accents_and_other_white_space(spark):
     assert dict(column(spark, expected).select("x", fold_text("x")).collect()) == expected
 
 
+def test_folding_composes_exactly_as_the_unicode_tables_say(spark):
+    texts = [f"{chr(code)}{mark}" for code in (*range(0xDF, 0x100), 0x2FF, 0x212B) for mark in ("", "\u0300", "\u0304")]
+    expected = {text: unicodedata.normalize("NFC", text).lower() for text in texts}
+    assert dict(column(spark, expected).select("x", fold_text("x")).collect()) == expected
+
+
 def test_decades_go_down_on_both_sides_of_zero(spark):
     expected = {2020: 2020, 2029: 2020, -1: -10, None: None}
     assert dict(column(spark, expected, "int").select("x", decade_of("x")).collect()) == expected
