@@ -39,10 +39,14 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class _Context(NamedTuple):
-    """What an open element means for the text inside it. A form hides its text unless content is marked within."""
+    """What an open element means for the text inside it. A form hides its text unless content is marked within.
+
+    `suspect` is the position of the innermost element that only its name makes furniture, or 0.
+    """
 
     tag: str = ""
     is_furniture: bool = False
+    suspect: int = 0
     in_form: bool = False
     in_link: bool = False
     heading: int = 0
@@ -51,8 +55,21 @@ class _Context(NamedTuple):
 
 
 def blocks_of(html: str) -> list[tuple[str, int, int, int, int]]:
-    """The `BLOCKS` of a page, without scripts, hidden text, and what the markup calls a menu, advert or comment."""
-    page, done = _Page(), 0
+    """The `BLOCKS` of a page, without scripts, hidden text, and what the markup calls a menu, advert or comment.
+
+    Names can mislead, as "sidebar-layout" around a whole page does. So if no marked content is left, an element that
+    holds a title and more text than all that is left is read in spite of its name.
+    """
+    page = _read(html)
+    wrapper = max(page.titled_suspects, key=page.suspect_chars.__getitem__, default=0)
+    has_marked_content = any(focus in (MAIN, ARTICLE) for *_, focus, _ in page.blocks)
+    if has_marked_content or page.suspect_chars[wrapper] <= sum(len(text) for text, *_ in page.blocks):
+        return page.blocks
+    return _read(html, wrapper).blocks
+
+
+def _read(html: str, wrapper: int = 0) -> "_Page":
+    page, done = _Page(wrapper), 0
     for markup in _MARKUP.finditer(html):
         page.add_text(html[done : markup.start()])
         done = markup.end()
@@ -62,12 +79,14 @@ def blocks_of(html: str) -> list[tuple[str, int, int, int, int]]:
             page.open(markup["tag"].lower(), markup["attributes"], done)
     page.add_text(html[done:])
     page.end_block()
-    return page.blocks
+    return page
 
 
 class _Page:
-    def __init__(self) -> None:
+    def __init__(self, wrapper: int) -> None:
         self.blocks: list[tuple[str, int, int, int, int]] = []
+        self.titled_suspects: list[int] = []
+        self.suspect_chars, self._wrapper = Counter(), wrapper
         self._stack, self._n_open = [_Context()], Counter()
         self._pieces: list[str] = []
         self._link_chars, self._after_break, self._begun_in = 0, False, None
@@ -76,6 +95,9 @@ class _Page:
         context = self._stack[-1]
         if not raw or context.is_furniture or context.in_form:
             return
+        if context.suspect not in (0, self._wrapper):
+            self.suspect_chars[context.suspect] += len(raw.strip())
+            return
         self._pieces.append(text := unescape(_ENDLESS_NUMBER.sub(r"&#\1", raw)))
         if text.strip():
             self._link_chars += len(" ".join(text.split())) if context.in_link else 0
@@ -97,8 +119,10 @@ class _Page:
             self._after_break = True
         if tag in _CLOSED_BY_NEXT and self._stack[-1].tag == tag:
             self.close(tag)
-        if tag == "h1" and (parent := self._stack[-1]).tag in ("div", "section", "td"):
-            self._stack[-1] = parent._replace(focus=max(parent.focus, TITLED))
+        if tag == "h1":
+            self.titled_suspects.append((parent := self._stack[-1]).suspect)
+            if parent.tag in ("div", "section", "td"):
+                self._stack[-1] = parent._replace(focus=max(parent.focus, TITLED))
         if tag not in _VOID and not (tag in _CONTROLS and attributes.endswith("/")):
             self._stack.append(_entered(self._stack[-1], tag, attributes, position))
             self._n_open[tag] += 1
@@ -120,10 +144,11 @@ def _entered(outer: _Context, tag: str, attributes: str, position: int) -> _Cont
     # An article's own header holds its title, so only the page's header is furniture.
     is_page_header = outer.focus == PAGE and (tag == "header" or _HEADER_NAME.search(names))
     is_hidden = tag in _CONTROLS or "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-    is_furniture = outer.is_furniture or tag in _FURNITURE or is_page_header or _FURNITURE_NAME.search(names)
+    is_furniture = outer.is_furniture or tag in _FURNITURE or is_page_header
     return _Context(
         tag,
         bool(is_hidden or (is_furniture and not is_main)),
+        0 if is_main else position if _FURNITURE_NAME.search(names) else outer.suspect,
         (outer.in_form or tag == "form") and not (is_main or is_article),
         outer.in_link or (tag == "a" and "href" in values),
         _HEADINGS.get(tag, outer.heading),

@@ -40,6 +40,18 @@ PAGES = {
         <div class=x2><div><b>Ann</b><p>{CHATTER}</div></div>""",
         f"Title\n{FIRST}\n{numbered('figure', 20)}\nLast\nFew words.",
     ),
+    "misnamed wrapper": (
+        f"""<div class=banner><h1>Site</h1></div><div class=content-sidebar-wrap><article><h1>Title</h1><p>{FIRST}
+        <div class=ad>{CHATTER}</div></article><div class=sidebar>{CHATTER}</div></div>""",
+        f"Title\n{FIRST}",
+    ),
+    "misnamed article": (
+        f"""{LINKS}<article class="post category-social"><h1>Title</h1><p>{FIRST}</p></article>
+        <div id=comments><p>{CHATTER}<p>{SECOND}</div>""",
+        f"Title\n{FIRST}",
+    ),
+    "titled advert": (f"<div class=sponsored><h1>Buy</h1><p>{CHATTER}</div><article>{BRIEF}</article>", BRIEF),
+    "only comments": (f"<div id=comments><h2>Replies</h2><p>{CHATTER}</div>", ""),
     "title apart": (f"<div><h1>Title</h1></div><div><p>{FIRST}</div>", f"Title\n{FIRST}"),
     "teasers": (f"<div><p>{FIRST}<p>{SECOND}</div><article><a href=x>Other story</a></article>", f"{FIRST}\n{SECOND}"),
     "in a form": (f"<FORM><label>Search</label><DIV CLASS='post-body'>{FIRST}</DIV>Send</FORM>", FIRST),
