@@ -100,7 +100,9 @@ def test_a_long_top_list_is_first_cut_within_each_partition(spark):
     assert_same_rows(top, [(n % 2, n, n // 2 + 1) for n in range(2_002)])
 
 
-def test_a_laid_out_table_joins_again_and_again_and_leaves_no_cache(spark, large, skewed):
+def test_a_laid_out_table_joins_again_and_again_and_leaves_no_cache(spark, large, skewed, monkeypatch):
+    # So small a table would get one partition per core, and its balance would depend on the machine.
+    monkeypatch.setattr("reelmart.operators.joins.partitions_for", lambda df: 8)
     with laid_out(skewed, "k") as join:
         for keys in ([1, 2], [3]):
             found = join(literal_rows(spark, [(key,) for key in keys], "k int"))
