@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from reelmart.descriptions import DESCRIPTIONS
 from reelmart.functions.randomness import DEFAULT_SEED
 from reelmart.models import marts, views
-from reelmart.operators.rows import literal_rows
+from reelmart.operators.rows import literal_rows, union_all
 from reelmart.plans.ingest import IngestReport, ingest_archives
 from reelmart.plans.publish import publish_lake
-from reelmart.quality.checks import ERROR, PASS, REPORT_SCHEMA, Check, run_checks
+from reelmart.quality.checks import ERROR, PASS, REPORT_SCHEMA, Check, check_and_count
 from reelmart.quality.profiles import row_counts
 from reelmart.quality.suite import ALL_CHECKS
 from reelmart.runtime.parallel import run_together
@@ -45,18 +45,26 @@ class Model:
 
 @dataclass(frozen=True)
 class BuildReport:
-    """All `models`, those of them that were `built` as read back, and the stored report of the `checks`."""
+    """All `models`, those of them that were `built` as read back, and the stored report of the `checks`.
+
+    `counted` has the sizes that the checks found on their way, so that a view is not computed again to be counted.
+    """
 
     models: Sequence[Model]
     built: Mapping[str, DataFrame]
     checks: DataFrame
     n_errors: int
+    counted: Mapping[str, int]
 
     def summary(self) -> DataFrame:
         """One row per `model` with its `layer`, `kind`, `status` and, if it was built, `n_rows`."""
+        spark = self.checks.sparkSession
         rows = [(m.name, m.layer, m.kind, BUILT if m.name in self.built else SKIPPED) for m in self.models]
-        models = literal_rows(self.checks.sparkSession, rows, "model string, layer string, kind string, status string")
-        return models.join(row_counts(self.built).withColumnRenamed("table_name", "model"), "model", "left")
+        models = literal_rows(spark, rows, "model string, layer string, kind string, status string")
+        sizes = literal_rows(spark, self.counted.items(), "table_name string, n_rows bigint")
+        if uncounted := {name: table for name, table in self.built.items() if name not in self.counted}:
+            sizes = union_all([sizes, row_counts(uncounted)])
+        return models.join(sizes.withColumnRenamed("table_name", "model"), "model", "left")
 
 
 def build_models(
@@ -91,12 +99,14 @@ def _build(warehouse: Warehouse, steps: list[list[Model]], checks: Sequence[Chec
         built |= fresh
 
     not_run = [(*check.labels, None, SKIPPED) for check in checks if check.table in skipped]
-    report = literal_rows(spark, [*results, *not_run], REPORT_SCHEMA).coalesce(1)
+    outcomes = [(r.table_name, r.check_name, r.column_names, r.severity, r.failures, r.status) for r in results]
+    report = literal_rows(spark, [*outcomes, *not_run], REPORT_SCHEMA).coalesce(1)
     return BuildReport(
         models=[model for step in steps for model in step],
         built=built,
         checks=warehouse.materialize_table(report, "check_report", AUDIT),
         n_errors=sum(row.status == ERROR for row in results),
+        counted={row.table_name: row.n_rows for row in results if row.n_rows is not None},
     )
 
 
@@ -165,7 +175,7 @@ def _steps(warehouse: Warehouse, theme_groups: DataFrame, max_year: int, seed: i
 
 def _check(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> list[Row]:
     due = [check for check in checks if check.table in tables]
-    results = run_checks(tables, due).collect() if due else []
+    results = check_and_count(tables, due).collect() if due else []
     for row in results:
         if row.status != PASS:
             log.warning("%s: %s(%s) of %s fails %d times", row.status, *row[1:3], row.table_name, row.failures)

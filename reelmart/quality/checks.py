@@ -59,6 +59,11 @@ def unique_combination(df: DataFrame, columns: Sequence[str], *details: Column)
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Iterable[Check]) -> DataFrame:
     """One row per check, with its number of `failures` and its `status`: `pass`, or else its severity."""
+    return check_and_count(tables, checks).drop("n_rows")
+
+
+def check_and_count(tables: Mapping[str, DataFrame], checks: Iterable[Check]) -> DataFrame:
+    """`run_checks` with the table's `n_rows` wherever a check had to read them all, and otherwise null."""
     counted = union_all(_evaluate(tables[table], key, group) for (table, key), group in _shared_passes(checks).items())
     return counted.withColumn("status", F.when(F.col("failures") == 0, PASS).otherwise(F.col("severity")))
 
@@ -75,12 +80,12 @@ def _shared_passes(checks: Iterable[Check]) -> dict[tuple[str, tuple[str, ...]],
 def _evaluate(df: DataFrame, key: Sequence[str], checks: Sequence[Check]) -> DataFrame:
     if all(check.kind == NOT_NULL for check in checks):
         # Parquet's null counts let this scan skip nearly everything.
-        counts = not_null(df, key[0]).withColumn("n_records", F.lit(1))
+        counts, n_rows = not_null(df, key[0]).withColumn("n_records", F.lit(1)), "CAST(NULL AS BIGINT)"
     else:
-        counts = key_counts(df, key, "n_records")
-    rows = ", ".join(f"struct({literals(check.labels)}, {_failures(check)})" for check in checks)
+        counts, n_rows = key_counts(df, key, "n_records"), "coalesce(sum(n_records), 0)"
+    rows = ", ".join(f"struct({literals(check.labels)}, {_failures(check)}, {n_rows})" for check in checks)
     results = counts.selectExpr(f"array({rows}) AS results").selectExpr("inline(results)")
-    return results.toDF("table_name", "check_name", "column_names", "severity", "failures")
+    return results.toDF("table_name", "check_name", "column_names", "severity", "failures", "n_rows")
 
 
 def _failures(check: Check) -> str:

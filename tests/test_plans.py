@@ -134,6 +134,7 @@ def test_a_model_that_fails_its_own_check_blocks_what_follows(spark, warehouse,
         warehouse, load(spark, data, "theme_groups"), checks=[Check("theme_groups", UNIQUE, ("theme",))]
     )
     assert (report.n_errors, set(report.built)) == (1, {"theme_groups", "stg_movies", "stg_themes", "movies_by_year"})
+    assert report.counted == {"theme_groups": 4}
 
 
 def test_a_stopped_build_is_finished_without_touching_finished_tables(spark, catalogue, tmp_path):

@@ -12,6 +12,7 @@ from reelmart.quality.checks import (
     UNIQUE_COMBINATION,
     WARN,
     Check,
+    check_and_count,
     not_null,
     run_checks,
     unique,
@@ -56,6 +57,13 @@ def test_a_failed_check_gets_its_severity_as_status(faulty):
     )
 
 
+def test_only_a_check_that_reads_all_rows_counts_them(faulty):
+    tables = {"keyed": faulty, "empty": faulty.limit(0), "filtered": faulty}
+    checks = [Check("keyed", UNIQUE, ("id",)), Check("empty", UNIQUE, ("id",)), Check("filtered", NOT_NULL, ("id",))]
+    sizes = check_and_count(tables, checks).select("table_name", "n_rows")
+    assert_same_rows(sizes, [("keyed", 6), ("empty", 0), ("filtered", None)])
+
+
 def test_checks_on_one_key_share_a_scan(spark, small_data):
     checks = [Check("movies", NOT_NULL, ("id",)), Check("movies", UNIQUE, ("id",))]
     assert physical_plan(run_checks({"movies": Catalogue(spark, small_data)["movies"]}, checks)).count("FileScan") == 1
