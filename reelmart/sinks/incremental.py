@@ -240,12 +240,13 @@ class KeyedTable:
         """The rows, as SQL over a `{base}` and `{changes}`. Both are stored, so adaptive execution splits a hot key."""
         columns, keys = ", ".join(map(identifier, self.schema.names)), list(map(identifier, self.keys))
         return f"""
+            WITH changes AS (SELECT * FROM {{changes}})
             SELECT {columns} FROM {{base}} base
-            LEFT ANTI JOIN {{changes}} newer ON {" AND ".join(f"base.{key} <=> newer.{key}" for key in keys)}
+            LEFT ANTI JOIN changes newer ON {" AND ".join(f"base.{key} <=> newer.{key}" for key in keys)}
             UNION ALL
             SELECT {columns} FROM (
                 SELECT inline(array(max_by(struct({columns}, {DELETED}), _batch)))
-                FROM {{changes}} GROUP BY {", ".join(keys)}
+                FROM changes GROUP BY {", ".join(keys)}
             ) WHERE NOT {DELETED}"""
 
     def _scan(self, layers: Sequence[str]) -> DataFrame:
