@@ -3,29 +3,35 @@
 A trait weighs the logarithm of how rare it is, and two films' score is the summed weight of all the traits they share,
 however frequent. Equal scores go to the better-rated film, then to the smaller id.
 
-Scoring all pairs would be quadratic, so the search is by sorted neighbourhood. The films of each trait are put in order
-of a weighted MinHash signature of their whole sets of traits, which brings those together that have most else in
-common, and each film meets its neighbours in that order. The best of these are then scored exactly. The work is linear,
-and the same at every frequency: the films of a rare trait just happen all to be neighbours.
+The search is exact. In each trait, films are compared on their tails: that trait and their commoner ones. This gives a
+pair its whole score in the rarest trait that it shares, and less in the others. Traits are taken in passes from rare to
+common, and two kinds of comparison are skipped because they cannot change the result:
+
+- A film stops seeking once its whole tail weighs less than the k-th best score that it has found.
+- Films with the same tail score alike, so only the k + 1 that win ties are on offer; one may be the seeker itself.
+
+What is left of a trait is compared in full, in tiles of bounded size that are spread over the tasks.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.values import decade_of, known_rating
+from reelmart.learning.related_tiles import MATCHES, best_in_tiles
 from reelmart.learning.traits import as_traits, combination
 from reelmart.models.catalogue import Catalogue
 from reelmart.models.staging import usable_labels
-from reelmart.operators.joins import expanding_join, lookup_join
+from reelmart.operators.joins import crowd_size, lookup_join
 from reelmart.operators.keys import key_counts
-from reelmart.operators.windows import top_per_key, with_row_number
+from reelmart.operators.rows import literal_rows
+from reelmart.operators.windows import top_per_key
 from reelmart.runtime.scratch import materialize, materialize_measured, scratch_scope
+from reelmart.runtime.sizing import partitions_for, rows_per_task
 
 N_RELATED = 10
-# A film meets this many others on either side in each of its traits. More finds more of the true best, at more cost.
-REACH = 15
-_SHORTLIST_FACTOR = 3
-_N_HASHES, _SIGNATURE_LENGTH = 6, 3
+# These three divide the work and change no result: how many times commoner the traits of each pass are, the side of a
+# tile in crowds, and how many bundles of tiles a task gets at least.
+_PASS_GROWTH, _CROWDS_PER_BAND, _BUNDLES_PER_TASK = 32, 4, 4
 # Weights are whole numbers of this fraction, so that sums and ties do not depend on the order of addition.
 _WEIGHT_UNITS = 1_000_000
 
@@ -45,64 +51,87 @@ def film_traits(catalogue: Catalogue) -> DataFrame:
     )
 
 
-def related_films(films: DataFrame, traits: DataFrame, k: int = N_RELATED, reach: int = REACH) -> DataFrame:
-    """Up to `k` rows per film: `id`, `place`, `related_id`, the exact `score` and `n_shared_traits`.
+def related_films(films: DataFrame, traits: DataFrame, k: int = N_RELATED) -> DataFrame:
+    """Each film's `k` best matches: `id`, `place`, `related_id`, `score` and `n_shared_traits`.
 
     `films` has `id` and `rating`. A film gets fewer rows only if fewer films share anything with it.
     """
     with scratch_scope(films.sparkSession) as keep:
-        shared, reach = _shared_traits(films, traits), max(reach, k)
-        # Where all of a trait's films are within reach, meeting in it and sharing it are the same thing.
-        is_settled = F.col("n_rows") <= reach + 1
-        met = _neighbours(shared, reach).groupBy("id", "related_id", "rating").agg(
-            F.sum("weight").alias("score"),
-            F.sum(F.when(is_settled, F.col("weight")).otherwise(0)).alias("settled_weight"),
-            F.count_if(is_settled).alias("n_settled"),
-        )
-        shortlist = materialize(_best(met, _SHORTLIST_FACTOR * k).drop("score", "place"), "shortlist")
-
-        unsettled = shared.where(~is_settled).select("id", "trait", "weight")
-        offered = expanding_join(shortlist.select("id", "related_id"), unsettled, ["id"])
-        confirmed = offered.join(unsettled.toDF("related_id", "trait", "_"), ["related_id", "trait"], "left_semi")
-        rest = confirmed.groupBy("id", "related_id").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
-        scored = shortlist.join(rest, ["id", "related_id"], "left").fillna(0, ["weight", "n"])
-        best = _best(scored.withColumn("score", (F.col("settled_weight") + F.col("weight")) / _WEIGHT_UNITS), k)
-        return keep(best.selectExpr("id", "place", "related_id", "score", "n_settled + n AS n_shared_traits"))
-
-
-def _shared_traits(films: DataFrame, traits: DataFrame) -> DataFrame:
-    """The stored (id, trait) rows of the traits that several films have, with `rating`, `n_rows` and `weight`."""
-    films, measured = materialize_measured(films.select("id", known_rating().alias("rating")), "films")
-    rows = materialize(lookup_join(traits, films, ["id"]), "traits")
-    counts = key_counts(rows, ["kind", "value"]).where(F.col("n_rows") > 1)
+        shared, most_films = _shared_traits(films, traits)
+        listed = F.sort_array(F.collect_list(F.struct("trait", "weight")))
+        lists = listed["trait"].alias("traits"), listed["weight"].alias("weights")
+        profiles = materialize(shared.groupBy("id", "rating").agg(*lists), "profiles")
+
+        best, done = _best(literal_rows(films.sparkSession, [], MATCHES), k), 1
+        while done < most_films:
+            rows = shared.where(F.col("n_rows").between(done + 1, done * _PASS_GROWTH))
+            bars = best.where(F.col("place") == k).select("id", F.col("score").alias("bar"))
+            best = materialize(_best(best.drop("place").unionByName(_matches(rows, profiles, bars, k)), k), "best")
+            done *= _PASS_GROWTH
+        score = (F.col("score") / _WEIGHT_UNITS).alias("score")
+        return keep(best.select("id", "place", "related_id", score, "n_shared_traits"))
+
+
+def _shared_traits(films: DataFrame, traits: DataFrame) -> tuple[DataFrame, int]:
+    """The stored (id, trait) rows of the traits that several films have, and how many films have the commonest.
+
+    Traits are numbered from the commonest on. A row has the film's `rating`, the trait's `n_rows` and `weight`, and the
+    length (`depth`), `tail_weight` and `tail_hash` of the film's tail in that trait.
+    """
+    films, measured = materialize_measured(films.select("id", known_rating().cast("double").alias("rating")), "films")
+    rows = materialize(lookup_join(traits, films, ["id"]).withColumn("id", F.col("id").cast("long")), "traits")
+    counts = key_counts(rows, ["kind", "value"]).where(F.col("n_rows") > 1).orderBy(F.desc("n_rows"), "kind", "value")
     weight = F.floor(F.log1p(measured["n_rows"] / F.col("n_rows")) * _WEIGHT_UNITS)
-    counts = materialize(counts.withColumns({"trait": F.monotonically_increasing_id(), "weight": weight}), "weights")
-    weighted = lookup_join(rows, counts, ["kind", "value"]).withColumn("draw", F.xxhash64("kind", "value"))
-    return materialize(weighted.drop("kind", "value"), "shared-traits")
+    counts = counts.withColumns({"trait": F.monotonically_increasing_id(), "weight": weight})
+    counts, largest = materialize_measured(counts, "weights", n_films=F.max("n_rows"))
+    tail = Window.partitionBy("id").orderBy("trait").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tails = {"depth": F.count("*"), "tail_weight": F.sum("weight"), "tail_hash": F.bit_xor(F.xxhash64("trait"))}
+    weighted = lookup_join(rows, counts, ["kind", "value"]).drop("kind", "value")
+    weighted = weighted.withColumns({name: total.over(tail) for name, total in tails.items()})
+    return materialize(weighted, "shared-traits"), largest["n_films"] or 0
+
+
+def _matches(rows: DataFrame, profiles: DataFrame, bars: DataFrame, k: int) -> DataFrame:
+    """The matches in the traits of `rows` that can still be among a film's best, scored on the films' tails."""
+
+    def with_bar(df: DataFrame) -> DataFrame:
+        return lookup_join(df, bars, ["id"], "left").fillna(1, ["bar"])
+
+    seeking = with_bar(rows).where(F.col("tail_weight") >= F.col("bar"))
+    offered = top_per_key(rows, ["trait", "tail_weight", "tail_hash"], _tie_order("id"), k + 1, "place")
+    seats, measured = materialize_measured(_seats(seeking, offered), "seats")
+
+    # A film's traits travel once to each bundle of tiles, however many seats it has there.
+    n_filled = measured["n_rows"] // rows_per_task(rows.sparkSession) + 1
+    n_tasks = max(partitions_for(seats), partitions_for(profiles))
+    bundle = F.pmod(F.xxhash64("trait", "row", "column"), max(n_filled, n_tasks * _BUNDLES_PER_TASK)).alias("bundle")
+    seated = seats.groupBy(bundle, "id").agg(F.collect_list(F.struct(*seats.drop("id").columns)).alias("seats"))
+    bundles = with_bar(profiles).join(seated, "id").repartition(n_tasks, "bundle").groupBy("bundle")
+    return bundles.applyInArrow(lambda films: best_in_tiles(films, k), MATCHES)
+
 
+def _seats(seeking: DataFrame, offered: DataFrame) -> DataFrame:
+    """Deal a trait's seekers into `row` bands and its offers into `column` bands, so that each pair shares one tile."""
+    seeks, columns, band = F.col("seeks"), ("id", "trait", "depth"), _CROWDS_PER_BAND * crowd_size(offered)
+    sides = seeking.selectExpr(*columns, "true AS seeks").union(offered.selectExpr(*columns, "false AS seeks"))
+    sides = materialize(sides, "sides")
+    height, width = (F.ceil(F.count_if(side) / band) for side in (seeks, ~seeks))
+    grids = sides.groupBy("trait").agg(height.alias("height"), width.alias("width")).where(F.col("height") > 0)
 
-def _neighbours(shared: DataFrame, reach: int) -> DataFrame:
-    """A row for each film, trait and `related_id` within `reach` of it. No task gets more than a block of any trait."""
+    def bands(is_dealt: Column, n_bands: str) -> Column:
+        every = F.sequence(F.lit(0), F.col(n_bands) - 1)
+        return F.explode(F.when(is_dealt, F.array(F.pmod(F.xxhash64("id"), n_bands))).otherwise(every))
 
-    def minimum(seed: int) -> Column:
-        # The first to finish an exponential race at the rate of its weight is a draw in proportion to the weights.
-        uniform = (F.hash("draw", F.lit(seed)).cast("long") + 2**31 + 1) / 2**32
-        return F.min(-F.log(uniform) / F.col("weight"))
+    placed = lookup_join(sides, grids, ["trait"]).withColumn("row", bands(seeks, "height"))
+    return placed.withColumn("column", bands(~seeks, "width")).drop("height", "width")
 
-    minima = F.array(*map(minimum, range(_N_HASHES))).alias("minima")
-    sketches = shared.groupBy("id").agg(minima, F.bit_xor("draw").alias("all"))
-    # Each trait sorts by other hashes, so two films have a fresh chance to meet in every trait they share.
-    signature = F.slice(F.concat("minima", "minima"), F.pmod("draw", _N_HASHES).cast("int") + 1, _SIGNATURE_LENGTH)
-    signed = lookup_join(shared, sketches, ["id"]).withColumn("minima", signature)
-    numbered = with_row_number(signed, ["trait", "minima", "all", "id"], "at")
-    lined_up = materialize(numbered.drop("minima", "all"), "lines")
 
-    block = F.floor(F.col("at") / reach)
-    nearby = F.explode(F.array(block - 1, block, block + 1)).alias("block")
-    others = lined_up.select("trait", nearby, F.col("id").alias("related_id"), F.col("at").alias("other_at"), "rating")
-    pairs = expanding_join(lined_up.drop("rating").withColumn("block", block), others, ["trait", "block"])
-    return pairs.where(F.abs(F.col("at") - F.col("other_at")).between(1, reach))
+def _tie_order(film: str) -> list[Column]:
+    return [F.desc_nulls_last("rating"), F.asc(film)]
 
 
-def _best(scored: DataFrame, n: int) -> DataFrame:
-    return top_per_key(scored, ["id"], [F.desc("score"), F.desc_nulls_last("rating"), "related_id"], n, "place")
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    """Each film's `k` best. A pair that met in several traits counts as in the rarest, where it has the most."""
+    most = [F.max(name).alias(name) for name in ("score", "n_shared_traits")]
+    pairs = matches.groupBy("id", "related_id", "rating").agg(*most)
+    return top_per_key(pairs, ["id"], [F.desc("score"), *_tie_order("related_id")], k, "place")

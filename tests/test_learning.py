@@ -122,7 +122,7 @@ def test_every_trait_has_a_dimension_of_its_own(spark):
     assert len({row.segment for row in found.collect()}) == 3
 
 
-def test_related_films_have_exact_scores_and_most_of_the_true_best(spark, medium_data):
+def test_related_films_have_exact_scores_and_are_the_true_best(spark, medium_data):
     stored = Catalogue(spark, medium_data)
     films, traits = stored.films("rating"), film_traits(stored)
     index, holders = {row.id: n for n, row in enumerate(films.collect())}, defaultdict(list)
@@ -136,7 +136,25 @@ def test_related_films_have_exact_scores_and_most_of_the_true_best(spark, medium
 
     found = [(index[a], index[b], score) for a, _, b, score, _ in rows_of(related_films(films, traits))]
     assert all(score == scores[a, b] / 1e6 for a, b, score in found) and len(found) == np.count_nonzero(best)
-    assert np.mean([scores[a, b] >= best[a, -1] for a, b, _ in found]) >= 0.9
+    assert all(scores[a, b] >= best[a, -1] for a, b, _ in found)
+
+
+def test_related_films_equal_brute_force_with_crowded_traits_ties_and_giant_casts(spark, large):
+    draw = random.Random(3)
+    held = {key: {*draw.sample(range(14), draw.randint(1, 5)), draw.randrange(20, 220)} for key in range(300)}
+    held |= {key: {0} for key in range(300, 360)} | {key: set(range(100, 1_300)) for key in (360, 361)} | {362: {-1}}
+    ratings = {key: draw.choice([None, math.nan, 1.0, 4.5]) for key in held}
+    n_with = Counter(trait for traits in held.values() for trait in traits)
+    weights = {trait: math.floor(math.log1p(len(held) / n) * 1e6) for trait, n in n_with.items()}
+    expected = []
+    for a in held:
+        shared = {b: held[a] & held[b] for b in held if b != a and held[a] & held[b]}
+        scores = {b: sum(map(weights.get, traits)) for b, traits in shared.items()}
+        ranked = sorted(shared, key=lambda b: (-scores[b], -np.nan_to_num(ratings[b] or 0), b))
+        expected += [(a, place, b, scores[b] / 1e6, len(shared[b])) for place, b in enumerate(ranked[:10], 1)]
+    films = literal_rows(spark, list(ratings.items()), "id long, rating float")
+    cast = literal_rows(spark, [(key, trait) for key in held for trait in held[key]], "id long, name int")
+    assert_same_rows(related_films(films, as_traits(cast=cast)), expected)
 
 
 @pytest.mark.parametrize("films_per_actor", [30, 31, 3_000])
