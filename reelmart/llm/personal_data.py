@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.corpus import KEY, keyed_texts, text_column, with_findings, working_space
 from reelmart.llm.expressions import TERM, let, positions, terms_of
 from reelmart.llm.spans import Rule, add_uncovered, locate, replace_spans, span, spans_of
-from reelmart.operators.joins import StoredList
+from reelmart.operators.joins import StoredList, lookup_join
 from reelmart.operators.keys import key_counts
 from reelmart.runtime.scratch import materialize
 
@@ -64,7 +64,9 @@ def sanitise(
     Whatever the `rules` match is a protected entity and becomes a placeholder such as `<EMAIL>`. In the same document,
     a term that discloses more than `max_disclosure` of one of its entities is generalised to its first letters, "kow*"
     for "Kowalski", or removed if even those disclose too much. To count, the two must meet in `min_texts` different
-    texts, and more often than chance would bring about anywhere in a corpus of this size.
+    texts, and more often than chance would bring about anywhere in a corpus of this size. Entities in fewer texts are
+    assessed together with the others of their kind. A name that an address spells before its "@" is not there by
+    chance, so one text is enough for it.
 
     A document without an entity is left alone and has no spans. Ids play no part and may be null. Null texts, repeated
     rows, empty tables and other columns are treated as the package describes.
@@ -72,7 +74,7 @@ def sanitise(
     with working_space(docs) as keep:
         texts = keyed_texts(docs)
         holders = materialize(texts.select(*KEY, "text", F.inline(_entities(F.col("text"), rules))), "holders")
-        firsts = [F.first(name).alias(name) for name in ("text", "entities")]
+        firsts = [F.first(name).alias(name) for name in ("text", "entities", "names")]
         distinct = materialize(holders.groupBy("variant").agg(F.count("*").alias("n_copies"), *firsts), "texts")
 
         revealing = _revealing_terms(texts, distinct, max_disclosure, min_texts)
@@ -89,13 +91,19 @@ def sanitise(
 
 
 def _entities(text: Column, rules: Sequence[Rule]) -> Column:
-    """An array with one struct of the text's `spans` and distinct `entities`, or with none if it has no entity."""
+    """An array with one struct of the text's `spans`, distinct `entities` and the `names` that these spell, if any."""
+
+    def entities_of(matches: Column, kind: str) -> Column:
+        values = F.transform(matches["value"], lambda value: F.regexp_replace(F.lower(value), "[ ()-]", ""))
+        return F.transform(values, lambda value: F.struct(value.alias("entity"), F.lit(kind).alias("kind")))
 
     def gathered(matches: Column) -> Column:
         spans = F.concat(*[spans_of(matches[rank], rank, rule.kind) for rank, rule in enumerate(rules)])
-        values = F.transform(F.flatten(matches)["value"], lambda value: F.regexp_replace(F.lower(value), "[ ()-]", ""))
-        both = F.struct(F.sort_array(spans).alias("spans"), F.array_distinct(values).alias("entities"))
-        return F.filter(F.array(both), lambda found: F.size(found["spans"]) > 0)
+        entities = F.array_distinct(F.concat(*[entities_of(matches[at], rule.kind) for at, rule in enumerate(rules)]))
+        owners = F.transform(F.flatten(matches)["value"], lambda value: F.regexp_extract(value, "^([^@]*+)@", 1))
+        names = F.regexp_replace(F.concat_ws(" ", owners), r"[^\p{L}\p{M}]", " ")
+        parts = F.struct(F.sort_array(spans).alias("spans"), entities.alias("entities"), F.trim(names).alias("names"))
+        return F.filter(F.array(parts), lambda found: F.size(found["spans"]) > 0)
 
     return let(F.array(*[locate(text, rule) for rule in rules]), gathered)
 
@@ -113,9 +121,27 @@ def _vocabulary(text: Column) -> Column:
     )
 
 
+def _mentions(holders: DataFrame, min_texts: int) -> DataFrame:
+    """The stored, distinct (variant, entity) rows. Entities too rare to be assessed alone count as one per kind."""
+    mentions = holders.select("variant", "n_copies", F.inline("entities"))
+    counts = materialize(mentions.groupBy("entity").agg(F.count_distinct("variant").alias("n_texts")), "counts")
+    pooled = F.when(F.col("n_texts") < min_texts, F.concat(F.lit("any "), "kind")).otherwise(F.col("entity"))
+    counted = lookup_join(mentions, counts, ["entity"])
+    return materialize(counted.select("variant", "n_copies", pooled.alias("entity")).distinct(), "mentions")
+
+
+def _spelled_names(holders: DataFrame) -> DataFrame:
+    """The stored meetings of a term with the addresses that spell it, which together count as one entity."""
+    named, names = holders.where(F.col("names") != ""), _vocabulary(F.col("names"))
+    counts = named.withColumn("term", F.explode(names)).groupBy("term").agg(F.sum("n_copies").alias("n_entity"))
+    used = F.explode(F.array_intersect(names, _vocabulary(F.col("text")))).alias("term")
+    meetings = lookup_join(materialize(named.select("variant", "n_copies", used), "names"), counts, ["term"])
+    return materialize(meetings.withColumn("entity", F.concat(F.lit("name "), "term")), "spelled")
+
+
 def _revealing_terms(texts: DataFrame, holders: DataFrame, max_disclosure: float, min_texts: int) -> DataFrame:
     """The stored (variant, term) rows for which the term discloses too much of one of that text's entities."""
-    mentions = holders.select("variant", "n_copies", F.explode("entities").alias("entity"))
+    mentions = _mentions(holders, min_texts)
     entities = mentions.groupBy("entity").agg(
         F.sum("n_copies").alias("n_entity"), F.count("*").alias("n_texts"), F.bit_xor("variant").alias("company")
     )
@@ -124,27 +150,31 @@ def _revealing_terms(texts: DataFrame, holders: DataFrame, max_disclosure: float
     recurring = materialize(recurring.agg(F.min("entity").alias("entity")).drop("company"), "entities")
     watched = mentions.join(recurring, "entity").groupBy("variant")
     watched = watched.agg(F.collect_list(F.struct("entity", "n_entity")).alias("watched"))
-    watched = materialize(holders.drop("entities").join(watched, "variant"), "watched")
+    watched = materialize(holders.drop("entities", "names").join(watched, "variant"), "watched")
     meetings = watched.withColumn("term", F.explode(_vocabulary(F.col("text")))).select(
-        "variant", "n_copies", "term", F.inline("watched")
+        "variant", "n_copies", "term", F.inline("watched"), F.lit(False).alias("is_spelled")
     )
+    meetings = meetings.unionByName(_spelled_names(holders).withColumn("is_spelled", F.lit(True)))
 
     counts = F.sum("n_copies").alias("n_both"), F.count("*").alias("n")
-    pairs = meetings.groupBy("entity", "n_entity", "term").agg(*counts)
-    pairs = materialize(pairs.where(F.col("n") >= min_texts), "pairs")
+    pairs = meetings.groupBy("entity", "n_entity", "term", "is_spelled").agg(*counts)
+    pairs = materialize(pairs.where(F.col("is_spelled") | (F.col("n") >= min_texts)), "pairs")
     uses = texts.select(F.explode(_vocabulary(F.col("text"))).alias("term"))
     frequencies = key_counts(StoredList(pairs.select("term").distinct()).prefilter(uses), ["term"], "n_term")
 
     n_docs = max(texts.count(), 1)
     information = F.log(n_docs / F.col("n_entity"))
     mutual = information + F.log(F.col("n_both") / F.col("n_term"))
-    too_telling = (mutual > max_disclosure * information) & (F.col("n") * mutual >= math.log(n_docs))
-    risky = materialize(pairs.join(materialize(frequencies, "frequencies"), "term").where(too_telling), "risky")
+    is_no_chance = F.col("is_spelled") | (F.col("n") * mutual >= math.log(n_docs))
+    too_telling = (mutual > max_disclosure * information) & is_no_chance
+    risky = pairs.join(materialize(frequencies, "frequencies"), "term").where(too_telling)
+    risky = StoredList(risky.select("entity", "term")).rows
     return materialize(meetings.join(risky, ["entity", "term"], "left_semi").select("variant", "term").distinct())
 
 
 def _term_spans(holders: DataFrame, revealing: DataFrame, rank: int) -> DataFrame:
     """Per text, the `term_spans` of its revealing terms, each with what is to replace it."""
+    revealing = StoredList(revealing).rows
     uses = (
         holders.join(revealing, "variant", "left_semi")
         .select("variant", F.inline(locate(F.col("text"), Rule(REVEALING_TERM, TERM))))

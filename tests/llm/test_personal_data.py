@@ -56,6 +56,19 @@ def test_a_name_that_gives_an_address_away_is_generalised_or_removed(spark):
     assert all(texts[key] == text for key, text in rows[:60])
 
 
+def test_entities_that_are_seen_once_are_assessed_too(spark):
+    # The people, addresses and numbers are made up for the test.
+    cases = [
+        ("Zyxia Kowalski: zyxia-kowalski7@example.org", "<REMOVED> kow*: <EMAIL>"),
+        ("write to write@example.org", "write to <EMAIL>"),
+        *[(f"write to Quorra{n} Vexley at +1 555 010 019{n}", f"write to Quorra{n} vex* at <PHONE>") for n in range(3)],
+    ]
+    plain = [f"{prose(key, 20)} write to kowtow at vexing" for key in range(60)]
+    cases += zip(plain, plain)
+    found = sanitise(documents(spark, [(key, text) for key, (text, _) in enumerate(cases)]))
+    assert_same_rows(found.select("doc_id", "text"), [(key, text) for key, (_, text) in enumerate(cases)])
+
+
 def test_revealing_terms_equal_brute_force(spark, large):
     draw, docs = Random(2), []
     for key in range(300):
