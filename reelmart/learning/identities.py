@@ -7,6 +7,9 @@ Spellings that fold to the same text are one name. Its credits then go to people
 - `era`: a film outside all circles goes to the bearer of the name who worked nearest in time, within `MAX_SILENCE`
   years. Failing that, such films are one person's until the name falls silent for longer than that.
 - `name`: a credit without a year goes to the bearer with the largest circle, or else to the earliest.
+
+A name is settled by the task that holds its credits. One with too many for a task is cut into parts by film, and what a
+part cannot see comes from aggregates over all of them.
 """
 
 from collections.abc import Callable
@@ -15,11 +18,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import fold_text, is_present
+from reelmart.learning.circles import whole_name_circles
 from reelmart.operators.components import connected_components
-from reelmart.operators.joins import StoredList, crowd_size, expanding_join, join_in_tiles, lookup_join
+from reelmart.operators.joins import (
+    StoredList,
+    crowd_size,
+    expanding_join,
+    hot_keys,
+    join_in_tiles,
+    lookup_join,
+    with_task_count,
+)
 from reelmart.operators.keys import key_counts
 from reelmart.operators.rows import drop_missing, union_all
-from reelmart.runtime.scratch import materialize
+from reelmart.operators.windows import store_with_small_ids
+from reelmart.runtime.scratch import materialize, materialize_measured
+from reelmart.runtime.sizing import partitions_to_sort
 
 MAX_SILENCE = 20
 # A name that is in use for longer than this is several people, and says nothing as a colleague.
@@ -34,29 +48,40 @@ def resolve_people(
     `credits` has `id`, `name` and any other columns; `films` gives the ids' years in `date`. The id is a digest of the
     folded name and the person's first film or year, so it stays the same from run to run as long as those do.
     """
-    counted = key_counts(lookup_join(credits, films.select("id", "date"), ["id"], "left"), [*credits.columns, "date"])
-    dated = materialize(counted, "credits")
-    named = materialize(lookup_join(dated, _summarize_names(dated), ["name"]), "credits")
-
-    distinct = named.select("name_key", "span", "id", "date").distinct()
-    mentions = materialize(distinct.withColumn("mention", F.monotonically_increasing_id()), "mentions")
-    circled = materialize(_circles(drop_missing(mentions, ["date"]), max_career), "circles")
-    by_year = materialize(_bearer_by_year(mentions, circled, max_silence), "bearers")
-
-    resolved = lookup_join(named, by_year, ["name_key", "date"], nulls_match=True)
+    named = _named_credits(credits, films)
+    circled = materialize(_circles(drop_missing(named.where("is_mention"), ["date"]), max_career), "circles")
+
+    # Rows without a `name` only tell the credits of their part about circles and years.
+    cut = named.where(F.col("n_parts") > 1)
+    parts = StoredList(cut.select("name_key", "n_parts").distinct())
+    facts = circled.join(parts.rows, "name_key", "left").withColumn("part", _part()).drop("n_parts")
+    if parts.n_rows:
+        years = cut.join(circled.join(parts.rows, "name_key", "left_semi"), ["name_key", "id"], "left")
+        years = years.groupBy("name_key", "n_parts", "date").agg(F.min("circle").alias("circle"))
+        every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
+        facts = union_all([facts, years.withColumn("part", every_part).drop("n_parts")])
+    rows = union_all([named.select(*credits.columns, "date", "name_key", "part", "respelled"), facts])
+    rows = rows.repartition(partitions_to_sort(named), "name_key", "part")
+
+    of_film = F.min("circle").over(Window.partitionBy("name_key", "part", "id"))
+    rows = rows.withColumn("circle", F.when(F.isnull("id"), F.col("circle")).otherwise(of_film))
+    rows = _with_bearer(rows.where(F.isnotnull("name") | F.isnotnull("date")), max_silence)
     person = F.coalesce("circle.person", "bearer")
     evidence = F.when(F.isnotnull("circle"), "colleagues").when(F.isnotnull("date"), "era").otherwise("name")
-    return resolved.join(circled.drop("date"), ["name_key", "id"], "left").select(
+    return drop_missing(rows, ["name"]).select(
         *credits.columns,
-        F.md5(F.concat_ws(":", person, "folded")).alias("person_id"),
-        "person_name",
+        F.md5(F.concat_ws(":", person, fold_text("name"))).alias("person_id"),
+        F.coalesce("respelled", "name").alias("person_name"),
         evidence.alias("evidence"),
     )
 
 
-def colleague_links(mentions: DataFrame) -> DataFrame:
-    """Links (a, b) that connect two mentions of a name whenever a colleague who `is_telling` is in both their films."""
-    by_names, by_films = (materialize(rows, "meetings") for rows in meetings(mentions))
+def colleague_links(mentions: DataFrame, sought: str = "true") -> DataFrame:
+    """Links (a, b) that connect two mentions of a name whenever a colleague who `is_telling` is in both their films.
+
+    Only names that meet the condition `sought` are linked. All names of crowded films must meet it.
+    """
+    by_names, by_films = (materialize(rows, "meetings") for rows in meetings(mentions, sought))
     pair = ["name_key", "colleague"]
     again = by_names.groupBy(*pair).agg(F.min("a").alias("b"), F.count("*").alias("n")).where(F.col("n") > 1)
     witnessed = by_films.groupBy("id", "other_id").agg(F.count_if("is_telling").alias("n")).where(F.col("n") > 0)
@@ -64,7 +89,7 @@ def colleague_links(mentions: DataFrame) -> DataFrame:
     return union_all(links.select("a", "b") for links in (lookup_join(by_names, again, pair), by_another))
 
 
-def meetings(mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
+def meetings(mentions: DataFrame, sought: str = "true") -> tuple[DataFrame, DataFrame]:
     """Two ways to find two names in two films: each mention `a` with a `colleague`, or with its name's mention `b`.
 
     Pairing the names of a crowded film would be quadratic, so there a name is paired with its own other films instead.
@@ -83,7 +108,7 @@ def meetings(mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
         colleagues = others.where("is_telling").select("id", F.col("name_key").alias("colleague"))
         return join(own.select("id", "name_key", F.col("mention").alias("a")), colleagues, on)
 
-    by_names = [paired(expanding_join, ordinary, ordinary, ["id"])]
+    by_names = [paired(expanding_join, ordinary.where(sought), ordinary, ["id"])]
     if busy.n_rows:
         stars = crowded.join(busy.rows, "name_key")
         by_names += [paired(join_in_tiles, stars, crowded, "id"), paired(join_in_tiles, quiet, stars, "id")]
@@ -92,42 +117,99 @@ def meetings(mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return union_all(by_names).where("name_key != colleague").drop("id"), by_films.where("id != other_id")
 
 
-def _summarize_names(dated: DataFrame) -> DataFrame:
-    """Per spelling: the `folded` name, its `name_key`, its most frequent spelling and the `span` of its years."""
-    spellings = dated.groupBy("name").agg(
-        F.sum("n_rows").alias("n_rows"), F.min("date").alias("first"), F.max("date").alias("last")
-    )
-    spellings = materialize(spellings.withColumn("folded", fold_text("name")), "spellings").where(is_present("folded"))
-    names = spellings.groupBy("folded").agg(
-        F.min_by("name", F.struct(-F.col("n_rows"), "name")).alias("person_name"),
-        (F.max("last") - F.min("first")).alias("span"),
-    )
-    names = materialize(names.withColumn("name_key", F.monotonically_increasing_id()), "names")
-    return spellings.select("name", "folded").join(names, "folded")
+def _part() -> Column:
+    return F.pmod(F.xxhash64("id"), F.coalesce("n_parts", F.lit(1))).cast("int")
+
+
+def _named_credits(credits: DataFrame, films: DataFrame) -> DataFrame:
+    """The distinct credits, stored by name, with their `date`, `name_key` and which `part` of `n_parts` they are in.
+
+    One credit of each name and film `is_mention`. A name has the `span` of its years, and `is_regular` unless it has
+    under two dated films. `respelled` is its most frequent spelling, where that is not the credit's own.
+    """
+    columns, folded = [*credits.columns, "date"], fold_text("name")
+    hashed = credits.withColumn("_hash", F.hash(folded))
+    dated = lookup_join(credits, films.select("id", "date"), ["id"], "left").withColumn("_hash", F.hash(folded))
+    dealt = with_task_count(dated, hot_keys(hashed, ["_hash"]), ["_hash"]).withColumnRenamed("_n_tasks", "n_parts")
+    dealt = dealt.withColumn("part", _part()).repartition(partitions_to_sort(credits), "_hash", "part")
+    counted = key_counts(dealt, ["_hash", "part", "n_parts", *columns]).withColumn("folded", folded)
+
+    keys = ["_hash", "part", "folded"]
+    name, spelling = Window.partitionBy(*keys), Window.partitionBy(*keys, "name")
+    marks = {
+        "n_spelled": F.sum("n_rows").over(spelling),
+        "is_mention": F.row_number().over(Window.partitionBy(*keys, "id", "date").orderBy("name")) == 1,
+    }
+    marked = counted.withColumns(marks).withColumn("name_key", F.monotonically_increasing_id())
+    usual = F.min_by("name", F.struct(-F.col("n_spelled"), "name"))
+    summary = {
+        "name_key": F.min("name_key").over(name),
+        "respelled": F.nullif(usual.over(name), F.col("name")),
+        "span": F.max("date").over(name) - F.min("date").over(name),
+        "is_regular": (F.count(F.when(F.col("is_mention"), F.col("date"))).over(name) > 1) | (F.col("n_parts") > 1),
+    }
+    summarized = marked.withColumns(summary).where(is_present("folded"))
+    summarized = summarized.withColumn("cut_name", F.when(F.col("n_parts") > 1, F.col("folded")))
+    named = store_with_small_ids(summarized.drop("_hash", "folded", "n_spelled"), "name_key", "credits")
+
+    ends = F.min("name_key").alias("name_key"), F.min("first").alias("first"), F.max("last").alias("last")
+    cut = drop_missing(named, ["cut_name"]).withColumns({"first": F.col("date"), "last": F.col("date")})
+    spellings = cut.groupBy("cut_name", "name").agg(F.sum("n_rows").alias("n_spelled"), *ends)
+    wholes = StoredList(spellings.groupBy("cut_name").agg(F.struct(usual.alias("usual"), *ends).alias("whole")))
+    if not wholes.n_rows:
+        return named
+    over_all_parts = {
+        "name_key": F.coalesce("whole.name_key", "name_key"),
+        "respelled": F.nullif(F.coalesce("whole.usual", "respelled"), F.col("name")),
+        "span": F.coalesce(F.col("whole.last") - F.col("whole.first"), "span"),
+    }
+    return named.join(wholes.rows, "cut_name", "left").withColumns(over_all_parts).drop("whole")
 
 
 def _circles(mentions: DataFrame, max_career: int) -> DataFrame:
-    """The (name_key, id, date) that belong to a `circle`, which names its `person` and sorts first if it is largest."""
-    regulars = lookup_join(mentions, key_counts(mentions, ["name_key"]).where(F.col("n_rows") > 1), ["name_key"])
-    telling = regulars.select("id", "name_key", "mention", (F.col("span") <= max_career).alias("is_telling"))
-    links = materialize(colleague_links(materialize(telling, "regulars")).distinct(), "links")
-    members = materialize(mentions.join(connected_components(links).toDF("mention", "label"), "mention"), "members")
-    circle = F.struct((-F.count("*")).alias("rank"), F.concat(F.lit("film "), F.min("id")).alias("person"))
-    circles = members.groupBy("label").agg(circle.alias("circle"))
-    return lookup_join(members, circles, ["label"]).select("name_key", "id", "date", "circle")
-
-
-def _bearer_by_year(mentions: DataFrame, circled: DataFrame, max_silence: int) -> DataFrame:
-    """For each name and year, null included, the `bearer` of its films outside circles. Windows hold a row per year."""
-    year, name = F.col("date"), Window.partitionBy("name_key")
+    """The (name_key, id) that belong to a `circle`, which names its `person` and sorts first if it is largest.
+
+    Names that are cut into parts or appear in a crowded film are `scattered`: their circles are found across tasks.
+    """
+    is_telling = (F.col("span") <= max_career).alias("is_telling")
+    regulars = mentions.where("is_regular").select("id", "name_key", "n_parts", is_telling)
+    size, limit = F.col("size"), crowd_size(mentions)
+    n_meetings = F.sum(F.when(size <= limit, size * size))
+    sizes, measured = materialize_measured(key_counts(regulars, ["id"], "size"), "sizes", n_meetings=n_meetings)
+    crowds = StoredList(sizes.where(size > limit).select("id")).rows
+    unwieldy = union_all([regulars.where(F.col("n_parts") > 1), regulars.join(crowds, "id", "left_semi")])
+    scattered = StoredList(unwieldy.select("name_key", F.lit(True).alias("scattered")).distinct())
+    regulars = regulars.drop("n_parts").join(scattered.rows, "name_key", "left").fillna(False, ["scattered"])
+
+    members = whole_name_circles(regulars.join(crowds, "id", "left_anti"), measured["n_meetings"] or 0)
+    if scattered.n_rows:
+        members = union_all([members, _scattered_circles(regulars)])
+    circle = F.struct((-size).alias("rank"), F.concat(F.lit("film "), "first").alias("person"))
+    return members.select("name_key", "id", circle.alias("circle"))
+
+
+def _scattered_circles(regulars: DataFrame) -> DataFrame:
+    """The `scattered` names' (name_key, id) in a circle, with its `size` and `first` film."""
+    casts = StoredList(regulars.where("scattered").select("id").distinct()).attach_to(regulars, ["id"])
+    mentions = materialize(casts.withColumn("mention", F.monotonically_increasing_id()), "mentions")
+    links = materialize(colleague_links(mentions, "scattered").distinct(), "links")
+    labels = connected_components(links).toDF("mention", "label")
+    members = materialize(mentions.where("scattered").join(labels, "mention"), "members")
+    circles = members.groupBy("label").agg(F.count("*").alias("size"), F.min("id").alias("first"))
+    return lookup_join(members, circles, ["label"]).select("name_key", "id", "size", "first")
+
+
+def _with_bearer(rows: DataFrame, max_silence: int) -> DataFrame:
+    """Add the `bearer` of the name's films outside circles in each row's year. A part needs all its name's years."""
+    year, name = F.col("date"), Window.partitionBy("name_key", "part")
     forwards, backwards = name.orderBy(year), name.orderBy(year.desc())
-    years = union_all([mentions, circled]).groupBy("name_key", "date").agg(F.min("circle").alias("circle"))
+    years = rows.withColumn("leading", F.min("circle").over(forwards.rangeBetween(0, 0)))
 
     def within_reach(active: Column) -> Column:
         distance = F.abs(year - active["date"])
-        return F.when(distance <= max_silence, F.struct(distance.alias("distance"), active["circle"].alias("circle")))
+        return F.when(distance <= max_silence, F.struct(distance.alias("distance"), active["leading"].alias("circle")))
 
-    last_active = F.last(F.when(F.isnotnull("circle"), F.struct("date", "circle")), ignorenulls=True)
+    last_active = F.last(F.when(F.isnotnull("leading"), F.struct("date", "leading")), ignorenulls=True)
     nearest = F.least(within_reach(last_active.over(forwards)), within_reach(last_active.over(backwards)))
     placed = years.withColumn("nearest", nearest["circle"]["person"])
 
@@ -136,4 +218,4 @@ def _bearer_by_year(mentions: DataFrame, circled: DataFrame, max_silence: int) -
     era = F.when(year.isNull(), F.min("opens_era").over(name)).otherwise(F.max("opens_era").over(forwards))
     largest = F.when(year.isNull(), F.min("circle").over(name)["person"])
     bearer = F.coalesce("nearest", largest, F.concat(F.lit("year "), era))
-    return placed.withColumn("opens_era", opens_era).select("name_key", "date", bearer.alias("bearer"))
+    return placed.withColumn("opens_era", opens_era).withColumn("bearer", bearer)

@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.runtime.scratch import materialize_measured
-from reelmart.runtime.sizing import has_small_input, partitions_for, rows_per_task
+from reelmart.runtime.sizing import has_small_input, is_large_scan, partitions_for, rows_per_task
 
 # A stored list is broadcast up to this measured size. A longer one is joined like any other table.
 MAX_BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 48
 # Salts are hashed to tasks, and with only one each some tasks would get several and others none.
 SALTS_PER_TASK = 8
+_KEY_BUCKETS = 1 << 14
 
 
 class StoredList:
@@ -137,7 +138,15 @@ def hot_keys(df: DataFrame, keys: Sequence[str], limit: int | None = None) -> Da
 
     `_n_tasks` is the number of tasks that a key fills.
     """
-    limit = limit or rows_per_task(df.sparkSession)
+    if not limit:
+        limit = rows_per_task(df.sparkSession)
+        if is_large_scan(df):
+            # A key is hot only if its hash bucket is, so the keys of the other buckets need not be shuffled.
+            df = df.select(*keys, F.pmod(F.xxhash64(*keys), _KEY_BUCKETS).alias("_bucket"))
+            full = hot_keys(df, ["_bucket"], limit)
+            if full is None:
+                return None
+            df = df.join(full, "_bucket", "left_semi")
     counted = df.groupBy(*keys).agg(F.ceil(F.count("*") / limit).cast("int").alias("_n_tasks"))
     hot = StoredList(counted.where(F.col("_n_tasks") > 1))
     return hot.rows if hot.n_rows else None

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelmart.runtime.scratch import materialize
+from reelmart.runtime.scratch import materialize, materialize_measured
 
 # `monotonically_increasing_id` keeps a row's position in its partition in this many low bits.
 _POSITION_BITS = 33
@@ -108,6 +108,17 @@ def with_row_number(df: DataFrame, order: Sequence[Column | str], out: str) -> D
     return rows.join(F.broadcast(offsets), "_range").select(*df.columns, (F.col("_offset") + position + 1).alias(out))
 
 
+def store_with_small_ids(df: DataFrame, column: str, label: str) -> DataFrame:
+    """Store `df` and close the wide gaps in a `column` of `monotonically_increasing_id`, keeping its order.
+
+    The column becomes a 32-bit integer if it fits one, which makes it cheaper to shuffle.
+    """
+    part, position = F.shiftright(column, _POSITION_BITS), F.col(column) % (1 << _POSITION_BITS)
+    stored, last = materialize_measured(df, label, part=F.max(part), position=F.max(position))
+    n_parts, width = (last["part"] or 0) + 1, (last["position"] or 0) + 1
+    return stored.withColumn(column, (part * width + position).cast("int" if n_parts * width < 1 << 31 else "long"))
+
+
 def with_running_sum(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str, out: str
 ) -> DataFrame:

@@ -7,6 +7,9 @@ DEFAULT_ROWS_PER_TASK = 100_000
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MIN_BYTES_PER_PARTITION = 1 << 20
+# Stored rows grow some twenty times when they are unpacked for a sort.
+_SORTED_BYTES_PER_PARTITION = 8 << 20
+_SCAN_STEPS = {"LogicalRelation", "Project", "Filter", "Union", "Generate"}
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -32,6 +35,16 @@ def has_small_input(df: DataFrame) -> bool:
     return input_bytes(df) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def is_large_scan(df: DataFrame) -> bool:
+    """Whether `df` reads more than a partition's worth of files and shuffles nothing, so it is cheap to read again."""
+
+    def only_scans(plan) -> bool:
+        children = plan.children()
+        return plan.nodeName() in _SCAN_STEPS and all(only_scans(children.apply(n)) for n in range(children.size()))
+
+    return input_bytes(df) > MIN_BYTES_PER_PARTITION and only_scans(df._jdf.queryExecution().analyzed())
+
+
 def partitions_for(df: DataFrame) -> int:
     """The number of partitions for a shuffle that adaptive execution cannot resize.
 
@@ -40,3 +53,10 @@ def partitions_for(df: DataFrame) -> int:
     spark = df.sparkSession
     enough = max(spark.sparkContext.defaultParallelism, input_bytes(df) // MIN_BYTES_PER_PARTITION)
     return min(int(spark.conf.get(SHUFFLE_PARTITIONS)), enough)
+
+
+def partitions_to_sort(df: DataFrame) -> int:
+    """Like `partitions_for`, but more than the session's where a partition would not be sorted in memory."""
+    stored = input_bytes(df) if df.inputFiles() else 0
+    is_known = stored < df.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    return max(partitions_for(df), stored // _SORTED_BYTES_PER_PARTITION if is_known else 0)
