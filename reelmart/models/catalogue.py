@@ -24,7 +24,8 @@ class Catalogue:
 
     def credits(self, *film_columns: str) -> DataFrame:
         """The distinct (id, name) of the clean films' actors, beside the given columns of the film."""
-        return staging.film_labels(self.films(*film_columns), self["actors"], "name")
+        films = self.films(*film_columns)
+        return staging.film_labels(films, staging.without_hot_orphans(self["actors"], films), "name")
 
     def theme_singles(self, seed: int | None = DEFAULT_SEED) -> DataFrame:
         return staging.stg_theme_singles(self["themes"], self["theme_groups"], seed)

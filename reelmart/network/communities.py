@@ -4,10 +4,10 @@ import itertools
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.network.graph import name_groups
+from reelmart.network.graph import CastGraph, name_groups
 from reelmart.operators.joins import laid_out, lookup_join
 from reelmart.operators.keys import key_counts
 from reelmart.operators.pairs import recurring_pairs
@@ -25,17 +25,21 @@ def collaboration_communities(
     credits: DataFrame, min_films: int = MIN_SHARED_FILMS, min_gain: float = MIN_GAIN
 ) -> DataFrame:
     """Divide the actors who share `min_films` films with someone: `name`, `community` and `community_size`."""
-    pairs = recurring_pairs(materialize(credits, "credits"), None, "id", "name", min_films)
-    communities = modular_communities(pairs.select("member_a", "member_b").toDF("a", "b"), min_gain)
-    return name_groups(communities.withColumnRenamed("node", "name"), "community")
+    graph = CastGraph.from_credits(credits, min_films, in_name_order=True)
+    pairs = recurring_pairs(graph.edges, None, "film", "actor", min_films)
+    names = graph.actors.select(F.col("actor").alias("node"), "name")
+    communities = modular_communities(pairs.select("member_a", "member_b").toDF("a", "b"), min_gain, names)
+    return name_groups(materialize(communities.join(names, "node"), "members"), "community")
 
 
-def modular_communities(links: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
+def modular_communities(links: DataFrame, min_gain: float = MIN_GAIN, names: DataFrame | None = None) -> DataFrame:
     """Give each `node` of distinct undirected (a, b) links a `community`, so that modularity is high.
 
     This is the moving phase of the Louvain method (Blondel et al., 2008), with all nodes deciding at once: each joins
     the neighbouring community that adds most modularity. Unlike plain label propagation that charges for a community's
     size, so a few actors who work with everyone do not pull the network into one. Labels only travel along links.
+
+    Random draws go by the node, or by its name if (node, name) rows are given in `names`.
     """
     links, measured = materialize_measured(links, "links")
     arcs = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
@@ -43,22 +47,34 @@ def modular_communities(links: DataFrame, min_gain: float = MIN_GAIN) -> DataFra
     if not n_arcs:
         return arcs.toDF("node", "community")
 
-    nodes = materialize(key_counts(arcs, ["node"], "degree"), "nodes")
-    with laid_out(lookup_join(arcs, nodes, ["node"]), "neighbour") as by_neighbour:
-        state = materialize(_seed_communities(nodes, by_neighbour, n_arcs), "seeds")
-        best, best_modularity = state, -1.0
+    degrees = key_counts(arcs, ["node"], "degree")
+    named = degrees.withColumn("name", F.col("node")) if names is None else degrees.join(names, "node")
+    nodes = materialize(named, "nodes")
+    arcs = materialize(lookup_join(arcs, nodes.drop("name"), ["node"]), "arcs")
+    with laid_out(arcs, "neighbour") as by_neighbour:
+        # Nodes that start together mostly stay together. With their arcs in one task, that task adds up their ties to
+        # a node before they are shuffled. No home has more than sqrt(n_arcs) + 1 nodes.
+        seat = F.row_number().over(Window.partitionBy("community").orderBy("node"))
+        seeds = _seed_communities(nodes, by_neighbour, n_arcs).join(nodes, "node")
+        state = materialize(seeds.withColumns({"home": F.col("community"), "seat": seat}), "seeds")
+        homes = by_neighbour(state.select(F.col("node").alias("neighbour"), "home", "seat"))
+        arcs = materialize(homes.drop("neighbour"), "arcs")
+
+    with laid_out(arcs, "home") as by_home:
+        nodes, best, best_modularity = state.drop("community"), state, -1.0
         for sweep in itertools.count():
             choices, measured = materialize_measured(
-                _best_moves(state, by_neighbour, n_arcs), "moves", modularity=F.sum("modularity")
+                _best_moves(state, by_home, n_arcs), "moves", modularity=F.sum("modularity")
             )
             gain = measured["modularity"] - best_modularity
             if gain > 0:
                 best, best_modularity = state, measured["modularity"]
             if gain <= min_gain:
                 return best.select("node", "community")
-            moves = F.pmod(F.xxhash64(F.lit(sweep), "node"), F.lit(100)) < MOVING_PERCENT
+            moves = F.pmod(F.xxhash64(F.lit(sweep), "name"), F.lit(100)) < MOVING_PERCENT
             community = F.when(moves, F.col("choice")).otherwise(F.col("community"))
-            state = choices.select("node", "degree", community.alias("community"))
+            moved = nodes.join(choices.drop("degree"), "node")
+            state = materialize(moved.select("node", "degree", "home", "seat", community.alias("community")), "state")
 
 
 def _seed_communities(nodes: DataFrame, by_neighbour: Callable[[DataFrame], DataFrame], n_arcs: int) -> DataFrame:
@@ -66,22 +82,24 @@ def _seed_communities(nodes: DataFrame, by_neighbour: Callable[[DataFrame], Data
 
     Hubs come last in that order, since their neighbours have little in common.
     """
-    rank = F.struct((F.col("degree") > math.sqrt(n_arcs)).alias("is_hub"), F.xxhash64("node").alias("draw"), "node")
+    rank = F.struct((F.col("degree") > math.sqrt(n_arcs)).alias("is_hub"), F.xxhash64("name").alias("draw"), "node")
     ranked = nodes.withColumn("rank", rank)
     offers = by_neighbour(ranked.select(F.col("node").alias("neighbour"), "rank"))
     seeds = union_all([ranked, offers]).groupBy("node")
-    return seeds.agg(F.max("degree").alias("degree"), F.min("rank")["node"].alias("community"))
+    return seeds.agg(F.min("rank")["node"].alias("community"))
 
 
-def _best_moves(state: DataFrame, by_neighbour: Callable[[DataFrame], DataFrame], n_arcs: int) -> DataFrame:
+def _best_moves(state: DataFrame, by_home: Callable[[DataFrame], DataFrame], n_arcs: int) -> DataFrame:
     """Each node's present `community`, its best `choice`, and its part of the present `modularity`."""
     volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
     placed = lookup_join(state, volumes, ["community"]).withColumnRenamed("community", "option")
-    around = by_neighbour(placed.select(F.col("node").alias("neighbour"), "option", "volume"))
+    seated = placed.groupBy("home").agg(F.sort_array(F.collect_list(F.struct("seat", "option", "volume"))).alias("all"))
+    neighbour = F.element_at("all", F.col("seat"))
+    around = by_home(seated).select("node", "degree", *[neighbour[name].alias(name) for name in ("option", "volume")])
     options = (
-        union_all([around, placed])
+        union_all([around.withColumn("is_tie", F.lit(True)), placed])
         .groupBy("node", "degree", "option", "volume")
-        .agg(F.count("neighbour").alias("n_ties"), F.bool_or(F.isnull("neighbour")).alias("is_present"))
+        .agg(F.count("is_tie").alias("n_ties"), F.bool_or(F.isnull("is_tie")).alias("is_present"))
     )
     is_present, degree = F.col("is_present"), F.col("degree")
     others = F.col("volume") - F.when(is_present, degree).otherwise(0)

@@ -21,11 +21,12 @@ class CastGraph:
     edges: DataFrame
 
     @classmethod
-    def from_credits(cls, credits: DataFrame) -> "CastGraph":
-        """Build the graph from distinct (id, name) rows."""
+    def from_credits(cls, credits: DataFrame, min_films: int = 1, in_name_order: bool = False) -> "CastGraph":
+        """Build the graph of the actors with `min_films` films from distinct (id, name) rows."""
         credits = materialize(credits.select(F.col("id").alias("film"), "name"), "credits")
-        numbered = key_counts(credits, ["name"], "n_films").withColumn("actor", F.monotonically_increasing_id())
-        actors = materialize(numbered, "actors")
+        counts = key_counts(credits, ["name"], "n_films").where(F.col("n_films") >= min_films)
+        ordered = counts.orderBy("name") if in_name_order else counts
+        actors = materialize(ordered.withColumn("actor", F.monotonically_increasing_id()), "actors")
         return cls(actors, materialize(lookup_join(credits, actors, ["name"]).select("film", "actor"), "edges"))
 
 

@@ -96,7 +96,8 @@ def laid_out(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataF
 
     def join(lookup: DataFrame) -> DataFrame:
         copied = lookup if hot is None else _copy(lookup, hot, [key], "_salt")
-        return rows.hint("merge").join(copied, keys).drop("_salt")
+        # A lookup that an aggregate left in more partitions would have Spark shuffle the facts to match it.
+        return rows.hint("merge").join(copied.repartition(n_partitions, *keys), keys).drop("_salt")
 
     try:
         yield join
