@@ -2,11 +2,11 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.network.graph import CastGraph
-from reelmart.operators.joins import laid_out
+from reelmart.operators.joins import laid_out, lookup_join
 from reelmart.operators.rows import union_all
 from reelmart.runtime.scratch import materialize, materialize_measured
 
@@ -22,26 +22,36 @@ def actor_influence(graph: CastGraph, damping: float = DAMPING, tolerance: float
 
     The loop carries the films' payouts. A pass averages them and damps the result, so no error after it exceeds
     `damping / (1 - damping)` times the greatest change, and the loop ends when that is small beside the least payout.
+    An actor with one film gives all back to it, so the film works that out itself and the passes leave them out.
     """
     if not 0 < damping < 1 or not 0 < tolerance < 1:
         raise ValueError("damping and tolerance must lie between 0 and 1")
     payout, change = F.col("payout"), F.col("next") - F.col("payout")
 
-    with laid_out(graph.edges, "actor") as by_actor, laid_out(graph.edges, "film") as by_film:
+    def score(income: Column) -> Column:
+        return 1 - damping + damping * income
 
-        def shares(scores: DataFrame) -> DataFrame:
-            return by_actor(scores.select("actor", (F.col("score") / F.col("n_films")).alias("share")))
+    edges = materialize(lookup_join(graph.edges, graph.actors.drop("name"), ["actor"]), "edges")
+    is_regular = F.col("n_films") > 1
+    regulars = edges.where(is_regular)
+    with laid_out(regulars, "actor") as by_actor, laid_out(regulars.drop("n_films"), "film") as by_film:
 
-        def scores(films: DataFrame) -> DataFrame:
-            score = (1 - damping + damping * F.sum(payout)).alias("score")
-            return by_film(films.select("film", payout)).groupBy("actor").agg(F.count("*").alias("n_films"), score)
+        def incomes(films: DataFrame) -> DataFrame:
+            return by_film(films.select("film", payout)).groupBy("actor").agg(F.sum(payout).alias("income"))
 
-        opening = shares(graph.actors.withColumn("score", F.lit(1.0))).groupBy("film")
-        films = opening.agg(F.avg("share").alias("payout"), F.lit(0.0).alias("step"))
+        films = edges.groupBy("film").agg(
+            F.count("*").alias("size"),
+            F.count_if(~is_regular).alias("n_once"),
+            F.avg(1 / F.col("n_films")).alias("payout"),
+            F.lit(0.0).alias("step"),
+        )
+        films = materialize(films, "payouts")
         for momentum, gain in _chebyshev_weights(damping):
-            passed = union_all([shares(scores(films)), films]).groupBy("film")
+            shares = F.sum(score(F.col("income")) / F.col("n_films")).alias("shares")
+            passed = films.join(by_actor(incomes(films)).groupBy("film").agg(shares), "film", "left")
+            takings = F.coalesce("shares", F.lit(0.0)) + F.col("n_once") * score(payout)
             films, measured = materialize_measured(
-                passed.agg(F.avg("share").alias("next"), F.max(payout).alias("payout"), F.max("step").alias("step")),
+                passed.withColumn("next", takings / F.col("size")).drop("shares"),
                 "payouts",
                 error=F.max(F.abs(change)) * damping / (1 - damping),
                 least=F.min("next"),
@@ -49,9 +59,11 @@ def actor_influence(graph: CastGraph, damping: float = DAMPING, tolerance: float
             if not measured["n_rows"] or measured["error"] <= tolerance * (measured["least"] - measured["error"]):
                 break
             step = momentum * F.col("step") + gain * change
-            films = films.select("film", (payout + step).alias("payout"), step.alias("step"))
-        final = materialize(scores(films.select("film", F.col("next").alias("payout"))), "scores")
-    return graph.actors.select("actor", "name").join(final, "actor").drop("actor")
+            films = films.select("film", "size", "n_once", (payout + step).alias("payout"), step.alias("step"))
+        paid = films.select("film", F.col("next").alias("payout"))
+        once = lookup_join(edges.where(~is_regular), paid, ["film"]).select("actor", payout.alias("income"))
+        final = materialize(union_all([incomes(paid), once]), "incomes")
+    return graph.actors.join(final, "actor").select("name", "n_films", score(F.col("income")).alias("score"))
 
 
 def _chebyshev_weights(damping: float) -> Iterator[tuple[float, float]]:
