@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import laid_out, lookup_join
+from reelmart.network.graph import CastGraph
+from reelmart.operators.joins import laid_out
 from reelmart.operators.keys import key_counts
-from reelmart.runtime.scratch import materialize, materialize_measured
+from reelmart.runtime.scratch import materialize_measured
 
 MIN_FILMS = 5
 MIN_CAST = 5
@@ -15,18 +16,28 @@ def network_core(credits: DataFrame, min_films: int = MIN_FILMS, min_cast: int =
     """The largest set of actors who each have `min_films` films that have `min_cast` of them in the cast.
 
     Returns each `name` with those films in `n_core_films` and all its films in `n_films`. Films and actors that fall
-    short are peeled off in turn until none does. Only the surviving names are carried from pass to pass.
+    short are peeled off in turn until none does. Only those that leave tell their neighbours, who lower their counts,
+    so however many passes it takes, a credit is sent at most once each way.
     """
-    credits = materialize(credits, "credits")
-    busy = key_counts(credits, ["name"], "n_films").where(F.col("n_films") >= min_films)
-    regulars, measured = materialize_measured(busy, "regulars")
-    edges = materialize(lookup_join(credits, regulars, ["name"], "left_semi"), "edges")
-
-    core, n_before = regulars, None
-    with laid_out(edges, "name") as by_name, laid_out(edges, "id") as by_film:
-        while measured["n_rows"] != n_before:
-            n_before = measured["n_rows"]
-            films = key_counts(by_name(core.select("name")), ["id"]).where(F.col("n_rows") >= min_cast)
-            names = key_counts(by_film(films.select("id")), ["name"], "n_core_films")
-            core, measured = materialize_measured(names.where(F.col("n_core_films") >= min_films), "core")
-    return core.join(regulars, "name")
+    graph = CastGraph.from_credits(credits, min_films)
+    least = {"film": min_cast, "actor": min_films}
+
+    def stored(counts: DataFrame, side: str) -> tuple[DataFrame, int]:
+        rows, measured = materialize_measured(counts, "counts", n_short=F.count_if(F.col("n") < least[side]))
+        return rows, measured["n_short"]
+
+    with laid_out(graph.edges, "actor") as by_actor, laid_out(graph.edges, "film") as by_film:
+        credits_of = {"film": by_film, "actor": by_actor}
+        counts = {"actor": graph.actors.select("actor", F.col("n_films").alias("n"))}
+        counts["film"], n_short = stored(key_counts(graph.edges, ["film"], "n"), "film")
+        side, other = "film", "actor"
+        while n_short:
+            leaving = counts[side].where(F.col("n") < least[side]).select(side)
+            losses = credits_of[side](leaving).select(other, F.lit(-1).alias("n"))
+            staying = counts[other].where(F.col("n") >= least[other])
+            # Those that left earlier have only losses, and so a negative sum.
+            lowered = staying.union(losses).groupBy(other).agg(F.sum("n").alias("n")).where(F.col("n") >= 0)
+            counts[other], n_short = stored(lowered, other)
+            side, other = other, side
+    core = counts["actor"].where(F.col("n") >= min_films)
+    return core.join(graph.actors, "actor").select("name", F.col("n").alias("n_core_films"), "n_films")
