@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import fold_text, is_present
+from reelmart.models.staging import without_hot_orphans
 from reelmart.operators.components import connected_components
-from reelmart.operators.joins import lookup_join
-from reelmart.operators.keys import with_key_count
+from reelmart.operators.joins import StoredList, lookup_join
+from reelmart.operators.keys import key_counts
 from reelmart.runtime.scratch import materialize, scratch_scope
 
 
@@ -19,9 +20,13 @@ def surviving_ids(films: DataFrame, actors: DataFrame) -> DataFrame:
     """
     with scratch_scope(films.sparkSession) as keep:
         titled = materialize(films.select("id", "date", fold_text("name").alias("title")), "titles")
-        namesakes = with_key_count(titled.where(is_present("title")), ["date", "title"], "n").where(F.col("n") > 1)
-        credits = materialize(lookup_join(actors.where(is_present("name")), namesakes, ["id"]).distinct(), "credits")
-        evidence = ["date", "title", "name"]
+        titles = titled.where(is_present("title"))
+        repeated = key_counts(titles, ["date", "title"]).where(F.col("n_rows") > 1)
+        numbered = materialize(repeated.withColumn("title_key", F.monotonically_increasing_id()), "repeated")
+        namesakes = StoredList(lookup_join(titles, numbered, ["date", "title"]).select("id", "title_key"))
+        cast = without_hot_orphans(actors.where(is_present("name")), titled)
+        credits = materialize(namesakes.attach_to(cast, ["id"]).distinct(), "credits")
+        evidence = ["title_key", "name"]
         firsts = credits.groupBy(*evidence).agg(F.min("id").alias("b"))
         links = materialize(lookup_join(credits, firsts, evidence).select(F.col("id").alias("a"), "b").distinct())
 
@@ -36,7 +41,7 @@ def merged_films(films: DataFrame, ids: DataFrame) -> DataFrame:
     def first(name: str, is_known: Column) -> Column:
         return F.min_by(name, F.when(is_known, F.col("entered_as"))).alias(name)
 
-    entries = films.join(ids, "id").withColumnRenamed("id", "entered_as")
+    entries = _with_surviving_id(films, _moves(ids)).withColumnRenamed("id", "entered_as")
     return entries.groupBy(F.col("surviving_id").alias("id")).agg(
         F.sort_array(F.collect_list("entered_as")).alias("merged_ids"),
         *[first(name, F.lit(True)) for name in ("name", "date")],
@@ -48,7 +53,21 @@ def merged_films(films: DataFrame, ids: DataFrame) -> DataFrame:
 
 def moved_children(children: Mapping[str, DataFrame], ids: DataFrame) -> dict[str, DataFrame]:
     """The films' rows in each child table under their surviving id, each once. Rows of other ids are left out."""
-    return {
-        name: lookup_join(rows, ids, ["id"]).withColumn("id", F.col("surviving_id")).select(*rows.columns).distinct()
-        for name, rows in children.items()
-    }
+    moves = _moves(ids)
+
+    def moved(rows: DataFrame) -> DataFrame:
+        # Ids change first, so that one shuffle by id serves both the search for the film and that for repeats.
+        renamed = _with_surviving_id(without_hot_orphans(rows, ids), moves).withColumn("id", F.col("surviving_id"))
+        return lookup_join(renamed.select(*rows.columns), ids.select("id"), ["id"]).distinct()
+
+    return {name: moved(rows) for name, rows in children.items()}
+
+
+def _moves(ids: DataFrame) -> StoredList:
+    """The usually few ids that give way to another."""
+    return StoredList(ids.where(F.col("id") != F.col("surviving_id")))
+
+
+def _with_surviving_id(rows: DataFrame, moves: StoredList) -> DataFrame:
+    joined = rows.join(moves.rows, "id", "left") if moves.fits else lookup_join(rows, moves.rows, ["id"], "left")
+    return joined.withColumn("surviving_id", F.coalesce("surviving_id", "id"))
