@@ -48,7 +48,7 @@ def cluster_films(
 def recommend_related_films(spark: SparkSession, data_dir: str, k: int = related.N_RELATED) -> DataFrame:
     """List related films for each film, from shared cast, crew, studios, genres and themes."""
     catalogue = Catalogue(spark, data_dir)
-    return related.related_films(catalogue.films("rating"), related.film_traits(catalogue), k)
+    return related.related_films(catalogue.films("rating"), related.film_traits(catalogue, distinct=False), k)
 
 
 def resolve_people(

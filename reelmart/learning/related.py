@@ -4,51 +4,61 @@ A trait weighs the logarithm of how rare it is, and two films' score is the summ
 however frequent. Equal scores go to the better-rated film, then to the smaller id.
 
 The search is exact. In each trait, films are compared on their tails: that trait and their commoner ones. This gives a
-pair its whole score in the rarest trait that it shares, and less in the others. Traits are taken in passes from rare to
-common, and two kinds of comparison are skipped because they cannot change the result:
+pair its whole score in the rarest trait that it shares, and less in the others. Rare traits are taken in a first pass
+and the rest in a second, and two kinds of comparison are skipped because they cannot change the result:
 
 - A film stops seeking once its whole tail weighs less than the k-th best score that it has found.
 - Films with the same tail score alike, so only the k + 1 that win ties are on offer; one may be the seeker itself.
 
-What is left of a trait is compared in full, in tiles of bounded size that are spread over the tasks.
+What is left of a trait is searched in tiles as large as a task can hold, so a tail travels once unless its trait has
+more films than that. At most k matches come back for it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.values import decade_of, known_rating
-from reelmart.learning.related_tiles import MATCHES, best_in_tiles
-from reelmart.learning.traits import as_traits, combination
+from reelmart.learning.related_tails import SIDES, count_sides, deal, gathered
+from reelmart.learning.related_tiles import BEST, best_in_tiles, best_matches, by_film
+from reelmart.learning.traits import as_traits, combination, stacked_labels
 from reelmart.models.catalogue import Catalogue
 from reelmart.models.staging import usable_labels
-from reelmart.operators.joins import crowd_size, lookup_join
-from reelmart.operators.keys import key_counts
-from reelmart.operators.rows import literal_rows
-from reelmart.operators.windows import top_per_key
-from reelmart.runtime.scratch import materialize, materialize_measured, scratch_scope
-from reelmart.runtime.sizing import partitions_for, rows_per_task
+from reelmart.operators.joins import StoredList, hot_keys, with_task_count
+from reelmart.operators.packets import PACKETS, apply_to_bundles, as_packets
+from reelmart.operators.rows import drop_missing
+from reelmart.operators.windows import store_with_small_ids
+from reelmart.runtime.scratch import materialize, materialize_if_large, materialize_measured, scratch_scope
+from reelmart.runtime.sizing import partitions_for, partitions_to_sort, rows_per_task
 
 N_RELATED = 10
-# These three divide the work and change no result: how many times commoner the traits of each pass are, the side of a
-# tile in crowds, and how many bundles of tiles a task gets at least.
-_PASS_GROWTH, _CROWDS_PER_BAND, _BUNDLES_PER_TASK = 32, 4, 4
+# These divide the work and change no result: the most films of a trait in the first pass, the side of a tile and the
+# tails of a bundle in tasks' worth of rows, and how many bundles a task gets.
+_FIRST_PASS_FILMS, _BAND_SIZE, _BUNDLE_SIZE, _BUNDLES_PER_TASK = 32, 4, 3, 4
 # Weights are whole numbers of this fraction, so that sums and ties do not depend on the order of addition.
 _WEIGHT_UNITS = 1_000_000
 
 
-def film_traits(catalogue: Catalogue) -> DataFrame:
-    """What films can share: people, studios, genres and themes, the mix of the last two, and genres in a decade."""
+def film_traits(catalogue: Catalogue, distinct: bool = True) -> DataFrame:
+    """What films can share: people, studios, genres and themes, the mix of the last two, and genres in a decade.
+
+    `related_films` ignores repeated rows, so for it they need not be made `distinct`, which costs a shuffle.
+    """
     genres, themes = usable_labels(catalogue["genres"], "genre"), usable_labels(catalogue["themes"], "theme")
     dated_mix = combination(genres).join(catalogue.films("date"), "id")
-    return as_traits(
+    traits = stacked_labels(
         cast=usable_labels(catalogue["actors"], "name"),
         crew=usable_labels(catalogue["crew"], "name"),
         studio=usable_labels(catalogue["studios"], "studio"),
         genre=genres,
         theme=themes,
-        style=combination(as_traits(genre=genres, theme=themes)),
-        period=dated_mix.select("id", F.concat_ws(" ", "value", decade_of())),
+        style=materialize_if_large(combination(as_traits(genre=genres, theme=themes)), "styles"),
+        period=materialize_if_large(dated_mix.select("id", F.concat_ws(" ", "value", decade_of()).alias("value"))),
     )
+    return traits.distinct() if distinct else traits
 
 
 def related_films(films: DataFrame, traits: DataFrame, k: int = N_RELATED) -> DataFrame:
@@ -57,81 +67,98 @@ def related_films(films: DataFrame, traits: DataFrame, k: int = N_RELATED) -> Da
     `films` has `id` and `rating`. A film gets fewer rows only if fewer films share anything with it.
     """
     with scratch_scope(films.sparkSession) as keep:
-        shared, most_films = _shared_traits(films, traits)
-        listed = F.sort_array(F.collect_list(F.struct("trait", "weight")))
-        lists = listed["trait"].alias("traits"), listed["weight"].alias("weights")
-        profiles = materialize(shared.groupBy("id", "rating").agg(*lists), "profiles")
-
-        best, done = _best(literal_rows(films.sparkSession, [], MATCHES), k), 1
-        while done < most_films:
-            rows = shared.where(F.col("n_rows").between(done + 1, done * _PASS_GROWTH))
-            bars = best.where(F.col("place") == k).select("id", F.col("score").alias("bar"))
-            best = materialize(_best(best.drop("place").unionByName(_matches(rows, profiles, bars, k)), k), "best")
-            done *= _PASS_GROWTH
+        films = films.select(F.col("id").cast("long"), known_rating().cast("double").alias("rating"))
+        films, measured = materialize_measured(films, "films")
+        n_films, task_rows = measured["n_rows"], rows_per_task(films.sparkSession)
+        profiles = _profiles(films, _holders(films, traits), n_films)
+        totals = {"n_tails": F.sum(F.size("traits")), "lightest": F.min(F.col("traits")[0]["weight"])}
+        profiles, measured = materialize_measured(profiles, "profiles", **totals)
+        n_filled = (measured["n_tails"] or 0) // (task_rows * _BUNDLE_SIZE * _BUNDLES_PER_TASK)
+        n_tasks, band = max(partitions_for(profiles), n_filled), _BAND_SIZE * task_rows
+        rare, crowded = (math.floor(math.log1p(n_films / n) * _WEIGHT_UNITS) for n in (_FIRST_PASS_FILMS, band))
+
+        def matches(seekers: DataFrame, lightest: int) -> DataFrame:
+            grids = _grids(seekers, lightest, crowded, band, k) if lightest <= crowded else {}
+            return _matches(seekers, lightest, grids, n_tasks, k)
+
+        best = materialize(_best(matches(profiles.withColumn("bar", F.lit(1)), rare), n_tasks, k), "best")
+        bars = best.where(F.col("place") == k).select("id", F.col("score").alias("bar"))
+        rest = profiles.withColumn("traits", F.filter("traits", lambda trait: trait["weight"] < rare))
+        rest = materialize(rest.join(bars, "id", "left").fillna(1, ["bar"]), "common-traits")
+        best = _best(matches(rest, measured["lightest"] or 0).union(_carried(best, n_tasks)), n_tasks, k)
         score = (F.col("score") / _WEIGHT_UNITS).alias("score")
-        return keep(best.select("id", "place", "related_id", score, "n_shared_traits"))
+        return keep(best.select("id", "place", "related_id", score, F.col("n_shared_traits").cast("long")))
 
 
-def _shared_traits(films: DataFrame, traits: DataFrame) -> tuple[DataFrame, int]:
-    """The stored (id, trait) rows of the traits that several films have, and how many films have the commonest.
+def _holders(films: DataFrame, traits: DataFrame) -> DataFrame:
+    """The traits that several films have: a number (`trait`), `n_films`, and their `ids`, in parts if they are many."""
+    keys, block, bit = ["kind", "value"], F.shiftright("id", 6), F.expr("shiftleft(1L, int(id & 63))")
+    traits = drop_missing(traits.select(F.col("id").cast("long"), *keys), ["id", *keys])
+    # With a bit for each film, far more of them can be broadcast before the join needs a shuffle.
+    known = StoredList(films.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits")))
+    rows = known.attach_to(traits.withColumn("block", block), ["block"]).where(F.col("bits").bitwiseAND(bit) != 0)
 
-    Traits are numbered from the commonest on. A row has the film's `rating`, the trait's `n_rows` and `weight`, and the
-    length (`depth`), `tail_weight` and `tail_hash` of the film's tail in that trait.
-    """
-    films, measured = materialize_measured(films.select("id", known_rating().cast("double").alias("rating")), "films")
-    rows = materialize(lookup_join(traits, films, ["id"]).withColumn("id", F.col("id").cast("long")), "traits")
-    counts = key_counts(rows, ["kind", "value"]).where(F.col("n_rows") > 1).orderBy(F.desc("n_rows"), "kind", "value")
-    weight = F.floor(F.log1p(measured["n_rows"] / F.col("n_rows")) * _WEIGHT_UNITS)
-    counts = counts.withColumns({"trait": F.monotonically_increasing_id(), "weight": weight})
-    counts, largest = materialize_measured(counts, "weights", n_films=F.max("n_rows"))
-    tail = Window.partitionBy("id").orderBy("trait").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tails = {"depth": F.count("*"), "tail_weight": F.sum("weight"), "tail_hash": F.bit_xor(F.xxhash64("trait"))}
-    weighted = lookup_join(rows, counts, ["kind", "value"]).drop("kind", "value")
-    weighted = weighted.withColumns({name: total.over(tail) for name, total in tails.items()})
-    return materialize(weighted, "shared-traits"), largest["n_films"] or 0
+    # Parts count from 1, and 0 stands for a trait that is whole.
+    part = F.pmod(F.xxhash64("id"), "_n_tasks") + (F.col("_n_tasks") > 1).cast("int")
+    rows = with_task_count(rows, hot_keys(traits, keys), keys).select("id", part.alias("part"), *keys)
+    grouped = rows.repartition(partitions_to_sort(traits), *keys, "part").groupBy(*keys, "part")
+    is_part = F.col("part") > 0
+    lists = grouped.agg(F.sort_array(F.collect_set("id")).alias("ids")).where(is_part | (F.size("ids") > 1))
+    number, part_of = F.monotonically_increasing_id().alias("trait"), F.when(is_part, F.struct(*keys)).alias("part_of")
+    lists = lists.select(number, part_of, "ids", F.size("ids").alias("n_films"))
+    lists = store_with_small_ids(lists, "trait", "holders")
+
+    whole = F.struct(F.min("trait").alias("trait"), F.sum("n_films").alias("n_films")).alias("whole")
+    wholes = StoredList(drop_missing(lists, ["part_of"]).groupBy("part_of").agg(whole))
+    columns = [F.coalesce(F.col("whole")[name], name).alias(name) for name in ("trait", "n_films")]
+    return lists.join(wholes.rows, "part_of", "left").select(*columns, "ids").where(F.col("n_films") > 1)
+
+
+def _profiles(films: DataFrame, holders: DataFrame, n_films: int) -> DataFrame:
+    """Each film's `rating` and shared `traits`: their `weight` and number, from the commonest on."""
+    weight = F.floor(F.log1p(n_films / F.col("n_films")) * _WEIGHT_UNITS).cast("int").alias("weight")
+    rows = holders.select(F.explode("ids").alias("id"), weight, "trait").repartition(partitions_to_sort(holders), "id")
+    listed = F.sort_array(F.collect_list(F.struct("weight", "trait"))).alias("traits")
+    return rows.groupBy("id").agg(listed).join(films.groupBy("id").agg(F.max("rating").alias("rating")), "id")
+
+
+def _grids(profiles: DataFrame, lightest: int, heaviest: int, band: int, k: int) -> dict[int, tuple[int, int]]:
+    """How many bands the seekers and the offers of crowded traits fill. There are fewer of these traits than tiles."""
+    task_rows = rows_per_task(profiles.sparkSession)
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (count_sides(tails, lightest, heaviest, k) for tails in gathered(batches, task_rows))
 
-def _matches(rows: DataFrame, profiles: DataFrame, bars: DataFrame, k: int) -> DataFrame:
-    """The matches in the traits of `rows` that can still be among a film's best, scored on the films' tails."""
+    height, width = (F.greatest(F.ceil(F.sum(side) / band), F.lit(1)) for side in ("n_seeking", "n_offered"))
+    grids = profiles.mapInArrow(counted, SIDES).groupBy("trait").agg(height.alias("height"), width.alias("width"))
+    return {grid.trait: (grid.height, grid.width) for grid in grids.where("height * width > 1").collect()}
 
-    def with_bar(df: DataFrame) -> DataFrame:
-        return lookup_join(df, bars, ["id"], "left").fillna(1, ["bar"])
 
-    seeking = with_bar(rows).where(F.col("tail_weight") >= F.col("bar"))
-    offered = top_per_key(rows, ["trait", "tail_weight", "tail_hash"], _tie_order("id"), k + 1, "place")
-    seats, measured = materialize_measured(_seats(seeking, offered), "seats")
+def _matches(profiles: DataFrame, lightest: int, grids: dict[int, tuple[int, int]], n_tasks: int, k: int) -> DataFrame:
+    """Packets, by film, of the matches in the traits from a weight on that can still be among a film's best."""
+    task_rows, n_bundles = rows_per_task(profiles.sparkSession), n_tasks * _BUNDLES_PER_TASK
+    n_searching = n_tasks + sum(height * width for height, width in grids.values()) // _BUNDLES_PER_TASK
 
-    # A film's traits travel once to each bundle of tiles, however many seats it has there.
-    n_filled = measured["n_rows"] // rows_per_task(rows.sparkSession) + 1
-    n_tasks = max(partitions_for(seats), partitions_for(profiles))
-    bundle = F.pmod(F.xxhash64("trait", "row", "column"), max(n_filled, n_tasks * _BUNDLES_PER_TASK)).alias("bundle")
-    seated = seats.groupBy(bundle, "id").agg(F.collect_list(F.struct(*seats.drop("id").columns)).alias("seats"))
-    bundles = with_bar(profiles).join(seated, "id").repartition(n_tasks, "bundle").groupBy("bundle")
-    return bundles.applyInArrow(lambda films: best_in_tiles(films, k), MATCHES)
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tails in gathered(batches, task_rows):
+            yield from as_packets(deal(tails, lightest, k, grids, n_searching * _BUNDLES_PER_TASK)).to_batches()
 
+    def searched(films: pa.Table) -> pa.Table:
+        return as_packets(by_film(best_in_tiles(films, k), n_bundles))
 
-def _seats(seeking: DataFrame, offered: DataFrame) -> DataFrame:
-    """Deal a trait's seekers into `row` bands and its offers into `column` bands, so that each pair shares one tile."""
-    seeks, columns, band = F.col("seeks"), ("id", "trait", "depth"), _CROWDS_PER_BAND * crowd_size(offered)
-    sides = seeking.selectExpr(*columns, "true AS seeks").union(offered.selectExpr(*columns, "false AS seeks"))
-    sides = materialize(sides, "sides")
-    height, width = (F.ceil(F.count_if(side) / band) for side in (seeks, ~seeks))
-    grids = sides.groupBy("trait").agg(height.alias("height"), width.alias("width")).where(F.col("height") > 0)
+    return apply_to_bundles(profiles.mapInArrow(dealt, PACKETS), searched, PACKETS, n_searching)
 
-    def bands(is_dealt: Column, n_bands: str) -> Column:
-        every = F.sequence(F.lit(0), F.col(n_bands) - 1)
-        return F.explode(F.when(is_dealt, F.array(F.pmod(F.xxhash64("id"), n_bands))).otherwise(every))
 
-    placed = lookup_join(sides, grids, ["trait"]).withColumn("row", bands(seeks, "height"))
-    return placed.withColumn("column", bands(~seeks, "width")).drop("height", "width")
+def _carried(best: DataFrame, n_tasks: int) -> DataFrame:
+    """The best matches so far, as packets by film."""
 
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from as_packets(by_film(pa.table(batch), n_tasks * _BUNDLES_PER_TASK)).to_batches()
 
-def _tie_order(film: str) -> list[Column]:
-    return [F.desc_nulls_last("rating"), F.asc(film)]
+    return best.mapInArrow(packed, PACKETS)
 
 
-def _best(matches: DataFrame, k: int) -> DataFrame:
+def _best(matches: DataFrame, n_tasks: int, k: int) -> DataFrame:
     """Each film's `k` best. A pair that met in several traits counts as in the rarest, where it has the most."""
-    most = [F.max(name).alias(name) for name in ("score", "n_shared_traits")]
-    pairs = matches.groupBy("id", "related_id", "rating").agg(*most)
-    return top_per_key(pairs, ["id"], [F.desc("score"), *_tie_order("related_id")], k, "place")
+    return apply_to_bundles(matches, lambda found: best_matches(found, k), BEST, n_tasks)

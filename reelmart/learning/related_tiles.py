@@ -1,70 +1,133 @@
 """What a task does with its tiles: score the films that seek in a trait against those on offer, and keep the best."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
-MATCHES = "id long, related_id long, rating double, score long, n_shared_traits long"
-# Traits are multiplied this many at a time, so a giant cast does not widen the matrices.
-_TRAITS_PER_PRODUCT = 1024
+from reelmart.learning.related_tails import Tails, both_sides, places, runs, spans
+
+BEST = "id long, related_id long, rating double, score long, n_shared_traits int, place int"
+_MATCH = ["id", "related_id", "rating", "score", "n_shared_traits"]
+# These divide the work and change no result: how many array elements are made at a time, and the pairs that splitting a
+# group is taken to cost for each film, by the number of traits that the film has left.
+_STEP = 1 << 19
+_SPLIT_COST = 8 * 1.5 ** np.arange(64)
+
+
+def best_matches(matches: pa.Table, k: int) -> pa.Table:
+    """Each film's `k` best, as `BEST`. A pair that met in several traits counts where it has the most."""
+    most = matches.group_by(_MATCH[:3], use_threads=False).aggregate([(name, "max") for name in _MATCH[3:]])
+    order = [("id", "ascending"), ("score", "descending"), ("rating", "descending"), ("related_id", "ascending")]
+    ranked = most.rename_columns(_MATCH).combine_chunks().sort_by(order)
+    place = places(ranked["id"].to_numpy()) + 1
+    return ranked.append_column("place", pa.array(place, pa.int32())).filter(place <= k)
+
+
+def by_film(matches: pa.Table, n_bundles: int) -> Iterator[tuple[int, pa.Table]]:
+    """Matches in bundles by the film that sought them."""
+    bundle = pd.util.hash_array(matches["id"].to_numpy()) % n_bundles
+    order = np.argsort(bundle, kind="stable")
+    bundle, matches = bundle[order], matches.select(_MATCH).take(order)
+    return ((int(bundle[run.start]), matches[run]) for run in runs(bundle))
 
 
 def best_in_tiles(films: pa.Table, k: int) -> pa.Table:
-    """For each tile and seeking film, its `k` best matches there that reach the film's `bar`.
+    """For each film that seeks in a dealt bundle, its `k` best matches there that reach the film's `bar`."""
+    search = _Search(films, k)
+    offered, seeking = (np.flatnonzero(search.entries.field(side).to_numpy(False)) for side in ("offered", "seeks"))
+    at, seeks = both_sides(search.tie_winners(offered, k), seeking)
+    found = [search.matches(*np.empty((4, 0), np.int64))]
+    for matches in search.in_groups(search.trait[at], at, seeks, np.zeros_like(at), 1):
+        found.append(matches)
+        if sum(map(len, found)) > 2 * len(found[0]) + 4 * _STEP:
+            found = [best_matches(pa.concat_tables(found), k).select(_MATCH)]
+    return best_matches(pa.concat_tables(found), k)
+
 
-    `films` has a row per film: `id`, `rating`, `bar`, its `traits` and their `weights` from the commonest on, and its
-    `seats`. A seat names a tile (`trait`, `row`, `column`), whether the film `seeks` in it or is on offer, and the
-    `depth` to which its traits count there.
+class _Search(Tails):
+    """A search in groups of films that are known to share some traits. It raises the films' bars as it goes.
+
+    A member is its `group`, the position `at` of the last and commonest of these `n_shared` traits, whether it `seeks`,
+    and the weight that is `settled` by them. The offers of a group come first, in the order that settles ties.
     """
-    # In the order that settles ties. Nulls come last.
-    films = films.sort_by([("rating", "descending"), ("id", "ascending")]).combine_chunks()
-    ids, bars = films["id"].to_numpy(), films["bar"].to_numpy()
-    traits, weights = (pc.list_flatten(films[name]).to_numpy() for name in ("traits", "weights"))
-    sizes = pc.list_value_length(films["traits"]).to_numpy()
-    starts = np.cumsum(sizes) - sizes
-    film, seats = pc.list_parent_indices(films["seats"]).to_numpy(), pc.list_flatten(films["seats"])
-    *tile, seeks, depth = (pc.struct_field(seats, n).to_numpy() for n in ("trait", "row", "column", "seeks", "depth"))
-
-    def tails(side: np.ndarray) -> tuple[np.ndarray, ...]:
-        lengths = depth[side]
-        owner = np.repeat(np.arange(len(side)), lengths)
-        at = np.arange(len(owner)) + (starts[film[side]] + lengths - np.cumsum(lengths))[owner]
-        return owner, traits[at], weights[at]
-
-    order, found = np.lexsort([film, *tile]), []
-    for seated in np.split(order, np.flatnonzero(np.diff(np.stack(tile)[:, order]).any(axis=0)) + 1):
-        seeking, offered = seated[seeks[seated]], seated[~seeks[seated]]
-        if not len(seeking) or not len(offered):
-            continue
-        mine, theirs = film[seeking], film[offered]
-        scores, counts = _overlaps(tails(seeking), tails(offered), (len(mine), len(theirs)))
-        scores[mine[:, None] == theirs] = 0
-        n_best = min(k, len(theirs))
-        columns = np.argpartition(np.arange(len(theirs)) - scores * len(theirs), n_best - 1)[:, :n_best].ravel()
-        rows = np.repeat(np.arange(len(mine)), n_best)
-        found.append(np.array([mine[rows], theirs[columns], scores[rows, columns], counts[rows, columns]]))
-
-    seeker, match, score, count = np.hstack([np.empty((4, 0), np.int64), *found])
-    pairs = {"id": ids[seeker], "related_id": ids[match], "rating": films["rating"].take(match)}
-    return pa.table({**pairs, "score": score, "n_shared_traits": count}).filter(score >= bars[seeker])
-
-
-def _overlaps(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...], shape: tuple[int, int]) -> np.ndarray:
-    """The weight and the number of the traits shared by each pair. A side is its (owner, trait, weight) entries."""
-    common, first, _ = np.intersect1d(left[1], right[1], return_indices=True)
-
-    def held(side: tuple[np.ndarray, ...], n_owners: int, some: np.ndarray) -> np.ndarray:
-        owner, trait, _ = side
-        column = np.minimum(np.searchsorted(some, trait), len(some) - 1)
-        matrix, is_listed = np.zeros((n_owners, len(some))), some[column] == trait
-        matrix[owner[is_listed], column[is_listed]] = 1
-        return matrix
-
-    # Whole numbers below 2^53, so these floating-point sums are exact.
-    totals = np.zeros((2, *shape))
-    for start in range(0, len(common), _TRAITS_PER_PRODUCT):
-        some = slice(start, start + _TRAITS_PER_PRODUCT)
-        mine, theirs = held(left, shape[0], common[some]), held(right, shape[1], common[some]).T
-        totals[0] += (mine * left[2][first[some]]) @ theirs
-        totals[1] += mine @ theirs
-    return totals.astype(np.int64)
+
+    def __init__(self, films: pa.Table, k: int):
+        super().__init__(films)
+        self.k, self.number = k, pd.factorize(self.trait)[0]
+
+    def matches(self, mine: np.ndarray, theirs: np.ndarray, scores: np.ndarray, counts: np.ndarray) -> pa.Table:
+        ratings = self.films["rating"].take(theirs)
+        return pa.table([self.ids[mine], self.ids[theirs], ratings, scores, counts.astype(np.int32)], _MATCH)
+
+    def in_groups(
+        self, group: np.ndarray, at: np.ndarray, seeks: np.ndarray, settled: np.ndarray, n_shared: int
+    ) -> Iterator[pa.Table]:
+        """Compare each group in full or, where that costs more, split it by the next trait that its members share."""
+        kept = np.flatnonzero(~seeks | (settled + self.tail_weight[at] >= self.bars[self.film[at]]))
+        kept = kept[np.argsort(group[kept], kind="stable")]
+        place, at, seeks, settled = places(group[kept]), at[kept], seeks[kept], (settled + self.weight[at])[kept]
+        group = np.cumsum(place == 0) - 1
+        n_seeking, n_offered = (np.bincount(group, side)[group] for side in (seeks, ~seeks))
+        cost = np.minimum(_SPLIT_COST.take(self.n_commoner[at], mode="clip"), np.where(seeks, n_offered, n_seeking))
+        is_split = (2 * np.bincount(group, cost)[group] < n_seeking * n_offered) & (n_offered > self.k + 1)
+
+        live = np.flatnonzero(n_seeking * n_offered)
+        filled = np.cumsum(self.n_commoner[at[live]] + 1)
+        for run in runs(filled[np.arange(len(live)) - place[live]] // _STEP):
+            members = live[run]
+            # An offer that shares nothing more with a seeker is among its best only if it wins the ties of the group.
+            some = members[seeks[members] | ~is_split[members] | (place[members] <= self.k)]
+            yield from self._compare(group[some], at[some], seeks[some], settled[some], n_shared)
+            if len(some := members[is_split[members]]):
+                owner, further, subgroup = self._subgroups(group[some], at[some])
+                yield from self.in_groups(subgroup, further, seeks[some][owner], settled[some][owner], n_shared + 1)
+
+    def _subgroups(self, group: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each commoner trait of the members: whose it is, its position, and a key for it within the group."""
+        owner, further = self.commoner(at)
+        return owner, further, group[owner] * len(self.number) + self.number[further]
+
+    def _compare(
+        self, group: np.ndarray, at: np.ndarray, seeks: np.ndarray, settled: np.ndarray, n_shared: int
+    ) -> Iterator[pa.Table]:
+        """Score each seeker against all offers of its group. Groups of about the same width share a matrix."""
+        offers, theirs = group[~seeks], self.film[at[~seeks]]
+        holder, _, held = self._subgroups(offers, at[~seeks])
+        order = np.argsort(held)
+        held, columns = held[order], places(offers)[holder[order]]
+
+        seekers = np.flatnonzero(seeks)
+        seekers = seekers[np.argsort(_find(offers, group[seekers])[1], kind="stable")]
+        first, n_offers = _find(offers, group[seekers])
+        owner, further, wanted = self._subgroups(group[seekers], at[seekers])
+        first_hit, n_hits = _find(held, wanted)
+        filled = np.cumsum(n_offers + np.bincount(owner, n_hits, len(seekers)))
+
+        for rows in runs(np.frexp(n_offers)[1], filled // _STEP):
+            mine, width = self.film[at[seekers[rows]]], n_offers[rows].max()
+            some, across = slice(*np.searchsorted(owner, [rows.start, rows.stop])), np.arange(width)
+            trait, hit = spans(first_hit[some], n_hits[some])
+            cell = ((owner[some] - rows.start) * width)[trait] + columns[hit]
+            # Whole numbers below 2^53, so these floating-point sums are exact.
+            scores, counts = (
+                np.bincount(cell, each, len(mine) * width).astype(np.int64, copy=False).reshape(-1, width)
+                for each in (self.weight[further[some]][trait], None)
+            )
+            scores += settled[seekers[rows], None]
+            others = theirs.take(first[rows, None] + across, mode="clip")
+            scores[(across >= n_offers[rows, None]) | (others == mine[:, None])] = 0
+            best = np.argpartition(across - scores * width, min(self.k, width) - 1)[:, : self.k]
+            top = np.take_along_axis(scores, best, 1)
+            if width >= self.k > 0:
+                np.maximum.at(self.bars, mine, top.min(1))
+            row, rank = np.nonzero(top >= self.bars[mine, None])
+            pair = row, best[row, rank]
+            yield self.matches(mine[row], others[pair], scores[pair], counts[pair] + n_shared)
+
+
+def _find(ordered: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key starts among `ordered` ones, and how often it stands there."""
+    first = np.searchsorted(ordered, keys)
+    return first, np.searchsorted(ordered, keys, "right") - first

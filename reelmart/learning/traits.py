@@ -8,8 +8,13 @@ from reelmart.operators.rows import union_labelled
 
 def as_traits(**labels: DataFrame) -> DataFrame:
     """Stack (id, value) tables into traits, each under the kind that it is passed as."""
+    return stacked_labels(**labels).distinct()
+
+
+def stacked_labels(**labels: DataFrame) -> DataFrame:
+    """Like `as_traits`, but repeated rows are still there."""
     typed = {kind: df.toDF("id", "value").select("id", F.col("value").cast("string")) for kind, df in labels.items()}
-    return union_labelled(typed, "kind").distinct()
+    return union_labelled(typed, "kind")
 
 
 def combination(labels: DataFrame) -> DataFrame:
