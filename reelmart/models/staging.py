@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.randomness import DEFAULT_SEED
 from reelmart.functions.text import is_present
-from reelmart.operators.joins import StoredList, hot_keys, lookup_join, map_category
+from reelmart.operators.joins import UNCOUNTED, HotKeys, StoredList, hot_keys, lookup_join, map_category
 from reelmart.operators.keys import distinct_rows, distinct_values, drop_reused_keys, key_counts, with_key_count
 from reelmart.operators.rows import drop_missing, star_except
 from reelmart.operators.sampling import pick_one
@@ -70,14 +70,15 @@ def film_labels(films: DataFrame, child: DataFrame, column: str) -> DataFrame:
     return lookup_join(usable_labels(child, column), films, ["id"]).distinct()
 
 
-def without_hot_orphans(child: DataFrame, films: DataFrame) -> DataFrame:
+def without_hot_orphans(child: DataFrame, films: DataFrame, hot: HotKeys = UNCOUNTED) -> DataFrame:
     """A child table without the rows of hot ids that are no film's, such as an exporter's fallback id.
 
     A join to the films would drop them too, but be salted for their sake, and then leave its rows to be shuffled again
-    by whatever groups them by film.
+    by whatever groups them by film. The table's ids are counted unless the caller knows the `hot` ones.
     """
     child = drop_missing(child, ["id"])
-    hot = None if has_small_input(child) or has_small_input(films) else hot_keys(child, ["id"])
+    if hot is UNCOUNTED:
+        hot = None if has_small_input(child) or has_small_input(films) else hot_keys(child, ["id"])
     if hot is None:
         return child
     orphans = StoredList(hot.select("id").subtract(films.join(hot, "id", "left_semi").select("id")))

@@ -8,6 +8,7 @@ and spread every hot one over as many tasks as it fills.
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,10 @@ _ROW_OVERHEAD_BYTES = 48
 SALTS_PER_TASK = 8
 _KEY_BUCKETS = 1 << 14
 
+# What a caller knows of a table's hot keys: a result of `hot_keys`, which is None if there are none, or nothing yet.
+HotKeys = DataFrame | None | Literal["uncounted"]
+UNCOUNTED: HotKeys = "uncounted"
+
 
 class StoredList:
     """The usually small side of a join, stored and measured. Its `rows` ask to be broadcast only if they fit."""
@@ -51,17 +56,23 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nu
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+    hot: HotKeys = UNCOUNTED,
 ) -> DataFrame:
     """Join `facts`, whose keys may be skewed, to `lookup`, which has one row per key or a fixed few.
 
     If either side is computed from so little input that Spark may broadcast it, the join is left to Spark. Otherwise
     the keys of `facts` are counted at once, so store it first if it is costly to compute. The result is a single join
-    that reads each side once, salted only if some key is hot.
+    that reads each side once, salted only if some key is hot. A caller that knows the `hot` keys spares it the count.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be a {how} join")
-    hot = None if has_small_input(lookup) or has_small_input(facts) else hot_keys(facts, keys)
+    if hot is UNCOUNTED:
+        hot = None if has_small_input(lookup) or has_small_input(facts) else hot_keys(facts, keys)
     if hot is None:
         return join_on(facts, lookup, keys, how, nulls_match)
     # Dealing by partition also splits identical rows, reads no further column, and repeats in a retried task.

@@ -158,8 +158,7 @@ def merge_duplicate_films(spark: SparkSession, data_dir: str, output_dir: str |
     with scratch_scope(spark):
         films = materialize(drop_missing(staging.stg_movies(catalogue["movies"]), ["id"]), "films")
         ids = merging.surviving_ids(films, catalogue["actors"])
-        children = merging.moved_children(load_all(spark, data_dir, CHILD_TABLES), ids)
-        tables = {"movies": merging.merged_films(films, ids), "film_ids": ids, **children}
-        stored = warehouse.replace_all(tables, MERGED)
+        children = load_all(spark, data_dir, CHILD_TABLES)
+        stored = warehouse.replace_all(merging.merged_tables(films, children, ids), MERGED)
     counts = key_counts(union_all(stored[name].select("id") for name in children), ["id"], "n_child_rows")
     return stored["movies"].join(counts, "id", "left").fillna({"n_child_rows": 0})

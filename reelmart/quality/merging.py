@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from reelmart.functions.text import fold_text, is_present
 from reelmart.models.staging import without_hot_orphans
 from reelmart.operators.components import connected_components
-from reelmart.operators.joins import StoredList, lookup_join
+from reelmart.operators.joins import UNCOUNTED, HotKeys, StoredList, hot_keys, lookup_join
 from reelmart.operators.keys import key_counts
 from reelmart.runtime.scratch import materialize, scratch_scope
+from reelmart.runtime.sizing import has_small_input
 
 
 def surviving_ids(films: DataFrame, actors: DataFrame) -> DataFrame:
@@ -24,7 +25,8 @@ def surviving_ids(films: DataFrame, actors: DataFrame) -> DataFrame:
         repeated = key_counts(titles, ["date", "title"]).where(F.col("n_rows") > 1)
         numbered = materialize(repeated.withColumn("title_key", F.monotonically_increasing_id()), "repeated")
         namesakes = StoredList(lookup_join(titles, numbered, ["date", "title"]).select("id", "title_key"))
-        cast = without_hot_orphans(actors.where(is_present("name")), titled)
+        # A broadcast join leaves the cast where it lies, so no id is hot for it and none need be counted.
+        cast = without_hot_orphans(actors.where(is_present("name")), titled, None if namesakes.fits else UNCOUNTED)
         credits = materialize(namesakes.attach_to(cast, ["id"]).distinct(), "credits")
         evidence = ["title_key", "name"]
         firsts = credits.groupBy(*evidence).agg(F.min("id").alias("b"))
@@ -35,13 +37,19 @@ def surviving_ids(films: DataFrame, actors: DataFrame) -> DataFrame:
         return keep(titled.join(merged, "id", "left").select("id", F.coalesce("smallest", "id").alias("surviving_id")))
 
 
-def merged_films(films: DataFrame, ids: DataFrame) -> DataFrame:
+def merged_tables(films: DataFrame, children: Mapping[str, DataFrame], ids: DataFrame) -> dict[str, DataFrame]:
+    """The merged `movies`, the map of `film_ids` and the moved child tables, from one list of the ids that move."""
+    moves = _moves(ids)
+    return {"movies": merged_films(films, ids, moves), "film_ids": ids, **moved_children(children, ids, moves)}
+
+
+def merged_films(films: DataFrame, ids: DataFrame, moves: StoredList | None = None) -> DataFrame:
     """One film per surviving id, with all its `merged_ids`. Gaps are filled from the smallest id that has a value."""
 
     def first(name: str, is_known: Column) -> Column:
         return F.min_by(name, F.when(is_known, F.col("entered_as"))).alias(name)
 
-    entries = _with_surviving_id(films, _moves(ids)).withColumnRenamed("id", "entered_as")
+    entries = _with_surviving_id(films, moves or _moves(ids)).withColumnRenamed("id", "entered_as")
     return entries.groupBy(F.col("surviving_id").alias("id")).agg(
         F.sort_array(F.collect_list("entered_as")).alias("merged_ids"),
         *[first(name, F.lit(True)) for name in ("name", "date")],
@@ -51,23 +59,41 @@ def merged_films(films: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def moved_children(children: Mapping[str, DataFrame], ids: DataFrame) -> dict[str, DataFrame]:
+def moved_children(
+    children: Mapping[str, DataFrame], ids: DataFrame, moves: StoredList | None = None
+) -> dict[str, DataFrame]:
     """The films' rows in each child table under their surviving id, each once. Rows of other ids are left out."""
-    moves = _moves(ids)
+    moves, films = moves or _moves(ids), ids.select("id")
+
+    def hot_ids(rows: DataFrame) -> DataFrame | None:
+        return None if has_small_input(rows) or has_small_input(films) else hot_keys(rows, ["id"])
 
     def moved(rows: DataFrame) -> DataFrame:
+        # The ids as entered are counted only if the rows must be shuffled by them to meet their moves.
+        hot = None if moves.fits else hot_ids(rows)
+        marked = _with_surviving_id(without_hot_orphans(rows, films, hot), moves, hot)
         # Ids change first, so that one shuffle by id serves both the search for the film and that for repeats.
-        renamed = _with_surviving_id(without_hot_orphans(rows, ids), moves).withColumn("id", F.col("surviving_id"))
-        return lookup_join(renamed.select(*rows.columns), ids.select("id"), ["id"]).distinct()
+        renamed = marked.withColumn("id", F.col("surviving_id")).select(*rows.columns)
+        hot = hot_ids(renamed)
+        kept = without_hot_orphans(renamed, films, hot)
+        return lookup_join(kept, films, ["id"], hot=_hot_films(hot, films)).distinct()
 
     return {name: moved(rows) for name, rows in children.items()}
 
 
+def _hot_films(hot: DataFrame | None, films: DataFrame) -> DataFrame | None:
+    """The hot ids that are a film's, which are all that stay hot once the orphans are dropped."""
+    if hot is None:
+        return None
+    found = StoredList(films.join(hot, "id"))
+    return found.rows if found.n_rows else None
+
+
 def _moves(ids: DataFrame) -> StoredList:
     """The usually few ids that give way to another."""
     return StoredList(ids.where(F.col("id") != F.col("surviving_id")))
 
 
-def _with_surviving_id(rows: DataFrame, moves: StoredList) -> DataFrame:
-    joined = rows.join(moves.rows, "id", "left") if moves.fits else lookup_join(rows, moves.rows, ["id"], "left")
+def _with_surviving_id(rows: DataFrame, moves: StoredList, hot: HotKeys = UNCOUNTED) -> DataFrame:
+    joined = lookup_join(rows, moves.rows, ["id"], "left", hot=None if moves.fits else hot)
     return joined.withColumn("surviving_id", F.coalesce("surviving_id", "id"))

@@ -1,4 +1,4 @@
-"""These tests bound what a job shuffles when no table is small enough for Spark to broadcast by itself."""
+"""These tests bound what a job reads and shuffles when no table is small enough for Spark to broadcast by itself."""
 
 import json
 from collections import Counter
@@ -11,7 +11,10 @@ from tests.helpers import as_if_large, rows_of
 
 @pytest.fixture
 def shuffled(spark, tmp_path):
-    """Run a job, and return its rows with the `records` and `bytes` that Spark's event log says it shuffled."""
+    """Run a job, and return its rows with the `records` and `bytes` that Spark's event log says it shuffled.
+
+    `read` is the number of rows that it read.
+    """
 
     def run(job):
         context, jvm, folder = spark._jsc.sc(), spark._jvm, tmp_path / "events"
@@ -35,6 +38,7 @@ def shuffled(spark, tmp_path):
             if line.startswith('{"Event":"SparkListenerTaskEnd"') and (metrics := json.loads(line).get("Task Metrics")):
                 written = metrics["Shuffle Write Metrics"]
                 totals.update(records=written["Shuffle Records Written"], bytes=written["Shuffle Bytes Written"])
+                totals.update(read=metrics["Input Metrics"]["Records Read"])
         assert totals["records"]
         return rows, totals
 

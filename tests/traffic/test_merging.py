@@ -1,5 +1,9 @@
-from reelmart.quality.merging import moved_children
-from tests.helpers import assert_same_rows
+import pytest
+
+from reelmart.operators import joins
+from reelmart.operators.rows import literal_rows
+from reelmart.quality.merging import moved_children, surviving_ids
+from tests.helpers import assert_same_rows, physical_plan
 
 
 def test_child_rows_are_shuffled_once(spark, shuffled):
@@ -8,3 +12,40 @@ def test_child_rows_are_shuffled_once(spark, shuffled):
     rows, totals = shuffled(lambda: moved_children({"actors": actors}, ids)["actors"])
     assert_same_rows(rows, [(key, str(n)) for key in range(100) if key != 1 for n in range(200)])
     assert totals["records"] < 1.5 * 20_200
+
+
+@pytest.mark.parametrize("n_orphans", [0, 110_000])
+def test_child_rows_are_read_once_to_count_them_and_once_to_move_them(spark, shuffled, n_orphans):
+    ids = spark.range(100).selectExpr("id", "if(id = 1, 0, id) AS surviving_id")
+    actors = spark.range(-n_orphans, 20_000).selectExpr("if(id < 0, -1, id % 100) AS id", "string(id div 100) AS name")
+    rows, totals = shuffled(lambda: moved_children({"actors": actors}, ids)["actors"])
+    assert_same_rows(rows, [(key, str(n)) for key in range(100) if key != 1 for n in range(200)])
+    assert totals["read"] < 2.1 * (20_000 + n_orphans) and totals["records"] < 1.5 * 20_000
+
+
+def test_the_cast_is_read_once_to_link_a_few_namesakes(spark, shuffled):
+    films = spark.range(100).selectExpr("id", "2000 AS date", "string(greatest(id, 1)) AS name")
+    actors = spark.range(20_000).selectExpr("id % 100 AS id", "string(id div 100) AS name")
+    rows, totals = shuffled(lambda: surviving_ids(films, actors))
+    assert_same_rows(rows, [(key, 0 if key == 1 else key) for key in range(100)])
+    assert totals["read"] < 1.5 * 20_000
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_only_a_table_with_a_hot_film_is_salted(spark, large, monkeypatch, max_broadcast_bytes):
+    """Film 0 is hot in `actors` only once ten films are merged. In `genres` the hot ids are null and an orphan."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    ids = spark.range(12).selectExpr("id", "if(id < 10, 0, id) AS surviving_id")
+    tables = {
+        "actors": [(key, name) for key in range(11) for name in ("Ann", "Ann", "", None)] + [(99, "Lost")] * 40,
+        "genres": [(1, None), (2, None), (11, "Drama"), (98, "Lost")] + [(99, "Lost"), (None, "Lost")] * 40,
+        "themes": [],
+    }
+    children = {name: literal_rows(spark, rows, "id long, value string") for name, rows in tables.items()}
+    moved = moved_children(children, ids)
+    assert_same_rows(moved["actors"], [(key, name) for key in (0, 10) for name in ("Ann", "", None)])
+    assert_same_rows(moved["genres"], [(0, None), (11, "Drama")])
+    assert_same_rows(moved["themes"], [])
+    for name in ("actors", "genres"):
+        join_to_films = next(line for line in physical_plan(moved[name]).splitlines() if "Inner" in line)
+        assert ("_salt" in join_to_films) == (name == "actors")
