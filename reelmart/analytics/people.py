Stop recounting people in director_actor_partnerships

Symptom: director_actor_partnerships went over the stored cast five times and counted each director's films twice.
Evidence: At ten times sf0.1 it read 28.0M rows in 27 scans and 43 stages. Dropping actors with too few films took three of those scans and 95 MB of shuffle, to spare 0.5M pair rows.
Fix: Each count is now taken once, and only where it pays. The directors' totals travel with their rows. The count of rows per film tells how many pairs there will be, so rare actors are dropped first only if there would be more pairs than credits, or if one film's pairs would overfill a task. That filter takes its hot names from its own counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 654 -> 535 s, shuffle 3.35 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 1.76 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 755 -> 755 MB; at 6 GB of input CPU 2584 -> 1708 s, shuffle 20.37 -> 15.54 GB, spill 0.00 -> 0.00 GB, read 18.65 -> 10.54 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 898 -> 898 MB; with hot keys, at 1 GB of input CPU 933 -> 916 s, shuffle 4.12 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.65 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 445 -> 445 MB.

@@ -55,10 +55,11 @@ def director_actor_partnerships(
     `directed` holds the distinct (id, name) of the clean films' directors, with the film's `rating`.
     """
     directed = materialize(directed, "directed")
-    rating = F.avg(known_rating()).alias("avg_rating")
-    pairs = recurring_pairs(directed, materialize(credits, "credits"), "id", "name", min_films, rating)
-    totals = key_counts(directed, ["name"], "n_directed").withColumnRenamed("name", "member_a")
-    return lookup_join(materialize(pairs, "partnerships"), totals, ["member_a"]).select(
+    totals = key_counts(directed, ["name"], "n_directed").where(F.col("n_directed") >= min_films)
+    regulars = materialize(lookup_join(directed, totals, ["name"]), "regulars")
+    cast = materialize(credits, "credits")
+    measures = F.avg(known_rating()).alias("avg_rating"), F.max("n_directed").alias("n_directed")
+    return recurring_pairs(regulars, cast, "id", "name", min_films, *measures, n_groups="n_directed").select(
         F.col("member_a").alias("director"),
         F.col("member_b").alias("actor"),
         F.col("n_shared").alias("n_films"),

@@ -145,21 +145,25 @@ def crowd_size(df: DataFrame) -> int:
     return math.isqrt(rows_per_task(df.sparkSession))
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame | None:
+def hot_keys(df: DataFrame, keys: Sequence[str], limit: int | None = None, size: str | None = None) -> DataFrame | None:
     """Count and store all keys with more rows than the `limit` for one task, or return None if there are none.
 
-    `_n_tasks` is the number of tasks that a key fills.
+    `_n_tasks` is the number of tasks that a key fills. If the keys have been counted already, `df` holds one row for
+    each and `size` names the column with its count.
     """
     if not limit:
         limit = rows_per_task(df.sparkSession)
-        if is_large_scan(df):
+        if not size and is_large_scan(df):
             # A key is hot only if its hash bucket is, so the keys of the other buckets need not be shuffled.
             df = df.select(*keys, F.pmod(F.xxhash64(*keys), _KEY_BUCKETS).alias("_bucket"))
             full = hot_keys(df, ["_bucket"], limit)
             if full is None:
                 return None
             df = df.join(full, "_bucket", "left_semi")
-    counted = df.groupBy(*keys).agg(F.ceil(F.count("*") / limit).cast("int").alias("_n_tasks"))
+    if size:
+        counted = df.where(F.col(size) > limit).select(*keys, F.ceil(F.col(size) / limit).cast("int").alias("_n_tasks"))
+    else:
+        counted = df.groupBy(*keys).agg(F.ceil(F.count("*") / limit).cast("int").alias("_n_tasks"))
     hot = StoredList(counted.where(F.col("_n_tasks") > 1))
     return hot.rows if hot.n_rows else None
 

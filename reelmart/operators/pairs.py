@@ -7,7 +7,7 @@ everything never proposes a pair alone. It is only looked up for the pairs that
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import StoredList, crowd_size, expanding_join, hot_keys, join_in_tiles, lookup_join
@@ -15,37 +15,54 @@ from reelmart.operators.keys import key_counts
 from reelmart.operators.rows import union_all
 from reelmart.operators.windows import top_per_key
 from reelmart.runtime.scratch import materialize, materialize_if_large
+from reelmart.runtime.sizing import has_small_input
 
 _PAIR = ("member_a", "member_b")
 
 
 def recurring_pairs(
-    left: DataFrame, right: DataFrame | None, group: str, member: str, min_shared: int, *measures: Column
+    left: DataFrame,
+    right: DataFrame | None,
+    group: str,
+    member: str,
+    min_shared: int,
+    *measures: Column,
+    n_groups: str | None = None,
 ) -> DataFrame:
     """The pairs of members that share at least `min_shared` groups: `member_a`, `member_b`, `n_shared`, `measures`.
 
     The `measures` aggregate further columns of `left` over the shared groups. See `shared_groups` for the rest.
     """
-    shared = shared_groups(left, right, group, member, min_shared)
+    shared = shared_groups(left, right, group, member, min_shared, n_groups)
     return shared.groupBy(*_PAIR).agg(F.count("*").alias("n_shared"), *measures).where(F.col("n_shared") >= min_shared)
 
 
-def shared_groups(left: DataFrame, right: DataFrame | None, group: str, member: str, min_shared: int) -> DataFrame:
+def shared_groups(
+    left: DataFrame, right: DataFrame | None, group: str, member: str, min_shared: int, n_groups: str | None = None
+) -> DataFrame:
     """A row per pair of members and group they share: all for pairs that share `min_shared`, and some for the others.
 
     Both sides hold distinct, non-null (group, member) rows and are read more than once. With `right=None` the members
     of `left` are paired with each other, the smaller first; nobody is ever paired with themselves. Further columns of
-    `left` are kept.
+    `left` are kept. If one of them holds each member's number of groups, naming it in `n_groups` spares a count.
 
     Members with too few groups are dropped first. Only groups up to `crowd_size` are then paired whole. Members who
     meet in none of those must share two crowds, so they are matched on pairs of crowds. With `min_shared=1` the result
     is all pairs by definition, and a crowd's are spread over tasks in tiles.
+
+    Dropping members shuffles every row of their side, so `right` keeps its own if there is no crowd and it makes no
+    more pairs than it has rows.
     """
-    first = _with_enough_groups(left, member, min_shared)
-    second = first if right is None else _with_enough_groups(right.select(group, member), member, min_shared)
+    first = _with_enough_groups(left, member, min_shared, n_groups)
+    if right is None:
+        second, crowded = first, hot_keys(first, [group], crowd_size(left))
+    else:
+        second = right.select(group, member)
+        crowded, expands = _crowds_and_growth(first, second, group)
+        if crowded is not None or expands:
+            second = _with_enough_groups(second, member, min_shared)
     is_pair = F.col("member_a") < F.col("member_b") if right is None else F.col("member_a") != F.col("member_b")
 
-    crowded = hot_keys(first if right is None else union_all([first, second]), [group], crowd_size(left))
     first = first.withColumnRenamed(member, "member_a")
     second = second.select(group, F.col(member).alias("member_b"))
     if crowded is not None:
@@ -104,11 +121,29 @@ def similar_sets(df: DataFrame, key: str, element: str, threshold: float, min_si
     )
 
 
-def _with_enough_groups(side: DataFrame, member: str, min_shared: int) -> DataFrame:
+def _with_enough_groups(side: DataFrame, member: str, min_shared: int, n_groups: str | None = None) -> DataFrame:
     if min_shared <= 1:
         return side
-    regulars = key_counts(side, [member], "_n").where(F.col("_n") >= min_shared)
-    return materialize(lookup_join(side, regulars, [member], "left_semi"), "regulars")
+    if n_groups:
+        return side.where(F.col(n_groups) >= min_shared)
+    regulars = materialize_if_large(key_counts(side, [member], "_n").where(F.col("_n") >= min_shared), "members")
+    hot = None if has_small_input(side) else hot_keys(regulars, [member], size="_n")
+    return materialize(lookup_join(side, regulars, [member], "left_semi", hot=hot), "regulars")
+
+
+def _crowds_and_growth(left: DataFrame, right: DataFrame, group: str) -> tuple[DataFrame | None, bool]:
+    """The groups that make more pairs than one task should get, and whether all make more than `right` has rows."""
+    n_left, n_right, totals = F.col("_n_left"), F.col("_n_right"), Observation()
+    sizes = (
+        union_all([left.select(group, F.lit(1).alias("_left")), right.select(group, F.lit(1).alias("_right"))])
+        .groupBy(group)
+        .agg(F.count("_left").alias("_n_left"), F.count("_right").alias("_n_right"))
+        .observe(totals, (F.sum(n_left * n_right) > F.sum(n_right)).alias("expands"))
+    )
+    # A group that only one side has makes no pairs, but its rows still go to one task.
+    size = F.sqrt(F.greatest(n_left * n_right, n_left, n_right))
+    crowded = hot_keys(sizes.withColumn("_size", size), [group], crowd_size(left), size="_size")
+    return crowded, bool(totals.get["expands"])
 
 
 def _shared_despite_crowds(
