@@ -1,15 +1,17 @@
 """Jobs that report on the catalogue in `data_dir`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.analytics import associations, dashboard, films, people, releases
 from reelmart.functions.randomness import DEFAULT_SEED
 from reelmart.models.catalogue import Catalogue
 from reelmart.models.marts import DEFAULT_MAX_YEAR
 from reelmart.models.staging import directors, film_groups, film_labels, usable_labels
-from reelmart.operators.joins import lookup_join
+from reelmart.operators.joins import hot_keys, lookup_join
 from reelmart.operators.sampling import sample_per_key
 from reelmart.runtime.scratch import materialize
+from reelmart.runtime.sizing import has_small_input, rows_per_task
 from reelmart.schemas import ACTORS, CREW, MOVIES, RELEASES, THEMES
 from reelmart.sinks.warehouse import MAIN, Warehouse
 from reelmart.sources.tables import load, load_all
@@ -101,8 +103,13 @@ def people_dimension(spark: SparkSession, data_dir: str, output_dir: str | None
     warehouse = Warehouse(spark, output_dir)
     pooled = people.pooled_credits(load(spark, data_dir, "actors"), load(spark, data_dir, "crew"))
     credits = materialize(pooled.distinct(), "credits")
-    dimension = warehouse.materialize_table(people.people_dimension(credits), "people", MAIN)
-    warehouse.materialize_table(people.keyed_credits(credits, dimension), "credits", MAIN)
+    # The dimension counts every name's credits anyway, so it also tells which names are hot in the join below.
+    counted, busiest = people.people_dimension(credits, "n_credits"), Observation()
+    observed = counted.observe(busiest, (F.max("n_credits") > rows_per_task(spark)).alias("is_hot"))
+    dimension = warehouse.materialize_table(observed.drop("n_credits"), "people", MAIN)
+    is_skewed = not (has_small_input(dimension) or has_small_input(credits)) and busiest.get["is_hot"]
+    hot = hot_keys(counted, ["name"], size="n_credits") if is_skewed else None
+    warehouse.materialize_table(people.keyed_credits(credits, dimension, hot), "credits", MAIN)
     return dimension
 
 

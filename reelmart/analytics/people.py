@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.text import is_present, present_or_null
 from reelmart.functions.values import decade_of, known_rating
-from reelmart.operators.joins import lookup_join
+from reelmart.operators.joins import UNCOUNTED, HotKeys, lookup_join
 from reelmart.operators.keys import first_per_key, key_counts
 from reelmart.operators.pairs import recurring_pairs
 from reelmart.operators.rows import drop_missing, union_labelled
@@ -74,15 +74,20 @@ def pooled_credits(actors: DataFrame, crew: DataFrame) -> DataFrame:
     return pooled.where(F.col("id").isNotNull() & is_present("name"))
 
 
-def people_dimension(credits: DataFrame) -> DataFrame:
-    """One row per name of distinct `pooled_credits`, numbered from 1 in name order, with film counts and main role."""
+def people_dimension(credits: DataFrame, n_credits: str | None = None) -> DataFrame:
+    """One row per name of distinct `pooled_credits`, numbered from 1 in name order, with film counts and main role.
+
+    If `n_credits` is given, a further column of that name holds each person's number of credits.
+    """
+    # Only crew can have several credits in one film, so cast credits are added up without their film.
+    marked = credits.withColumn("crewed", F.when(F.col("credit_type") == CREW, F.col("id")))
     films = (
-        credits.select("name", "id", "credit_type")
-        .distinct()
+        key_counts(marked, ["name", "crewed"], "n")
         .groupBy("name")
         .agg(
-            F.count_if(F.col("credit_type") == CAST).alias("n_acted"),
-            F.count_if(F.col("credit_type") == CREW).alias("n_crewed"),
+            F.sum(F.when(F.isnull("crewed"), F.col("n")).otherwise(0)).alias("n_acted"),
+            F.count("crewed").alias("n_crewed"),
+            *([F.sum("n").alias(n_credits)] if n_credits else []),
         )
     )
     roles = key_counts(drop_missing(credits, ["role"]), ["name", "role"], "n")
@@ -91,9 +96,9 @@ def people_dimension(credits: DataFrame) -> DataFrame:
     return with_row_number(people, ["name"], "person_key").select("person_key", *people.columns)
 
 
-def keyed_credits(credits: DataFrame, people: DataFrame) -> DataFrame:
-    """The credits with each name replaced by its `person_key`."""
-    keyed = lookup_join(credits, people.select("name", "person_key"), ["name"])
+def keyed_credits(credits: DataFrame, people: DataFrame, hot: HotKeys = UNCOUNTED) -> DataFrame:
+    """The credits with each name replaced by its `person_key`. Names are counted unless the `hot` ones are known."""
+    keyed = lookup_join(credits, people.select("name", "person_key"), ["name"], hot=hot)
     return keyed.select("id", "person_key", "credit_type", "role")
 
 
